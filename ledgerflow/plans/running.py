@@ -1,0 +1,50 @@
+"""What the jobs share: running independent writes side by side, and keeping a log."""
+
+import logging
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from datetime import UTC, datetime
+from typing import Self
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+from ledgerflow.operators.frames import literal_rows
+from ledgerflow.sources.tables import RUN_LOG
+from ledgerflow.sources.warehouse import Warehouse
+
+
+def side_by_side[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Submit independent Spark actions at once, so that none idles the cluster while it commits."""
+    with ThreadPoolExecutor() as pool:
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+        ]
+        return [step.result() for step in started]
+
+
+class RunLog:
+    """Messages of one run. They go to ``logging`` at once and to the run log table at the end."""
+
+    def __init__(self, warehouse: Warehouse, job: str) -> None:
+        self._warehouse = warehouse
+        self._job = job
+        self._entries: list[tuple] = []
+
+    def __enter__(self) -> Self:
+        self.note("started")
+        return self
+
+    def __exit__(self, _kind: object, error: BaseException | None, _traceback: object) -> None:
+        if error is None:
+            self.note("finished")
+        else:
+            self.note(f"stopped by {error!r}", logging.ERROR)
+        entries = literal_rows(self._warehouse.spark, self._entries, RUN_LOG.schema)
+        self._warehouse.append(RUN_LOG, entries.coalesce(1))
+
+    def note(self, message: str, level: int = logging.INFO) -> None:
+        """Record one message."""
+        logging.getLogger(__name__).log(level, "%s: %s", self._job, message)
+        self._entries.append((datetime.now(UTC), self._job, logging.getLevelName(level), message))
