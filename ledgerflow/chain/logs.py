@@ -75,7 +75,7 @@ def each_once(logs: DataFrame) -> DataFrame:
     A stream keeps them: remembering every log would take unbounded state, and its consumers keep
     the latest log per key, which a copy doesn't change.
     """
-    return logs if logs.isStreaming else logs.distinct()
+    return logs if logs.isStreaming else logs.dropDuplicates(["tx_hash", "log_index"])
 
 
 def decode_all_words(logs: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from ledgerflow.compliance.freezes import IS_LISTING
 from ledgerflow.compliance.risk_sources import RiskSource
 from ledgerflow.functions.times import HOUR
-from ledgerflow.operators.asof import asof_matches
+from ledgerflow.operators.asof import interval_matches
 from ledgerflow.operators.folds import SUM
 from ledgerflow.operators.lookup import lookup, lookup_roles, role_keys
 from ledgerflow.operators.sizing import sized
 from ledgerflow.operators.sliding import Span, sliding
-from ledgerflow.transfers.identity import PARTIES, distinct_transfers
+from ledgerflow.transfers.identity import PARTIES, TRANSFER_KEY, distinct_transfers
 
 
 def _by_party(transfers: DataFrame) -> DataFrame:
@@ -33,20 +33,16 @@ def with_blacklist_flags(transfers: DataFrame, timeline: DataFrame) -> DataFrame
     Few addresses were ever listed, so only their blocks are looked up in the timeline, and only
     the hits are joined back to the transfers.
     """
-    states = sized(
-        timeline.where("to_block_excl IS NULL OR from_block < to_block_excl").selectExpr(
-            "token AS token_address",
-            "subject",
-            "from_block AS block_number",
-            "is_blacklisted AS blacklisted",
+    listed = sized(
+        timeline.where("is_blacklisted").withColumnsRenamed(
+            {"token": "token_address", "is_blacklisted": "blacklisted"}
         )
     )
     holder, moment = ["token_address", "subject"], ["token_address", "block_number"]
-    ever_listed = states.where("blacklisted").select(*holder).distinct()
     parties = role_keys(transfers, "subject", PARTIES, moment)
-    suspects = lookup(parties, ever_listed, holder, "left_semi")
-    hits = asof_matches(suspects, states, holder, "block_number", ["blacklisted"])
-    return lookup_roles(transfers, hits.where("blacklisted"), "subject", PARTIES, moment).selectExpr(
+    suspects = lookup(parties, listed.select(*holder).distinct(), holder, "left_semi")
+    hits = interval_matches(suspects, listed, holder, "block_number", ["blacklisted"])
+    return lookup_roles(transfers, hits, "subject", PARTIES, moment).selectExpr(
         *transfers.columns,
         *(f"{party}_blacklisted IS TRUE AS {party}_blacklisted" for party in PARTIES),
     )
@@ -56,7 +52,7 @@ def risk_alerts(standardized: DataFrame, sanctions: DataFrame, timeline: DataFra
     """One alert per transfer with a sanctioned party, or with one blacklisted in its block."""
     flagged = with_blacklist_flags(standardized, timeline)
     risky = (
-        lookup_roles(flagged, sanctions, "address", PARTIES)
+        lookup_roles(flagged, sanctions, "address", PARTIES, like=standardized)
         .selectExpr(
             "*",
             "coalesce(from_source, to_source) IS NOT NULL AS direct_sanctions_risk",
@@ -79,17 +75,13 @@ def transfers_in_freeze_blocks(standardized: DataFrame, events: DataFrame) -> Da
         "tx_hash AS freeze_tx_hash",
         "log_index AS freeze_log_index",
     )
-    return distinct_transfers(
-        lookup(_by_party(standardized), freezes, ["block_number", "subject"], "inner"),
-        "freeze_tx_hash",
-        "freeze_log_index",
-        "block_number",
-        "token",
-        "amount_norm",
-        "subject",
-        "action",
-        "side",
-    ).selectExpr("*", "log_index < freeze_log_index AS before_event")
+    pair = [*TRANSFER_KEY, "freeze_tx_hash", "freeze_log_index"]
+    return (
+        lookup(_by_party(standardized), freezes, ["block_number", "subject"], "inner")
+        .select(*pair, "block_number", "token", "amount_norm", "subject", "action", "side")
+        .dropDuplicates(pair)
+        .withColumn("before_event", F.expr("log_index < freeze_log_index"))
+    )
 
 
 def activity_around_listings(
@@ -105,7 +97,7 @@ def activity_around_listings(
     parties = _by_party(standardized).withColumns({"token": F.col("token_address"), at: F.col("ts")})
     of_listed = lookup(parties, listings.select(*holder).distinct(), holder, "left_semi")
     moves = (
-        distinct_transfers(of_listed, *holder, at, "side", "amount_norm")
+        of_listed.dropDuplicates([*TRANSFER_KEY, "subject"])
         .groupBy(*holder, at)
         .agg(
             F.count("*").alias("transfers"),

@@ -69,9 +69,13 @@ class Ledger:
         """The first topics of the given kinds of event."""
         return topics_of(self.event_topics, *kinds)
 
+    def standardize_raw(self, raw: DataFrame) -> DataFrame:
+        """Standardize any raw transfers by this ledger's tokens."""
+        return standardize(raw, self.tokens)
+
     def classify_raw(self, raw: DataFrame) -> DataFrame:
         """Standardize, label and classify any raw transfers by this ledger's tokens and labels."""
-        return classify(label_transfers(standardize(raw, self.tokens), self.address_types))
+        return classify(label_transfers(self.standardize_raw(raw), self.address_types))
 
     def extract_price_updates(self, blocks: DataFrame) -> DataFrame:
         """The price-update logs of the configured aggregators, timed by ``blocks``."""
@@ -89,6 +93,11 @@ class Ledger:
         topics = self.event_topics.where("event_kind = 'freeze'")
         return extract_freeze_events(logs, blocks, tokens, topics, self.period)
 
+    def proxy_timeline(self, period: Period | None = None) -> DataFrame:
+        """The aggregators behind each proxy, from the changes of all time or of one period."""
+        proxies, topics = self.feeds.select("proxy"), self.topics("aggregator_updated")
+        return build_proxy_timeline(self.logs, proxies, topics, period)
+
     @cached_property
     def address_types(self) -> DataFrame:
         """The current type of each labeled address, resolved once for all steps and batches."""
@@ -98,7 +107,7 @@ class Ledger:
     @cached_property
     def standardized(self) -> DataFrame:
         """The transfers of known tokens in the standard columns, plus ``source_file``."""
-        return standardize(self.raw_transfers, self.tokens)
+        return self.standardize_raw(self.raw_transfers)
 
     @cached_property
     def labeled(self) -> DataFrame:
@@ -130,12 +139,6 @@ class Ledger:
         """The decoded oracle prices."""
         return decode_prices(self.oracle_logs, self.feeds)
 
-    @cached_property
-    def proxy_timeline(self) -> DataFrame:
-        """The aggregators behind each proxy over all time."""
-        proxies, topics = self.feeds.select("proxy"), self.topics("aggregator_updated")
-        return build_proxy_timeline(self.logs, proxies, topics)
-
     @cached_property
     def whitelist(self) -> DataFrame:
         """The validated pools."""

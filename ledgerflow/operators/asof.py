@@ -1,4 +1,4 @@
-"""As-of joins: the state that was in force at a time or block.
+"""As-of and interval joins: the state that was in force at a time or block.
 
 Facts are never sorted, and no fact is paired with more than one tick. Only the distinct instants
 that the facts ask about are merged with the ticks; the answers then return by an equi-join.
@@ -30,7 +30,7 @@ def asof_matches(
     strictly closer; ``at`` must then be a number. Probes without a tick give no row.
     """
     instant = [*on, at]
-    winner = F.expr(f"max(struct({', '.join([*tiebreak, ''])} struct({', '.join(values)}) AS v)).v")
+    winner = F.max(F.struct(*tiebreak, F.struct(*values).alias("v")))["v"]
     known = ticks.dropna(subset=instant).groupBy(*instant).agg(winner.alias("_values"))
     asked = probes.select(*instant).dropna().distinct().withColumn("_asked", F.lit(True))
 
@@ -44,6 +44,21 @@ def asof_matches(
     return history.rows.where("_asked AND _match IS NOT NULL").select(*instant, "_match.v.*")
 
 
+def interval_matches(
+    probes: DataFrame, intervals: DataFrame, on: Sequence[str], at: str, values: Sequence[str]
+) -> DataFrame:
+    """For each distinct ``(*on, at)`` of the probes, the ``values`` of the interval that holds it.
+
+    Intervals run from ``from_block`` up to ``to_block_excl``, which is null for an open end. Those
+    of one key may be empty or leave gaps, but must not overlap.
+    """
+    starts = intervals.where("(from_block < to_block_excl) IS NOT FALSE").withColumn(
+        at, F.col("from_block")
+    )
+    latest = asof_matches(probes, starts, on, at, [*values, "to_block_excl"])
+    return latest.where(f"({at} < to_block_excl) IS NOT FALSE").drop("to_block_excl")
+
+
 def asof_join(
     facts: DataFrame,
     ticks: DataFrame,
@@ -52,6 +67,11 @@ def asof_join(
     values: Sequence[str],
     tiebreak: Sequence[str] = (),
     nearest: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Every fact row once, with the ``values`` that ``asof_matches`` finds for it, else nulls."""
-    return lookup(facts, asof_matches(facts, ticks, on, at, values, tiebreak, nearest), [*on, at])
+    """Every fact row once, with the ``values`` that ``asof_matches`` finds for it, else nulls.
+
+    The facts are read twice, unless ``like`` is a cheaper frame that has all of their instants.
+    """
+    matches = asof_matches(like or facts, ticks, on, at, values, tiebreak, nearest)
+    return lookup(facts, matches, [*on, at], like=like)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.frames import union_all
-from ledgerflow.operators.lookup import lookup
+from ledgerflow.operators.lookup import lookup, lookup_roles
 from ledgerflow.operators.sizing import is_small
 from ledgerflow.operators.skew import hot_keys, salted_join
 from ledgerflow.sources.scratch import materialize
@@ -73,13 +73,14 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     walks are spread first, and one total per length then fixes the weights.
     """
     edges = materialize(edges)
-    nodes = materialize(degrees(edges))
-    shares = nodes.where("out_degree > 0").selectExpr(
-        "node AS src", f"{damping}D / out_degree AS weight"
+    nodes = materialize(degrees(edges).withColumn("id", F.monotonically_increasing_id()))
+    # The iterations shuffle and sort numbers instead of long names.
+    numbered = lookup_roles(edges, nodes, "node", {"src": "src", "dst": "dst"}).selectExpr(
+        "src_id AS src", "dst_id AS dst", f"{float(damping)}D / src_out_degree AS weight"
     )
-    graph = Edges(lookup(edges, shares, ["src"], "inner"))
+    graph = Edges(numbered)
 
-    walks = [nodes.selectExpr("node", "1D AS value", "0 AS length")]
+    walks = [nodes.selectExpr("id AS node", "1D AS value", "0 AS length")]
     for lengths in batched(range(1, iterations + 1), ITERATIONS_PER_JOB):
         longer = [walks[-1].where(f"length = {lengths[0] - 1}")]
         for length in lengths:
@@ -90,7 +91,7 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     masses = dict(all_walks.groupBy("length").sum("value").collect())
     weights = F.lit(_walk_weights([masses.get(n, 0.0) for n in range(iterations + 1)]))
     rank = F.sum(F.col("value") * F.get(weights, "length")).alias("rank")
-    return nodes.join(all_walks.groupBy("node").agg(rank), "node")
+    return nodes.join(all_walks.groupBy(F.expr("node AS id")).agg(rank), "id").drop("id")
 
 
 def diffuse(edges: DataFrame, sources: DataFrame, iterations: int) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Joins from a large fact table to a dimension that grows with the data."""
+"""Joins from a large fact table to a dimension that grows with the data.
+
+A dimension that is too large to broadcast makes these joins sample the facts for hot keys. If the
+facts are costly to compute, pass ``like``: a cheaper frame with the same keys, typically the one
+that they were derived from.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -10,7 +15,11 @@ from ledgerflow.operators.skew import hot_keys, salted_join
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """An equi-join that broadcasts the dimension if it is small and salts hot keys otherwise.
 
@@ -20,7 +29,7 @@ def lookup(
     dimension = sized(dimension)
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
-    hot = None if facts.isStreaming else hot_keys(facts, on)
+    hot = None if facts.isStreaming else hot_keys(like or facts, on)
     return salted_join(facts, dimension, on, how, hot)
 
 
@@ -37,6 +46,7 @@ def lookup_roles(
     key: str,
     roles: Mapping[str, str],
     on: Sequence[str] = (),
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join one dimension in several roles, such as the sender and receiver of a transfer.
 
@@ -46,7 +56,7 @@ def lookup_roles(
     """
     dimension = sized(dimension)
     small = is_small(dimension)
-    hot = None if small else hot_keys(role_keys(facts, key, roles, on), [*on, key])
+    hot = None if small else hot_keys(role_keys(like or facts, key, roles, on), [*on, key])
     values = [name for name in dimension.columns if name != key and name not in on]
     for prefix, column in roles.items():
         role = dimension.selectExpr(

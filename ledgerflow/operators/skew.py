@@ -13,6 +13,7 @@ DEFAULT_HOT_KEY_ROWS = 250_000
 # Bounds the broadcast list of hot keys. A key that misses the list holds less than this
 # reciprocal share of the rows, and is joined like any other.
 MAX_HOT_KEYS = 100_000
+_MAX_WAYS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
@@ -22,9 +23,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     The column ``_ways`` says over how many tasks to spread each. Counts are estimated from a
     sample; they shape the plan, never the result.
     """
-    settings = df.sparkSession.conf
-    hot_rows = int(settings.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    hot_rows = int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sampled_rows = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
     hot = materialize(
         df.select(*keys)
@@ -34,7 +33,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .where(f"_rows > {sampled_rows}")
         .orderBy(F.desc("_rows"))
         .limit(MAX_HOT_KEYS)
-        .selectExpr(*keys, f"int(least(ceil(_rows / {sampled_rows}), {tasks})) AS _ways")
+        .selectExpr(*keys, f"int(least(ceil(_rows / {sampled_rows}), {_MAX_WAYS})) AS _ways")
     )
     return None if hot.isEmpty() else hot
 

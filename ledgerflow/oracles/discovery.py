@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.decimals import scale_down
-from ledgerflow.functions.times import Period
 from ledgerflow.operators.ranking import exact_quantile, top
 from ledgerflow.operators.sizing import broadcast_config, sized
 from ledgerflow.oracles.prices import FEED_DECIMALS
@@ -14,13 +13,10 @@ STABLE_RANGE = (0.9, 1.1)
 VOLATILE_ABOVE = 100
 
 
-def rank_topics(
-    oracle_logs: DataFrame, event_topics: DataFrame, period: Period, size: int = 50
-) -> DataFrame:
-    """The most frequent first topics of the period, with their kind where it is known."""
+def rank_topics(oracle_logs: DataFrame, event_topics: DataFrame, size: int = 50) -> DataFrame:
+    """The most frequent first topics, with their kind where it is known."""
     counts = (
-        oracle_logs.where(period.contains("block_timestamp_utc"))
-        .groupBy("topic0")
+        oracle_logs.groupBy("topic0")
         .agg(F.count("*").alias("log_count"))
         .join(broadcast_config(event_topics), "topic0", "left")
         .select("topic0", "event_kind", "log_count")

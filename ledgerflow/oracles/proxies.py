@@ -7,7 +7,7 @@ from ledgerflow.chain.blocks import with_block_at_or_before
 from ledgerflow.chain.logs import CHAIN_ORDER, LOG_POSITION, Selection, each_once, select_logs
 from ledgerflow.functions.times import DAY, Period, ceil_time
 from ledgerflow.functions.words import topic_address
-from ledgerflow.operators.asof import asof_join
+from ledgerflow.operators.asof import interval_matches
 from ledgerflow.operators.frames import repeat_for_each
 from ledgerflow.operators.lookup import lookup
 from ledgerflow.operators.ordered import in_order
@@ -48,8 +48,8 @@ def _proxy_feeds(feeds: DataFrame) -> DataFrame:
 
 def with_active_aggregator(rows: DataFrame, block: str, timeline: DataFrame) -> DataFrame:
     """Add the ``aggregator`` to which each row's ``proxy`` pointed in the column ``block``."""
-    changes = timeline.where("from_block < to_block_excl").withColumnRenamed("from_block", block)
-    return asof_join(rows, changes, ["proxy"], block, ["aggregator"])
+    active = interval_matches(rows, timeline, ["proxy"], block, ["aggregator"])
+    return lookup(rows, active, ["proxy", block])
 
 
 def aggregators_by_day(timeline: DataFrame, blocks: DataFrame, feeds: DataFrame) -> DataFrame:

@@ -28,21 +28,21 @@ def oracle_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def proxy_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aggregators to which each oracle proxy pointed, as block intervals."""
-    timeline = Ledger(spark, data_dir).proxy_timeline
+    timeline = Ledger(spark, data_dir).proxy_timeline()
     return Warehouse.temporary(spark).store(tables.PROXY_TIMELINE, timeline)
 
 
 def feeds_as_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aggregator behind each oracle proxy at the start of each day."""
     ledger = Ledger(spark, data_dir)
-    return proxies.aggregators_by_day(ledger.proxy_timeline, ledger.blocks, ledger.feeds)
+    return proxies.aggregators_by_day(ledger.proxy_timeline(), ledger.blocks, ledger.feeds)
 
 
 def oracle_prices_by_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's full price history, from whichever aggregator was active at the time."""
     ledger = Ledger(spark, data_dir)
     answers = prices.decode_answers(ledger.logs, ledger.event_topics)
-    return proxies.prices_by_timeline(answers, ledger.proxy_timeline, ledger.feeds)
+    return proxies.prices_by_timeline(answers, ledger.proxy_timeline(), ledger.feeds)
 
 
 def prices_carried_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +68,8 @@ def depeg_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_oracle_topics(spark: SparkSession, data_dir: str, period: Period = DEPEG_MONTH) -> DataFrame:
     """The events that oracle contracts emit most in a month, to choose layouts worth decoding."""
-    ledger = Ledger(spark, data_dir)
-    return discovery.rank_topics(ledger.oracle_logs, ledger.event_topics, period)
+    ledger = Ledger(spark, data_dir, period)
+    return discovery.rank_topics(ledger.oracle_logs, ledger.event_topics)
 
 
 def feed_identification(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from ledgerflow.quality.transfers import (
     profile_columns,
 )
 from ledgerflow.sources import tables
+from ledgerflow.sources.files import require_files
+from ledgerflow.sources.transfer_files import read_transfer_files
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.transfers.flows import sum_daily_flows
 
@@ -48,9 +50,10 @@ def count_stages(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
 
 def check_outputs(
-    warehouse: Warehouse, raw: DataFrame, sample_files: int = DEFAULT_SAMPLE_FILES
+    warehouse: Warehouse, pattern: str, sample_files: int = DEFAULT_SAMPLE_FILES
 ) -> dict[str, DataFrame]:
-    """All reports on the stored stages and daily flows, by title. Each has only a few rows."""
+    """All reports on what was stored from the raw files of ``pattern``, by title."""
+    raw = read_transfer_files(warehouse.spark, require_files(warehouse.spark, pattern)).rows
     standardized = warehouse.read_or_empty(tables.STANDARDIZED_STAGE)
     classified = warehouse.read_or_empty(tables.CLASSIFIED_STAGE)
     sample_flows = sum_daily_flows(rows_of_first_files(classified, sample_files))

@@ -18,9 +18,9 @@ from ledgerflow.operators.sizing import is_small
 from ledgerflow.plans.running import RunLog, side_by_side
 from ledgerflow.quality.transfers import describe_files
 from ledgerflow.sources import tables
-from ledgerflow.sources.files import list_files, source_name
+from ledgerflow.sources.files import list_files, require_files, source_name
 from ledgerflow.sources.scratch import materialize, scratch_scope
-from ledgerflow.sources.transfer_files import read_transfer_files
+from ledgerflow.sources.transfer_files import read_all_transfers, read_transfer_files
 from ledgerflow.sources.warehouse import Table, Warehouse
 from ledgerflow.transfers.classify import classify
 from ledgerflow.transfers.flows import add_up_flows, sum_daily_flows
@@ -31,12 +31,6 @@ from ledgerflow.transfers.standardize import quarantine, standardize
 FILES_PER_STEP = 10_000
 
 
-def _matching_files(ledger: Ledger, pattern: str) -> list[str]:
-    if files := list_files(ledger.spark, pattern):
-        return files
-    raise FileNotFoundError(f"no files match {pattern}")
-
-
 def _record_failures(warehouse: Warehouse, log: RunLog, failures: Mapping[str, str]) -> None:
     for file, reason in failures.items():
         log.note(f"failed {file}: {reason}", logging.WARNING)
@@ -51,20 +45,25 @@ def standardize_files(
 
     In ``strict`` mode so does any row that would be quarantined.
     """
-    raw = read_transfer_files(ledger.spark, _matching_files(ledger, pattern)).complete_rows()
+    raw = read_all_transfers(ledger.spark, pattern)
     warehouse.replace(tables.STANDARDIZED_STAGE, standardize(raw, ledger.tokens, strict=strict))
     warehouse.replace(tables.QUARANTINE_STAGE, quarantine(raw, ledger.tokens))
 
 
+def label_by_file(ledger: Ledger, standardized: DataFrame) -> DataFrame:
+    """Label transfers, gathering each file's rows again if a shuffle by address scattered them."""
+    labeled = label_transfers(standardized, ledger.address_types)
+    return labeled if is_small(ledger.address_types) else labeled.hint("rebalance", "source_file")
+
+
 def write_stages(
     ledger: Ledger, raw: DataFrame, write: Callable[[Table, DataFrame], None]
 ) -> DataFrame:
     """Write all transfer stages of ``raw`` side by side, and return the classified rows."""
-    standardized = standardize(raw, ledger.tokens)
-    labeled = label_transfers(standardized, ledger.address_types)
+    standardized = ledger.standardize_raw(raw)
+    labeled = label_by_file(ledger, standardized)
     if not is_small(ledger.address_types):
-        # Shuffling by address scattered the files: gather them again, once for all later stages.
-        labeled = materialize(labeled.hint("rebalance", "source_file"))
+        labeled = materialize(labeled)
     stages = {
         tables.QUARANTINE_STAGE: quarantine(raw, ledger.tokens),
         tables.STANDARDIZED_STAGE: standardized,
@@ -89,13 +88,21 @@ def run_flows(
     Unusable files are logged and listed, and the run goes on. ``first_files`` makes a trial run.
     """
     with RunLog(warehouse, "flows") as log:
-        files = _matching_files(ledger, pattern)[:first_files]
+        files = require_files(ledger.spark, pattern)[:first_files]
         log.note(f"reading {len(files)} files from {pattern}")
         delivery = read_transfer_files(ledger.spark, files)
         _record_failures(warehouse, log, delivery.failures)
         replace_outputs(ledger, warehouse, delivery.rows)
 
 
+def relabel(ledger: Ledger, warehouse: Warehouse) -> None:
+    """Rebuild the later stages and the daily flows from the stored standardized stage."""
+    standardized = warehouse.read(tables.STANDARDIZED_STAGE)
+    labeled = warehouse.store(tables.LABELED_STAGE, label_by_file(ledger, standardized))
+    classified = warehouse.store(tables.CLASSIFIED_STAGE, classify(labeled))
+    warehouse.replace(tables.FLOWS_STAGE, sum_daily_flows(classified))
+
+
 def record_in_manifest(ledger: Ledger, warehouse: Warehouse, raw: DataFrame) -> None:
     """Give each file of ``raw`` its row in the manifest, replacing an earlier one."""
     warehouse.upsert(tables.RUN_MANIFEST, describe_files(raw, ledger.tokens), ["source_file"])

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import DEPEG_DAYS, Period
 from ledgerflow.ledger import Ledger
-from ledgerflow.operators.sizing import sized
 from ledgerflow.plans import flows, publish, risk_build
 from ledgerflow.quality.transfers import extent
 from ledgerflow.sources import tables
+from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.transfers.flows import sum_daily_flows
 
@@ -44,11 +44,10 @@ def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and amounts per day of the three published tables, after loading them twice."""
     ledger, warehouse = Ledger(spark, data_dir), Warehouse.temporary(spark)
-    classified = sized(ledger.classified)
     outputs = {
         tables.STANDARDIZED_TRANSFERS.name: ledger.standardized,
-        tables.CLASSIFIED_TRANSFERS.name: classified,
-        tables.DAILY_FLOWS.name: sized(sum_daily_flows(classified)),
+        tables.CLASSIFIED_TRANSFERS.name: ledger.classified,
+        tables.DAILY_FLOWS.name: materialize(ledger.daily_flows),
     }
     publish.publish(warehouse, outputs)
     publish.publish(warehouse, outputs)
@@ -68,7 +67,7 @@ def daily_flows_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger, warehouse = Ledger(spark, data_dir), Warehouse.temporary(spark)
     raw = ledger.raw_transfers
     is_new = F.col("source_file") == raw.agg(F.max("source_file")).first()[0]
-    older = sized(ledger.classify_raw(raw.where(~is_new)))
+    older = ledger.classify_raw(raw.where(~is_new))
     first_load = {
         tables.CLASSIFIED_TRANSFERS.name: older,
         tables.DAILY_FLOWS.name: sum_daily_flows(older),

@@ -10,7 +10,7 @@ from ledgerflow.operators.asof import asof_join
 from ledgerflow.operators.lookup import lookup
 from ledgerflow.operators.ranking import value_ranks
 from ledgerflow.operators.sizing import broadcast_config, sized
-from ledgerflow.pools.whitelist import SIDES
+from ledgerflow.pools.whitelist import SIDES, traded_tokens
 
 POOL_STATE = ("pool", "swap_block", "liquidity", "liquidity_risk_score")
 
@@ -26,14 +26,21 @@ def score_liquidity(swaps: DataFrame) -> DataFrame:
     )
 
 
-def with_pool_state(transfers: DataFrame, scored: DataFrame, whitelist: DataFrame) -> DataFrame:
-    """Add the last ``score_liquidity`` row up to the transfer's block in a pool of its token."""
-    traded = whitelist.selectExpr("pool", "explode(array(token0, token1)) AS token_address")
-    states = scored.join(broadcast_config(traded), "pool").selectExpr(
-        "*", "block_number AS swap_block"
-    )
+def token_pool_states(swaps: DataFrame, whitelist: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The ``score_liquidity`` rows of whitelisted pools, once for each known ``token`` traded."""
+    return score_liquidity(swaps).join(broadcast_config(traded_tokens(whitelist, tokens)), "pool")
+
+
+def with_pool_state(
+    transfers: DataFrame, states: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
+    """Add the last of the ``token_pool_states`` up to the end of the transfer's block.
+
+    ``like`` is an optional cheaper frame with every ``token`` and ``block_number`` of the transfers.
+    """
+    swaps = states.withColumn("swap_block", F.col("block_number"))
     matched = asof_join(
-        transfers, states, ["token_address"], "block_number", POOL_STATE, CHAIN_ORDER
+        transfers, swaps, ["token"], "block_number", POOL_STATE, CHAIN_ORDER, like=like
     )
     return matched.select(*transfers.columns, *POOL_STATE)
 

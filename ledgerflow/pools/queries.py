@@ -45,6 +45,17 @@ def oracle_spot_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return swaps.spot_oracle_gaps(ledger.swaps, ledger.whitelist, ledger.tokens, ledger.prices)
 
 
+def swap_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slippage that a 10,000 and a 100,000 dollar order would have met after each swap."""
+    ledger = Ledger(spark, data_dir)
+    return swaps.estimate_slippage(ledger.swaps, ledger.whitelist, ledger.tokens, ledger.prices)
+
+
+def latest_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten newest decoded swaps, to see at a glance that the extract is current and sane."""
+    return swaps.newest_swaps(Ledger(spark, data_dir).swaps.drop("sqrt_price_x96"))
+
+
 def top_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten configured pools with the most swaps."""
     return swaps.rank_pools(Ledger(spark, data_dir).swap_logs)
@@ -58,9 +69,9 @@ def liquidity_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_pool_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transfer with the latest known state of a whitelisted pool that trades its token."""
     ledger = Ledger(spark, data_dir)
-    scored = liquidity.score_liquidity(ledger.swaps)
-    transfers = distinct_transfers(ledger.standardized, "block_number", "token", "token_address")
-    return liquidity.with_pool_state(transfers, scored, ledger.whitelist).drop("token_address")
+    states = liquidity.token_pool_states(ledger.swaps, ledger.whitelist, ledger.tokens)
+    transfers = distinct_transfers(ledger.standardized, "block_number", "token")
+    return liquidity.with_pool_state(transfers, states, like=ledger.standardized)
 
 
 def pair_reserve_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:

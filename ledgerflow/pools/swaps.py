@@ -1,9 +1,18 @@
 """Extracting, decoding and valuing swaps."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.chain.logs import LOG_POSITION, Selection, each_once, select_logs, with_block_time
+from ledgerflow.chain.logs import (
+    CHAIN_ORDER,
+    LOG_POSITION,
+    Selection,
+    each_once,
+    select_logs,
+    with_block_time,
+)
 from ledgerflow.functions.decimals import money_product, money_signed_sum, scale_down
 from ledgerflow.functions.times import Period
 from ledgerflow.functions.words import (
@@ -59,6 +68,11 @@ def rank_pools(swap_logs: DataFrame, size: int = 10) -> DataFrame:
     return top(by_pool.agg(F.count("*").alias("swap_count")), size, F.desc("swap_count"), "pool")
 
 
+def newest_swaps(swaps: DataFrame, size: int = 10) -> DataFrame:
+    """The latest swaps by time and chain order: a quick look at whether an extract is current."""
+    return top(swaps, size, *map(F.desc, ("block_timestamp_utc", *CHAIN_ORDER)))
+
+
 def stable_pool_swaps(swaps: DataFrame, whitelist: DataFrame) -> DataFrame:
     """The swaps between two stable tokens, with the pool price's distance from parity."""
     return swaps.join(broadcast_config(whitelist.where("is_stable_pool")), "pool").selectExpr(
@@ -143,3 +157,35 @@ def spot_oracle_gaps(
         )
         .selectExpr("*", "(spot_price / oracle_price - 1) * 10000 AS gap_bps")
     )
+
+
+def estimate_slippage(
+    swaps: DataFrame,
+    whitelist: DataFrame,
+    tokens: DataFrame,
+    prices: DataFrame,
+    order_sizes_usd: Sequence[int] = (10_000, 100_000),
+) -> DataFrame:
+    """What selling either token for a fixed dollar amount would have lost right after each swap.
+
+    Within its current price range a pool trades like a constant product of two virtual reserves,
+    so an order loses the share ``size / (reserve + size)``, before fees. The estimate assumes that
+    the order stays in that range. It is null for a token without a positive oracle price.
+    """
+    position = ("pool", "block_timestamp_utc", "tx_hash", "log_index")
+    states = swaps.select(*position, "liquidity", "price_token1_per_token0").where(
+        "liquidity IS NOT NULL AND price_token1_per_token0 > 0"
+    )
+    root = "sqrt(price_token1_per_token0)"
+    depths = (
+        f"""IF(token{side}_price_usd > 0, double(token{side}_price_usd), NULL) * {reserve}
+            / power(10, coalesce(token{side}_decimals, decimals{side})) AS depth{side}_usd"""
+        for side, reserve in zip(SIDES, (f"liquidity / {root}", f"liquidity * {root}"), strict=True)
+    )
+    losses = (f"1e4 * order_usd / (depth{s}_usd + order_usd) AS sell{s}_slippage_bps" for s in SIDES)
+    return (
+        with_oracle_prices(states, whitelist, tokens, prices)
+        .withColumn("order_usd", F.explode(F.lit(list(order_sizes_usd)).cast("array<bigint>")))
+        .selectExpr(*position, "order_usd", *depths)
+        .selectExpr("*", *losses)
+    )

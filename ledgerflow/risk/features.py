@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.decimals import MONEY, peg_deviation_bps
 from ledgerflow.functions.times import Period, midnight
 from ledgerflow.operators.lookup import lookup, lookup_roles
-from ledgerflow.operators.sizing import broadcast_config, sized
+from ledgerflow.operators.sizing import broadcast_config
 from ledgerflow.oracles.prices import prices_as_of
 from ledgerflow.pools.liquidity import with_pool_state
 from ledgerflow.transfers.identity import PARTIES, TRANSFER_KEY, distinct_transfers, stable_tokens
@@ -66,10 +66,10 @@ def build_features(
     deviations = prices_as_of(transfers, prices).select(
         *instant, peg_deviation_bps("price_scaled").alias("oracle_deviation_bps")
     )
-    unique = sized(distinct_transfers(transfers, *_TRANSFER_DETAILS, "symbol"))
-    priced = lookup(unique, deviations, instant)
-    screened = lookup_roles(priced, _address_risks(sanctions, freeze_events), "address", PARTIES)
-    return screened.selectExpr(
+    unique = distinct_transfers(transfers, *_TRANSFER_DETAILS, "symbol")
+    priced = lookup(unique, deviations, instant, like=transfers)
+    risks = _address_risks(sanctions, freeze_events)
+    return lookup_roles(priced, risks, "address", PARTIES, like=transfers).selectExpr(
         *TRANSFER_KEY,
         *_TRANSFER_DETAILS,
         "(from_sanctioned OR to_sanctioned) IS TRUE AS direct_sanctions_risk",
@@ -97,20 +97,21 @@ class RiskWeights:
             raise ValueError(f"all weights must be above 0: {self}")
 
 
+DEFAULT_WEIGHTS = RiskWeights()
+
+
 def score_risks(
     features: DataFrame,
-    scored_swaps: DataFrame,
-    whitelist: DataFrame,
-    tokens: DataFrame,
-    weights: RiskWeights = RiskWeights(),
+    pool_states: DataFrame,
+    weights: RiskWeights = DEFAULT_WEIGHTS,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Weigh each transfer's features into a peg (``prs``) and a censorship (``crs``) risk score."""
-    addresses = broadcast_config(tokens.selectExpr("symbol AS token", "token_address"))
+    """Weigh each transfer's features into a peg (``prs``) and a censorship (``crs``) risk score.
+
+    The liquidity score comes from ``token_pool_states``; ``like`` is as in ``with_pool_state``.
+    """
     flags = ("direct_sanctions_risk", "freeze_event_risk")
-    transfers = features.join(addresses, "token", "left").select(
-        *TRANSFER_KEY, "token", "token_address", "block_number", "oracle_deviation_bps", *flags
-    )
-    return with_pool_state(sized(transfers), scored_swaps, whitelist).select(
+    return with_pool_state(features.drop("liquidity_risk_score"), pool_states, like).select(
         *TRANSFER_KEY,
         "token",
         "oracle_deviation_bps",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import DAY, HOUR, ceil_time, micros
 from ledgerflow.operators.sizing import broadcast_config
+from ledgerflow.pools.whitelist import traded_tokens
 from ledgerflow.risk.signals import HORIZON_HOURS, hour_range
 
 PEG_FEATURES = (
@@ -31,15 +32,12 @@ def hourly_liquidity(swaps: DataFrame, whitelist: DataFrame, tokens: DataFrame)
         .orderBy(F.unix_micros("hour_ts"))
         .rangeBetween(-micros(_USUAL_LIQUIDITY_SPAN), 0)
     )
-    traded = whitelist.selectExpr("pool", "explode(array(token0, token1)) AS token_address").join(
-        broadcast_config(tokens.selectExpr("token_address", "symbol AS token")), "token_address"
-    )
     return (
         swaps.where("liquidity > 0")
         .groupBy("pool", ceil_time("block_timestamp_utc", HOUR).alias("hour_ts"))
         .agg(F.count("*").alias("swaps"), F.expr("avg(ln(liquidity)) AS depth"))
         .withColumn("shift", F.col("depth") - F.avg("depth").over(usual))
-        .join(broadcast_config(traded), "pool")
+        .join(broadcast_config(traded_tokens(whitelist, tokens)), "pool")
         .groupBy("token", "hour_ts")
         .agg(
             F.sum("swaps").alias("swaps"),

@@ -12,9 +12,9 @@ from ledgerflow.oracles.series import find_depeg_episodes
 from ledgerflow.plans import models
 from ledgerflow.plans.risk_build import publish_feature_view
 from ledgerflow.plans.running import side_by_side
-from ledgerflow.pools.liquidity import score_liquidity
+from ledgerflow.pools.liquidity import token_pool_states
 from ledgerflow.risk import evaluation, features, signals
-from ledgerflow.risk.features import RiskWeights
+from ledgerflow.risk.features import DEFAULT_WEIGHTS, RiskWeights
 from ledgerflow.sources import tables
 from ledgerflow.sources.warehouse import Warehouse
 
@@ -25,12 +25,12 @@ def risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_scores(
-    spark: SparkSession, data_dir: str, weights: RiskWeights = RiskWeights()
+    spark: SparkSession, data_dir: str, weights: RiskWeights = DEFAULT_WEIGHTS
 ) -> DataFrame:
     """Each transfer's features weighed into a peg risk score and a censorship risk score."""
     ledger = Ledger(spark, data_dir)
-    scored = score_liquidity(ledger.swaps)
-    return features.score_risks(ledger.features, scored, ledger.whitelist, ledger.tokens, weights)
+    states = token_pool_states(ledger.swaps, ledger.whitelist, ledger.tokens)
+    return features.score_risks(ledger.features, states, weights, like=ledger.standardized)
 
 
 def training_extract(
@@ -90,3 +90,11 @@ def risk_model_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
         return model.explain(with_optional_columns(cases, **key), list(key))
 
     return union_all(side_by_side(spark, (partial(explain, name) for name in models.EXPERIMENTS)))
+
+
+def risk_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC-AUC, PR-AUC and recall at 1% false alarms of both models on their test cases."""
+    ledger, warehouse = Ledger(spark, data_dir), Warehouse.temporary(spark)
+    for prepare in models.EXPERIMENTS.values():
+        models.train_and_test(warehouse, prepare(ledger))
+    return warehouse.read_or_empty(tables.MODEL_QUALITY)

@@ -26,6 +26,7 @@ def build_session(
     if local_cores:
         config["spark.master"] = f"local[{local_cores}]"
         config["spark.sql.shuffle.partitions"] = str(local_cores)
+        config["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(local_cores)
         config["spark.ui.enabled"] = "false"
         config["spark.ui.showConsoleProgress"] = "false"
     config.update(settings or {})

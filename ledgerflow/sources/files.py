@@ -26,6 +26,13 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
         raise
 
 
+def require_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Like ``list_files``, for jobs to which a pattern that matches nothing is a mistake."""
+    if files := list_files(spark, pattern):
+        return files
+    raise FileNotFoundError(f"no files match {pattern}")
+
+
 def literal_path(uri: str) -> str:
     """A listed URI as a path that Spark's readers take literally, not as a glob."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(uri))

@@ -13,6 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.sources.filesystem import OwnFolder
+from ledgerflow.sources.formats import WRITE_OPTIONS
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -71,5 +72,5 @@ def lasting_scratch() -> Iterator[None]:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table, which cuts its lineage and reveals its size."""
     path = scratch_path(df.sparkSession)
-    df.write.parquet(path)
+    df.write.options(**WRITE_OPTIONS["parquet"]).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

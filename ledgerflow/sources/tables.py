@@ -1,5 +1,7 @@
 """The catalog of stored tables: their columns, partitioning and clustering."""
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import utc_date
@@ -145,7 +147,8 @@ ORACLE_PRICES = _by_day(
 RISK_FEATURES = _by_day("v_prs_crs_features", _FEATURES, "block_timestamp_utc", ("token",))
 TRAINING_SET = Table("training_set", _FEATURES)
 
-# Tables kept by the streams, beside the published transfers and flows.
+# Tables kept by the streams, which also append to the published classified transfers.
+STREAMED_DAILY_FLOWS = replace(DAILY_FLOWS, name="streamed_daily_flows")
 QUARANTINED_TRANSFERS = _by_day(
     "quarantined_transfers", f"{_RAW}, reason string, source_file string", "ts"
 )

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.frames import literal_rows
-from ledgerflow.sources.files import literal_path, source_name, source_name_of_row, stream_files
+from ledgerflow.sources.files import (
+    literal_path,
+    require_files,
+    source_name,
+    source_name_of_row,
+    stream_files,
+)
 from ledgerflow.sources.inputs import INPUT_SCHEMAS
 
 # Columns that every delivery must have, and the short names that some exports give them.
@@ -31,12 +37,6 @@ class Delivery:
     rows: DataFrame
     failures: dict[str, str]
 
-    def complete_rows(self) -> DataFrame:
-        """The rows; raises a ``ValueError`` with all reasons if any file failed."""
-        if self.failures:
-            raise ValueError("; ".join(f"{uri}: {why}" for uri, why in self.failures.items()))
-        return self.rows
-
 
 def _either_name(column: str) -> str:
     return f"coalesce({column}, `{SHORT_NAMES[column]}`)" if column in SHORT_NAMES else column
@@ -94,6 +94,14 @@ def read_transfer_files(spark: SparkSession, files: Sequence[str]) -> Delivery:
     return Delivery(_raw_transfers(_scan(spark, usable, skip_damage=False)), failures)
 
 
+def read_all_transfers(spark: SparkSession, pattern: str) -> DataFrame:
+    """The rows of all matching files; raises a ``ValueError`` with the reasons if any is unusable."""
+    delivery = read_transfer_files(spark, require_files(spark, pattern))
+    if delivery.failures:
+        raise ValueError("; ".join(f"{uri}: {why}" for uri, why in delivery.failures.items()))
+    return delivery.rows
+
+
 def stream_transfer_files(
     spark: SparkSession, pattern: str, files_per_batch: int | None = None
 ) -> DataFrame:

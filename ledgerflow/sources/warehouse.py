@@ -13,20 +13,9 @@ from ledgerflow.operators.frames import literal_rows, require_columns
 from ledgerflow.operators.lookup import lookup
 from ledgerflow.operators.sizing import is_small
 from ledgerflow.sources.filesystem import Location
+from ledgerflow.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 from ledgerflow.sources.scratch import materialize, scratch_path
 
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT}
-# With a null marker that never occurs, an empty cell reads as null and a quoted one as "".
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "\0"}}
-
 
 @dataclass(frozen=True)
 class Table:
@@ -194,14 +183,14 @@ class Warehouse:
 
     def _load(self, table: Table, folders: list[str]) -> DataFrame:
         schema = StructType.fromDDL(table.schema)
-        options = {**_READ_OPTIONS[self.file_format], "basePath": self.path(table)}
+        options = {**READ_OPTIONS[self.file_format], "basePath": self.path(table)}
         rows = self.spark.read.load(folders, self.file_format, schema, **options)
         # Spark moves partition columns to the end.
         return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         writer = self._arrange(table, self._conform(table, rows)).write.format(self.file_format)
-        return writer.options(**_WRITE_OPTIONS[self.file_format]).partitionBy(*table.partition_by)
+        return writer.options(**WRITE_OPTIONS[self.file_format]).partitionBy(*table.partition_by)
 
     def _arrange(self, table: Table, rows: DataFrame) -> DataFrame:
         order = [*table.partition_by, *table.cluster_by]

@@ -32,7 +32,7 @@ def stream_classified_transfers(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily flows kept current over a stream, with exact transaction counts across batches."""
     ledger = Ledger(spark, data_dir)
-    return _drain(ledger, "raw_transfers", transfers.start_daily_flows, tables.DAILY_FLOWS)
+    return _drain(ledger, "raw_transfers", transfers.start_daily_flows, tables.STREAMED_DAILY_FLOWS)
 
 
 def stream_outflow_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ touches. Tokens, labels, sanctions and blacklists are read when the stream start
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from ledgerflow.compliance.screening import risk_alerts
 from ledgerflow.functions.times import utc_date
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators.lookup import lookup
-from ledgerflow.operators.sizing import sized
+from ledgerflow.plans.running import side_by_side
 from ledgerflow.sources import tables
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.transfer_files import stream_transfer_files
@@ -24,7 +25,7 @@ from ledgerflow.sources.warehouse import Warehouse, partitions_of
 from ledgerflow.streaming.settings import Arrivals, start_stream
 from ledgerflow.transfers.flows import FLOW_KEY
 from ledgerflow.transfers.identity import TRANSFER_KEY
-from ledgerflow.transfers.standardize import quarantine, standardize
+from ledgerflow.transfers.standardize import quarantine
 from ledgerflow.transfers.velocity import outflow_windows, pool_outflows
 
 
@@ -40,13 +41,15 @@ def _start(
 
 def start_classifying(ledger: Ledger, warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
     """Append each transfer once to the classified table, or to the quarantine."""
+    key = list(TRANSFER_KEY)
 
     def write_batch(raw: DataFrame, _batch_id: int) -> None:
-        # Unlike in one table, copies in a stream can differ in the file that they came from.
-        unique = materialize(raw.dropDuplicates(list(TRANSFER_KEY)))
-        classified, rejected = ledger.classify_raw(unique), quarantine(unique, ledger.tokens)
-        warehouse.append_missing(tables.CLASSIFIED_TRANSFERS, classified, TRANSFER_KEY)
-        warehouse.append_missing(tables.QUARANTINED_TRANSFERS, rejected, TRANSFER_KEY)
+        outputs = {
+            tables.CLASSIFIED_TRANSFERS: ledger.classify_raw(raw).dropDuplicates(key),
+            tables.QUARANTINED_TRANSFERS: quarantine(raw, ledger.tokens).dropDuplicates(key),
+        }
+        appends = (partial(warehouse.append_missing, *each, key) for each in outputs.items())
+        side_by_side(ledger.spark, appends)
 
     return _start("classified_transfers", warehouse, arrivals, write_batch)
 
@@ -84,7 +87,7 @@ def add_to_daily_flows(warehouse: Warehouse, classified: DataFrame, batch_id: in
             F.expr("coalesce(sum(amount), 0) AS total_amount"),
         )
     )
-    warehouse.replace_partitions(tables.DAILY_FLOWS, flows)
+    warehouse.replace_partitions(tables.STREAMED_DAILY_FLOWS, flows)
 
 
 def start_daily_flows(ledger: Ledger, warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
@@ -116,7 +119,7 @@ def start_risk_alerts(ledger: Ledger, warehouse: Warehouse, arrivals: Arrivals)
     timeline = materialize(ledger.blacklist_timeline)
 
     def write_batch(raw: DataFrame, _batch_id: int) -> None:
-        alerts = risk_alerts(sized(standardize(raw, ledger.tokens)), sanctions, timeline)
+        alerts = risk_alerts(ledger.standardize_raw(raw), sanctions, timeline)
         warehouse.append_missing(tables.RISK_ALERTS, alerts, TRANSFER_KEY)
 
     return _start("risk_alerts", warehouse, arrivals, write_batch)

@@ -11,10 +11,9 @@ PARTIES = {"from": "from_addr", "to": "to_addr"}
 def distinct_transfers(transfers: DataFrame, *columns: str) -> DataFrame:
     """Each transfer once, with its key and the given columns.
 
-    Double loads make exact copies, so a plain ``distinct`` of the needed columns is enough. It
-    merges copies before the shuffle and, unlike ``dropDuplicates``, needs no sort.
+    Copies are merged before the shuffle, and columns that nothing uses later stay out of it.
     """
-    return transfers.select(*TRANSFER_KEY, *columns).distinct()
+    return transfers.selectExpr(*TRANSFER_KEY, *columns).dropDuplicates(list(TRANSFER_KEY))
 
 
 def stable_tokens(tokens: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.functions.times import DEPEG_MONTH, Period
 from ledgerflow.ledger import Ledger
-from ledgerflow.plans.flows import standardize_files
+from ledgerflow.plans.flows import label_by_file, standardize_files
 from ledgerflow.plans.intake import screen_csv_files, take_in_csv_files
 from ledgerflow.sources import tables
 from ledgerflow.sources.warehouse import Warehouse
-from ledgerflow.transfers import classify, estimates, flows, labels, velocity
+from ledgerflow.transfers import classify, estimates, flows, labels, standardize, velocity
 
 
 def transfers_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +18,12 @@ def transfers_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.STANDARDIZED_STAGE).drop("source_file")
 
 
+def transfers_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw transfers that cannot be standardized, with their file and the reason."""
+    ledger = Ledger(spark, data_dir)
+    return standardize.quarantine(ledger.raw_transfers, ledger.tokens)
+
+
 def csv_files_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered CSV file can be standardized, and if not, why."""
     ledger = Ledger(spark, data_dir)
@@ -33,13 +39,15 @@ def csv_files_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfers_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized transfers with the address types of sender and receiver."""
-    labeled = Ledger(spark, data_dir).labeled
+    ledger = Ledger(spark, data_dir)
+    labeled = label_by_file(ledger, ledger.standardized)
     return Warehouse.temporary(spark).store(tables.LABELED_STAGE, labeled).drop("source_file")
 
 
 def transfers_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labeled transfers with a category and direction by the mint, burn, pool and exchange rules."""
-    classified = Ledger(spark, data_dir).classified
+    ledger = Ledger(spark, data_dir)
+    classified = classify.classify(label_by_file(ledger, ledger.standardized))
     return Warehouse.temporary(spark).store(tables.CLASSIFIED_STAGE, classified).drop("source_file")
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.times import MINUTE, floor_time, shift_time
 from ledgerflow.operators.folds import SUM
 from ledgerflow.operators.lookup import lookup
-from ledgerflow.operators.sizing import sized
 from ledgerflow.operators.sliding import Span, sliding
 from ledgerflow.transfers.classify import Direction
 from ledgerflow.transfers.identity import distinct_transfers, only_stable
@@ -26,23 +25,21 @@ def pool_velocity(
     at the transfer's own time and includes it.
     """
     stable = only_stable(classified, tokens)
-    transfers = sized(distinct_transfers(stable, "ts", "token", "direction", "amount_norm"))
-    instants = sized(
-        transfers.groupBy("token", "ts").agg(
-            *(
-                F.expr(f"sum(IF(direction = '{way}', amount_norm, NULL)) AS {way.lower()}")
-                for way in _POOL_DIRECTIONS
-            )
-        )
+    pooled = stable.where(F.col("direction").isin([way.value for way in _POOL_DIRECTIONS]))
+    amounts = (
+        F.expr(f"sum(IF(direction = '{way}', amount_norm, NULL)) AS {way.lower()}")
+        for way in _POOL_DIRECTIONS
     )
+    instant = ["token", "ts"]
+    moves = distinct_transfers(pooled, *instant, "direction", "amount_norm")
     spans = {f"{n}m": Span(back=n * MINUTE) for n in minutes}
-    sums = sliding(instants, instants, ["token"], "ts", spans, SUM)
+    sums = sliding(moves.groupBy(instant).agg(*amounts), stable, ["token"], "ts", spans, SUM)
     speeds = (
         f"coalesce({way.lower()}_{n}m, 0) / {n} AS {way.lower()}_{n}m"
         for way in _POOL_DIRECTIONS
         for n in minutes
     )
-    return lookup(transfers, sums, ["token", "ts"]).selectExpr(
+    return lookup(distinct_transfers(stable, *instant), sums, instant, like=stable).selectExpr(
         "tx_hash", "log_index", "ts", "token", *speeds
     )
 
