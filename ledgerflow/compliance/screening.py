@@ -13,6 +13,7 @@ from ledgerflow.operators.folds import SUM
 from ledgerflow.operators.lookup import lookup, lookup_roles, role_keys
 from ledgerflow.operators.sizing import sized
 from ledgerflow.operators.sliding import Span, sliding
+from ledgerflow.sources.scratch import materialize
 from ledgerflow.transfers.identity import PARTIES, TRANSFER_KEY, distinct_transfers
 
 
@@ -41,7 +42,7 @@ def with_blacklist_flags(transfers: DataFrame, timeline: DataFrame) -> DataFrame
     holder, moment = ["token_address", "subject"], ["token_address", "block_number"]
     parties = role_keys(transfers, "subject", PARTIES, moment)
     suspects = lookup(parties, listed.select(*holder).distinct(), holder, "left_semi")
-    hits = interval_matches(suspects, listed, holder, "block_number", ["blacklisted"])
+    hits = materialize(interval_matches(suspects, listed, holder, "block_number", ["blacklisted"]))
     return lookup_roles(transfers, hits, "subject", PARTIES, moment).selectExpr(
         *transfers.columns,
         *(f"{party}_blacklisted IS TRUE AS {party}_blacklisted" for party in PARTIES),

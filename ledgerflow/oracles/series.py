@@ -89,7 +89,7 @@ def lags_and_volatility(prices: DataFrame) -> DataFrame:
 
     lags = {"lag_5m": "ts_5m", "lag_30m": "ts_30m"}
     shifted = ticks.withColumns({f"ts_{n}m": shift_time(_TIME, -n * MINUTE) for n in (5, 30)})
-    earlier = prices_as_of(role_keys(shifted, _TIME, lags, ["symbol"]), ticks)
+    earlier = materialize(prices_as_of(role_keys(shifted, _TIME, lags, ["symbol"]), ticks))
     with_recent = lookup(shifted, recent, ["symbol", _TIME])
     return lookup_roles(with_recent, earlier, _TIME, lags, ["symbol"]).select(
         "symbol",

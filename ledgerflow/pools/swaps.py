@@ -28,6 +28,7 @@ from ledgerflow.operators.ranking import top
 from ledgerflow.operators.sizing import broadcast_config, sized
 from ledgerflow.oracles.prices import prices_as_of
 from ledgerflow.pools.whitelist import DEFAULT_TOKEN_DECIMALS, SIDES
+from ledgerflow.sources.scratch import materialize
 
 # The words of a swap event's data, in order.
 _SWAP_WORDS = ("amount0", "amount1", "sqrt_price", "liquidity", "tick")
@@ -102,9 +103,8 @@ def with_oracle_prices(
     feeds = {f"token{side}": f"token{side}_feed" for side in SIDES}
     at = ["block_timestamp_utc"]
     known = prices_as_of(role_keys(listed, "symbol", feeds, at), prices)
-    return lookup_roles(
-        listed, known.withColumnRenamed("price_scaled", "price_usd"), "symbol", feeds, at
-    )
+    stored = materialize(known.withColumnRenamed("price_scaled", "price_usd"))
+    return lookup_roles(listed, stored, "symbol", feeds, at)
 
 
 def value_swaps(

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -26,6 +27,7 @@ class Definitions:
 
     def __init__(self, data_dir: str | Path) -> None:
         self._database = duckdb.connect()
+        self._lock = Lock()
         for name in INPUT_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
@@ -34,14 +36,16 @@ class Definitions:
     def table(self, name: str) -> pa.Table:
         """The rows of a definition or an input table."""
         if name not in INPUT_SCHEMAS:
-            for each in [*definitions.prerequisites(name), name]:
-                statement = definitions.statements()[each]
-                self._database.execute(f"CREATE TABLE IF NOT EXISTS {each} AS {statement}")
+            with self._lock:
+                for each in [*definitions.prerequisites(name), name]:
+                    statement = definitions.statements()[each]
+                    self._database.execute(f"CREATE TABLE IF NOT EXISTS {each} AS {statement}")
         return self.query(f"FROM {name}")
 
     def query(self, sql: str) -> pa.Table:
         """The result of any statement over the inputs and the definitions computed so far."""
-        return self._database.sql(sql).to_arrow_table()
+        with self._lock:
+            return self._database.sql(sql).to_arrow_table()
 
 
 def _in_fixed_order(rows: Iterable[dict], inexact: set[str]) -> list[dict]:
@@ -59,10 +63,9 @@ def _agree(name: str, left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns in the same order, and the same rows in any order."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert found.column_names == wanted.column_names
     assert found.num_rows == wanted.num_rows, f"{found.num_rows} rows, not {wanted.num_rows}"
     inexact = {field.name for field in found.schema if pa.types.is_floating(field.type)}
