@@ -295,8 +295,10 @@ def _score(run: Run) -> None:
     """Score the cases from --since on with the saved model."""
     model = models.load_model(run.warehouse, run.args.model)
     experiment = models.EXPERIMENTS[run.args.model](run.ledger, run.args.since)
-    cases, key = experiment.test, experiment.key
-    run.deliver(model.explain(cases, key) if run.args.explain else model.score(cases)[*key, "score"])
+    if run.args.explain:
+        run.deliver(model.explain(experiment.test, experiment.key))
+    else:
+        run.deliver(model.score(experiment.test).select(*experiment.key, "score"))
 
 
 @_command(

@@ -102,7 +102,7 @@ def transition_anomalies(events: DataFrame) -> DataFrame:
                  END"""
     return (
         in_order(_state_changes(events), ["token", "subject"], CHAIN_ORDER)
-        .previous(previous_action="action", previous_block="IF(subject IS NULL, NULL, block_number)")
+        .previous(previous_action="action", previous_block="block_number")
         .rows.selectExpr(
             "token",
             "subject",
@@ -111,7 +111,7 @@ def transition_anomalies(events: DataFrame) -> DataFrame:
             "tx_hash",
             "log_index",
             f"{reason} AS anomaly_reason",
-            "previous_block",
+            "IF(subject IS NULL, NULL, previous_block) AS previous_block",
         )
         .where("anomaly_reason IS NOT NULL")
     )

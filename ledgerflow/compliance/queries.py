@@ -70,7 +70,7 @@ def sanctions_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_risk_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One risk source per address over time: freezes outrank sanctions, and these outrank labels."""
+    """One risk source per address over time: a freeze, else a sanction, else a label."""
     ledger = Ledger(spark, data_dir)
     listings = sanctions.listing_intervals(ledger.sanction_lines)
     labels = type_history(ledger.labels)

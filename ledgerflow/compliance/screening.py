@@ -95,7 +95,9 @@ def activity_around_listings(
             *holder, at, "tx_hash", "log_index"
         )
     )
-    parties = _by_party(standardized).withColumns({"token": F.col("token_address"), at: F.col("ts")})
+    parties = _by_party(
+        standardized.withColumns({"token": F.col("token_address"), at: F.col("ts")})
+    )
     of_listed = lookup(parties, listings.select(*holder).distinct(), holder, "left_semi")
     moves = (
         of_listed.dropDuplicates([*TRANSFER_KEY, "subject"])

@@ -1,6 +1,7 @@
 -- The nearest sanctioned address within three links.
 WITH RECURSIVE edges (here, there) AS (
-    SELECT from_addr, to_addr FROM transfer_links UNION SELECT to_addr, from_addr FROM transfer_links
+    SELECT from_addr, to_addr FROM transfer_links
+    UNION SELECT to_addr, from_addr FROM transfer_links
 ), reach AS (
     SELECT address, 0::BIGINT AS hops, address AS origin FROM sanctions_collect
     UNION ALL

@@ -72,12 +72,16 @@ def sliding(
         .rows.where("_probe")
     )
 
-    def half(value: str, scan: int) -> Column:
-        return F.expr(f"first(IF(_scan = {scan}, {value}, NULL), true)")
+    def whole_span(value: str, number: int) -> Column:
+        later, earlier = (
+            F.expr(f"first(IF(_scan = {scan}, {value}, NULL), true)")
+            for scan in (2 * number, 2 * number + 1)
+        )
+        return fold.merge(earlier, later)
 
     return halves.groupBy(*on, at).agg(
         *(
-            fold.merge(half(value, 2 * number + 1), half(value, 2 * number)).alias(f"{value}_{name}")
+            whole_span(value, number).alias(f"{value}_{name}")
             for value in values
             for number, name in enumerate(spans)
         )

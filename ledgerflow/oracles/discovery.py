@@ -28,7 +28,11 @@ def identify_feeds(answers: DataFrame, feeds: DataFrame) -> DataFrame:
     """Guess what each emitter of ``decode_answers`` reports, from its exact median price."""
     values = sized(answers.selectExpr("contract AS aggregator", "answer_raw"))
     median = F.col("median_price")
-    guess = F.when(median.between(*STABLE_RANGE), "stable").when(median > VOLATILE_ABOVE, "volatile")
+    guess = (
+        F.when(median.between(*STABLE_RANGE), "stable")
+        .when(median > VOLATILE_ABOVE, "volatile")
+        .otherwise("unknown")
+    )
     return (
         exact_quantile(values, ["aggregator"], "answer_raw", 0.5)
         .join(broadcast_config(feeds), "aggregator", "left")
@@ -38,7 +42,7 @@ def identify_feeds(answers: DataFrame, feeds: DataFrame) -> DataFrame:
             F.col("symbol").alias("listed_symbol"),
             F.col("n").alias("answers"),
             median,
-            guess.otherwise("unknown").alias("guess"),
+            guess.alias("guess"),
             F.isnull("symbol").alias("is_heuristic"),
         )
     )

@@ -80,7 +80,7 @@ def aggregators_by_day(timeline: DataFrame, blocks: DataFrame, feeds: DataFrame)
 
 
 def prices_by_timeline(answers: DataFrame, timeline: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Each feed's whole price history: the ``decode_answers`` of whichever aggregator was active."""
+    """Each feed's price history: the ``decode_answers`` of whichever aggregator was active."""
     timeline = sized(timeline)
     ever_behind = timeline.selectExpr("proxy", "aggregator AS contract").distinct()
     candidates = sized(lookup(answers, ever_behind, ["contract"], "inner"))

@@ -66,7 +66,9 @@ def depeg_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.find_depeg_episodes(ledger.prices, ledger.tokens)
 
 
-def top_oracle_topics(spark: SparkSession, data_dir: str, period: Period = DEPEG_MONTH) -> DataFrame:
+def top_oracle_topics(
+    spark: SparkSession, data_dir: str, period: Period = DEPEG_MONTH
+) -> DataFrame:
     """The events that oracle contracts emit most in a month, to choose layouts worth decoding."""
     ledger = Ledger(spark, data_dir, period)
     return discovery.rank_topics(ledger.oracle_logs, ledger.event_topics)

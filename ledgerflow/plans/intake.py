@@ -60,7 +60,7 @@ def read_sanction_downloads(
             lines = spark.read.text(path).toDF("line_text")
             downloads.append(lines.withColumn("list_name", F.lit(name)))
         else:
-            logger.warning("the sanctions list %s is missing at %s; going on without it", name, path)
+            logger.warning("the sanctions list %s is missing at %s; going on", name, path)
     return union_all(downloads).withColumn("collected_at", F.lit(collected_at))
 
 

@@ -54,7 +54,9 @@ def tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.daily_totals(warehouse)
 
 
-def transfers_range_read(spark: SparkSession, data_dir: str, days: Period = DEPEG_DAYS) -> DataFrame:
+def transfers_range_read(
+    spark: SparkSession, data_dir: str, days: Period = DEPEG_DAYS
+) -> DataFrame:
     """Counts and bounds per token from a few days of the published transfers, reading no others."""
     warehouse, table = Warehouse.temporary(spark), tables.CLASSIFIED_TRANSFERS
     publish.publish(warehouse, {table.name: Ledger(spark, data_dir).classified}, [table.name])

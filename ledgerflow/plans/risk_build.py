@@ -105,7 +105,9 @@ def _describe(warehouse: Warehouse, table: Table, status: str) -> DataFrame:
     )
 
 
-def build_risk_tables(ledger: Ledger, warehouse: Warehouse, skip: Collection[str] = ()) -> DataFrame:
+def build_risk_tables(
+    ledger: Ledger, warehouse: Warehouse, skip: Collection[str] = ()
+) -> DataFrame:
     """Build all layers for the ledger's period, except the ``STEPS`` named in ``skip``.
 
     A failure of the dimensions stops the run. A failed source is logged and the others go on; the

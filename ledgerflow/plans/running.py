@@ -17,10 +17,9 @@ from ledgerflow.sources.warehouse import Warehouse
 
 def side_by_side[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that none idles the cluster while it commits."""
+    in_same_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        started = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
-        ]
+        started = [pool.submit(copy_context().run, in_same_job_group(step)) for step in steps]
         return [step.result() for step in started]
 
 

@@ -36,7 +36,7 @@ def with_pool_state(
 ) -> DataFrame:
     """Add the last of the ``token_pool_states`` up to the end of the transfer's block.
 
-    ``like`` is an optional cheaper frame with every ``token`` and ``block_number`` of the transfers.
+    ``like`` may be a cheaper frame with every ``token`` and ``block_number`` of the transfers.
     """
     swaps = states.withColumn("swap_block", F.col("block_number"))
     matched = asof_join(
@@ -47,21 +47,17 @@ def with_pool_state(
 
 def reserve_imbalance(logs: DataFrame, topics: Selection, whitelist: DataFrame) -> DataFrame:
     """The reserves that two-token pools announce; in a stable pool a share of 0.5 is balance."""
+    reserves = (
+        (word_double(f"word{side}") / F.pow(10.0, f"decimals{side}")).alias(f"reserve{side}")
+        for side in SIDES
+    )
     updates = (
         select_logs(logs, topics=topics)
         .join(broadcast_config(whitelist), F.expr("contract = pool"))
         .withColumn("payload", hex_bytes("data"))
         .withColumns({f"word{side}": word_at("payload", side) for side in SIDES})
         .where("word1 IS NOT NULL")
-        .select(
-            "pool",
-            *LOG_POSITION,
-            *(
-                (word_double(f"word{side}") / F.pow(10.0, f"decimals{side}")).alias(f"reserve{side}")
-                for side in SIDES
-            ),
-            "is_stable_pool",
-        )
+        .select("pool", *LOG_POSITION, *reserves, "is_stable_pool")
     )
     return each_once(updates).selectExpr(
         "* EXCEPT (is_stable_pool)",

@@ -182,7 +182,10 @@ def estimate_slippage(
             / power(10, coalesce(token{side}_decimals, decimals{side})) AS depth{side}_usd"""
         for side, reserve in zip(SIDES, (f"liquidity / {root}", f"liquidity * {root}"), strict=True)
     )
-    losses = (f"1e4 * order_usd / (depth{s}_usd + order_usd) AS sell{s}_slippage_bps" for s in SIDES)
+    losses = (
+        f"1e4 * order_usd / (depth{side}_usd + order_usd) AS sell{side}_slippage_bps"
+        for side in SIDES
+    )
     return (
         with_oracle_prices(states, whitelist, tokens, prices)
         .withColumn("order_usd", F.explode(F.lit(list(order_sizes_usd)).cast("array<bigint>")))

@@ -55,4 +55,5 @@ def build_whitelist(pool_configs: DataFrame, tokens: DataFrame) -> DataFrame:
 def traded_tokens(whitelist: DataFrame, tokens: DataFrame) -> DataFrame:
     """Each whitelisted ``pool`` with the symbol of every known ``token`` that it trades."""
     sides = whitelist.selectExpr("pool", "explode(array(token0, token1)) AS token_address")
-    return sides.join(broadcast_config(tokens), "token_address").selectExpr("pool", "symbol AS token")
+    known = sides.join(broadcast_config(tokens), "token_address")
+    return known.selectExpr("pool", "symbol AS token")

@@ -105,7 +105,8 @@ def block_alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily row counts and undecoded shares of the oracle, pool and freeze sources."""
     ledger = Ledger(spark, data_dir)
-    return coverage.source_coverage(ledger.prices, ledger.swaps, ledger.freeze_events, ledger.blocks)
+    sources = (ledger.prices, ledger.swaps, ledger.freeze_events)
+    return coverage.source_coverage(*sources, ledger.blocks)
 
 
 def oracle_symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ def check_validity(standardized: DataFrame) -> DataFrame:
 
     A missing column counts as all null; ``profile_columns`` names it.
     """
-    types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(STANDARDIZED_STAGE.schema)}
+    fields = StructType.fromDDL(STANDARDIZED_STAGE.schema)
+    types = {field.name: field.dataType.simpleString() for field in fields}
     addresses = {"token": "token_address", "from": "from_addr", "to": "to_addr"}
     return with_optional_columns(standardized, **types).agg(
         F.expr("count(*) AS row_count"),

@@ -35,7 +35,8 @@ def first_marks(sanctions: DataFrame, freeze_events: DataFrame, labels: DataFram
         ),
     }
     marks = union_all(
-        rows.toDF("address", "since").withColumn("mark", F.lit(mark)) for mark, rows in dated.items()
+        rows.toDF("address", "since").withColumn("mark", F.lit(mark))
+        for mark, rows in dated.items()
     )
     firsts = (F.expr(f"min(IF(mark = '{mark}', since, NULL)) AS {mark}") for mark in _MARKS)
     return marks.groupBy("address").agg(*firsts)
@@ -66,6 +67,7 @@ def freeze_cases(transfers: DataFrame, marks: DataFrame, cutoff: datetime) -> Da
     )
     return (
         neighborhoods.join(known, "address", "left")
-        .withColumns({f"is_{m}": F.expr(f"double({m} IS TRUE)") for m in ("sanctioned", "malicious")})
+        .where("blacklisted IS NOT TRUE")
+        .withColumns({f"is_{mark}": F.expr(f"double({mark} IS TRUE)") for mark in _MARKS})
         .selectExpr("address", "frozen IS TRUE AS frozen", *FREEZE_FEATURES)
     )

@@ -26,21 +26,16 @@ class RiskModel:
     @classmethod
     def train(cls, cases: DataFrame, features: Sequence[str], outcome: str) -> Self:
         """Fit to cases with non-null features. Without both outcomes every score is 0.5."""
-        outcomes, *means = cases.agg(F.count_distinct(outcome), *map(F.avg, features)).first()
+        outcomes, *averages = cases.agg(F.count_distinct(outcome), *map(F.avg, features)).first()
         if outcomes < 2:
             return cls(0.0, dict.fromkeys(features, 0.0), dict.fromkeys(features, 0.0))
-        centered = F.array(*(F.col(name) - mean for name, mean in zip(features, means, strict=True)))
+        means = dict(zip(features, averages, strict=True))
+        centered = array_to_vector(F.array(*(F.col(name) - means[name] for name in features)))
         fitted = LogisticRegression(regParam=REGULARIZATION).fit(
-            cases.select(
-                array_to_vector(centered).alias("features"),
-                F.col(outcome).cast("double").alias("label"),
-            )
-        )
-        return cls(
-            fitted.intercept,
-            dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)),
-            dict(zip(features, means, strict=True)),
+            cases.select(centered.alias("features"), F.expr(f"double({outcome}) AS label"))
         )
+        weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
+        return cls(fitted.intercept, weights, means)
 
     def _contribution(self, feature: str) -> Column:
         return (F.col(feature) - self.means[feature]) * self.weights[feature]
@@ -66,9 +61,8 @@ class RiskModel:
             )
             for name in self.weights
         )
-        contributions = self.score(cases).select(
-            *key, "score", F.lit(self.base_log_odds).alias("base_log_odds"), F.inline(F.array(*parts))
-        )
+        base = F.lit(self.base_log_odds).alias("base_log_odds")
+        contributions = self.score(cases).select(*key, "score", base, F.inline(F.array(*parts)))
         rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
         ranks = (
             contributions.groupBy("feature")

@@ -95,7 +95,7 @@ def read_transfer_files(spark: SparkSession, files: Sequence[str]) -> Delivery:
 
 
 def read_all_transfers(spark: SparkSession, pattern: str) -> DataFrame:
-    """The rows of all matching files; raises a ``ValueError`` with the reasons if any is unusable."""
+    """The rows of all matching files; unusable ones raise a ``ValueError`` with the reasons."""
     delivery = read_transfer_files(spark, require_files(spark, pattern))
     if delivery.failures:
         raise ValueError("; ".join(f"{uri}: {why}" for uri, why in delivery.failures.items()))

@@ -77,7 +77,9 @@ class Warehouse:
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The whole table, or no rows if it was never written."""
-        return self.read(table) if self.exists(table) else literal_rows(self.spark, [], table.schema)
+        if not self.exists(table):
+            return literal_rows(self.spark, [], table.schema)
+        return self.read(table)
 
     def read_period(self, table: Table, period: Period) -> DataFrame:
         """The days of a table stored by day. A read without a date range is refused."""

@@ -20,7 +20,7 @@ def _typed_labels(labels: DataFrame) -> DataFrame:
 
 
 def address_types(labels: DataFrame) -> DataFrame:
-    """One ``type`` per ``address``: the latest, an undated label being oldest; then the smallest."""
+    """One ``type`` per ``address``: the latest, with undated ones oldest, then the smallest."""
     newest_first = "updated_at IS NULL, -unix_micros(updated_at)"
     best = F.expr(f"min(struct({newest_first}, type)).type AS type")
     return _typed_labels(labels).groupBy("address").agg(best)

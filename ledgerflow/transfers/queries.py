@@ -45,7 +45,7 @@ def transfers_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfers_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labeled transfers with a category and direction by the mint, burn, pool and exchange rules."""
+    """Labeled transfers with category and direction by the mint, burn, pool and exchange rules."""
     ledger = Ledger(spark, data_dir)
     classified = classify.classify(label_by_file(ledger, ledger.standardized))
     return Warehouse.temporary(spark).store(tables.CLASSIFIED_STAGE, classified).drop("source_file")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import midnight, utc_date
-from ledgerflow.operators.frames import require_columns, with_optional_columns
+from ledgerflow.operators.frames import missing_columns, require_columns, with_optional_columns
 from ledgerflow.operators.sizing import broadcast_config
 from ledgerflow.sources.transfer_files import REQUIRED_COLUMNS, SHORT_NAMES
 
@@ -45,13 +45,15 @@ _WHOLE_AMOUNT = r"\A-?[0-9]{1,78}\z"
 
 def with_token_metadata(raw: DataFrame, tokens: DataFrame) -> DataFrame:
     """Fill ``token`` and ``decimals`` from the token configuration where a row has none itself."""
-    present = raw.columns
-    raw = raw.withColumnsRenamed({s: name for name, s in SHORT_NAMES.items() if name not in present})
+    lacking = missing_columns(raw, SHORT_NAMES)
+    raw = raw.withColumnsRenamed({SHORT_NAMES[name]: name for name in lacking})
     require_columns(raw, REQUIRED_COLUMNS, "the raw transfers")
     raw = with_optional_columns(
         raw, log_index="bigint", token_address="string", token="string", decimals="bigint"
     )
-    known = tokens.selectExpr("token_address AS _address", "symbol AS _token", "decimals AS _places")
+    known = tokens.selectExpr(
+        "token_address AS _address", "symbol AS _token", "decimals AS _places"
+    )
     return (
         raw.join(broadcast_config(known), F.expr("lower(token_address) = _address"), "left")
         .withColumns(
@@ -106,7 +108,7 @@ def quarantine(raw: DataFrame, tokens: DataFrame) -> DataFrame:
 def extract_stable_transfers(
     raw: DataFrame, tokens: DataFrame, start: date, chain: str = DEFAULT_CHAIN
 ) -> DataFrame:
-    """The stable tokens' raw transfers from ``start`` on, with ``chain``, ``token`` and ``date``."""
+    """The stable tokens' raw transfers since ``start``, with ``chain``, ``token`` and ``date``."""
     stable = tokens.where("is_stable").selectExpr("token_address AS _address", "symbol")
     return (
         raw.where(F.col("ts") >= midnight(start))

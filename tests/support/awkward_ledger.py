@@ -19,7 +19,8 @@ _MINUTES = (-1440, -30, 0, 5, 10, 30, 60, 360, 720, 1440)
 _MICROS = (-1, 0, 0, 0, 1, 30_000_000)
 _TOKENS = (rows.ALDER,) * 4 + (rows.BIRCH,) * 2 + (rows.CEDAR, rows.OPAL, rows.MOSS, rows.STRAY)
 _LIMITS = (0, 1, -1, 2**64 - 1, 2**64, -(2**64), 10**38 - 1, 1 - 10**38, 10**38, -(10**38), 2**255)
-_ODD_AMOUNTS = (None, "", "n/a", "1e6", "+5", "12\n", " 7", "٣", "-0", "007", "-35", "9" * 78, "9" * 79)
+_ODD_AMOUNTS = (None, "", "n/a", "1e6", "+5", "12\n", " 7", "٣", "-0", "007", "-35")
+_LONGEST_AMOUNTS = ("9" * 78, "9" * 79)
 _TYPES = ("CEX", "DEX_POOL", "DEX_POOL", "DEX_ROUTER", "MALICIOUS", "USER", "cex", "É", None)
 _CSV_HEADERS = (
     "ts,tx_hash,log_index,token_address,from_addr,to_addr,amount_raw,block_number",
@@ -73,8 +74,9 @@ class _Maker:
 
     def amount(self) -> str | None:
         if self.chance(0.1):
-            return self.pick(_ODD_AMOUNTS)
-        return str(self.pick((10_000, 9_999, self.random.randrange(10 ** self.pick((3, 9, 20, 26))))))
+            return self.pick(_ODD_AMOUNTS + _LONGEST_AMOUNTS)
+        any_size = self.random.randrange(10 ** self.pick((3, 9, 20, 26)))
+        return str(self.pick((10_000, 9_999, any_size)))
 
     def number(self, usual: int) -> int:
         return self.pick(_LIMITS) if self.chance(0.12) else usual
@@ -82,7 +84,8 @@ class _Maker:
     def damaged(self, text: str) -> str | None:
         if self.chance(0.85):
             return self.any_case(text)
-        return self.pick((None, "", "0x", text[2:], text[:-1], text[:-2], f"{text}zz", f"{text}0\n"))
+        cut = (text[2:], text[:-1], text[:-2])
+        return self.pick((None, "", "0x", *cut, f"{text}zz", f"{text}0\n"))
 
     def with_copies(self, records: list) -> list:
         records = records + self.random.choices(records, k=len(records) // 10) + records[:1] * 20
@@ -94,7 +97,8 @@ class _Maker:
         for number in range(600):
             block, time = self.pick(self.blocks)
             transaction = topic(self.random.randrange(self.pick((2, 60, 900))))
-            token, file = self.any_case(self.pick(_TOKENS)), f"export-{self.random.randrange(23):02}"
+            token = self.any_case(self.pick(_TOKENS))
+            file = f"export-{self.random.randrange(23):02}"
             parties = (self.party(), self.party())
             records.append((transaction, number, time, block, token, *parties, self.amount(), file))
         all_unknown = rows.transfer(5000, token_address=rows.STRAY, source_file="export-00-stray")
@@ -151,8 +155,9 @@ class _Maker:
         for make, count in shares.items():
             # Prices stay out of the far blocks, which would stretch the hourly series over years.
             is_oracle = make in (self.price_event, self.other_event)
+            blocks = self.blocks[: -len(_FAR_TIMES)] if is_oracle else self.blocks
             for _ in range(count):
-                block, time = self.pick(self.blocks[: -len(_FAR_TIMES)] if is_oracle else self.blocks)
+                block, time = self.pick(blocks)
                 emitter, topics, payload = make()
                 records.append(
                     (
@@ -178,7 +183,8 @@ class _Maker:
     def sanction_lines(self) -> list[tuple]:
         def line() -> str | None:
             one, other = (self.any_case(address(self.holder() + 2)) for _ in range(2))
-            return self.pick((f'7,"X, LTD","{one}; {other}"', f"{one}ff{other}", one[:-1], "", None))
+            entry = f'7,"X, LTD","{one}; {other}"'
+            return self.pick((entry, f"{one}ff{other}", one[:-1], "", None))
 
         return [
             (name, utc(day), number, line())
@@ -211,7 +217,7 @@ class _Maker:
         return records
 
     def readings(self) -> list[tuple]:
-        prices = (None, *map(Decimal, ("0", "-1", "1", "1.000000000000000001", "1.02", "987654321")))
+        prices = (None, *map(Decimal, ("0", "-1", "1", "1.000000000000000001", "1.02", "98765")))
         return [
             (
                 number,

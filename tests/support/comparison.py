@@ -51,7 +51,7 @@ class Definitions:
 def _in_fixed_order(rows: Iterable[dict], inexact: set[str]) -> list[dict]:
     def order(row: dict) -> tuple:
         names = sorted(row, key=lambda name: (name in inexact, name))
-        return tuple((row[n] is None, str(row[n]) if type(row[n]) is list else row[n]) for n in names)
+        return tuple((row[name] is None, row[name]) for name in names)
 
     return sorted(rows, key=order)
 
