@@ -52,9 +52,10 @@ def with_nearest_block(rows: DataFrame, ts: str, blocks: DataFrame) -> DataFrame
     )
 
 
-def block_number_at(blocks: DataFrame, instant: datetime) -> int | None:
-    """The last block that is not after one instant. A time without a zone is taken as UTC."""
+def block_number_at(blocks: DataFrame, instant: datetime, nearest: bool = False) -> int | None:
+    """The last block not after one instant, or the ``nearest``. A time without a zone is UTC."""
     instant = instant if instant.tzinfo else instant.replace(tzinfo=UTC)
-    earlier = blocks.where(F.col("block_timestamp_utc") <= instant)
-    latest = earlier.orderBy(F.desc("block_timestamp_utc"), F.desc("block_number")).first()
-    return latest.block_number if latest else None
+    offset = F.unix_micros("block_timestamp_utc") - F.unix_micros(F.lit(instant))
+    candidates = blocks if nearest else blocks.where(F.col("block_timestamp_utc") <= instant)
+    best = candidates.orderBy(F.abs(offset), offset, F.desc("block_number")).first()
+    return best.block_number if best else None

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.catalog import all_queries
 from ledgerflow.functions.times import STUDY_PERIOD, Period
 from ledgerflow.ledger import Ledger
-from ledgerflow.plans import checks, flows, intake, models, publish, risk_build
+from ledgerflow.plans import checks, flows, intake, models, publish, risk_build, views
 from ledgerflow.risk.features import months_before, select_training_rows
 from ledgerflow.session import build_session
 from ledgerflow.sources import tables
@@ -141,6 +141,12 @@ def _query(run: Run) -> None:
     run.deliver(all_queries()[run.args.name](run.spark, run.ledger.data_dir))
 
 
+@_command("sql", _argument("statement", "a Spark SQL query"), *_RESULT)
+def _sql(run: Run) -> None:
+    """Query the stored tables and the views on them, with the word decoders at hand."""
+    run.deliver(views.run_sql(run.warehouse, run.args.statement))
+
+
 @_command("export")
 def _export(run: Run) -> None:
     """Export the stable tokens' raw transfers into folders by chain, token and date."""
@@ -259,10 +265,12 @@ def _sanctions(run: Run) -> None:
 @_command(
     "risk-build",
     _argument("--skip", "steps to leave out", nargs="+", choices=risk_build.STEPS, default=[]),
+    _argument("--published", "use the published classified transfers", action="store_true"),
 )
 def _risk_build(run: Run) -> int:
     """Build the dimensions, log extracts, prices and features; exit with 1 if a table failed."""
-    report = risk_build.build_risk_tables(run.ledger, run.warehouse, run.args.skip)
+    args = run.args
+    report = risk_build.build_risk_tables(run.ledger, run.warehouse, args.skip, args.published)
     report.show(truncate=False)
     return 0 if report.where("status = 'failed'").isEmpty() else 1
 

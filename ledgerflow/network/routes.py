@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.addresses import is_account
+from ledgerflow.operators.sizing import is_small
+from ledgerflow.operators.skew import hot_keys
+from ledgerflow.transfers.identity import TRANSFER_KEY
 
 
 def measure_routes(labeled: DataFrame) -> DataFrame:
@@ -13,13 +16,24 @@ def measure_routes(labeled: DataFrame) -> DataFrame:
     sender and as receiver tell all. Legs are never paired or gathered: each is listed as four
     members of its transaction (itself, its token and its two parties), which are then counted.
     """
-    members = labeled.selectExpr(
+    legs = labeled.selectExpr(
+        *TRANSFER_KEY,
+        "token",
+        "from_addr",
+        "to_addr",
+        "from_type IS NULL AS from_unlabeled",
+        "to_type IS NULL AS to_unlabeled",
+    )
+    if not is_small(legs) and hot_keys(legs, ["tx_hash"]) is None:
+        # No transaction is huge, so one shuffle of the legs can serve both groupings below.
+        legs = legs.repartition("tx_hash")
+    members = legs.selectExpr(
         "tx_hash",
         "log_index",
         """stack(4, 'leg',     string(log_index), NULL,  NULL,
                     'token',   token,             NULL,  NULL,
-                    'address', from_addr,         true,  from_type IS NULL,
-                    'address', to_addr,           false, to_type IS NULL)
+                    'address', from_addr,         true,  from_unlabeled,
+                    'address', to_addr,           false, to_unlabeled)
            AS (kind, member, sends, unlabeled)""",
     ).where((F.col("kind") != "address") | is_account("member"))
     relays = "first_received < last_sent"

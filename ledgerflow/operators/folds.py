@@ -32,8 +32,10 @@ LATEST = Fold(
 def moments_of(value: str) -> Column:
     """Aggregate values into a partial result for ``MOMENTS``: count, mean, squared deviations."""
     number = f"double({value})"
+    # Clamping makes the mean of equal values exactly that value, despite rounding in their sum.
+    mean = f"least(greatest(avg({number}), min({number})), max({number}))"
     return F.expr(
-        f"struct(double(count({number})) AS n, avg({number}) AS mean,"
+        f"struct(double(count({number})) AS n, {mean} AS mean,"
         f" var_pop({number}) * count({number}) AS squares)"
     )
 

@@ -23,7 +23,9 @@ class Edges:
     """A stored edge list whose size and hubs are found once, for many joins."""
 
     def __init__(self, edges: DataFrame) -> None:
-        self.rows = materialize(edges)
+        # Stating this filter keeps Spark from inferring it for only some uses of the edges, which
+        # would make their shuffles differ and so prevent their reuse.
+        self.rows = materialize(edges).where("src IS NOT NULL AND dst IS NOT NULL")
         self._small = is_small(self.rows)
         self._hubs = None if self._small else hot_keys(self.rows, ["src"])
 
@@ -139,16 +141,20 @@ def find_roots(parents: DataFrame) -> DataFrame:
     Every step jumps to the ancestor's own ancestor, so a chain of any length takes only a
     logarithmic number of steps. Roots have no link and get no row.
     """
-    state = materialize(
+    moved = state = materialize(
         parents.selectExpr("node", "parent AS root", "1L AS depth", "false AS settled")
     )
-    while not (climbing := state.where("NOT settled")).isEmpty():
+    finished = []
+    while not (climbing := moved.where("NOT settled")).isEmpty():
         above = state.selectExpr("node AS root", "struct(root, depth, settled) AS above")
-        climbed = lookup(climbing, above, ["root"]).selectExpr(
-            "node",
-            "coalesce(above.root, root) AS root",
-            "depth + coalesce(above.depth, 0) AS depth",
-            "coalesce(above.settled, true) AS settled",
+        finished.append(moved.where("settled"))
+        moved = materialize(
+            lookup(climbing, above, ["root"]).selectExpr(
+                "node",
+                "coalesce(above.root, root) AS root",
+                "depth + coalesce(above.depth, 0) AS depth",
+                "coalesce(above.settled, true) AS settled",
+            )
         )
-        state = materialize(state.where("settled").unionByName(climbed))
+        state = union_all([*finished, moved])
     return state.drop("settled")

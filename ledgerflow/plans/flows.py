@@ -5,12 +5,14 @@ incremental run only those of the files that it processes.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerflow.functions.names import folder_name
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators.frames import literal_rows
 from ledgerflow.operators.lookup import lookup
@@ -18,7 +20,7 @@ from ledgerflow.operators.sizing import is_small
 from ledgerflow.plans.running import RunLog, side_by_side
 from ledgerflow.quality.transfers import describe_files
 from ledgerflow.sources import tables
-from ledgerflow.sources.files import list_files, require_files, source_name
+from ledgerflow.sources.files import list_files, named_files, require_files
 from ledgerflow.sources.scratch import materialize, scratch_scope
 from ledgerflow.sources.transfer_files import read_all_transfers, read_transfer_files
 from ledgerflow.sources.warehouse import Table, Warehouse
@@ -108,15 +110,21 @@ def record_in_manifest(ledger: Ledger, warehouse: Warehouse, raw: DataFrame) ->
     warehouse.upsert(tables.RUN_MANIFEST, describe_files(raw, ledger.tokens), ["source_file"])
 
 
-def _done_files(warehouse: Warehouse) -> DataFrame:
+def _recorded_as(warehouse: Warehouse, status: str) -> DataFrame:
     warehouse.recover(tables.RUN_MANIFEST)
     manifest = warehouse.read_or_empty(tables.RUN_MANIFEST)
-    return manifest.where("status = 'ok'").select("source_file")
+    return manifest.where(F.col("status") == status).select("source_file")
+
+
+def _files_recorded_as(warehouse: Warehouse, status: str, files: Sequence[str]) -> set[str]:
+    recorded = _recorded_as(warehouse, status)
+    matches = named_files(warehouse.spark, files).join(recorded, "source_file", "left_semi")
+    return {row.file for row in matches.select("file").collect()}
 
 
 def _refresh_totals(warehouse: Warehouse) -> None:
-    file_flows = warehouse.read_or_empty(tables.FILE_FLOWS)
-    counted = file_flows.join(_done_files(warehouse), "source_file", "left_semi")
+    done = _recorded_as(warehouse, "ok").withColumn("source_file", folder_name("source_file"))
+    counted = warehouse.read_or_empty(tables.FILE_FLOWS).join(done, "source_file", "left_semi")
     warehouse.replace(tables.FLOWS_STAGE, add_up_flows(counted))
 
 
@@ -126,20 +134,13 @@ def accumulate(ledger: Ledger, warehouse: Warehouse, raw: DataFrame) -> None:
     A file counts from the moment that it enters the manifest. Everything before only overwrites
     that file's own folders, so a run may stop anywhere and simply be repeated.
     """
-    new_rows = lookup(raw, _done_files(warehouse), ["source_file"], "left_anti")
+    new_rows = lookup(raw, _recorded_as(warehouse, "ok"), ["source_file"], "left_anti")
     classified = write_stages(ledger, new_rows, warehouse.replace_partitions)
     warehouse.replace_partitions(tables.FILE_FLOWS, sum_daily_flows(classified, ["source_file"]))
     record_in_manifest(ledger, warehouse, new_rows)
     _refresh_totals(warehouse)
 
 
-def _file_statuses(warehouse: Warehouse) -> dict[str, str]:
-    """The manifest's verdicts: one short entry per file, as in a listing of the files."""
-    warehouse.recover(tables.RUN_MANIFEST)
-    manifest = warehouse.read_or_empty(tables.RUN_MANIFEST)
-    return dict(manifest.select("source_file", "status").collect())
-
-
 def run_incremental_flows(
     ledger: Ledger,
     warehouse: Warehouse,
@@ -156,11 +157,10 @@ def run_incremental_flows(
         if reset:
             log.note("resetting the totals")
             warehouse.rewrite(tables.RUN_MANIFEST, lambda manifest: manifest.where("false"))
-        statuses = _file_statuses(warehouse)
         earlier_failures = dict(warehouse.read_or_empty(tables.FAILED_FILES).collect())
         files = list_files(ledger.spark, pattern)
-        pending = [file for file in files if statuses.get(source_name(file)) != "ok"]
-        pending.sort(key=lambda file: file in earlier_failures)
+        not_done = set(files) - _files_recorded_as(warehouse, "ok", files)
+        pending = sorted(not_done, key=lambda file: (file in earlier_failures, file))
         chosen = pending[:file_limit]
         log.note(f"{len(files)} files match {pattern}; taking {len(chosen)} of {len(pending)} open")
 
@@ -174,7 +174,6 @@ def run_incremental_flows(
         if not chosen:
             _refresh_totals(warehouse)
 
-        statuses = _file_statuses(warehouse)
-        all_quarantined = (file for file in chosen if statuses.get(source_name(file)) == "failed")
+        all_quarantined = _files_recorded_as(warehouse, "failed", chosen)
         failures = dict.fromkeys(all_quarantined, "no row has a known token") | failures
         _record_failures(warehouse, log, failures)

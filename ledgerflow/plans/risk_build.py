@@ -61,10 +61,14 @@ def _build_sanctions(ledger: Ledger, warehouse: Warehouse) -> None:
     collect_sanctions(warehouse, ledger.sanction_lines)
 
 
-def _build_view(ledger: Ledger, warehouse: Warehouse) -> None:
+def _build_view(ledger: Ledger, warehouse: Warehouse, published: bool) -> None:
+    if published:
+        transfers = warehouse.read_period(tables.CLASSIFIED_TRANSFERS, ledger.period)
+    else:
+        transfers = ledger.classified
     layers = (tables.SANCTIONS, tables.FREEZE_EVENTS, tables.ORACLE_PRICES)
     risks = [_stored(warehouse, table) for table in layers]
-    features = build_features(ledger.classified, *risks, ledger.tokens, ledger.period)
+    features = build_features(transfers, *risks, ledger.tokens, ledger.period)
     publish_feature_view(warehouse.store(tables.RISK_FEATURES, features))
 
 
@@ -74,7 +78,7 @@ SOURCES: dict[str, Callable[[Ledger, Warehouse], None]] = {
     "freezes": _build_freezes,
     "sanctions": _build_sanctions,
 }
-STEPS = {**SOURCES, "view": _build_view}
+STEPS = (*SOURCES, "view")
 _VIEW_SOURCES = ("oracle", "freezes", "sanctions")
 
 # The tables in the report, and the step that builds each.
@@ -106,16 +110,19 @@ def _describe(warehouse: Warehouse, table: Table, status: str) -> DataFrame:
 
 
 def build_risk_tables(
-    ledger: Ledger, warehouse: Warehouse, skip: Collection[str] = ()
+    ledger: Ledger, warehouse: Warehouse, skip: Collection[str] = (), published: bool = False
 ) -> DataFrame:
     """Build all layers for the ledger's period, except the ``STEPS`` named in ``skip``.
 
     A failure of the dimensions stops the run. A failed source is logged and the others go on; the
     view then fails too if it needs that source. The result has a row for each main table, with its
     status (``ok``, ``failed`` or ``skipped``) and what is stored in it.
+
+    With ``published``, the view reads the published classified transfers instead of the raw ones.
     """
     if unknown := set(skip) - set(STEPS):
         raise ValueError(f"cannot skip {sorted(unknown)}; the steps are {list(STEPS)}")
+    builders = {**SOURCES, "view": partial(_build_view, published=published)}
 
     with RunLog(warehouse, "risk build") as log:
 
@@ -126,7 +133,7 @@ def build_risk_tables(
                 log.note(f"{step} needs a source that failed", logging.ERROR)
                 return "failed"
             try:
-                STEPS[step](ledger, warehouse)
+                builders[step](ledger, warehouse)
             except (Py4JJavaError, PySparkException, OSError, ValueError) as error:
                 log.note(f"{step} failed: {error}", logging.ERROR)
                 return "failed"

@@ -47,12 +47,16 @@ def transfer_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_reconcile(
-    spark: SparkSession, data_dir: str, sample_files: int = checks.DEFAULT_SAMPLE_FILES
+    spark: SparkSession,
+    data_dir: str,
+    sample_files: int = checks.DEFAULT_SAMPLE_FILES,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Daily flows recomputed from the first files, held against the accumulated totals."""
     ledger = Ledger(spark, data_dir)
     sample = ledger.classify_raw(flows.rows_of_first_files(ledger.raw_transfers, sample_files))
-    totals = add_up_flows(sum_daily_flows(ledger.classified, ["source_file"]))
+    if totals is None:
+        totals = add_up_flows(sum_daily_flows(ledger.classified, ["source_file"]))
     return flows.reconcile(sum_daily_flows(sample), totals)
 
 

@@ -1,25 +1,29 @@
 """Listing, naming and reading delivered files, in batches or as a stream."""
 
-import hashlib
 import re
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.names import source_name
 from ledgerflow.operators.folds import SUM
+from ledgerflow.operators.frames import literal_rows
 from ledgerflow.operators.ordered import in_order
 
-_SCHEME = "^[^:/]+:/*"
-_PATH_DIGEST_LENGTH = 12
+
+def _as_in_scans(uri: str) -> str:
+    """A listing says ``file:///a`` where a scan's ``_metadata.file_path`` says ``file:/a``."""
+    return re.sub("^([^:/]+):///", r"\1:/", uri)
 
 
 def list_files(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted URIs of the files that a path or glob names, and of those in folders it names."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     try:
-        return sorted(reader.load(pattern).inputFiles())
+        return sorted(map(_as_in_scans, reader.load(pattern).inputFiles()))
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return []
@@ -38,22 +42,16 @@ def literal_path(uri: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(uri))
 
 
-def source_name(uri: str) -> str:
-    """A short name for a file: its own, plus a digest that tells equal names apart."""
-    digest = hashlib.sha256(re.sub(_SCHEME, "", uri).encode()).hexdigest()
-    return f"{uri.rpartition('/')[2]}@{digest[:_PATH_DIGEST_LENGTH]}"
-
-
-def source_name_of_row() -> Column:
-    """The ``source_name`` of the file that a row is being read from."""
-    digest = f"sha2(regexp_replace(_metadata.file_path, '{_SCHEME}', ''), 256)"
-    return F.expr(f"concat(_metadata.file_name, '@', left({digest}, {_PATH_DIGEST_LENGTH}))")
+def named_files(spark: SparkSession, files: Iterable[str]) -> DataFrame:
+    """Listed files as a table of each ``file`` and its name, ``source_file``."""
+    listing = literal_rows(spark, ((file,) for file in files), "file string")
+    return listing.withColumn("source_file", source_name("file"))
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """Text files as ``file_name``, ``line_no`` from 1 and ``line_text``; large files are split."""
     lines = spark.read.text(pattern, recursiveFileLookup=True).select(
-        source_name_of_row().alias("file_name"),
+        source_name("_metadata.file_path").alias("file_name"),
         F.expr("_metadata.file_block_start AS split_start"),
         F.expr("monotonically_increasing_id() AS place_in_split"),
         F.expr("value AS line_text"),

@@ -10,10 +10,10 @@ _CSV_DIALECT = {
 }
 # Values of these columns hardly repeat. Not trying a dictionary saves about 30% of a write.
 _UNIQUE_COLUMNS = ("tx_hash", "amount_raw", "amount_norm", "data", "data_bytes")
+_NO_DICTIONARIES = {f"parquet.enable.dictionary#{name}": False for name in _UNIQUE_COLUMNS}
+# The success marker tells a finished table from the remains of a failed job.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
-WRITE_OPTIONS = {
-    "parquet": {f"parquet.enable.dictionary#{name}": False for name in _UNIQUE_COLUMNS},
-    "csv": _CSV_DIALECT,
-}
+WRITE_OPTIONS = {"parquet": _MARK_SUCCESS | _NO_DICTIONARIES, "csv": _MARK_SUCCESS | _CSV_DIALECT}
 # With a null marker that never occurs, an empty cell reads as null and a quoted one as "".
 READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "\0"}}

@@ -4,9 +4,10 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.names import folder_name
 from ledgerflow.functions.times import utc_date
 from ledgerflow.sources.inputs import INPUT_SCHEMAS
-from ledgerflow.sources.warehouse import Table
+from ledgerflow.sources.warehouse import Partitions, Table
 
 # Recorded in the run manifest. Raise it when the columns of a transfer table change.
 SCHEMA_VERSION = "1"
@@ -45,8 +46,9 @@ def _by_day(name: str, schema: str, ts: str, cluster_by: tuple[str, ...] = ()) -
     return Table(name, f"{schema}, date date", ("date",), cluster_by, derived=day)
 
 
-def _by_file(name: str, schema: str) -> Table:
-    return Table(name, f"{schema}, source_file string", ("source_file",), partitions="as_read")
+def _by_file(name: str, schema: str, partitions: Partitions, file: str = "source_file") -> Table:
+    folder = {"source_file": lambda: folder_name(file)}
+    return Table(name, f"{schema}, source_file string", ("source_file",), (), partitions, folder)
 
 
 # Export of raw transfers.
@@ -54,14 +56,12 @@ TRANSFER_EXTRACT = Table("stable_transfers", f"chain string, token string, date
 TRANSFER_EXPORT = Table("export", TRANSFER_EXTRACT.schema, ("chain", "token", "date"))
 
 # Outputs of the flow jobs, with one folder per input file.
-STANDARDIZED_STAGE = _by_file("stage_std", _STANDARD)
-LABELED_STAGE = _by_file("stage_labeled", _LABELED)
-CLASSIFIED_STAGE = _by_file("stage_classified", _CLASSIFIED)
-QUARANTINE_STAGE = _by_file("stage_quarantine", f"{_RAW}, reason string")
+STANDARDIZED_STAGE = _by_file("stage_std", _STANDARD, "as_read")
+LABELED_STAGE = _by_file("stage_labeled", _LABELED, "as_read")
+CLASSIFIED_STAGE = _by_file("stage_classified", _CLASSIFIED, "as_read")
+QUARANTINE_STAGE = _by_file("stage_quarantine", f"{_RAW}, reason string", "as_read")
 FLOWS_STAGE = Table("stage_daily_flows", _FLOWS)
-FILE_FLOWS = Table(
-    "stage_file_flows", f"{_FLOWS}, source_file string", ("source_file",), partitions="small"
-)
+FILE_FLOWS = _by_file("stage_file_flows", _FLOWS, "small")
 
 # Bookkeeping of the flow jobs.
 FAILED_FILES = Table("failed_files", "file string, reason string")
@@ -74,11 +74,8 @@ RUN_MANIFEST = Table(
 )
 
 # Intake of CSV deliveries.
-CSV_TRANSFERS = Table(
-    "csv_std_transfers",
-    f"file_name string, line_no bigint, {_STANDARD}",
-    ("file_name",),
-    partitions="as_read",
+CSV_TRANSFERS = _by_file(
+    "csv_std_transfers", f"file_name string, line_no bigint, {_STANDARD}", "large", "file_name"
 )
 CSV_FAILED_FILES = Table("csv_failed_files", FAILED_FILES.schema)
 CSV_REJECTED_LINES = Table("csv_rejected_lines", INPUT_SCHEMAS["transfer_csv_lines"])
@@ -91,12 +88,10 @@ CLASSIFIED_TRANSFERS = _by_day(
 DAILY_FLOWS = Table(
     "daily_flows", _FLOWS, ("date",), ("token", "category", "direction"), partitions="small"
 )
-ACTIVITY_SKETCHES = Table(
+ACTIVITY_SKETCHES = _by_file(
     "activity_sketches",
-    "date date, token string, row_count bigint, tx_sketch binary, address_sketch binary,"
-    " source_file string",
-    ("source_file",),
-    partitions="small",
+    "date date, token string, row_count bigint, tx_sketch binary, address_sketch binary",
+    "small",
 )
 
 # Dimensions.
@@ -200,3 +195,5 @@ MODEL_QUALITY = Table(
     ("model",),
     partitions="small",
 )
+
+ALL_TABLES = tuple(table for table in list(globals().values()) if isinstance(table, Table))

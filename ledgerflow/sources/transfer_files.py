@@ -8,14 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.names import source_name
 from ledgerflow.operators.frames import literal_rows
-from ledgerflow.sources.files import (
-    literal_path,
-    require_files,
-    source_name,
-    source_name_of_row,
-    stream_files,
-)
+from ledgerflow.sources.files import literal_path, require_files, stream_files
 from ledgerflow.sources.inputs import INPUT_SCHEMAS
 
 # Columns that every delivery must have, and the short names that some exports give them.
@@ -44,7 +39,7 @@ def _either_name(column: str) -> str:
 
 def _raw_transfers(scan: DataFrame) -> DataFrame:
     columns = (F.expr(f"{_either_name(c)} AS {c}") for c in REQUIRED_COLUMNS + OPTIONAL_COLUMNS)
-    return scan.select(*columns, source_name_of_row().alias("source_file"))
+    return scan.select(*columns, source_name("_metadata.file_path").alias("source_file"))
 
 
 def _scan(spark: SparkSession, files: Sequence[str], skip_damage: bool) -> DataFrame:
@@ -53,7 +48,7 @@ def _scan(spark: SparkSession, files: Sequence[str], skip_damage: bool) -> DataF
 
 
 def _plainly_sound(spark: SparkSession, files: Sequence[str]) -> set[str]:
-    """Names of the files that decode to their last row and have every required column filled."""
+    """The files that decode to their last row and have every required column filled."""
     by_file = _scan(spark, files, skip_damage=True).groupBy("_metadata.file_path")
     required = ", ".join(f"count({_either_name(column)})" for column in REQUIRED_COLUMNS)
     optional = ", ".join(f"count({column})" for column in OPTIONAL_COLUMNS)
@@ -62,7 +57,7 @@ def _plainly_sound(spark: SparkSession, files: Sequence[str]) -> set[str]:
     )
     # A bare count comes from the footers, while counting columns stops at the first damaged page.
     whole = decoded.where("filled > 0").join(by_file.count(), ["file_path", "count"])
-    return {source_name(row.file_path) for row in whole.select("file_path").collect()}
+    return {row.file_path for row in whole.select("file_path").collect()}
 
 
 def _diagnose(spark: SparkSession, uri: str) -> str | None:
@@ -86,7 +81,7 @@ def read_transfer_files(spark: SparkSession, files: Sequence[str]) -> Delivery:
     The rows name their file in ``source_file``.
     """
     sound = _plainly_sound(spark, files) if files else set()
-    verdicts = {uri: _diagnose(spark, uri) for uri in files if source_name(uri) not in sound}
+    verdicts = {uri: _diagnose(spark, uri) for uri in files if uri not in sound}
     failures = {uri: reason for uri, reason in verdicts.items() if reason}
     usable = [uri for uri in files if uri not in failures]
     if not usable:

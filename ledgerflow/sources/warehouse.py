@@ -16,12 +16,14 @@ from ledgerflow.sources.filesystem import Location
 from ledgerflow.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 from ledgerflow.sources.scratch import materialize, scratch_path
 
+Partitions = Literal["large", "small", "as_read"]
+
 
 @dataclass(frozen=True)
 class Table:
     """The name, columns and layout of a stored table.
 
-    ``derived`` computes the partition columns that the written rows don't bring along.
+    ``derived`` computes partition columns from the columns of the written rows.
     ``partitions`` says what a partition holds: any number of rows (``large``), a bounded summary
     that belongs in one file (``small``), or the rows of one input file, which are already
     together (``as_read``).
@@ -31,7 +33,7 @@ class Table:
     schema: str
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
-    partitions: Literal["large", "small", "as_read"] = "large"
+    partitions: Partitions = "large"
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict, compare=False)
 
 

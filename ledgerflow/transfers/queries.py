@@ -34,7 +34,7 @@ def csv_files_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized rows of the valid CSV files, each read by its own header."""
     ledger, warehouse = Ledger(spark, data_dir), Warehouse.temporary(spark)
     take_in_csv_files(warehouse, ledger.csv_lines, ledger.tokens)
-    return warehouse.read_or_empty(tables.CSV_TRANSFERS)
+    return warehouse.read_or_empty(tables.CSV_TRANSFERS).drop("source_file")
 
 
 def transfers_label(spark: SparkSession, data_dir: str) -> DataFrame:

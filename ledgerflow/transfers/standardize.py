@@ -36,6 +36,14 @@ STANDARD_COLUMNS = (
     "amount_norm",
     "block_number",
 )
+# What general-purpose dumps of a chain call the raw columns.
+DUMP_NAMES = {
+    "block_timestamp": "ts",
+    "transaction_hash": "tx_hash",
+    "from_address": "from_addr",
+    "to_address": "to_addr",
+    "value": "amount_raw",
+}
 # Columns that say where a row came from; they follow the standard ones if the input has them.
 ORIGIN_COLUMNS = ("source_file", "file_name", "line_no")
 
@@ -111,7 +119,8 @@ def extract_stable_transfers(
     """The stable tokens' raw transfers since ``start``, with ``chain``, ``token`` and ``date``."""
     stable = tokens.where("is_stable").selectExpr("token_address AS _address", "symbol")
     return (
-        raw.where(F.col("ts") >= midnight(start))
+        raw.withColumnsRenamed(DUMP_NAMES)
+        .where(F.col("ts") >= midnight(start))
         .join(broadcast_config(stable), F.expr("lower(token_address) = _address"))
         .select(
             F.lit(chain).alias("chain"),

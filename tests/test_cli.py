@@ -49,6 +49,23 @@ def test_risk_tables_feed_a_training_set(run, warehouse, expected):
     assert_same_rows(warehouse.read(tables.TRAINING_SET), expected.table("training_extract"))
 
 
+def test_sql_sees_the_views_on_the_stored_layers(run, spark, awkward_dir, expected, tmp_path):
+    for line in (f"flows {awkward_dir}/raw_transfers.parquet", "publish", "whitelist"):
+        run(line)
+    run("risk-build --published --input raw_transfers=absent.parquet")
+    for view, definition in {
+        "view_swaps_stable": "swaps_stable_pools",
+        "view_swaps_usd": "swaps_usd",
+        "view_freeze_timeline": "freeze_timeline",
+        "view_freeze_policy_timeline": "freeze_policy_timeline",
+        "view_freeze_snapshot": "freeze_snapshot",
+        "v_prs_crs_features": "risk_features",
+    }.items():
+        run(f"sql 'SELECT * FROM {view}' --output {tmp_path}/{view}")
+        written = spark.read.parquet(f"{tmp_path}/{view}").drop("date")
+        assert_same_rows(written, expected.table(definition))
+
+
 def test_a_trained_model_scores_a_later_day(run):
     run("train freeze")
     assert "score" in run("score freeze --since 2023-03-12")

@@ -15,8 +15,9 @@ from ledgerflow.risk.features import RiskWeights, months_before, select_training
 from ledgerflow.risk.queries import risk_scores
 from ledgerflow.transfers.classify import Category, classify
 from ledgerflow.transfers.flows import sum_exact_flows
-from ledgerflow.transfers.standardize import standardize
+from ledgerflow.transfers.standardize import DUMP_NAMES, extract_stable_transfers, standardize
 from tests.support import rows
+from tests.support.comparison import assert_same_rows
 from tests.support.rows import POOLS, TOPICS, address, data, topic, transfer, tuples, utc
 
 ZERO, USER = address(0), address(1)
@@ -51,6 +52,12 @@ def test_standardizing_names_all_missing_columns(ledger):
         standardize(ledger.raw_transfers.drop("amount_raw", "ts", "log_index"), ledger.tokens)
 
 
+def test_the_extract_also_reads_the_column_names_of_a_chain_dump(ledger, expected):
+    dump = ledger.raw_transfers.withColumnsRenamed({new: old for old, new in DUMP_NAMES.items()})
+    extract = extract_stable_transfers(dump, ledger.tokens, date(2023, 1, 1))
+    assert_same_rows(extract, expected.table("transfers_export"))
+
+
 def test_checks_report_a_missing_column_instead_of_failing(ledger):
     lacking = ledger.standardized.drop("to_addr")
     assert tuples(profile_columns(lacking).where("is_missing")) == [("to_addr", True, None)]
@@ -117,6 +124,8 @@ def test_one_instant_maps_to_the_greatest_block_not_after_it(spark, tmp_path):
     assert block_number_at(blocks, utc("2023-03-10 11:59:59.999999")) is None
     assert block_number_at(blocks, datetime(2023, 3, 10, 12)) == 8
     assert block_number_at(blocks, utc("2030-01-01")) == 6
+    assert block_number_at(blocks, utc("2023-03-10 18:00"), nearest=True) == 8
+    assert block_number_at(blocks, utc("2023-03-10 18:01"), nearest=True) == 6
 
 
 def test_extracts_take_plain_lists_and_a_period(ledger, expected):

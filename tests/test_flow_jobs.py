@@ -123,6 +123,16 @@ def test_failed_files_are_listed_and_retried_after_new_ones(ledger, warehouse, t
     assert (failed_files(warehouse), totals(warehouse)) == ({"b_unknown"}, {FRIDAY: (2, 2.0)})
 
 
+def test_any_text_can_name_a_file(spark, warehouse, tmp_path):
+    names = ["", " ", "a/b=c%20*", "확인", "확정", "007", "7", "x" * 300, "__HIVE_DEFAULT_PARTITION__"]
+    raw = [transfer(1, log_index=n, source_file=name) for n, name in enumerate(names)]
+    ledger = Ledger(spark, rows.write_ledger(tmp_path, raw_transfers=raw))
+    for _ in range(2):
+        flows.accumulate(ledger, warehouse, ledger.raw_transfers)
+        assert totals(warehouse) == {FRIDAY: (len(names), len(names))}
+    assert len(stored_files(warehouse.path(tables.CLASSIFIED_STAGE))) == len(names)
+
+
 def test_the_content_hash_follows_the_rows_but_not_their_order(spark, warehouse, tmp_path):
     one, other = transfer(1, from_addr=None), transfer(2)
     contents = {

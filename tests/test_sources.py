@@ -12,7 +12,7 @@ import pytest
 
 from ledgerflow import Ledger, Period, Warehouse
 from ledgerflow.operators.frames import literal_rows
-from ledgerflow.sources.files import list_files, read_lines, source_name
+from ledgerflow.sources.files import list_files, named_files, read_lines
 from ledgerflow.sources.filesystem import OwnFolder
 from ledgerflow.sources.scratch import lasting_scratch, materialize, scratch_path, scratch_scope
 from ledgerflow.sources.transfer_files import read_all_transfers, read_transfer_files
@@ -74,8 +74,8 @@ def test_each_transfer_file_is_taken_whole_or_not_at_all(spark, tmp_path):
     assert all(reason.startswith("unreadable") for reason in reasons.values())
     filled = delivery.rows.where("from_addr IS NOT NULL AND block_number = 100")
     assert dict(tuples(filled.groupBy("source_file").count())) == {
-        source_name(uri): 50 if "good" in uri else 1
-        for uri in files
+        name: 50 if "good" in uri else 1
+        for uri, name in tuples(named_files(spark, files))
         if Path(uri).name.startswith(("good", "nulls"))
     }
     with pytest.raises(ValueError, match="missing columns: ts, amount_raw"):
