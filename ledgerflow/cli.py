@@ -314,7 +314,7 @@ def _score(run: Run) -> None:
     _argument("name", "which stream", choices=STREAMS),
     _PATTERN,
     _argument("--interval", "such as '1 minute'; without it, drain the files and end"),
-    _argument("--files-per-batch", "bound the size of a batch", type=int),
+    _argument("--files-per-batch", "bounds a batch", type=int, default=Arrivals.files_per_batch),
 )
 def _stream(run: Run) -> None:
     """Keep a table current as Parquet files of transfers or logs arrive."""

@@ -12,12 +12,12 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.names import folder_name
 from ledgerflow.ledger import Ledger
+from ledgerflow.operators.actions import side_by_side
 from ledgerflow.operators.frames import literal_rows
 from ledgerflow.operators.lookup import lookup
 from ledgerflow.operators.sizing import is_small
-from ledgerflow.plans.running import RunLog, side_by_side
+from ledgerflow.plans.run_log import RunLog
 from ledgerflow.quality.transfers import describe_files
 from ledgerflow.sources import tables
 from ledgerflow.sources.files import list_files, named_files, require_files
@@ -123,24 +123,37 @@ def _files_recorded_as(warehouse: Warehouse, status: str, files: Sequence[str])
 
 
 def _refresh_totals(warehouse: Warehouse) -> None:
-    done = _recorded_as(warehouse, "ok").withColumn("source_file", folder_name("source_file"))
-    counted = warehouse.read_or_empty(tables.FILE_FLOWS).join(done, "source_file", "left_semi")
-    warehouse.replace(tables.FLOWS_STAGE, add_up_flows(counted))
+    """Add up the flows of the files that are done, each from the last attempt at it."""
+    file_flows = warehouse.read_or_empty(tables.FILE_FLOWS)
+    counted = (
+        file_flows.groupBy("source_file")
+        .agg(F.max("attempt").alias("attempt"))
+        .join(_recorded_as(warehouse, "ok"), "source_file", "left_semi")
+    )
+    totals = add_up_flows(lookup(file_flows, counted, counted.columns, "left_semi"))
+    warehouse.replace(tables.FLOWS_STAGE, totals)
 
 
-def accumulate(ledger: Ledger, warehouse: Warehouse, raw: DataFrame) -> None:
-    """Add the files of ``raw`` that are not done yet to the stages and the daily flows.
+def _add_files(ledger: Ledger, warehouse: Warehouse, raw: DataFrame) -> None:
+    """A file counts from the moment that it enters the manifest.
 
-    A file counts from the moment that it enters the manifest. Everything before only overwrites
-    that file's own folders, so a run may stop anywhere and simply be repeated.
+    Whatever is stored of it before is superseded by the next attempt, so a run may stop anywhere.
     """
-    new_rows = lookup(raw, _recorded_as(warehouse, "ok"), ["source_file"], "left_anti")
-    classified = write_stages(ledger, new_rows, warehouse.replace_partitions)
-    warehouse.replace_partitions(tables.FILE_FLOWS, sum_daily_flows(classified, ["source_file"]))
-    record_in_manifest(ledger, warehouse, new_rows)
+    classified = write_stages(ledger, raw, warehouse.replace_partitions)
+    (last_attempt,) = warehouse.read_or_empty(tables.FILE_FLOWS).agg(F.max("attempt")).first()
+    file_flows = sum_daily_flows(classified, ["source_file"])
+    attempt = F.lit((last_attempt or 0) + 1)
+    warehouse.append(tables.FILE_FLOWS, file_flows.withColumn("attempt", attempt))
+    record_in_manifest(ledger, warehouse, raw)
     _refresh_totals(warehouse)
 
 
+def accumulate(ledger: Ledger, warehouse: Warehouse, raw: DataFrame) -> None:
+    """The incremental run for a table of whole files: add each ``source_file`` not done yet."""
+    done = _recorded_as(warehouse, "ok")
+    _add_files(ledger, warehouse, lookup(raw, done, ["source_file"], "left_anti"))
+
+
 def run_incremental_flows(
     ledger: Ledger,
     warehouse: Warehouse,
@@ -156,7 +169,8 @@ def run_incremental_flows(
     with RunLog(warehouse, "incremental flows") as log:
         if reset:
             log.note("resetting the totals")
-            warehouse.rewrite(tables.RUN_MANIFEST, lambda manifest: manifest.where("false"))
+            for table in (tables.RUN_MANIFEST, tables.FILE_FLOWS):
+                warehouse.rewrite(table, lambda rows: rows.where("false"))
         earlier_failures = dict(warehouse.read_or_empty(tables.FAILED_FILES).collect())
         files = list_files(ledger.spark, pattern)
         not_done = set(files) - _files_recorded_as(warehouse, "ok", files)
@@ -169,7 +183,7 @@ def run_incremental_flows(
             with scratch_scope(ledger.spark):
                 delivery = read_transfer_files(ledger.spark, step)
                 failures |= delivery.failures
-                accumulate(ledger, warehouse, delivery.rows)
+                _add_files(ledger, warehouse, delivery.rows)
             log.note(f"added {len(step) - len(delivery.failures)} files")
         if not chosen:
             _refresh_totals(warehouse)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import utc_date
 from ledgerflow.ledger import Ledger
+from ledgerflow.operators.actions import side_by_side
 from ledgerflow.operators.frames import union_all
 from ledgerflow.operators.sizing import sized
-from ledgerflow.plans.running import side_by_side
 from ledgerflow.sources import tables
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.transfers.flows import sum_daily_flows

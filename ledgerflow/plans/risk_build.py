@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.ledger import Ledger
+from ledgerflow.operators.actions import side_by_side
 from ledgerflow.operators.frames import literal_rows, union_all
 from ledgerflow.oracles.prices import decode_prices
 from ledgerflow.plans.intake import collect_sanctions
-from ledgerflow.plans.running import RunLog, side_by_side
+from ledgerflow.plans.run_log import RunLog
 from ledgerflow.quality.transfers import extent
 from ledgerflow.risk.features import build_features
 from ledgerflow.sources import tables

@@ -1,28 +1,14 @@
-"""What the jobs share: running independent writes side by side, and keeping a log."""
+"""The log that every run of a job leaves in the warehouse."""
 
 import logging
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
 from datetime import UTC, datetime
 from typing import Self
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
-
 from ledgerflow.operators.frames import literal_rows
 from ledgerflow.sources.tables import RUN_LOG
 from ledgerflow.sources.warehouse import Warehouse
 
 
-def side_by_side[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions at once, so that none idles the cluster while it commits."""
-    in_same_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor() as pool:
-        started = [pool.submit(copy_context().run, in_same_job_group(step)) for step in steps]
-        return [step.result() for step in started]
-
-
 class RunLog:
     """Messages of one run. They go to ``logging`` at once and to the run log table at the end."""
 

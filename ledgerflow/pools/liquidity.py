@@ -68,6 +68,7 @@ def reserve_imbalance(logs: DataFrame, topics: Selection, whitelist: DataFrame)
 
 def daily_price_drift(readings: DataFrame) -> DataFrame:
     """Each basket pool's closing virtual price per UTC day, and its move since the last close."""
+    # The window sees one row per pool and day.
     by_day = Window.partitionBy("pool").orderBy("date")
     close = F.col("close_price").cast("double")
     return (

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.ledger import Ledger
+from ledgerflow.operators.actions import side_by_side
 from ledgerflow.operators.frames import union_all, with_optional_columns
 from ledgerflow.oracles.series import find_depeg_episodes
 from ledgerflow.plans import models
 from ledgerflow.plans.risk_build import publish_feature_view
-from ledgerflow.plans.running import side_by_side
 from ledgerflow.pools.liquidity import token_pool_states
 from ledgerflow.risk import evaluation, features, signals
 from ledgerflow.risk.features import DEFAULT_WEIGHTS, RiskWeights

@@ -60,11 +60,7 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     return numbered.running(SUM, line_no="1").rows.select("file_name", "line_no", "line_text")
 
 
-def stream_files(
-    spark: SparkSession, pattern: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_files(spark: SparkSession, pattern: str, schema: str, files_per_batch: int) -> DataFrame:
     """Parquet files as a stream. A file is never skipped for having an old modification time."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(schema).parquet(pattern, recursiveFileLookup=True)

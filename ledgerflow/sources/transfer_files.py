@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.names import source_name
+from ledgerflow.operators.actions import side_by_side
 from ledgerflow.operators.frames import literal_rows
 from ledgerflow.sources.files import literal_path, require_files, stream_files
 from ledgerflow.sources.inputs import INPUT_SCHEMAS
@@ -81,8 +83,9 @@ def read_transfer_files(spark: SparkSession, files: Sequence[str]) -> Delivery:
     The rows name their file in ``source_file``.
     """
     sound = _plainly_sound(spark, files) if files else set()
-    verdicts = {uri: _diagnose(spark, uri) for uri in files if uri not in sound}
-    failures = {uri: reason for uri, reason in verdicts.items() if reason}
+    doubtful = [uri for uri in files if uri not in sound]
+    reasons = side_by_side(spark, (partial(_diagnose, spark, uri) for uri in doubtful))
+    failures = {uri: reason for uri, reason in zip(doubtful, reasons, strict=True) if reason}
     usable = [uri for uri in files if uri not in failures]
     if not usable:
         return Delivery(literal_rows(spark, [], INPUT_SCHEMAS["raw_transfers"]), failures)
@@ -97,8 +100,6 @@ def read_all_transfers(spark: SparkSession, pattern: str) -> DataFrame:
     return delivery.rows
 
 
-def stream_transfer_files(
-    spark: SparkSession, pattern: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_transfer_files(spark: SparkSession, pattern: str, files_per_batch: int) -> DataFrame:
     """Arriving files as a stream of raw transfers, read with the declared schema."""
     return _raw_transfers(stream_files(spark, pattern, _FILE_SCHEMA, files_per_batch))

@@ -19,7 +19,7 @@ class Arrivals:
     """
 
     pattern: str
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
     interval: str | None = None
 
 

@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.compliance.screening import risk_alerts
 from ledgerflow.functions.times import utc_date
 from ledgerflow.ledger import Ledger
+from ledgerflow.operators.actions import side_by_side
 from ledgerflow.operators.lookup import lookup
-from ledgerflow.plans.running import side_by_side
 from ledgerflow.sources import tables
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.transfer_files import stream_transfer_files

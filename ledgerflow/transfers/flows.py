@@ -107,6 +107,7 @@ def supply_changes(standardized: DataFrame, tokens: DataFrame) -> DataFrame:
         )
         .where("is_mint OR is_burn")
     )
+    # The window sees one row per token and day.
     days_so_far = Window.partitionBy("token").orderBy("date")
     return (
         distinct_transfers(issuance, "token", "date", "is_mint", "is_burn", "amount_norm")

@@ -13,13 +13,6 @@ from ledgerflow.transfers.standardize import RAW_COLUMNS
 from tests.support.comparison import Definitions
 from tests.support.rows import transfer, tuples, write_ledger
 
-EXACT_ACTIVITY = """
-    SELECT grain, date_trunc(grain, date)::DATE, token, count(*), count(DISTINCT tx_hash),
-           len(list_distinct(list(from_addr) || list(to_addr)))
-    FROM (SELECT *, unnest(['day', 'month']) AS grain FROM classified_by_file)
-    GROUP BY 1, 2, 3
-"""
-
 
 @pytest.fixture(params=["awkward_dir", "sample_dir"])
 def data_dir(request):
@@ -40,9 +33,8 @@ def test_quantiles_are_amounts_within_one_percent_in_rank(spark, data_dir):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    sql = Definitions(data_dir)
-    sql.table("classified_by_file")
-    exact = sorted(tuple(row.values()) for row in sql.query(EXACT_ACTIVITY).to_pylist())
+    counts = Definitions(data_dir).table("exact_distinct_counts")
+    exact = sorted(tuple(row.values()) for row in counts.to_pylist())
     estimated = sorted(tuples(flow_distinct_estimates(spark, data_dir)))
     for truth, estimate in zip(exact, estimated, strict=True):
         assert estimate[:4] == truth[:4]

@@ -25,17 +25,6 @@ TIME_COLUMNS = {
     "sanction_lines": "collected_at",
 }
 
-MARCH_COHORT = """
-    WITH listed AS (
-        SELECT subject AS address, min(block_timestamp_utc) AS since FROM freeze_events
-        WHERE action = 'blacklist_on' GROUP BY 1
-    )
-    SELECT DISTINCT address, coalesce(since < '2023-03-29 00:00:00Z', false) AS frozen
-    FROM (SELECT unnest([from_addr, to_addr]) AS address, ts FROM transfer_links)
-    LEFT JOIN listed USING (address)
-    WHERE ts < '2023-03-01 00:00:00Z' AND (since IS NULL OR since >= '2023-03-01 00:00:00Z')
-"""
-
 
 def roc_auc(scored, outcome: str) -> float:
     frame = scored.select(outcome, "score").toPandas()
@@ -75,10 +64,8 @@ def test_a_saved_model_ranks_later_cases(spark, warehouse, sample_root, name, sa
 
 
 def test_the_freeze_model_scores_exactly_the_march_cohort(either_spark, awkward_dir, expected):
-    for name in ("freeze_events", "transfer_links"):
-        expected.table(name)
     scored = queries.freeze_risk_model(either_spark, awkward_dir)
-    cohort = expected.query(MARCH_COHORT)
+    cohort = expected.table("freeze_cohort")
     assert_same_rows(scored.where("score BETWEEN 0 AND 1").drop("score"), cohort)
 
 
