@@ -5,7 +5,7 @@ incremental run only those of the files that it processes.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import batched
 
@@ -48,8 +48,11 @@ def standardize_files(
     In ``strict`` mode so does any row that would be quarantined.
     """
     raw = read_all_transfers(ledger.spark, pattern)
-    warehouse.replace(tables.STANDARDIZED_STAGE, standardize(raw, ledger.tokens, strict=strict))
-    warehouse.replace(tables.QUARANTINE_STAGE, quarantine(raw, ledger.tokens))
+    outputs = {
+        tables.STANDARDIZED_STAGE: standardize(raw, ledger.tokens, strict=strict),
+        tables.QUARANTINE_STAGE: quarantine(raw, ledger.tokens),
+    }
+    warehouse.replace_all(outputs)
 
 
 def label_by_file(ledger: Ledger, standardized: DataFrame) -> DataFrame:
@@ -58,28 +61,25 @@ def label_by_file(ledger: Ledger, standardized: DataFrame) -> DataFrame:
     return labeled if is_small(ledger.address_types) else labeled.hint("rebalance", "source_file")
 
 
-def write_stages(
-    ledger: Ledger, raw: DataFrame, write: Callable[[Table, DataFrame], None]
-) -> DataFrame:
-    """Write all transfer stages of ``raw`` side by side, and return the classified rows."""
+def _stages(ledger: Ledger, raw: DataFrame) -> dict[Table, DataFrame]:
+    """The rows of every transfer stage. If labeling needs shuffles, they run only once."""
     standardized = ledger.standardize_raw(raw)
     labeled = label_by_file(ledger, standardized)
     if not is_small(ledger.address_types):
         labeled = materialize(labeled)
-    stages = {
+    return {
         tables.QUARANTINE_STAGE: quarantine(raw, ledger.tokens),
         tables.STANDARDIZED_STAGE: standardized,
         tables.LABELED_STAGE: labeled,
         tables.CLASSIFIED_STAGE: classify(labeled),
     }
-    side_by_side(ledger.spark, (partial(write, *stage) for stage in stages.items()))
-    return stages[tables.CLASSIFIED_STAGE]
 
 
 def replace_outputs(ledger: Ledger, warehouse: Warehouse, raw: DataFrame) -> None:
     """Replace all stages and the daily flows by those of ``raw``."""
-    classified = write_stages(ledger, raw, warehouse.replace)
-    warehouse.replace(tables.FLOWS_STAGE, sum_daily_flows(classified))
+    stages = _stages(ledger, raw)
+    flows = sum_daily_flows(stages[tables.CLASSIFIED_STAGE])
+    warehouse.replace_all({tables.FLOWS_STAGE: flows, **stages})
 
 
 def run_flows(
@@ -139,11 +139,13 @@ def _add_files(ledger: Ledger, warehouse: Warehouse, raw: DataFrame) -> None:
 
     Whatever is stored of it before is superseded by the next attempt, so a run may stop anywhere.
     """
-    classified = write_stages(ledger, raw, warehouse.replace_partitions)
+    stages = _stages(ledger, raw)
     (last_attempt,) = warehouse.read_or_empty(tables.FILE_FLOWS).agg(F.max("attempt")).first()
-    file_flows = sum_daily_flows(classified, ["source_file"])
-    attempt = F.lit((last_attempt or 0) + 1)
-    warehouse.append(tables.FILE_FLOWS, file_flows.withColumn("attempt", attempt))
+    file_flows = sum_daily_flows(stages[tables.CLASSIFIED_STAGE], ["source_file"]).withColumn(
+        "attempt", F.lit((last_attempt or 0) + 1)
+    )
+    writes = [partial(warehouse.replace_partitions, *stage) for stage in stages.items()]
+    side_by_side(ledger.spark, [partial(warehouse.append, tables.FILE_FLOWS, file_flows), *writes])
     record_in_manifest(ledger, warehouse, raw)
     _refresh_totals(warehouse)
 

@@ -2,14 +2,12 @@
 
 from collections.abc import Collection, Mapping
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import utc_date
 from ledgerflow.ledger import Ledger
-from ledgerflow.operators.actions import side_by_side
 from ledgerflow.operators.frames import union_all
 from ledgerflow.operators.sizing import sized
 from ledgerflow.sources import tables
@@ -47,8 +45,7 @@ def publish(
     """Replace the ``chosen`` published tables. If any output is missing, none is touched."""
     if missing := [name for name in chosen if name not in outputs or name not in PUBLISHED]:
         raise ValueError(f"there is no output to publish as {', '.join(missing)}")
-    loads = (partial(warehouse.replace, PUBLISHED[name], outputs[name]) for name in set(chosen))
-    side_by_side(warehouse.spark, loads)
+    warehouse.replace_all({PUBLISHED[name]: outputs[name] for name in chosen})
 
 
 def daily_totals(warehouse: Warehouse) -> DataFrame:

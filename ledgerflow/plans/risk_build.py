@@ -39,14 +39,17 @@ def _build_dimensions(ledger: Ledger, warehouse: Warehouse) -> None:
         tables.ORACLE_FEEDS: ledger.feeds,
         tables.POLICY_TOPICS: ledger.event_topics.where("policy_action IS NOT NULL"),
     }
-    side_by_side(ledger.spark, (partial(warehouse.replace, *each) for each in dimensions.items()))
+    warehouse.replace_all(dimensions)
 
 
 def _build_oracle(ledger: Ledger, warehouse: Warehouse) -> None:
-    blocks = _stored(warehouse, tables.BLOCKS)
-    warehouse.replace(tables.ORACLE_UPDATE_LOGS, ledger.extract_price_updates(blocks))
-    oracle_logs = warehouse.store(tables.ORACLE_LOGS, ledger.oracle_logs)
-    warehouse.replace(tables.ORACLE_PRICES, decode_prices(oracle_logs, ledger.feeds))
+    extracts = {
+        tables.ORACLE_UPDATE_LOGS: ledger.extract_price_updates(_stored(warehouse, tables.BLOCKS)),
+        tables.ORACLE_LOGS: ledger.oracle_logs,
+    }
+    warehouse.replace_all(extracts)
+    logs, feeds = _stored(warehouse, tables.ORACLE_LOGS), _stored(warehouse, tables.ORACLE_FEEDS)
+    warehouse.replace(tables.ORACLE_PRICES, decode_prices(logs, feeds))
 
 
 def _build_swaps(ledger: Ledger, warehouse: Warehouse) -> None:
@@ -67,9 +70,9 @@ def _build_view(ledger: Ledger, warehouse: Warehouse, published: bool) -> None:
         transfers = warehouse.read_period(tables.CLASSIFIED_TRANSFERS, ledger.period)
     else:
         transfers = ledger.classified
-    layers = (tables.SANCTIONS, tables.FREEZE_EVENTS, tables.ORACLE_PRICES)
-    risks = [_stored(warehouse, table) for table in layers]
-    features = build_features(transfers, *risks, ledger.tokens, ledger.period)
+    layers = (tables.SANCTIONS, tables.FREEZE_EVENTS, tables.ORACLE_PRICES, tables.TOKENS)
+    stored = [_stored(warehouse, table) for table in layers]
+    features = build_features(transfers, *stored, ledger.period)
     publish_feature_view(warehouse.store(tables.RISK_FEATURES, features))
 
 

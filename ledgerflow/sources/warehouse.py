@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.functions.times import Period
+from ledgerflow.operators.actions import side_by_side
 from ledgerflow.operators.frames import literal_rows, require_columns
 from ledgerflow.operators.lookup import lookup
 from ledgerflow.operators.sizing import is_small
@@ -106,6 +108,10 @@ class Warehouse:
         writer = self._writer(table, rows).option("partitionOverwriteMode", "static")
         writer.save(self.path(table), mode="overwrite")
 
+    def replace_all(self, outputs: Mapping[Table, DataFrame]) -> None:
+        """Replace several tables side by side."""
+        side_by_side(self.spark, (partial(self.replace, *output) for output in outputs.items()))
+
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table, and give the same rows and columns back as read from it."""
         self.replace(table, rows)

@@ -158,8 +158,10 @@ def test_the_content_hash_follows_the_rows_but_not_their_order(spark, warehouse,
 
 
 def test_checks_notice_lost_rows_and_missing_flows(ledger, warehouse, inbox, caplog):
-    flows.write_stages(ledger, read_all_transfers(ledger.spark, str(inbox)), warehouse.replace)
-    warehouse.replace(tables.LABELED_STAGE, warehouse.read(tables.CLASSIFIED_STAGE).limit(1))
+    flows.standardize_files(ledger, warehouse, str(inbox))
+    classified = ledger.classify_raw(read_all_transfers(ledger.spark, str(inbox)))
+    warehouse.replace(tables.CLASSIFIED_STAGE, classified)
+    warehouse.replace(tables.LABELED_STAGE, classified.limit(1))
     with caplog.at_level(logging.WARNING):
         reports = checks.check_outputs(warehouse, str(inbox), sample_files=1)
     assert "daily_flows is missing" in caplog.text
