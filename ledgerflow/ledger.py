@@ -7,14 +7,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.chain.blocks import build_block_dimension
-from ledgerflow.chain.logs import topics_of
+from ledgerflow.chain.logs import each_once, topics_of
 from ledgerflow.compliance.freezes import blacklist_timeline, extract_freeze_events
 from ledgerflow.compliance.sanctions import sanctioned_addresses
 from ledgerflow.functions.times import STUDY_PERIOD, Period
 from ledgerflow.operators.sizing import sized
-from ledgerflow.oracles.prices import decode_prices, extract_oracle_logs, extract_price_updates
+from ledgerflow.oracles.prices import decode_prices, extract_price_updates, select_oracle_logs
 from ledgerflow.oracles.proxies import build_proxy_timeline
-from ledgerflow.pools.swaps import decode_swaps, extract_swap_logs
+from ledgerflow.pools.swaps import decode_swaps, select_swap_logs
 from ledgerflow.pools.whitelist import build_whitelist, configured_pools
 from ledgerflow.risk.features import build_features
 from ledgerflow.risk.signals import hourly_activity, hourly_signals
@@ -84,8 +84,11 @@ class Ledger:
 
     def extract_swap_logs(self, blocks: DataFrame) -> DataFrame:
         """The swap logs of the configured pools, timed by ``blocks``."""
+        return each_once(self._select_swap_logs(blocks))
+
+    def _select_swap_logs(self, blocks: DataFrame) -> DataFrame:
         pools = configured_pools(self.pool_configs)
-        return extract_swap_logs(self.logs, blocks, pools, self.topics("swap"), self.period)
+        return select_swap_logs(self.logs, blocks, pools, self.topics("swap"), self.period)
 
     def extract_freeze_events(self, logs: DataFrame, blocks: DataFrame) -> DataFrame:
         """The freeze events of the configured tokens among ``logs``, timed by ``blocks``."""
@@ -132,12 +135,13 @@ class Ledger:
     @cached_property
     def oracle_logs(self) -> DataFrame:
         """Every log of the oracle contracts."""
-        return extract_oracle_logs(self.logs, self.feeds, self.period)
+        return each_once(select_oracle_logs(self.logs, self.feeds, self.period))
 
     @cached_property
     def prices(self) -> DataFrame:
         """The decoded oracle prices."""
-        return decode_prices(self.oracle_logs, self.feeds)
+        logs = select_oracle_logs(self.logs, self.feeds, self.period)
+        return each_once(decode_prices(logs, self.feeds))
 
     @cached_property
     def whitelist(self) -> DataFrame:
@@ -152,7 +156,7 @@ class Ledger:
     @cached_property
     def swaps(self) -> DataFrame:
         """The decoded swaps."""
-        return decode_swaps(self.swap_logs)
+        return each_once(decode_swaps(self._select_swap_logs(self.blocks)))
 
     @cached_property
     def freeze_events(self) -> DataFrame:

@@ -40,13 +40,17 @@ def extract_price_updates(
     return each_once(timed.selectExpr("address AS feed_address", *LOG_POSITION, "data"))
 
 
-def extract_oracle_logs(logs: DataFrame, feeds: DataFrame, period: Period) -> DataFrame:
-    """Every log of the feeds' aggregators and proxies; well-formed ``0x`` data also as bytes."""
+def select_oracle_logs(logs: DataFrame, feeds: DataFrame, period: Period) -> DataFrame:
+    """Every log of the feeds' aggregators and proxies; well-formed ``0x`` data also as bytes.
+
+    Copies stay, so that ``each_once`` can follow the decoding and shuffle numbers instead of text.
+    """
     contracts = feeds.selectExpr("explode(array(aggregator, proxy))")
-    selected = select_logs(logs, contracts, period=period)
-    return each_once(
-        selected.selectExpr("address AS feed_address", *LOG_POSITION, "topic0", "data")
-    ).withColumn("data_bytes", F.when(F.expr("startswith(data, '0x')"), hex_bytes("data")))
+    return (
+        select_logs(logs, contracts, period=period)
+        .selectExpr("address AS feed_address", *LOG_POSITION, "topic0", "data")
+        .withColumn("data_bytes", F.when(F.expr("startswith(data, '0x')"), hex_bytes("data")))
+    )
 
 
 def scaled_price() -> Column:
@@ -55,7 +59,7 @@ def scaled_price() -> Column:
 
 
 def decode_prices(oracle_logs: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Read word 0 of each of ``extract_oracle_logs`` as a price and word 1 as its update time.
+    """Read word 0 of each of ``select_oracle_logs`` as a price and word 1 as its update time.
 
     Logs without a whole word are left out. Logs of a proxy have no ``symbol``.
     """

@@ -5,6 +5,7 @@ reduced to one row per feed and calendar bucket, or go through operators that ca
 """
 
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,8 +41,9 @@ def stable_ticks(prices: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def is_off_peg(price: str, threshold_bps: int = OFF_PEG_BPS) -> Column:
-    """Whether a known price is at least the threshold from one dollar, or too far to measure."""
-    return F.coalesce(peg_deviation_bps(price) >= threshold_bps, F.expr(f"{price} IS NOT NULL"))
+    """Whether a price is at least the threshold from one dollar. A null price is not."""
+    margin = Decimal(threshold_bps) / 10_000
+    return F.expr(f"({price} <= {1 - margin} OR {price} >= {1 + margin}) IS TRUE")
 
 
 def hourly_prices(prices: DataFrame, key: str = "symbol") -> DataFrame:

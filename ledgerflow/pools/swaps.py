@@ -5,14 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.chain.logs import (
-    CHAIN_ORDER,
-    LOG_POSITION,
-    Selection,
-    each_once,
-    select_logs,
-    with_block_time,
-)
+from ledgerflow.chain.logs import CHAIN_ORDER, LOG_POSITION, Selection, select_logs, with_block_time
 from ledgerflow.functions.decimals import money_product, money_signed_sum, scale_down
 from ledgerflow.functions.times import Period
 from ledgerflow.functions.words import (
@@ -35,12 +28,12 @@ _SWAP_WORDS = ("amount0", "amount1", "sqrt_price", "liquidity", "tick")
 _PRICE_IN_TOKENS = "price_token1_per_token0 * power(10, decimals0 - decimals1)"
 
 
-def extract_swap_logs(
+def select_swap_logs(
     logs: DataFrame, blocks: DataFrame, pools: Selection, topics: Selection, period: Period
 ) -> DataFrame:
-    """The pools' swap logs, undecoded, with the times of their blocks."""
+    """The pools' swap logs, undecoded, with the times of their blocks. Copies stay."""
     timed = with_block_time(select_logs(logs, pools, topics), blocks, period)
-    return each_once(timed.selectExpr("address AS pool_address", *LOG_POSITION, "topics", "data"))
+    return timed.selectExpr("address AS pool_address", *LOG_POSITION, "topics", "data")
 
 
 def decode_swaps(swap_logs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.compliance.freezes import blacklist_snapshot
 from ledgerflow.ledger import Ledger
-from ledgerflow.oracles.prices import decode_prices, extract_oracle_logs, latest_prices
+from ledgerflow.oracles.prices import decode_prices, latest_prices, select_oracle_logs
 from ledgerflow.sources import tables
 from ledgerflow.sources.files import stream_files
 from ledgerflow.sources.inputs import INPUT_SCHEMAS
@@ -41,6 +41,6 @@ def start_latest_prices(ledger: Ledger, warehouse: Warehouse, arrivals: Arrivals
     def write_batch(changed: DataFrame, _batch_id: int) -> None:
         warehouse.upsert(tables.LATEST_PRICES, changed, ["symbol"])
 
-    logs = extract_oracle_logs(_arriving_logs(ledger, arrivals), ledger.feeds, ledger.period)
+    logs = select_oracle_logs(_arriving_logs(ledger, arrivals), ledger.feeds, ledger.period)
     prices = latest_prices(decode_prices(logs, ledger.feeds))
     return start_stream(prices, "latest_prices", warehouse, arrivals, write_batch, "update")

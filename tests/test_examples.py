@@ -7,9 +7,10 @@ import pytest
 
 from ledgerflow import Ledger, Period
 from ledgerflow.chain.blocks import block_number_at
+from ledgerflow.chain.logs import each_once
 from ledgerflow.compliance.screening import with_blacklist_flags
 from ledgerflow.operators.frames import literal_rows
-from ledgerflow.pools.swaps import estimate_slippage, extract_swap_logs, value_swaps
+from ledgerflow.pools.swaps import estimate_slippage, select_swap_logs, value_swaps
 from ledgerflow.quality.transfers import check_validity, profile_columns
 from ledgerflow.risk.features import RiskWeights, months_before, select_training_rows
 from ledgerflow.risk.queries import risk_scores
@@ -131,14 +132,14 @@ def test_one_instant_maps_to_the_greatest_block_not_after_it(spark, tmp_path):
 def test_extracts_take_plain_lists_and_a_period(ledger, expected):
     day = date(2023, 3, 1)
     pools, topics = [POOLS[0].replace("dd", "DD")], [TOPICS["swap"]]
-    found = extract_swap_logs(ledger.logs, ledger.blocks, pools, topics, Period(day, day))
+    found = select_swap_logs(ledger.logs, ledger.blocks, pools, topics, Period(day, day))
     wanted = [
         (swap["tx_hash"],)
         for swap in expected.table("swaps_decode").to_pylist()
         if swap["pool"] == POOLS[0] and swap["block_timestamp_utc"].date() == day
     ]
     assert wanted
-    assert sorted(tuples(found.select("tx_hash"))) == sorted(wanted)
+    assert sorted(tuples(each_once(found).select("tx_hash"))) == sorted(wanted)
 
 
 def test_scores_follow_the_given_weights(spark, awkward_dir):
