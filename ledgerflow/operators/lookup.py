@@ -48,7 +48,7 @@ def lookup_roles(
     on: Sequence[str] = (),
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join one dimension in several roles, such as the sender and receiver of a transfer.
+    """Left-join a dimension of unique keys in several roles, such as sender and receiver.
 
     ``roles`` maps a prefix to the fact column that matches the dimension's ``key``; the columns
     ``on`` must match too. Every other dimension column is added once per role, as
@@ -62,5 +62,8 @@ def lookup_roles(
         role = dimension.selectExpr(
             *on, f"{key} AS {column}", *(f"{name} AS {prefix}_{name}" for name in values)
         )
-        facts = salted_join(facts, F.broadcast(role) if small else role, [*on, column], "left", hot)
+        if small:
+            facts = facts.join(F.broadcast(role), [*on, column], "left")
+        else:
+            facts = salted_join(facts, role, [*on, column], "left", hot, unique=True)
     return facts

@@ -38,23 +38,34 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return None if hot.isEmpty() else hot
 
 
+def _with_salt(df: DataFrame, on: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
+    at_most_max_hot_keys = F.broadcast(hot.toDF(*(f"_hot_{key}" for key in on), "_ways"))
+    is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in on))
+    return df.join(at_most_max_hot_keys, is_hot, "left").selectExpr(*df.columns, f"{salt} AS _salt")
+
+
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, hot: DataFrame | None
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str,
+    hot: DataFrame | None,
+    unique: bool = False,
 ) -> DataFrame:
     """A shuffle join that spreads the fact rows of the ``hot`` keys over several tasks.
 
     Only the dimension rows of those keys are replicated. The salt comes from the input partition,
     so it also separates identical rows, and a task that is run again repeats it.
-    """
-    if hot is None:
-        return facts.join(dimension, list(on), how)
-    hot_names = [f"_hot_{key}" for key in on]
-    bounded = F.broadcast(hot.toDF(*hot_names, "_ways"))
-    is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in on))
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(bounded, is_hot, "left").select(*side.columns, F.expr(salt).alias("_salt"))
 
-    spread = salted(facts, "spark_partition_id() % coalesce(_ways, 1)")
-    replicated = salted(dimension, "explode(sequence(0, coalesce(_ways, 1) - 1))")
-    return spread.join(replicated, [*on, "_salt"], how).drop("_salt")
+    ``unique`` shows Spark that the dimension has one row per key. That costs no extra shuffle, and
+    lets it drop a left join from every plan that doesn't use the joined columns.
+    """
+    keys = list(on)
+    if hot is not None:
+        facts = _with_salt(facts, on, hot, "spark_partition_id() % coalesce(_ways, 1)")
+        dimension = _with_salt(dimension, on, hot, "explode(sequence(0, coalesce(_ways, 1) - 1))")
+        keys.append("_salt")
+    if unique:
+        dimension = dimension.dropDuplicates(keys)
+    joined = facts.join(dimension, keys, how)
+    return joined if hot is None else joined.drop("_salt")

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from ledgerflow import Ledger
 from ledgerflow.catalog import all_queries
 
 QUERIES = all_queries()
@@ -46,3 +47,10 @@ def test_a_date_range_reaches_the_scan(plan_of):
 def test_unused_columns_are_not_read_even_to_drop_copies(plan_of):
     assert not any("data:" in schema for schema in re.findall("ReadSchema.*", plan_of("top_pools")))
     assert "amount_raw" not in plan_of("peg_hourly_signals")
+
+
+def test_a_large_label_list_is_not_joined_where_no_type_is_used(large_spark, awkward_dir, capsys):
+    classified = Ledger(large_spark, awkward_dir).classified
+    for column, joins in {"direction": 2, "to_type": 1, "ts": 0}.items():
+        classified.select(column).explain()
+        assert capsys.readouterr().out.count("SortMergeJoin") == joins
