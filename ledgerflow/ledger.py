@@ -77,6 +77,11 @@ class Ledger:
         """Standardize, label and classify any raw transfers by this ledger's tokens and labels."""
         return classify(label_transfers(self.standardize_raw(raw), self.address_types))
 
+    def features_of(self, classified: DataFrame) -> DataFrame:
+        """The risk features of any classified transfers, by this ledger's lists and prices."""
+        risks = (self.sanctions, self.freeze_events, self.prices)
+        return build_features(classified, *risks, self.tokens, self.period)
+
     def extract_price_updates(self, blocks: DataFrame) -> DataFrame:
         """The price-update logs of the configured aggregators, timed by ``blocks``."""
         aggregators, topics = self.feeds.select("aggregator"), self.topics("answer_updated")
@@ -176,8 +181,7 @@ class Ledger:
     @cached_property
     def features(self) -> DataFrame:
         """One row of risk features per transfer."""
-        risks = (self.sanctions, self.freeze_events, self.prices)
-        return build_features(self.classified, *risks, self.tokens, self.period)
+        return self.features_of(self.classified)
 
     @cached_property
     def peg_signals(self) -> DataFrame:

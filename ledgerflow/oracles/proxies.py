@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.chain.blocks import with_block_at_or_before
 from ledgerflow.chain.logs import CHAIN_ORDER, LOG_POSITION, Selection, each_once, select_logs
-from ledgerflow.functions.times import DAY, Period, ceil_time
+from ledgerflow.functions.times import DAY, Period, ceil_time, utc_date
 from ledgerflow.functions.words import topic_address
 from ledgerflow.operators.asof import interval_matches
 from ledgerflow.operators.frames import repeat_for_each
@@ -79,6 +79,18 @@ def aggregators_by_day(timeline: DataFrame, blocks: DataFrame, feeds: DataFrame)
     )
 
 
+def answers_by_day(aggregators: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add to ``aggregators_by_day`` how many ``answers`` that aggregator gave on that day.
+
+    This tells a feed that was silent from one whose active aggregator is just not configured.
+    """
+    day = utc_date("block_timestamp_utc").alias("date")
+    counts = answers.groupBy(F.col("contract").alias("aggregator"), day).count()
+    return aggregators.join(counts, ["aggregator", "date"], "left").selectExpr(
+        *aggregators.columns, "coalesce(count, 0) AS answers"
+    )
+
+
 def prices_by_timeline(answers: DataFrame, timeline: DataFrame, feeds: DataFrame) -> DataFrame:
     """Each feed's price history: the ``decode_answers`` of whichever aggregator was active."""
     timeline = sized(timeline)

@@ -38,6 +38,13 @@ def feeds_as_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return proxies.aggregators_by_day(ledger.proxy_timeline(), ledger.blocks, ledger.feeds)
 
 
+def active_aggregator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and proxy, the answers of the active aggregator, to explain days without prices."""
+    ledger = Ledger(spark, data_dir)
+    answers = prices.decode_answers(ledger.logs, ledger.event_topics)
+    return proxies.answers_by_day(feeds_as_of_day(spark, data_dir), answers)
+
+
 def oracle_prices_by_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's full price history, from whichever aggregator was active at the time."""
     ledger = Ledger(spark, data_dir)

@@ -94,6 +94,8 @@ def run_flows(
         log.note(f"reading {len(files)} files from {pattern}")
         delivery = read_transfer_files(ledger.spark, files)
         _record_failures(warehouse, log, delivery.failures)
+        if len(delivery.failures) == len(files):
+            raise ValueError(f"no file of {pattern} is usable; the stored outputs are kept")
         replace_outputs(ledger, warehouse, delivery.rows)
 
 

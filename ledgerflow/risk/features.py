@@ -4,11 +4,11 @@ from calendar import monthrange
 from dataclasses import astuple, dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.decimals import MONEY, peg_deviation_bps
-from ledgerflow.functions.times import Period, midnight
+from ledgerflow.functions.times import Period, midnight, utc_date
 from ledgerflow.operators.lookup import lookup, lookup_roles
 from ledgerflow.operators.sizing import broadcast_config
 from ledgerflow.oracles.prices import prices_as_of
@@ -106,25 +106,34 @@ def score_risks(
     weights: RiskWeights = DEFAULT_WEIGHTS,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Weigh each transfer's features into a peg (``prs``) and a censorship (``crs``) risk score.
+    """Add to the features a peg (``prs_score``) and a censorship risk score (``crs_score``).
 
     The liquidity score comes from ``token_pool_states``; ``like`` is as in ``with_pool_state``.
+    A null feature counts as 0.
     """
-    flags = ("direct_sanctions_risk", "freeze_event_risk")
-    return with_pool_state(features.drop("liquidity_risk_score"), pool_states, like).select(
-        *TRANSFER_KEY,
-        "token",
-        "oracle_deviation_bps",
-        "liquidity_risk_score",
-        *flags,
-        (
-            F.expr("coalesce(double(oracle_deviation_bps), 0)") * weights.deviation_bps
-            + F.expr("coalesce(liquidity_risk_score, 0)") * weights.liquidity
-        ).alias("prs_score"),
-        (
-            F.expr("double(direct_sanctions_risk)") * weights.sanctions
-            + F.expr("double(freeze_event_risk)") * weights.freeze
-        ).alias("crs_score"),
+
+    def term(feature: str, weight: float) -> Column:
+        return F.expr(f"coalesce(double({feature}), 0)") * weight
+
+    return with_pool_state(features.drop("liquidity_risk_score"), pool_states, like).withColumns(
+        {
+            "prs_score": term("oracle_deviation_bps", weights.deviation_bps)
+            + term("liquidity_risk_score", weights.liquidity),
+            "crs_score": term("direct_sanctions_risk", weights.sanctions)
+            + term("freeze_event_risk", weights.freeze),
+        }
+    )
+
+
+def daily_scores(scored: DataFrame) -> DataFrame:
+    """The mean and the highest of ``score_risks`` per token and UTC day."""
+    return scored.groupBy("token", utc_date("block_timestamp_utc").alias("date")).agg(
+        F.count("*").alias("transfers"),
+        *(
+            F.expr(f"{measure}({score}) AS {measure}_{score}")
+            for score in ("prs_score", "crs_score")
+            for measure in ("mean", "max")
+        ),
     )
 
 
@@ -137,10 +146,13 @@ def months_before(run_time: datetime, months: int) -> datetime:
 
 
 def select_training_rows(
-    features: DataFrame, token: str, when: datetime | Period, category: str | None = None
+    rows: DataFrame,
+    token: str,
+    when: datetime | Period,
+    category: str | None = None,
+    ts: str = "block_timestamp_utc",
 ) -> DataFrame:
-    """One token's features within a period or since an instant, such as ``months_before`` now."""
-    ts = "block_timestamp_utc"
+    """One token's rows within a period or since an instant, such as ``months_before`` now."""
     in_time = when.contains(ts) if isinstance(when, Period) else F.col(ts) >= when
-    rows = features.where((F.col("token") == token) & in_time)
+    rows = rows.where((F.col("token") == token) & in_time)
     return rows if category is None else rows.where(F.col("category") == category)

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.times import DEPEG_MONTH, Period
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators.actions import side_by_side
 from ledgerflow.operators.frames import union_all, with_optional_columns
@@ -24,13 +25,34 @@ def risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_feature_view(Ledger(spark, data_dir).features)
 
 
+def _scored(ledger: Ledger, rows: DataFrame, weights: RiskWeights) -> DataFrame:
+    states = token_pool_states(ledger.swaps, ledger.whitelist, ledger.tokens)
+    return features.score_risks(rows, states, weights, like=ledger.standardized)
+
+
 def risk_scores(
     spark: SparkSession, data_dir: str, weights: RiskWeights = DEFAULT_WEIGHTS
 ) -> DataFrame:
     """Each transfer's features weighed into a peg risk score and a censorship risk score."""
     ledger = Ledger(spark, data_dir)
-    states = token_pool_states(ledger.swaps, ledger.whitelist, ledger.tokens)
-    return features.score_risks(ledger.features, states, weights, like=ledger.standardized)
+    return _scored(ledger, ledger.features, weights).selectExpr(
+        "tx_hash",
+        "log_index",
+        "token",
+        "oracle_deviation_bps",
+        "liquidity_risk_score",
+        "direct_sanctions_risk",
+        "freeze_event_risk",
+        "prs_score",
+        "crs_score",
+    )
+
+
+def risk_score_replay(spark: SparkSession, data_dir: str, days: Period = DEPEG_MONTH) -> DataFrame:
+    """Daily mean and peak risk scores per token in a depeg month, to see that the scores react."""
+    ledger = Ledger(spark, data_dir)
+    transfers = ledger.classify_raw(ledger.raw_transfers.where(days.contains("ts")))
+    return features.daily_scores(_scored(ledger, ledger.features_of(transfers), DEFAULT_WEIGHTS))
 
 
 def training_extract(
@@ -42,9 +64,10 @@ def training_extract(
     run_time: datetime = datetime(2024, 3, 1, tzinfo=UTC),
 ) -> DataFrame:
     """A training table cut from the features: one token's pool transfers of the last year."""
-    since = features.months_before(run_time, months_back)
-    rows = features.select_training_rows(Ledger(spark, data_dir).features, token, since, category)
-    return Warehouse.temporary(spark).store(tables.TRAINING_SET, rows)
+    ledger, since = Ledger(spark, data_dir), features.months_before(run_time, months_back)
+    # A transfer's features don't depend on other transfers, so the cut can come first.
+    wanted = features.select_training_rows(ledger.classified, token, since, category, ts="ts")
+    return Warehouse.temporary(spark).store(tables.TRAINING_SET, ledger.features_of(wanted))
 
 
 def peg_hourly_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from threading import Lock
 from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -20,6 +21,9 @@ from ledgerflow.sources.scratch import materialize, scratch_path
 
 Partitions = Literal["large", "small", "as_read"]
 
+_MARKER = "_ledgerflow_warehouse"
+_claiming = Lock()
+
 
 @dataclass(frozen=True)
 class Table:
@@ -46,7 +50,11 @@ def partitions_of(table: Table, rows: DataFrame) -> list:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables in subfolders of ``root``, as Parquet or as CSV with a header."""
+    """Tables in subfolders of ``root``, as Parquet or as CSV with a header.
+
+    The first write marks a new or empty ``root`` as a warehouse. Any other folder is refused, so
+    replacing a table can never overwrite files that are not this library's own output.
+    """
 
     spark: SparkSession
     root: str
@@ -61,6 +69,11 @@ class Warehouse:
         """The table's folder."""
         return f"{self.root}/{table.name}"
 
+    def checkpoint_path(self, stream: str) -> str:
+        """The folder in which a stream records how far it has filled these tables."""
+        self._claim_root()
+        return f"{self.root}/checkpoints/{stream}"
+
     def exists(self, table: Table) -> bool:
         """Whether the table was ever written."""
         return Location(self.spark, self.path(table)).exists()
@@ -94,7 +107,7 @@ class Warehouse:
         return self.read_partitions(table, period.days())
 
     def read_partitions(self, table: Table, values: Iterable[object]) -> DataFrame:
-        """Some date or number partitions of a table; the others are not even listed."""
+        """Some partitions of a table, such as days; the others are not even listed."""
         (column,) = table.partition_by
         folder = self.path(table)
         wanted = {f"{column}={value}" for value in values}
@@ -163,6 +176,7 @@ class Warehouse:
 
         The new rows are first staged beside the table, so that a stop never loses the old ones.
         """
+        self._claim_root()
         self.recover(table)
         whole = partitions is None
         stored = self.read_or_empty(table) if whole else self.read_partitions(table, partitions)
@@ -178,6 +192,14 @@ class Warehouse:
             self.replace_partitions(table, staged)
             state.write_text("copied")
 
+    def _claim_root(self) -> None:
+        with _claiming:
+            entries = Location(self.spark, self.root).children()
+            if not entries:
+                Location(self.spark, f"{self.root}/{_MARKER}").write_text("")
+            elif _MARKER not in entries:
+                raise FileExistsError(f"{self.root} is neither empty nor a warehouse")
+
     def _staging(self, table: Table) -> str:
         return f"{self.root}/staged/{table.name}"
 
@@ -199,6 +221,7 @@ class Warehouse:
         return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+        self._claim_root()
         writer = self._arrange(table, self._conform(table, rows)).write.format(self.file_format)
         return writer.options(**WRITE_OPTIONS[self.file_format]).partitionBy(*table.partition_by)
 

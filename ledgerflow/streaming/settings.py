@@ -43,7 +43,7 @@ def start_stream(
     trigger = {"processingTime": arrivals.interval} if arrivals.interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        .option("checkpointLocation", warehouse.checkpoint_path(name))
         .trigger(**trigger)
         .foreachBatch(write_and_tidy_up)
         .start()

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.addresses import is_account
 from ledgerflow.operators.frames import require_columns, with_optional_columns
 from ledgerflow.operators.lookup import lookup_roles
 from ledgerflow.operators.ordered import in_order
-from ledgerflow.transfers.identity import PARTIES
+from ledgerflow.operators.ranking import top
+from ledgerflow.transfers.identity import PARTIES, distinct_transfers
 
 
 def _typed_labels(labels: DataFrame) -> DataFrame:
@@ -41,3 +43,16 @@ def type_history(labels: DataFrame) -> DataFrame:
         .agg(F.min("type").alias("address_type"))
     )
     return in_order(per_instant, ["address"], ["updated_at"]).runs("address_type")
+
+
+def busiest_unlabeled(standardized: DataFrame, types: DataFrame, size: int = 100) -> DataFrame:
+    """The unlabeled addresses in the most transfers: labeling them raises the coverage most."""
+    activity = (
+        distinct_transfers(standardized, *PARTIES.values())
+        .selectExpr("posexplode(array(from_addr, to_addr)) AS (receives, address)")
+        .where(is_account("address"))
+        .groupBy("address")
+        .agg(F.expr("sum(1 - receives) AS sent"), F.expr("sum(receives) AS received"))
+    )
+    unlabeled = activity.join(types, "address", "left_anti")
+    return top(unlabeled, size, F.expr("sent + received").desc(), "address")

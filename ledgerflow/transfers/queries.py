@@ -56,6 +56,12 @@ def label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.type_history(Ledger(spark, data_dir).labels)
 
 
+def label_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred busiest addresses without a label, as the next ones to look up by hand."""
+    ledger = Ledger(spark, data_dir)
+    return labels.busiest_unlabeled(ledger.standardized, ledger.address_types)
+
+
 def hourly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, volume and addresses by hour, token, class and the types of both sides."""
     return flows.sum_hourly_flows(Ledger(spark, data_dir).classified)

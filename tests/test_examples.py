@@ -9,11 +9,13 @@ from ledgerflow import Ledger, Period
 from ledgerflow.chain.blocks import block_number_at
 from ledgerflow.chain.logs import each_once
 from ledgerflow.compliance.screening import with_blacklist_flags
+from ledgerflow.functions.times import DEPEG_DAYS
 from ledgerflow.operators.frames import literal_rows
+from ledgerflow.oracles.queries import depeg_episodes
 from ledgerflow.pools.swaps import estimate_slippage, select_swap_logs, value_swaps
 from ledgerflow.quality.transfers import check_validity, profile_columns
 from ledgerflow.risk.features import RiskWeights, months_before, select_training_rows
-from ledgerflow.risk.queries import risk_scores
+from ledgerflow.risk.queries import risk_score_replay, risk_scores
 from ledgerflow.transfers.classify import Category, classify
 from ledgerflow.transfers.flows import sum_exact_flows
 from ledgerflow.transfers.standardize import DUMP_NAMES, extract_stable_transfers, standardize
@@ -142,6 +144,14 @@ def test_extracts_take_plain_lists_and_a_period(ledger, expected):
     assert sorted(tuples(each_once(found).select("tx_hash"))) == sorted(wanted)
 
 
+def test_the_march_depeg_shows_in_the_episodes_and_in_the_scores(spark, sample_dir):
+    deepest = depeg_episodes(spark, sample_dir).orderBy("min_price").select("token", "start_ts")
+    token, start = tuples(deepest)[0]
+    assert token == "alder" and start.date() in DEPEG_DAYS.days()
+    riskiest = max(risk_score_replay(spark, sample_dir).collect(), key=lambda r: r.mean_prs_score)
+    assert riskiest.token == "alder" and riskiest.date in DEPEG_DAYS.days()
+
+
 def test_scores_follow_the_given_weights(spark, awkward_dir):
     for row in risk_scores(spark, awkward_dir, RiskWeights(2, 3, 5, 7)).collect():
         peg = 2 * float(row.oracle_deviation_bps or 0) + 3 * (row.liquidity_risk_score or 0)

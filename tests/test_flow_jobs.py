@@ -82,9 +82,12 @@ def test_the_batch_run_goes_on_after_an_unreadable_file(ledger, warehouse, inbox
     assert warehouse.read(tables.CLASSIFIED_STAGE).count() == 2
 
 
-def test_a_pattern_without_files_replaces_nothing(ledger, warehouse, inbox):
+def test_a_pattern_without_usable_files_replaces_nothing(ledger, warehouse, inbox):
     with pytest.raises(FileNotFoundError):
         flows.run_flows(ledger, warehouse, f"{inbox}/*.orc")
+    (inbox / "broken.orc").write_text("made-up damage")
+    with pytest.raises(ValueError, match="outputs are kept"):
+        flows.run_flows(ledger, warehouse, f"{inbox}/*.orc")
     assert not warehouse.exists(tables.FLOWS_STAGE)
 
 

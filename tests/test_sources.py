@@ -116,6 +116,16 @@ def test_an_existing_folder_never_becomes_removable(spark, tmp_path):
         OwnFolder(spark, str(tmp_path))
 
 
+def test_a_folder_with_other_content_is_never_written_to(spark, tmp_path):
+    precious = tmp_path / NOTES.name / "precious.txt"
+    precious.parent.mkdir()
+    precious.touch()
+    foreign = Warehouse(spark, str(tmp_path))
+    with pytest.raises(FileExistsError, match="neither empty nor a warehouse"):
+        foreign.replace(NOTES, notes(foreign))
+    assert precious.exists()
+
+
 def test_csv_tables_give_back_exactly_what_was_stored(warehouse):
     table = Table("texts", "text string, ts timestamp, amount double")
     texts = [None, "", " padded ", 'a "b", c', "two\nlines", "back\\slash", "확인"]
