@@ -117,7 +117,11 @@ def risk_model_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC-AUC, PR-AUC and recall at 1% false alarms of both models on their test cases."""
-    ledger, warehouse = Ledger(spark, data_dir), Warehouse.temporary(spark)
-    for prepare in models.EXPERIMENTS.values():
-        models.train_and_test(warehouse, prepare(ledger))
-    return warehouse.read_or_empty(tables.MODEL_QUALITY)
+    ledger = Ledger(spark, data_dir)
+
+    def report(name: str) -> DataFrame:
+        warehouse = Warehouse.temporary(spark)
+        models.train_and_test(warehouse, models.EXPERIMENTS[name](ledger))
+        return warehouse.read_or_empty(tables.MODEL_QUALITY)
+
+    return union_all(side_by_side(spark, (partial(report, name) for name in models.EXPERIMENTS)))
