@@ -69,19 +69,27 @@ def risk_alerts(standardized: DataFrame, sanctions: DataFrame, timeline: DataFra
 
 def transfers_in_freeze_blocks(standardized: DataFrame, events: DataFrame) -> DataFrame:
     """Each transfer paired with the freeze events of its own block that name one of its parties."""
-    freezes = events.where("subject IS NOT NULL").selectExpr(
+    meeting = ["block_number", "subject"]
+    event_key = (f"{name} AS freeze_{name}" for name in TRANSFER_KEY)
+    freezes = sized(events.selectExpr(*meeting, "action", *event_key))
+    # Copies go before the pairing, so that it makes no pair that the result doesn't hold.
+    involved = lookup(_by_party(standardized), freezes.select(meeting).distinct(), meeting, "inner")
+    transfers = sized(
+        involved.dropDuplicates([*TRANSFER_KEY, "subject"]).select(
+            *TRANSFER_KEY, *meeting, "token", "amount_norm", "side"
+        )
+    )
+    return lookup(transfers, freezes, meeting, "inner").selectExpr(
+        *TRANSFER_KEY,
+        "freeze_tx_hash",
+        "freeze_log_index",
         "block_number",
+        "token",
+        "amount_norm",
         "subject",
         "action",
-        "tx_hash AS freeze_tx_hash",
-        "log_index AS freeze_log_index",
-    )
-    pair = [*TRANSFER_KEY, "freeze_tx_hash", "freeze_log_index"]
-    return (
-        lookup(_by_party(standardized), freezes, ["block_number", "subject"], "inner")
-        .select(*pair, "block_number", "token", "amount_norm", "subject", "action", "side")
-        .dropDuplicates(pair)
-        .withColumn("before_event", F.expr("log_index < freeze_log_index"))
+        "side",
+        "log_index < freeze_log_index AS before_event",
     )
 
 

@@ -101,5 +101,12 @@ def read_all_transfers(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def stream_transfer_files(spark: SparkSession, pattern: str, files_per_batch: int) -> DataFrame:
-    """Arriving files as a stream of raw transfers, read with the declared schema."""
-    return _raw_transfers(stream_files(spark, pattern, _FILE_SCHEMA, files_per_batch))
+    """Arriving files as a stream of raw transfers, read with the declared schema.
+
+    Without its time, hash and log index a row cannot be told from its copies, so it stops the
+    stream, which goes on from there once the file is repaired.
+    """
+    identified = "ts IS NOT NULL AND tx_hash IS NOT NULL AND log_index IS NOT NULL"
+    complaint = "raise_error('a row lacks ts, tx_hash or log_index in ' || source_file)"
+    rows = _raw_transfers(stream_files(spark, pattern, _FILE_SCHEMA, files_per_batch))
+    return rows.where(f"IF({identified}, true, {complaint})")

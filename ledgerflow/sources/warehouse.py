@@ -148,7 +148,7 @@ class Warehouse:
         touched = partitions_of(table, rows)
         stored_keys = self.read_partitions(table, touched).select(*key)
         if stored_keys.inputFiles():
-            seen = lookup(stored_keys, rows.select(*key), key, "left_semi")
+            seen = lookup(stored_keys, rows, key, "left_semi")
             rows = lookup(rows, seen, key, "left_anti")
         self.append(table, rows)
         return touched

@@ -69,7 +69,7 @@ def add_to_daily_flows(warehouse: Warehouse, classified: DataFrame, batch_id: in
     days = partitions_of(tables.FLOW_TRANSACTIONS, amounts)
     recorded = warehouse.read_partitions(tables.FLOW_TRANSACTIONS, days)
     seen = (
-        lookup(recorded, amounts.select(key), key, "left_semi")
+        lookup(recorded, amounts, key, "left_semi")
         .groupBy(*key)
         .agg(F.max("batch_id").alias("last_batch"))
     )

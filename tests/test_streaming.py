@@ -76,3 +76,15 @@ def test_a_running_stream_quarantines_once_and_tidies_up(ledger, warehouse, tmp_
     finally:
         stream.stop()
     assert set(scratch.glob("ledgerflow-*/*")) == scratch_before
+
+
+def test_rows_without_identity_stop_the_stream_until_the_file_is_fixed(ledger, warehouse, tmp_path):
+    file = tmp_path / "inbox" / "one.parquet"
+    table = arrow_table("raw_transfers", [transfer(1, log_index=n) for n in range(2)])
+    write_file(file, table.drop_columns("log_index"))
+    arrivals = Arrivals(str(file.parent))
+    with pytest.raises(StreamingQueryException, match="log_index in one.parquet"):
+        transfers.start_classifying(ledger, warehouse, arrivals).awaitTermination()
+    write_file(file, table)
+    transfers.start_classifying(ledger, warehouse, arrivals).awaitTermination()
+    assert warehouse.read(tables.CLASSIFIED_TRANSFERS).count() == 2
