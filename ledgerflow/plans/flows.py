@@ -45,11 +45,14 @@ def standardize_files(
 ) -> None:
     """Write the standardized stage and the quarantine. Any unusable file fails the run.
 
-    In ``strict`` mode so does any row that would be quarantined.
+    In ``strict`` mode so does any row that would be quarantined, before anything is replaced.
     """
     raw = read_all_transfers(ledger.spark, pattern)
+    standardized = standardize(raw, ledger.tokens, strict=strict)
+    if strict:
+        standardized.count()
     outputs = {
-        tables.STANDARDIZED_STAGE: standardize(raw, ledger.tokens, strict=strict),
+        tables.STANDARDIZED_STAGE: standardized,
         tables.QUARANTINE_STAGE: quarantine(raw, ledger.tokens),
     }
     warehouse.replace_all(outputs)

@@ -49,15 +49,26 @@ def named_files(spark: SparkSession, files: Iterable[str]) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Text files as ``file_name``, ``line_no`` from 1 and ``line_text``; large files are split."""
+    """Text files as ``file_name``, ``line_no`` from 1 and ``line_text``; large files are split.
+
+    An empty file gives one null line, so that it isn't overlooked.
+    """
     lines = spark.read.text(pattern, recursiveFileLookup=True).select(
         source_name("_metadata.file_path").alias("file_name"),
         F.expr("_metadata.file_block_start AS split_start"),
         F.expr("monotonically_increasing_id() AS place_in_split"),
         F.expr("value AS line_text"),
     )
-    numbered = in_order(lines, ["file_name"], ["split_start", "place_in_split"])
-    return numbered.running(SUM, line_no="1").rows.select("file_name", "line_no", "line_text")
+    end_marks = named_files(spark, list_files(spark, pattern)).selectExpr(
+        "source_file AS file_name", f"{2**63 - 1} AS split_start"
+    )
+    marked = lines.unionByName(end_marks, allowMissingColumns=True)
+    return (
+        in_order(marked, ["file_name"], ["split_start", "place_in_split"])
+        .running(SUM, line_no="1")
+        .rows.where("line_text IS NOT NULL OR line_no = 1")
+        .select("file_name", "line_no", "line_text")
+    )
 
 
 def stream_files(spark: SparkSession, pattern: str, schema: str, files_per_batch: int) -> DataFrame:

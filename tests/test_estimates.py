@@ -14,7 +14,12 @@ from tests.support.comparison import Definitions
 from tests.support.rows import transfer, tuples, write_ledger
 
 
-@pytest.fixture(params=["awkward_dir", "sample_dir"])
+@pytest.fixture
+def largest_sample_dir(sample_root):
+    return str(sample_root / "sf0.1")
+
+
+@pytest.fixture(params=["awkward_dir", "sample_dir", "largest_sample_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 

@@ -65,6 +65,7 @@ def test_strict_standardizing_fails_on_an_unknown_token(ledger, warehouse, inbox
     flows.standardize_files(ledger, warehouse, f"{inbox}/b.parquet", strict=True)
     with pytest.raises(Exception, match=f"unknown decimals of {STRAY}"):
         flows.standardize_files(ledger, warehouse, f"{inbox}/a.parquet", strict=True)
+    assert warehouse.read(tables.STANDARDIZED_STAGE).count() == 2
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])

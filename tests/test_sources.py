@@ -17,6 +17,7 @@ from ledgerflow.sources.filesystem import OwnFolder
 from ledgerflow.sources.scratch import lasting_scratch, materialize, scratch_path, scratch_scope
 from ledgerflow.sources.transfer_files import read_all_transfers, read_transfer_files
 from ledgerflow.sources.warehouse import Table
+from ledgerflow.transfers.csv_files import validate_csv_files
 from tests.support.rows import ALDER, arrow_table, stored_files, transfer, tuples, utc, write_file
 
 MONDAY, TUESDAY = date(2023, 3, 6), date(2023, 3, 7)
@@ -92,6 +93,13 @@ def test_lines_keep_their_numbers_when_a_file_is_split(either_spark, tmp_path):
     assert sorted(lines) == [(n, f"line {n}") for n in range(1, 301)]
 
 
+def test_an_empty_csv_file_is_reported(ledger, tmp_path):
+    (tmp_path / "empty.csv").touch()
+    lines = read_lines(ledger.spark, str(tmp_path))
+    (verdict,) = validate_csv_files(lines, ledger.tokens).collect()
+    assert (verdict.status, verdict.row_count) == ("missing_columns", 0)
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark):
     def file_of(df):
         return Path(urlparse(df.inputFiles()[0]).path)
