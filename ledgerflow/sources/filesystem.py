@@ -28,14 +28,18 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
-    def write_text(self, text: str) -> None:
-        """Make this a small file with the given content."""
+    def write_bytes(self, content: bytes) -> None:
+        """Make this a file with the given content."""
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        """Make this a small file with the given text."""
+        self.write_bytes(text.encode())
+
     def read_text(self) -> str | None:
         """The content of a small file, or None if there is no file."""
         if not self.exists():

@@ -69,8 +69,8 @@ def lasting_scratch() -> Iterator[None]:
         _scope_folder.reset(token)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch table, which cuts its lineage and reveals its size."""
     path = scratch_path(df.sparkSession)
-    df.write.options(**WRITE_OPTIONS["parquet"]).parquet(path)
+    df.write.options(**WRITE_OPTIONS["parquet"]).parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
