@@ -26,13 +26,25 @@ def is_small(df: DataFrame) -> bool:
     return source_bytes(df) <= settings.autoBroadcastJoinThreshold()
 
 
+def _is_plain_table(df: DataFrame) -> bool:
+    """Whether ``df`` only picks and renames columns of one stored table."""
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "Project":
+        columns = plan.projectList()
+        for column in map(columns.apply, range(columns.size())):
+            source = column.child() if column.nodeName() == "Alias" else column
+            if source.nodeName() != "AttributeReference":
+                return False
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def sized(df: DataFrame) -> DataFrame:
     """``df`` in a form that is cheap to read again and whose own size ``is_small`` can see.
 
     Small frames and plain tables are returned as they are; anything else is materialized.
     """
-    is_plain_table = df._jdf.queryExecution().analyzed().children().isEmpty()
-    return df if is_plain_table or is_small(df) else materialize(df)
+    return df if is_small(df) or _is_plain_table(df) else materialize(df)
 
 
 def broadcast_config(df: DataFrame) -> DataFrame:
