@@ -60,6 +60,14 @@ def merge_spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[np.append(True, gaps)], reach[np.append(gaps, True)]
 
 
+def cut_runs(lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut runs after every ``limit`` elements: each piece's run, its offset in it, and length."""
+    pieces = np.maximum(-(-lengths // limit), 0)
+    run = np.repeat(np.arange(len(lengths)), pieces)
+    offsets = limit * ranges(np.zeros_like(pieces), pieces)
+    return run, offsets, np.minimum(lengths[run] - offsets, limit)
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to ``limit`` at most; a larger item stands alone."""
     offsets = offsets_of(sizes)

@@ -59,7 +59,8 @@ def flattened(column: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]
     return pc.list_flatten(column), offsets_of(lengths)
 
 
-def _slices(batch: pa.RecordBatch, sized_by: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, sized_by: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Parts with at most ``max_bytes`` in the column ``sized_by``, or else with a single row."""
     sizes = numbers(pc.binary_length(batch[sized_by]).fill_null(0))
     return (batch[rows] for rows in bounded_slices(sizes, max_bytes))
 
@@ -76,15 +77,12 @@ def map_batches(
     sized_by: str = "text",
     max_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """The rows that ``function`` makes of each batch.
-
-    A batch holds at most ``max_bytes`` in the column ``sized_by``, or else a single row.
-    """
+    """The rows that ``function`` makes of each of the ``slices`` of ``df``."""
     arrow_schema = _prepare(df, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, sized_by, max_bytes):
+            for part in slices(batch, sized_by, max_bytes):
                 yield pa.RecordBatch.from_pydict(function(part), arrow_schema)
 
     return df.mapInArrow(run, schema)
@@ -114,7 +112,7 @@ def with_computed(
 
     @F.arrow_udf(StructType.fromDDL(schema))
     def compute(*columns: pa.Array) -> pa.Array:
-        parts = _slices(pa.record_batch(list(columns), list(inputs)), inputs[0], BATCH_BYTES)
+        parts = slices(pa.record_batch(list(columns), list(inputs)), inputs[0], BATCH_BYTES)
         results = [pa.RecordBatch.from_pydict(function(part), arrow_schema) for part in parts]
         return pa.concat_batches(results).to_struct_array()
 

@@ -1,6 +1,6 @@
 """The corpus tables, and what identifies a document in them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.frames import require_columns
@@ -32,15 +32,27 @@ def text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def with_findings(texts: DataFrame, findings: DataFrame) -> DataFrame:
-    """Left-join a table that has at most one row for each ``doc_id`` and ``doc_key``."""
+def with_findings(texts: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join on ``doc_id``, where null equals null, and on ``doc_key``, which alone deals the rows."""
     found = findings.withColumnsRenamed({"doc_id": "_doc_id", "doc_key": "_doc_key"})
-    same = F.expr("doc_key = _doc_key AND doc_id <=> _doc_id")
-    return texts.join(found, same, "left").drop("_doc_id", "_doc_key")
+    same = F.expr("doc_key = _doc_key AND coalesce(doc_id = _doc_id, doc_id <=> _doc_id)")
+    return texts.join(found, same, how).drop("_doc_id", "_doc_key")
+
+
+def _keyed_rows(documents: DataFrame) -> DataFrame:
+    """Each whole row in one struct, where none of its columns can clash with another name."""
+    key = document_key().alias("doc_key")
+    return documents.select(F.col("doc_id").cast("long"), key, F.struct("*").alias("row"))
+
+
+def only(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row, with all its columns, for each ``doc_id`` and ``doc_key`` that is ``wanted``."""
+    rows = with_findings(_keyed_rows(documents), wanted.select("doc_id", "doc_key"), "left_semi")
+    copy = F.row_number().over(Window.partitionBy("doc_key", "doc_id").orderBy(F.lit(0)))
+    return rows.withColumn("copy", copy).where("copy = 1").select("row.*")
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose ``doc_id`` and ``doc_key`` are not ``unwanted``."""
-    keys = unwanted.selectExpr("doc_id AS _unwanted_id", "doc_key AS _unwanted_key")
-    same = (document_key() == keys[1]) & F.col("doc_id").cast("long").eqNullSafe(keys[0])
-    return documents.join(keys, same, "left_anti")
+    keys = unwanted.select("doc_id", "doc_key")
+    return with_findings(_keyed_rows(documents), keys, "left_anti").select("row.*")

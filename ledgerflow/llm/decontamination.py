@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import changes, gram_hashes, owners, window_minima, window_starts
 from ledgerflow.llm.batches import Columns, map_batches, numbers, utf8
-from ledgerflow.llm.corpus import keyed_texts, with_findings
+from ledgerflow.llm.corpus import keyed_texts, with_findings, without
 from ledgerflow.llm.storage import store
 from ledgerflow.llm.words import NOT_ALPHANUMERIC, Words
 from ledgerflow.operators.lookup import lookup
@@ -25,7 +25,7 @@ from ledgerflow.operators.lookup import lookup
 _FILTER_BITS_PER_FINGERPRINT = 4096
 _MAX_FILTER_BITS = 2**28
 
-_FINGERPRINT = "width int, fingerprint long, place int, before array<string>, onward array<string>"
+_FINGERPRINT = "width int, fingerprint long, place int, before array<binary>, onward array<binary>"
 
 
 def _gram_length(width: int) -> int:
@@ -174,3 +174,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
         "coalesce(aggregate(spans, 0L, (sum, span) -> sum + span.stop - span.start), 0) AS n_hit",
         "coalesce(items, array()) AS items",
     )
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The rows in which ``find_contamination`` hits no word, with their columns unchanged."""
+    hit = find_contamination(documents, benchmark, window).where("n_hit > 0")
+    return without(documents, store(hit.select("doc_id", "doc_key")))

@@ -237,3 +237,11 @@ def identify_languages(
 
     schema = "lang_pred string, score double, rejected boolean"
     return with_computed(documents, ["text"], predict, schema)
+
+
+def drop_unidentified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
+    """The rows that ``identify_languages`` does not reject, with their columns unchanged."""
+    rows = documents.select("text", F.struct("*").alias("row"))
+    return identify_languages(rows, model, min_score).where("NOT rejected").select("row.*")

@@ -7,11 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.corpus import read_table
+from ledgerflow.llm.debruijn import remove_repeated_words
 from ledgerflow.llm.decontamination import find_contamination
+from ledgerflow.llm.html.extraction import extract_main_text
+from ledgerflow.llm.jaccard.join import find_near_duplicates
 from ledgerflow.llm.language import identify_languages, train_language_model
 from ledgerflow.llm.packing import pack_pieces
 from ledgerflow.llm.pii.detector import find_personal_data
 from ledgerflow.llm.pii.rules import RULE_KINDS
+from ledgerflow.llm.quality.outliers import judge_quality
+from ledgerflow.llm.suffixes.dedup import remove_repeated_bytes
 from ledgerflow.llm.tokens import tokenize_into_pieces
 from ledgerflow.llm.urls import ALLOW, BLOCK, judge_urls
 from ledgerflow.operators.frames import literal_rows
@@ -66,6 +71,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text, without its site's template."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     rules = literal_rows(spark, URL_RULES, "verdict string, host string, path string")
@@ -73,7 +84,47 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, and whether they are usual for its language and source."""
+    return judge_quality(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "distance",
+    )
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the runs of 20 words that occurred earlier."""
+    cleaned = remove_repeated_words(read_table(spark, data_dir, "documents"), window=20)
+    kept = F.array_join(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""), " ")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2,048 tokens."""
     pieces = tokenize_into_pieces(read_table(spark, data_dir, "documents"), SEQUENCE_LENGTH)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the strings of 400 bytes that occur twice or more."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents"), length=400).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by sharing 85% of their four-word shingles."""
+    documents = read_table(spark, data_dir, "documents")
+    found = find_near_duplicates(documents, shingle_words=4, similarity=0.85)
+    return found.select("doc_id", "n_shingles", "component_id")

@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import changes, offsets_of, runs, window_minima, window_starts
-from ledgerflow.llm.batches import BATCH_BYTES, Columns, map_batches, map_groups, numbers
+from ledgerflow.llm.batches import Columns, flattened, map_batches, map_groups, numbers, slices
 
+_SAMPLED_BYTES = 2**17
+_PACKED_BYTES = 2**23
 _SAMPLES_PER_BUCKET = 500_000
 _BLOCK = (
     "bucket int, residue array<int>, owner array<long>, start array<int>, length array<int>,"
@@ -45,12 +47,16 @@ def anchor_runs(grams: np.ndarray, offsets: np.ndarray, window: int, gram: int)
     """The runs of consecutive windows that have the same anchor; owners are text numbers.
 
     ``grams`` hashes every ``gram`` consecutive symbols of texts laid end to end at ``offsets``. A
-    window's anchor is the least of the grams inside it, so equal windows have equal anchors.
+    window's anchor is the least of the grams inside it, so equal windows have equal anchors. A run
+    whose anchor recurs in it may repeat itself, and gets an empty second sample to show that.
     """
     starts = window_starts(offsets, window)
-    anchors = grams[window_minima(grams, window - gram + 1)[starts]]
+    places = window_minima(grams, window - gram + 1)[starts]
+    anchors = grams[places]
     text = np.repeat(np.arange(len(offsets) - 1), np.maximum(np.diff(offsets) - window + 1, 0))
     first, lengths = runs(anchors, text)
+    periodic = first[places[first] != places[first + lengths - 1]]
+    first, lengths = np.append(first, periodic + 1), np.append(lengths, np.zeros_like(periodic))
     return Samples(anchors[first], text[first], starts[first] - offsets[text[first]], lengths)
 
 
@@ -64,11 +70,11 @@ def _has_other_place(hashes: np.ndarray, owner: np.ndarray, start: np.ndarray) -
 def _pack(
     sample: Callable[[pa.RecordBatch], Samples], buckets: int, batch: pa.RecordBatch
 ) -> Columns:
-    samples = sample(batch)
-    samples = samples.take(np.argsort(samples.hash))
+    parts = map(sample, slices(batch, "text", _SAMPLED_BYTES))
+    samples = Samples(*map(np.concatenate, zip(*parts)))
+    samples = samples.take(np.lexsort((samples.start, samples.owner, samples.hash)))
     samples = samples.take(changes(samples.hash, samples.owner, samples.start))
     known = _has_other_place(samples.hash, samples.owner, samples.start)
-    # Samples are chosen for being small, so only their lower half is evenly spread.
     anywhere = (samples.owner + samples.start).view(np.uint64)
     route = np.where(changes(samples.hash), samples.hash >> np.uint64(24), anywhere)
     bucket = (route % np.uint64(buckets)).astype(np.int32)
@@ -93,30 +99,35 @@ def _shared_in_bucket(blocks: pa.Table) -> Columns:
     order = np.argsort(residue)
     shared = order[known[order] | _has_other_place(residue[order], owner[order], start[order])]
     shared.sort()
-    return {"owner": owner[shared], "start": start[shared], "length": length[shared]}
+    found = {"owner": owner, "start": start, "length": length, "residue": residue}
+    return {name: column[shared] for name, column in found.items()}
 
 
 def shared_samples(
-    texts: DataFrame,
-    sample: Callable[[pa.RecordBatch], Samples],
-    expected_samples: int,
-    max_bytes: int = 4 * BATCH_BYTES,
+    texts: DataFrame, sample: Callable[[pa.RecordBatch], Samples], expected_samples: int
 ) -> DataFrame:
     """The ``owner``, ``start`` and ``length`` of the samples whose hash has a second place.
 
-    None is missed. Hashes are shortened for the shuffle, so a few samples that are not shared get
-    through, and those of repeated rows may come more than once.
+    None is missed. Within its bucket a hash is shortened to a ``residue``, so a few samples that
+    are not shared get through. Those of repeated rows may come more than once.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(partitions, expected_samples // _SAMPLES_PER_BUCKET)
-    blocks = map_batches(texts, partial(_pack, sample, buckets), _BLOCK, max_bytes=max_bytes)
-    dealt = blocks.repartitionById(partitions, "bucket")
-    return map_groups(dealt, ["bucket"], _shared_in_bucket, "owner long, start int, length int")
+    blocks = map_batches(texts, partial(_pack, sample, buckets), _BLOCK, max_bytes=_PACKED_BYTES)
+    schema = "owner long, start int, length int, residue int"
+    return map_groups(blocks, ["bucket"], _shared_in_bucket, schema)
+
+
+def listed_runs(shared: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and length of every entry in a batch's column ``shared``."""
+    entries, offsets = flattened(shared)
+    rows = np.repeat(np.arange(len(shared)), np.diff(offsets))
+    return rows, *(numbers(entries.field(name)).astype(np.int64) for name in ("start", "length"))
 
 
 def with_shared_runs(texts: DataFrame, shared: DataFrame) -> DataFrame:
     """The texts whose ``doc_key`` owns shared samples, with the list of these as ``shared``."""
     by_text = shared.groupBy(F.col("owner").alias("doc_key")).agg(
-        F.collect_list(F.struct("start", "length")).alias("shared")
+        F.collect_list(F.struct("start", "length", "residue")).alias("shared")
     )
     return texts.join(by_text, "doc_key")

@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from ledgerflow.llm.arrays import offsets_of, ranges
+from ledgerflow.llm.arrays import cut_runs, offsets_of, ranges
 from ledgerflow.llm.batches import Columns, map_batches, utf8
 from ledgerflow.llm.corpus import keyed_texts
 from ledgerflow.llm.words import Words
@@ -94,18 +94,15 @@ _encoder_of_worker = lru_cache(maxsize=1)(Encoder)
 
 def _pieces(definition: Broadcast, max_length: int, end_id: int, batch: pa.RecordBatch) -> Columns:
     ids, counts = _encoder_of_worker(definition.value).encode(utf8(batch["text"]))
-    ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype("<u4"), counts + 1
-    per_text = -(-counts // max_length)
-    text = np.repeat(np.arange(len(batch)), per_text)
-    piece = ranges(np.zeros_like(per_text), per_text)
-    lengths = np.minimum(counts[text] - piece * max_length, max_length)
+    ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
+    text, starts, lengths = cut_runs(counts + 1, max_length)
     buffers = [None, pa.py_buffer((4 * offsets_of(lengths)).astype(np.int32)), pa.py_buffer(ids)]
     return {
         "doc_id": batch["doc_id"].take(text),
-        "piece": piece,
-        "start": piece * max_length,
+        "piece": starts // max_length,
+        "start": starts,
         "length": lengths,
-        "ids": pa.Array.from_buffers(pa.binary(), len(piece), buffers),
+        "ids": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
     }
 
 

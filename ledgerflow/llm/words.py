@@ -17,8 +17,8 @@ _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 class Words:
     """The maximal runs of bytes other than ``separators``, which must include the space.
 
-    Word ``i`` is ``data[starts[i]:stops[i]]``, and text ``t`` has the words from ``offsets[t]``
-    up to ``offsets[t + 1]``. ``lower`` lower-cases A to Z and nothing else.
+    Word ``i`` is ``data[starts[i]:stops[i]]``. Text ``t`` begins at ``text_starts[t]`` and has the
+    words from ``offsets[t]`` up to ``offsets[t + 1]``. ``lower`` lower-cases only A to Z.
     """
 
     def __init__(
@@ -30,7 +30,8 @@ class Words:
         in_word = np.frombuffer(self.data.translate(classes), bool)
         borders = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
         self.starts, self.stops = borders[0::2].copy(), borders[1::2].copy()
-        self.offsets = np.searchsorted(self.starts, offsets_of([len(text) + 1 for text in texts]))
+        self.text_starts = 1 + offsets_of([len(text) + 1 for text in texts])
+        self.offsets = np.searchsorted(self.starts, self.text_starts)
 
     @property
     def counts(self) -> np.ndarray:
