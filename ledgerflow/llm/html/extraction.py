@@ -37,9 +37,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0
     markup. Null HTML, or HTML without an article, gives an empty text. Repeated rows get the same
     text. Other columns are ignored.
     """
-    hosted = pages.selectExpr("bigint(page_id) AS page_id", "string(url)", "string(html)").withColumn(
-        "host", host_of(F.col("url"))
-    )
+    typed = pages.selectExpr("bigint(page_id)", "string(url)", "string(html)")
+    hosted = typed.withColumn("host", host_of(F.col("url")))
     keyed = hosted.where("host != ''").selectExpr(
         "host", "xxhash64(page_id, url, html) AS page_key", "html"
     )

@@ -15,6 +15,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"([^\s=/]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|(\S*+)))?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The HTML elements, by how they take part in the flow of text.
@@ -53,10 +54,14 @@ _FURNITURE_WORDS = frozenset(
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, whose ``role`` hashes its path from the root, and the range of blocks in it."""
+    """An element, whose ``role`` hashes its path from the root, and the range of blocks in it.
+
+    Plain paragraphs, headings and lists fill the ``slot`` of their parent. Others open their own.
+    """
 
     tag: str
     role: int
+    slot: int
     parent: "Element | None"
     is_furniture: bool
     first_block: int
@@ -80,6 +85,11 @@ def _hash(text: str, seed: int) -> int:
     return xxhash.xxh3_64_intdigest(text, seed) >> 2 << 1
 
 
+def _decode(text: str) -> str:
+    # Python refuses to convert a reference of thousands of digits, which names no character anyway.
+    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text) if "&#" in text else text)
+
+
 @lru_cache(maxsize=4096)
 def _describe(attributes: str) -> tuple[str, bool]:
     """The names that an element has alike on all pages, and whether they mark it as furniture."""
@@ -98,10 +108,11 @@ class Page:
     """
 
     def __init__(self, html: str) -> None:
-        self.root = Element("", 0, None, False, 0)
+        self.root = Element("", 0, 0, None, False, 0)
         self.elements = [self.root]
         self.blocks: list[Block] = []
         self.tokens = [self.root.role]
+        self.title = ""
         self._open = self.root
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
@@ -122,14 +133,17 @@ class Page:
             elif tag not in _RAW_TEXT_ENDS:
                 self._start(tag, markup[3])
             elif not markup[3].endswith("/"):
-                position = _RAW_TEXT_ENDS[tag].search(html, position).end()
+                end = _RAW_TEXT_ENDS[tag].search(html, position)
+                if tag == "title" and not self.title:
+                    self.title = " ".join(_decode(html[position : end.start()]).split())
+                position = end.end()
         self._add_text(html[position:])
         while self._open:
             self._close()
 
     def _add_text(self, text: str) -> None:
         if not self._muted_by:
-            self._texts.append(text := unescape(text))
+            self._texts.append(text := _decode(text))
             self._linked += len(text) * self._in_link
 
     def _end_block(self) -> None:
@@ -175,7 +189,9 @@ class Page:
             parent.unnamed_children += 1
             name = str(parent.unnamed_children)
         role = _hash(f"{tag} {name}", parent.role)
-        element = Element(tag, role, parent, is_furniture or tag in _FURNITURE_TAGS, len(self.blocks))
+        slot = parent.slot if tag in TEXT_TAGS and not name else role
+        is_furniture |= tag in _FURNITURE_TAGS
+        element = Element(tag, role, slot, parent, is_furniture, len(self.blocks))
         parent.children.append(element)
         self.elements.append(element)
         self.tokens.append(role)

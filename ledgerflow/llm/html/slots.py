@@ -1,8 +1,8 @@
-"""Nesting a host's equivalence classes into the template of one page, and choosing its main slot."""
+"""Nesting a host's equivalence classes into a page's template, and choosing its main slot."""
 
 import json
 from collections.abc import Collection, Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, chain, compress
 
 from ledgerflow.llm.html.page import HEADINGS, TEXT_TAGS, Block, Element, Page
 
@@ -11,12 +11,14 @@ from ledgerflow.llm.html.page import HEADINGS, TEXT_TAGS, Block, Element, Page
 _SHARE_WITH_HEADLINE = 0.25
 _SHARE_IN_TEMPLATE = 0.6
 _SHARE_ALONE = 0.8
+# Pages of which the template would supply more than this are taken for copies of each other.
+_SHARE_OF_COPIES = 0.8
 # A block that is no paragraph or heading is a menu entry if less than this lies outside links.
 _MIN_PROSE_SHARE = 0.2
 
 
 class Template:
-    """The equivalence classes of a host, as ``deduce_templates`` describes them, strongest first."""
+    """A host's equivalence classes as ``deduce_templates`` describes them, strongest first."""
 
     def __init__(self, description: str | None) -> None:
         self._classes = json.loads(description or "[]")
@@ -25,6 +27,11 @@ class Template:
             for number, members in enumerate(self._classes)
             for rank, token in enumerate(members["tokens"])
         }
+        self.stock_slots = {
+            end_token - 1
+            for members in self._classes
+            for end_token in compress(members["tokens"], members["is_stock"])
+        }
 
     def _first_invalid(self, places: Sequence[tuple[int, int]]) -> int | None:
         """A class that is out of order, or the weaker of two that overlap instead of nesting."""
@@ -57,7 +64,8 @@ class Template:
         }
 
 
-def _sums_by_element(page: Page, values: Sequence[int]) -> dict[Element, int]:
+def sums_by_element(page: Page, values: Sequence[int]) -> dict[Element, int]:
+    """For one value per block, the sum within each element."""
     before = [0, *accumulate(values)]
     return {each: before[each.stop_block] - before[each.first_block] for each in page.elements}
 
@@ -68,14 +76,14 @@ def _furniture(page: Page) -> set[Element]:
     A mark is overruled on a wrapper around the headline and most of the prose, and on the headline
     in an article's own header.
     """
-    prose = _sums_by_element(page, [block.prose for block in page.blocks])
-    headlines = _sums_by_element(page, [block.element.tag == "h1" for block in page.blocks])
+    prose = sums_by_element(page, [block.prose for block in page.blocks])
+    headlines = sums_by_element(page, [block.element.tag == "h1" for block in page.blocks])
     found: set[Element] = set()
     for element in page.elements:
         parent = element.parent
         if parent in found:
-            in_own_header = parent.parent.tag in ("article", "main") and parent.parent not in found
-            if not (element.tag == "h1" and parent.tag == "header" and in_own_header):
+            in_article = parent.parent.tag in ("article", "main") and parent.parent not in found
+            if not (element.tag == "h1" and in_article):
                 found.add(element)
         elif element.is_furniture:
             is_wrapper = headlines[element] and 2 * prose[element] > prose[page.root]
@@ -84,67 +92,72 @@ def _furniture(page: Page) -> set[Element]:
     return found
 
 
-def _is_prose(block: Block, furniture: Collection[Element]) -> bool:
-    is_paragraph = block.element.tag == "p" or block.element.tag in HEADINGS
-    is_menu_entry = not is_paragraph and block.prose < _MIN_PROSE_SHARE * len(block.text)
-    return not is_menu_entry and block.element not in furniture
-
-
-def prose_by_element(page: Page) -> dict[Element, int]:
-    """The characters within each element, without links and furniture."""
+def prose_of_blocks(page: Page) -> list[int]:
+    """Each block's characters outside links, at least 1; but 0 for furniture and menu entries."""
     furniture = _furniture(page)
-    return _sums_by_element(page, [each.prose * _is_prose(each, furniture) for each in page.blocks])
-
-
-def _main_slot(
-    page: Page, weights: Mapping[Element, float], vouched: Collection[int], headline: int | None
-) -> range:
-    """The blocks of the innermost element that still holds the article, from the headline on."""
-
-    def has_headline(element: Element) -> bool:
-        return headline is not None and element.first_block <= headline < element.stop_block
-
-    slot = page.root
-    while slot.tag != "article":
-        roles = [child.role for child in slot.children if weights[child]]
-        children = [each for each in slot.children if weights[each] and each.tag not in TEXT_TAGS]
-        if not children:
-            break
-        titled = next(filter(has_headline, children), None)
-        if titled and weights[titled] >= _SHARE_WITH_HEADLINE * weights[slot]:
-            is_only_title = titled.stop_block - headline < 2
-            best, share = (None, 0) if is_only_title else (titled, 0)
-        else:
-            best = None
-        if best is None:
-            best = max(children, key=weights.__getitem__)
-            share = _SHARE_IN_TEMPLATE if best.role in vouched else _SHARE_ALONE
-            if any(each.tag == "p" and weights[each] for each in slot.children):
-                break
-        if weights[best] < share * weights[slot] or roles.count(best.role) > 1:
-            break
-        slot = best
-    return range(min(slot.first_block, len(page.blocks) if headline is None else headline), slot.stop_block)
+
+    def counts(block: Block) -> bool:
+        is_paragraph = block.element.tag == "p" or block.element.tag in HEADINGS
+        is_menu_entry = not is_paragraph and block.prose < _MIN_PROSE_SHARE * len(block.text)
+        return not is_menu_entry and block.element not in furniture
+
+    return [max(block.prose, 1) * counts(block) for block in page.blocks]
+
+
+def _headline(page: Page, data: Sequence[int], weights: Mapping[Element, float]) -> int | None:
+    """The block at which the article begins, if the title, an ``h1`` or an ``article`` shows it."""
+    headings = [
+        at for at, block in enumerate(page.blocks) if data[at] and block.element.tag in HEADINGS
+    ]
+    titles = [at for at in headings if page.title.startswith(page.blocks[at].text)]
+    first_level = [at for at in headings if page.blocks[at].element.tag == "h1"]
+    articles = [each for each in page.elements if each.tag == "article" and weights[each]]
+    openings = [max(articles, key=weights.__getitem__).first_block] if articles else []
+    return next(chain(sorted({*titles} & {*first_level}), first_level, titles, openings), None)
+
+
+def _inner_slot(
+    slot: Element, weights: Mapping[Element, float], vouched: Collection[int], headline: int | None
+) -> Element | None:
+    """The child that holds all of the article, if a single one does."""
+    filled = [child for child in slot.children if weights[child]]
+    containers = [child for child in filled if child.tag not in TEXT_TAGS]
+    if not containers:
+        return None
+    for child in containers:
+        has_headline_and_more = headline in range(child.first_block, child.stop_block - 1)
+        if has_headline_and_more and weights[child] >= _SHARE_WITH_HEADLINE * weights[slot]:
+            return child
+    heaviest = max(containers, key=weights.__getitem__)
+    share = _SHARE_IN_TEMPLATE if heaviest.role in vouched else _SHARE_ALONE
+    has_peers = any(
+        each.tag == "p" or each.role == heaviest.role for each in filled if each is not heaviest
+    )
+    return heaviest if weights[heaviest] >= share * weights[slot] and not has_peers else None
 
 
 def main_blocks(page: Page, template: Template) -> list[Block]:
-    """The blocks of the page's main slot that the template does not supply itself."""
-    tokens, furniture = template.valid_tokens(page), _furniture(page)
-    is_prose = [_is_prose(block, furniture) for block in page.blocks]
-    prose = [block.prose * counts for block, counts in zip(page.blocks, is_prose)]
-    is_fixed = [block.token in tokens for block in page.blocks]
-    own = _sums_by_element(page, prose)
-    fixed = _sums_by_element(page, [size * fixed for size, fixed in zip(prose, is_fixed)])
-    if fixed[page.root] > _SHARE_ALONE * (tokens.get(page.root.role) or own[page.root]):
+    """The blocks of the main slot, from the headline on, that the template doesn't supply."""
+    tokens, prose = template.valid_tokens(page), prose_of_blocks(page)
+    fixed = [
+        size * (block.token in tokens or block.element.slot in template.stock_slots)
+        for block, size in zip(page.blocks, prose)
+    ]
+    if sum(fixed) == sum(prose) or sum(fixed) > _SHARE_OF_COPIES * (
+        tokens.get(page.root.role) or 0
+    ):
         # The host's pages are copies of each other, which shows nothing about their template.
-        tokens, is_fixed, fixed = {}, [False] * len(prose), dict.fromkeys(own, 0)
+        tokens, fixed = {}, [0] * len(prose)
+    data = [size - supplied for size, supplied in zip(prose, fixed)]
 
     # Where the template has a slot, it weighs what it holds on average, not what this page put in.
+    own, supplied = sums_by_element(page, prose), sums_by_element(page, fixed)
     weights = {
-        each: max((tokens.get(each.role) or own[each]) - fixed[each], 1) * (own[each] > fixed[each])
-        for each in page.elements
+        each: max((tokens.get(each.role) or size) - supplied[each], 1) * (size > supplied[each])
+        for each, size in own.items()
     }
-    is_data = [counts and not fixed for counts, fixed in zip(is_prose, is_fixed)]
-    headlines = (at for at, block in enumerate(page.blocks) if block.element.tag == "h1")
-    headline = next((at for at in headlines if is_data[at]), None)
-    return [page.blocks[at] for at in _main_slot(page, weights, tokens, headline) if is_data[at]]
+    headline, slot = _headline(page, data, weights), page.root
+    while slot.tag != "article" and (inner := _inner_slot(slot, weights, tokens, headline)):
+        slot = inner
+    first = slot.first_block if headline is None else min(slot.first_block, headline)
+    return [page.blocks[at] for at in range(first, slot.stop_block) if data[at]]

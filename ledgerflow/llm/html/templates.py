@@ -6,7 +6,8 @@ by a sum of hashes, one per page, so they add up from any partitioning of the pa
 ever gathered in one place, and no HTML is shuffled.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,61 +17,82 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.arrays import mix
 from ledgerflow.llm.batches import BATCH_BYTES, Columns, map_batches, numbers, strings
 from ledgerflow.llm.html.page import Page
-from ledgerflow.llm.html.slots import prose_by_element
+from ledgerflow.llm.html.slots import prose_of_blocks, sums_by_element
 from ledgerflow.llm.storage import store
 from ledgerflow.operators.lookup import lookup
 
+_KEYS = ("host", "token", "slot")
 _SUMS = ("pages", "occurrences", "vector", "position", "prose")
+_NO_SLOT = -1
+# A slot shows stock text, as rotating adverts do, if this share of it also stands on other pages.
+_STOCK_SHARE = 0.9
+
+
+def _page_tokens(page: Page) -> Iterator[tuple[int, ...]]:
+    """Each distinct token with its slot if it is a text, its count, first position and prose.
+
+    An element's start token has all the prose within, and its end token that of its own slot.
+    """
+    sizes = prose_of_blocks(page)
+    prose: Counter[int] = Counter()
+    for element, size in sums_by_element(page, sizes).items():
+        prose[element.role] += size
+    slots = {}
+    for block, size in zip(page.blocks, sizes):
+        slots[block.token] = block.element.slot
+        prose[block.token] += size
+        prose[block.element.slot + 1] += size
+    first = {token: at for at, token in reversed(list(enumerate(page.tokens)))}
+    for token, count in Counter(page.tokens).items():
+        yield token, slots.get(token, _NO_SLOT), count, first[token], prose[token]
 
 
 def _token_sums(batch: pa.RecordBatch) -> Columns:
-    """Per host and token: pages, occurrences, their hash, first positions, and the prose within."""
-    rows = []
-    for number, html in enumerate(strings(batch["html"])):
-        page = Page(html)
-        if not page.blocks:
-            continue
-        prose: dict[int, int] = defaultdict(int)
-        for element, characters in prose_by_element(page).items():
-            prose[element.role] += characters
-        first = {token: at for at, token in reversed(list(enumerate(page.tokens)))}
-        for token, count in Counter(page.tokens).items():
-            rows.append((number, token, count, first[token], prose.get(token, 0)))
-    page, token, count, position, prose_sum = np.array(rows, np.int64).reshape(-1, 5).T
+    pages = enumerate(map(Page, strings(batch["html"])))
+    rows = [(number, *row) for number, page in pages if page.blocks for row in _page_tokens(page)]
+    page, token, slot, count, position, prose = np.array(rows, np.int64).reshape(-1, 6).T
     entry = mix((numbers(batch["page_key"])[page] + count).view(np.uint64)) >> np.uint64(33)
-    values = (np.ones_like(count), count, entry.view(np.int64), position, prose_sum)
-    table = pa.table({"host": batch["host"].take(page), "token": token, **dict(zip(_SUMS, values))})
-    sums = table.group_by(["host", "token"], use_threads=False).aggregate(
-        [(name, "sum") for name in _SUMS]
-    )
-    return {name.removesuffix("_sum"): sums[name].combine_chunks() for name in sums.column_names}
+    sums = (np.ones_like(count), count, entry.view(np.int64), position, prose)
+    table = pa.table([batch["host"].take(page), token, slot, *sums], [*_KEYS, *_SUMS])
+    totals = table.group_by(_KEYS, use_threads=False).aggregate([(name, "sum") for name in _SUMS])
+    return {
+        name.removesuffix("_sum"): totals[name].combine_chunks() for name in totals.schema.names
+    }
 
 
 def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
     """Each ``host`` with its ``template``: the classes that are frequent there and hold a tag.
 
-    ``pages`` has ``host``, ``page_key`` and ``html``. Classes come by falling support, each with
-    its tokens in their order, the mean prose per page in each, and whether they occur once. A class
-    must be on ``min_share`` of the pages, so a template is no larger than so many mean pages.
+    ``pages`` has ``host``, ``page_key`` and ``html``. Classes come by falling support. Each says
+    whether it occurs once per page, and lists its tokens in their order, with the mean prose of
+    each and whether that is stock text. A class must be on ``min_share`` of the pages, so a
+    template has no more tokens than ``1 / min_share`` average pages.
     """
-    schema = "host string, token long, " + ", ".join(f"{name} long" for name in _SUMS)
+    schema = "host string, token long, slot long, " + ", ".join(f"{name} long" for name in _SUMS)
     tokens = store(
         map_batches(pages, _token_sums, schema, sized_by="html", max_bytes=8 * BATCH_BYTES)
-        .groupBy("host", "token")
+        .groupBy(*_KEYS)
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .where(f"pages >= {min_pages}")
     )
     roots = tokens.where("token = 0").selectExpr("host", "pages AS host_pages")
+    recurring = (
+        tokens.where(f"slot != {_NO_SLOT}")
+        .groupBy("host", F.expr("slot + 1 AS token"))
+        .agg(F.sum("prose").alias("recurring"))
+    )
+    is_stock = f"(recurring > {_STOCK_SHARE} * prose) IS TRUE AS is_stock"
+    member = f"struct(position, token, prose / pages AS prose, {is_stock})"
     classes = (
         lookup(tokens, roots, ["host"], "inner")
         .where(f"pages >= {min_share} * host_pages")
+        .join(recurring, ["host", "token"], "left")
         .groupBy("host", "pages", "occurrences", "vector")
-        .agg(
-            F.expr("sort_array(collect_list(struct(position, token, prose / pages AS prose))) AS of")
-        )
-        .where("exists(of, member -> member.token % 2 = 1)")
+        .agg(F.expr(f"sort_array(collect_list({member})) AS members"))
+        .where("exists(members, member -> member.token % 2 = 1)")
     )
-    entry = "struct(pages, size(of), of.token AS tokens, of.prose, pages = occurrences AS is_single)"
+    entry = """struct(pages, size(members) AS size, members.token AS tokens, members.prose,
+                      members.is_stock, pages = occurrences AS is_single)"""
     return classes.groupBy("host").agg(
         F.expr(f"to_json(sort_array(collect_list({entry}), false)) AS template")
     )

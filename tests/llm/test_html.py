@@ -16,11 +16,15 @@ from tests.llm.corpora import in_order, prose, read_rows
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1></header><nav><a href=/>{0}</a></nav><main><article>
         <header><h1>{title}</h1></header>{body}<div class="share-box">{1}</div></article>
-        <section id=comments><article><p>{long}</p></article></section></main><footer>{2}</footer>""",
+        <section id=comments><article><p>{long}</p></article></section></main>
+        <footer>{2}</footer>""",
     "unnamed": """<div>Welcome, {0}</div><div><div><h1>{title}</h1>{body}<p>Thanks for reading.</p>
         </div><div><p>{1}</p></div></div><div><h3>Readers say</h3><p>{2}</p></div>""",
     "opaque": """<div class=k1>{0}</div><div class=k2><h1>{title}</h1><div class=k3>{body}</div>
         <div class=k4><p>{1}</p></div></div><div class=k5>We store what you do here.</div>""",
+    "rotating": """<title>{title} | Site</title><div class=x1><h2>{title}</h2>{body}
+        <div class=x2><p>{advert}</p></div></div>
+        <div class=x3><p>{0} {1} {2}</p><p>{2}</p></div>""",
     "tables": """<form><table><tr><td><a href=/a>{0}</a><td><h1>{title}</h1>{body}<td>{1}</table>
         </form><center>{2}</center>""",
 }
@@ -37,9 +41,13 @@ def alone(html):
         ('<title>t</title><script>x="</p><p>no"</script><p title="a>b">yes<!-- <p>no -->', ["yes"]),
         ("<p>1 < 2<p hidden>no<p style='display: none'>no<p>3<style>p{}", ["1 < 2", "3"]),
         ("<p>keep <span class=ad>buy</span>this <button>now</button>text</p>", ["keep this text"]),
-        ("<article><h1>T</h1><ul><li>one<li>two</ul><aside>no</aside></article>", ["T", "one", "two"]),
+        (
+            "<article><h1>T</h1><ul><li>one<li>two</ul><aside>no</aside></article>",
+            ["T", "one", "two"],
+        ),
         ("<ul><li><a href=/>Home</a></ul><p><a href=/x>A link</a></p><p>Text", ["A link", "Text"]),
         ("<div class='has-sidebar'><h1>T</h1><p>Text</p></div></div></span>", ["T", "Text"]),
+        (f"big &#{'9' * 5000};", ["big \ufffd"]),
         ("plain words", ["plain words"]),
         ("<nav>only a menu</nav><div", []),
     ],
@@ -57,7 +65,8 @@ def test_a_class_that_overlaps_a_stronger_one_is_invalid():
     page = Page("<div class=a>x</div><div class=b>y</div>")
     _, open_a, x, close_a, _, y, *_ = page.tokens
     classes = [
-        {"tokens": tokens, "prose": [1, 0], "is_single": True} for tokens in ([open_a, close_a], [x, y])
+        {"tokens": tokens, "prose": [1, 0], "is_stock": [False, False], "is_single": True}
+        for tokens in ([open_a, close_a], [x, y])
     ]
     assert set(Template(json.dumps(classes)).valid_tokens(page)) == {open_a, close_a}
 
@@ -72,7 +81,8 @@ def test_each_site_yields_its_articles_and_nothing_else(either_spark):
             blocks += [common_line] * (number % 3 == 0)
             body = "".join(f"<p>{block}</p>" for block in blocks[1:])
             fillers = (prose(chance, 8) for _ in range(3))
-            html = layout.format(*fillers, title=blocks[0], body=body, long=prose(chance, 900))
+            extras = {"long": prose(chance, 900), "advert": f"Buy item {number % 4} today"}
+            html = layout.format(*fillers, title=blocks[0], body=body, **extras)
             rows.append((len(rows), f"https://{host}.test/{number}", html))
             expected.append("\n\n".join(blocks))
     rows += [(7, "https://copies.test/", "<h1>Same</h1><p>on every page</p>")] * 4
