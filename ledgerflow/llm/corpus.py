@@ -33,7 +33,7 @@ def text_bytes(texts: DataFrame) -> int:
 
 
 def with_findings(texts: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join on ``doc_id``, where null equals null, and on ``doc_key``, which alone deals the rows."""
+    """Join on ``doc_id``, where null equals null, and on ``doc_key``, the only shuffle key."""
     found = findings.withColumnsRenamed({"doc_id": "_doc_id", "doc_key": "_doc_key"})
     same = F.expr("doc_key = _doc_key AND coalesce(doc_id = _doc_id, doc_id <=> _doc_id)")
     return texts.join(found, same, how).drop("_doc_id", "_doc_key")

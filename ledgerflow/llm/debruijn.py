@@ -39,7 +39,8 @@ _WALK_EDGES = 256
 _BYTES_PER_WORD = 5
 
 
-def _anchors(window: int, gram: int, batch: pa.RecordBatch) -> Samples:
+def sample_anchors(window: int, gram: int, batch: pa.RecordBatch) -> Samples:
+    """The anchors of all windows of a batch of texts, each owned by its ``doc_key``."""
     words = Words(utf8(batch["text"]))
     found = anchor_runs(gram_hashes(words.hashes(), gram), words.offsets, window, gram)
     return found._replace(owner=numbers(batch["doc_key"])[found.owner])
@@ -49,7 +50,8 @@ def _cut_walks(window: int, batch: pa.RecordBatch) -> Columns:
     words = Words(utf8(batch["text"]))
     text, start, length = listed_runs(batch["shared"])
     stop = np.minimum(start + length, words.counts[text] - window + 1)
-    starts, stops = merge_spans(*((words.offsets[text] + end)[start < stop] for end in (start, stop)))
+    base, filled = words.offsets[text], start < stop
+    starts, stops = merge_spans((base + start)[filled], (base + stop)[filled])
     stretch, offset, edges = cut_runs(stops - starts, _WALK_EDGES)
     first = starts[stretch] + offset
     text = owners(words.offsets, first)
@@ -66,7 +68,7 @@ def _walks(texts: DataFrame, window: int) -> DataFrame:
     """The stretches of windows whose anchor is shared, which include all that repeat."""
     gram = max(1, 2 * window // 5)
     expected = 2 * text_bytes(texts) // (_BYTES_PER_WORD * (window - gram + 2))
-    shared = shared_samples(texts, partial(_anchors, window, gram), expected)
+    shared = shared_samples(texts, partial(sample_anchors, window, gram), expected)
     stretches = map_batches(
         with_shared_runs(texts, shared),
         partial(_cut_walks, window),
@@ -199,7 +201,7 @@ def remove_repeated_words(documents: DataFrame, window: int = 20) -> DataFrame:
 
     Words are separated by ASCII white space and compared unchanged. Earlier means a smaller
     ``doc_id``, or the same document further up; all windows are judged on the input. Each input
-    row gives ``doc_id``, the remaining ``text`` with its own spacing, ``n_words`` and ``n_removed``.
+    row gives ``doc_id``, the remaining ``text`` in its own spacing, ``n_words`` and ``n_removed``.
 
     A null text counts as empty, and a null id comes first. Different texts of one id are ordered
     by their hash, and repeated rows are one document. Other columns are ignored.

@@ -14,7 +14,7 @@ def _edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
-    """For a table of two node columns, each ``node`` with the smallest of its component as ``root``.
+    """For a table of two node columns, each ``node`` with its component's smallest as ``root``.
 
     Roots themselves get no row. In each pass every node is hooked to its smallest neighbour and
     the resulting trees are contracted, so the passes grow with the logarithm of a component's size.

@@ -46,7 +46,7 @@ def find_near_duplicates(
     count_links: bool = False,
     slice_sets: int = 512,
 ) -> DataFrame:
-    """Link the documents whose sets of word shingles have a Jaccard index of ``similarity`` or more.
+    """Link documents whose sets of word shingles have a Jaccard index of ``similarity`` or more.
 
     Words are separated by ASCII white space, with A to Z lower-cased. A text of fewer words is one
     shingle. Each input row gives ``doc_id``, ``doc_key``, ``n_shingles``, the smallest id that it
@@ -75,7 +75,9 @@ def find_near_duplicates(
         regions = voronoi_regions(sets, rare_shingles(sets, shingling), threshold)
         joined = join_regions(regions, sets, threshold, count_links, slice_sets)
         labels = classes.join(_label_sets(sets, joined), SET_KEY, "left").selectExpr(
-            *SET_KEY, "coalesce(leader, first) AS leader", "copies - 1 + coalesce(links, 0) AS links"
+            *SET_KEY,
+            "coalesce(leader, first) AS leader",
+            "copies - 1 + coalesce(links, 0) AS links",
         )
         result = lookup(profiles, labels, SET_KEY).selectExpr(
             "doc_id",

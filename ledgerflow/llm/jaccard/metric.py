@@ -15,7 +15,7 @@ _BLOCK_COLUMNS = 4096
 
 
 class SetSpace:
-    """Non-empty sets under the Jaccard distance; set ``i`` is ``elements[offsets[i]:offsets[i+1]]``."""
+    """Non-empty sets under the Jaccard distance, whose elements lie end to end at ``offsets``."""
 
     def __init__(self, elements: np.ndarray, offsets: np.ndarray, similarity: Fraction) -> None:
         universe, self._elements = np.unique(elements, return_inverse=True)
@@ -29,10 +29,11 @@ class SetSpace:
         return rows, self._elements[ranges(self._starts[sets], self._sizes[sets])]
 
     def _exact_links(self, sets: np.ndarray) -> np.ndarray:
-        """Intersections as products of an incidence matrix, a block of shared elements at a time."""
+        """Intersect by products of an incidence matrix, a block of shared elements at a time."""
         rows, elements = self._entries(sets)
         is_shared = np.bincount(elements, minlength=self._universe) > 1
-        rows, columns = rows[is_shared[elements]], (np.cumsum(is_shared) - 1)[elements[is_shared[elements]]]
+        counted = is_shared[elements]
+        rows, columns = rows[counted], (np.cumsum(is_shared) - 1)[elements[counted]]
         common = np.zeros((len(sets), len(sets)), np.int64)
         for first in range(0, is_shared.sum(), _BLOCK_COLUMNS):
             inside = (columns >= first) & (columns < first + _BLOCK_COLUMNS)

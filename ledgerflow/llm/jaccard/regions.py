@@ -34,7 +34,9 @@ def _nearby_pivots(postings: DataFrame) -> DataFrame:
     A rare shingle nominates its first holder. Each node votes for the nominee that most of its
     shingles name, and any nominee with ``followers`` is a pivot.
     """
-    nominees = postings.groupBy("shingle").agg(F.expr("min(node) AS pivot"), F.count("*").alias("n"))
+    nominees = postings.groupBy("shingle").agg(
+        F.expr("min(node) AS pivot"), F.count("*").alias("n")
+    )
     nominations = store(
         lookup(postings, nominees.where("n > 1"), ["shingle"], "inner")
         .groupBy("node", "pivot")
@@ -118,15 +120,19 @@ def join_regions(
     )
     regions = lookup(regions, census, ["pivot"], "inner")
     cores = regions.where("in_core").selectExpr(
-        "node", "pivot AS reaches", "if(at_home, core_copies - copies, resident_core_copies) AS links"
+        "node",
+        "pivot AS reaches",
+        "if(at_home, core_copies - copies, resident_core_copies) AS links",
     )
     slice_number = (
-        "if(in_core, rim_slices + pmod(xxhash64(node), core_slices), pmod(xxhash64(node), rim_slices))"
+        "if(in_core, rim_slices, 0) + pmod(xxhash64(node), if(in_core, core_slices, rim_slices))"
     )
     tiled = (
         regions.where("rim_slices > 0")
         .withColumn("slice", F.expr(slice_number))
-        .withColumn("other", F.expr("explode(sequence(0, rim_slices + if(in_core, 0, core_slices) - 1))"))
+        .withColumn(
+            "other", F.expr("explode(sequence(0, rim_slices + if(in_core, 0, core_slices) - 1))")
+        )
         .selectExpr(
             "pivot",
             "least(slice, other) AS low",

@@ -8,7 +8,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import product
+from itertools import product, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _EXCERPT_WORDS = (1, 3, 12)
 _CALIBRATE_EVERY = 5
 _FOREIGN_EVERY = 7
+_LABEL_NOISE = 1e-4
 _MIN_STEPS = 10_000
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -140,7 +141,7 @@ def _sample(labelled: DataFrame, max_documents: int) -> pa.Table:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     last_draws = F.map_from_arrays(
         F.lit([lang for lang, _ in sizes]).cast("array<string>"),
-        F.lit([2**53 * max_documents / len(sizes) / size for _, size in sizes]).cast("array<double>"),
+        F.lit([2**53 * max_documents / len(sizes) / n for _, n in sizes]).cast("array<double>"),
     )
     drawn = usable.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11))
     chosen = drawn.where(F.col("draw") < last_draws[F.col("lang")]).distinct()
@@ -196,8 +197,12 @@ def _calibrate(examples: Sequence[_Example], bucket_logits: np.ndarray) -> Calib
     logits = np.array([each.shares @ bucket_logits[each.buckets] for each in examples], np.float64)
     subwords = np.array([each.subwords for each in examples])
     truth = np.arange(len(examples)), [each.label for each in examples]
-    grid = (Calibration(*point) for point in product(np.geomspace(0.25, 8, 21), 2.0 ** np.arange(9)))
-    return max(grid, key=lambda each: np.log(each.probabilities(logits, subwords)[truth] + 1e-4).sum())
+
+    def likelihood(calibration: Calibration) -> float:
+        return np.log(calibration.probabilities(logits, subwords)[truth] + _LABEL_NOISE).sum()
+
+    grid = product(np.geomspace(0.25, 8, 21), 2.0 ** np.arange(9))
+    return max(starmap(Calibration, grid), key=likelihood)
 
 
 def train_language_model(

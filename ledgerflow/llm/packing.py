@@ -114,7 +114,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 100_000) ->
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``length``, its ``ids``, and its pieces' ``doc_ids`` and ``offsets``.
+    """Each sequence with its ``length`` and ``ids``, and its pieces' ``doc_ids`` and ``offsets``.
 
     The offsets are where an attention mask has to separate documents.
     """

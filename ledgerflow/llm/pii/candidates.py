@@ -25,8 +25,14 @@ _LABEL = r"[A-Za-z0-9-]{1,63}+"
 _PATTERNS = [
     (kind, re.compile(pattern))
     for kind, pattern in (
-        ("contact", rf"(?<![\w.+-])([\w.+-]{{1,64}}+{_AT}{_LABEL}(?:{_SPELLED_DOT}{_LABEL}){{1,4}})"),
-        ("contact", rf"(?<![\w.+-])([\w.+-]{{1,64}}+(?! at | AT ){_AT}{_LABEL}(?:\.{_LABEL}){{1,4}})"),
+        (
+            "contact",
+            rf"(?<![\w.+-])([\w.+-]{{1,64}}+{_AT}{_LABEL}(?:{_SPELLED_DOT}{_LABEL}){{1,4}})",
+        ),
+        (
+            "contact",
+            rf"(?<![\w.+-])([\w.+-]{{1,64}}+(?! at | AT ){_AT}{_LABEL}(?:\.{_LABEL}){{1,4}})",
+        ),
         ("host", r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?![\w:])"),
         ("account", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
         ("identity", r"(?<![\w-])([0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4})(?![\w-])"),
@@ -86,7 +92,9 @@ def _digit_spans(line: str) -> Iterator[Span]:
 def propose(line: str) -> list[Span]:
     """The distinct candidates of all generators."""
     spans = {
-        Span(kind, *match.span(1)) for kind, pattern in _PATTERNS for match in pattern.finditer(line)
+        Span(kind, *match.span(1))
+        for kind, pattern in _PATTERNS
+        for match in pattern.finditer(line)
     }
     return sorted(spans.union(_digit_spans(line)))
 
@@ -94,7 +102,7 @@ def propose(line: str) -> list[Span]:
 def iban_remainder(value: str) -> int:
     """The check sum of an international bank account number, which is 1 if it is valid."""
     compact = value.replace(" ", "")
-    if not (compact.isascii() and compact.isalnum() and compact[:2].isalpha() and len(compact) < 35):
+    if not re.fullmatch(r"[A-Z]{2}[0-9A-Z]{3,32}", compact):
         return 0
     return int("".join(str(int(symbol, 36)) for symbol in compact[4:] + compact[:4])) % 97
 

@@ -49,7 +49,9 @@ _PERSONAL_FORMATS = {
 _AMBIGUOUS_FORMATS = {
     "telephone": ("%#########", "%## ### ###"),
     "identity": ("%########",),
-    "secret": ("~" * 12, "~" * 20, "~" * 32, "~" * 40, "~" * 64, "*" * 10, "???????##!", "????????"),
+    "secret": (
+        "~" * 12, "~" * 20, "~" * 32, "~" * 40, "~" * 64, "*" * 10, "???????##!", "????????"
+    ),
 }
 _HARMLESS_FORMATS = (
     "20##-0%-1# 1#:4#",

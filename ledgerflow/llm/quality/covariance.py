@@ -82,7 +82,8 @@ def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
             for i, j in product(axes, axes)
         )
         return (
-            f"named_struct('start', {number}, 'center', array({', '.join(map(center.format, axes))}),"
+            f"named_struct('start', {number},"
+            f" 'center', array({', '.join(map(center.format, axes))}),"
             f" 'scatter', array({', '.join(cells)}))"
         )
 
@@ -103,7 +104,10 @@ def _concentrate(
     bands = (
         lookup(points, estimates, ["stratum"], "inner")
         .groupBy("stratum", "start", band.alias("band"))
-        .agg(F.count("*").alias("n"), *(F.expr(f"avg({of}) AS {name}") for name, of in moments.items()))
+        .agg(
+            F.count("*").alias("n"),
+            *(F.expr(f"avg({of}) AS {name}") for name, of in moments.items()),
+        )
     )
     estimate = Window.partitionBy("stratum", "start")
     nearer = F.sum("n").over(estimate.orderBy("band")) - F.col("n")

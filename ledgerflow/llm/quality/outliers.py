@@ -64,7 +64,9 @@ def judge_quality(
         sizes = store(statistics.where("NOT base_failed").groupBy("origin").count())
         pooled = sizes.where(f"count < {min_stratum_size}").agg(F.sum("count")).first()[0] or 0
         pool = "0L" if pooled >= min_stratum_size else "NULL"
-        stratum = f"CASE WHEN NOT base_failed THEN if(count < {min_stratum_size}, {pool}, origin) END"
+        stratum = (
+            f"CASE WHEN NOT base_failed THEN if(count < {min_stratum_size}, {pool}, origin) END"
+        )
         rows = store(
             lookup(statistics, sizes, ["origin"])
             .withColumn("stratum", F.expr(stratum))

@@ -60,7 +60,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each document that lie in ten consecutive words of a benchmark item."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents, benchmark = (
+        read_table(spark, data_dir, name) for name in ("documents", "benchmark")
+    )
     return find_contamination(documents, benchmark, window=10).selectExpr(
         "doc_id",
         "n_words",

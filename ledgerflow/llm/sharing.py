@@ -3,12 +3,13 @@
 Most text is unique. The deduplicating operators therefore begin by sampling hashes in a way that
 cannot miss a match, and spend their real work only where a sample is shared.
 
-Samples travel in one packed block per batch and bucket rather than as rows. A sample that repeats
-within its batch is known to be shared: only one witness of it goes to its bucket, so that no
-bucket grows with the popularity of a passage.
+Samples travel to buckets of bounded size in packed blocks rather than as rows. Where there are too
+many buckets for a batch to fill a block for each, they get there in several hops. A sample that
+repeats within its batch is known to be shared, and only one witness of it goes to its bucket, so a
+popular passage costs that bucket one entry per batch instead of one per document.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -24,10 +25,16 @@ from ledgerflow.llm.batches import Columns, flattened, map_batches, map_groups,
 _SAMPLED_BYTES = 2**17
 _PACKED_BYTES = 2**23
 _SAMPLES_PER_BUCKET = 500_000
-_BLOCK = (
-    "bucket int, residue array<int>, owner array<long>, start array<int>, length array<int>,"
-    " known array<boolean>"
-)
+_FAN_OUT = 4096
+_ENTRY_TYPES = {
+    "owner": "long",
+    "start": "int",
+    "length": "int",
+    "residue": "int",
+    "known": "boolean",
+    "offset": "int",
+}
+_BLOCK = "bucket long, " + ", ".join(f"{name} array<{of}>" for name, of in _ENTRY_TYPES.items())
 
 
 class Samples(NamedTuple):
@@ -43,6 +50,9 @@ class Samples(NamedTuple):
         return Samples(*(column[rows] for column in self))
 
 
+Sampler = Callable[[pa.RecordBatch], Samples]
+
+
 def anchor_runs(grams: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> Samples:
     """The runs of consecutive windows that have the same anchor; owners are text numbers.
 
@@ -67,53 +77,69 @@ def _has_other_place(hashes: np.ndarray, owner: np.ndarray, start: np.ndarray) -
     return np.repeat(places[first + lengths] - places[first] > 1, lengths)
 
 
-def _pack(
-    sample: Callable[[pa.RecordBatch], Samples], buckets: int, batch: pa.RecordBatch
-) -> Columns:
+def _blocks(entries: Mapping[str, np.ndarray], bucket: np.ndarray, span: int) -> Columns:
+    """One row for each ``span`` buckets, with lists of the entries that are bound for them."""
+    group, offset = np.divmod(bucket, span)
+    order = np.lexsort((entries["owner"], group))
+    first, lengths = runs(group[order])
+    bounds = offsets_of(lengths).astype(np.int32)
+    listed = {**entries, "offset": offset.astype(np.int32)}
+    lists = {name: pa.ListArray.from_arrays(bounds, of[order]) for name, of in listed.items()}
+    return {"bucket": group[order][first] * span, **lists}
+
+
+def _entries(blocks: pa.Table) -> dict[str, np.ndarray]:
+    return {name: numbers(pc.list_flatten(blocks[name])) for name in _ENTRY_TYPES}
+
+
+def _pack(sample: Sampler, buckets: int, span: int, batch: pa.RecordBatch) -> Columns:
     parts = map(sample, slices(batch, "text", _SAMPLED_BYTES))
     samples = Samples(*map(np.concatenate, zip(*parts)))
     samples = samples.take(np.lexsort((samples.start, samples.owner, samples.hash)))
     samples = samples.take(changes(samples.hash, samples.owner, samples.start))
-    known = _has_other_place(samples.hash, samples.owner, samples.start)
     anywhere = (samples.owner + samples.start).view(np.uint64)
     route = np.where(changes(samples.hash), samples.hash >> np.uint64(24), anywhere)
-    bucket = (route % np.uint64(buckets)).astype(np.int32)
-    order = np.lexsort((samples.owner, bucket))
-    first, lengths = runs(bucket[order])
-    columns = {
-        "residue": samples.hash.astype(np.uint32).view(np.int32),
+    entries = {
         "owner": samples.owner,
         "start": samples.start.astype(np.int32),
         "length": samples.length.astype(np.int32),
-        "known": known,
+        "residue": samples.hash.astype(np.int32),
+        "known": _has_other_place(samples.hash, samples.owner, samples.start),
     }
-    offsets = offsets_of(lengths).astype(np.int32)
-    blocks = {name: pa.ListArray.from_arrays(offsets, of[order]) for name, of in columns.items()}
-    return {"bucket": bucket[order][first], **blocks}
+    return _blocks(entries, (route % np.uint64(buckets)).view(np.int64), span)
+
+
+def _repack(span: int, blocks: pa.Table) -> Columns:
+    entries = _entries(blocks)
+    return _blocks(entries, numbers(blocks["bucket"])[0] + entries["offset"], span)
 
 
 def _shared_in_bucket(blocks: pa.Table) -> Columns:
-    residue, owner, start, length, known = (
-        numbers(pc.list_flatten(column)) for column in blocks.columns[1:]
+    entries = _entries(blocks)
+    order = np.argsort(entries["residue"])
+    shared = entries["known"].copy()
+    shared[order] |= _has_other_place(
+        *(entries[name][order] for name in ("residue", "owner", "start"))
     )
-    order = np.argsort(residue)
-    shared = order[known[order] | _has_other_place(residue[order], owner[order], start[order])]
-    shared.sort()
-    found = {"owner": owner, "start": start, "length": length, "residue": residue}
-    return {name: column[shared] for name, column in found.items()}
+    return {name: column[shared] for name, column in entries.items()}
 
 
-def shared_samples(
-    texts: DataFrame, sample: Callable[[pa.RecordBatch], Samples], expected_samples: int
-) -> DataFrame:
+def shared_samples(texts: DataFrame, sample: Sampler, expected_samples: int) -> DataFrame:
     """The ``owner``, ``start`` and ``length`` of the samples whose hash has a second place.
 
     None is missed. Within its bucket a hash is shortened to a ``residue``, so a few samples that
     are not shared get through. Those of repeated rows may come more than once.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(partitions, expected_samples // _SAMPLES_PER_BUCKET)
-    blocks = map_batches(texts, partial(_pack, sample, buckets), _BLOCK, max_bytes=_PACKED_BYTES)
+    buckets, span = max(partitions, expected_samples // _SAMPLES_PER_BUCKET), 1
+    while buckets > span * _FAN_OUT:
+        span *= _FAN_OUT
+    pack = partial(_pack, sample, buckets, span)
+    blocks = map_batches(texts, pack, _BLOCK, max_bytes=_PACKED_BYTES)
+    while span > 1:
+        shares = blocks.withColumn("share", F.pmod(F.xxhash64("residue", "owner"), span))
+        span //= _FAN_OUT
+        blocks = map_groups(shares, ["bucket", "share"], partial(_repack, span), _BLOCK)
     schema = "owner long, start int, length int, residue int"
     return map_groups(blocks, ["bucket"], _shared_in_bucket, schema)
 

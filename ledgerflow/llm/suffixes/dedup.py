@@ -15,19 +15,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import (
-    cut_runs,
-    gram_hashes,
-    merge_spans,
-    offsets_of,
-    ranges,
-    runs,
-    window_starts,
-)
+from ledgerflow.llm.arrays import cut_runs, gram_hashes, merge_spans, offsets_of
 from ledgerflow.llm.batches import Columns, flattened, map_batches, map_groups, numbers, utf8
 from ledgerflow.llm.corpus import keyed_texts, text_bytes, with_findings
 from ledgerflow.llm.sharing import (
@@ -38,7 +29,7 @@ from ledgerflow.llm.sharing import (
     with_shared_runs,
 )
 from ledgerflow.llm.storage import store, store_result
-from ledgerflow.llm.suffixes.suffix_array import common_prefixes, in_several_runs, suffix_array
+from ledgerflow.llm.suffixes.shards import SHARD_RESULT, SPAN, merge_runs, search_shard
 from ledgerflow.operators.lookup import lookup
 from ledgerflow.sources.scratch import scratch_scope
 
@@ -47,23 +38,16 @@ SHARD_BYTES = 2**20
 _SEGMENT_SUFFIXES = 4096
 # No anchor takes more of a shard than this.
 _ANCHOR_SHARE = 1 / 8
-_SPAN = "doc_id long, doc_key long, start int, stop int"
-# A shard returns one row with its repeats as spans, and one per bucket with a run of digests. The
-# spans of such a row are the strings that were single in the shard, at their ranks in the run.
-_SHARD_RESULT = f"bucket int, digests binary, ranks array<int>, spans array<struct<{_SPAN}>>"
 
 
 def _gram(length: int) -> int:
     return max(1, length // 4)
 
 
-def _anchors_of(texts: list[bytes], length: int) -> Samples:
-    grams = gram_hashes(np.frombuffer(b"".join(texts), np.uint8), _gram(length))
-    return anchor_runs(grams, offsets_of(list(map(len, texts))), length, _gram(length))
-
-
 def _anchors(length: int, batch: pa.RecordBatch) -> Samples:
-    found = _anchors_of(utf8(batch["text"]), length)
+    texts = utf8(batch["text"])
+    grams = gram_hashes(np.frombuffer(b"".join(texts), np.uint8), _gram(length))
+    found = anchor_runs(grams, offsets_of(list(map(len, texts))), length, _gram(length))
     return found._replace(owner=numbers(batch["doc_key"])[found.owner])
 
 
@@ -83,76 +67,25 @@ def _cut_segments(length: int, batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _spans(segments: pa.RecordBatch, rows: np.ndarray, at: np.ndarray, size: np.ndarray) -> pa.Array:
-    """Spans of ``size`` bytes at offsets within segments, in the coordinates of their documents."""
-    start = numbers(segments["start"])[rows] + at
-    identity = [segments[name].take(rows) for name in ("doc_id", "doc_key")]
-    ends = [end.astype(np.int32) for end in (start, start + size)]
-    return pa.StructArray.from_arrays(identity + ends, ["doc_id", "doc_key", "start", "stop"])
-
-
-def _without_repeated_rows(segments: pa.Table) -> pa.RecordBatch:
-    places = np.column_stack([numbers(segments[name]) for name in ("doc_key", "start")])
-    first = np.unique(places, axis=0, return_index=True)[1]
-    return segments.take(first).combine_chunks().to_batches()[0]
-
-
-def _search_shard(length: int, buckets: int, shard: pa.Table) -> Columns:
-    segments = _without_repeated_rows(shard)
-    # Equal segments enter the suffix array once, and count as often as they occur.
-    distinct = segments["text"].dictionary_encode()
-    texts, text_of_row = utf8(distinct.dictionary), numbers(distinct.indices)
-    copies, rows_by_text = np.bincount(text_of_row), np.argsort(text_of_row, kind="stable")
-    first_copy = offsets_of(copies)[:-1]
-    data, offsets = b"".join(texts), offsets_of(list(map(len, texts)))
-
-    order = suffix_array(data, length)
-    string_at = np.empty(len(data), np.int64)
-    string_at[order] = np.cumsum(common_prefixes(data, order, length) < length)
-    starts = window_starts(offsets, length)
-    text, string = np.repeat(np.arange(len(texts)), np.diff(offsets) - length + 1), string_at[starts]
-    repeats = np.bincount(string, copies[text])[string] > 1
-
-    hits, hit_text = starts[repeats], text[repeats]
-    first, count = runs(hits - np.arange(len(hits)), hit_text)
-    times = copies[hit_text[first]]
-    rows = rows_by_text[ranges(first_copy[hit_text[first]], times)]
-    at = hits[first] - offsets[hit_text[first]]
-    found = _spans(segments, rows, np.repeat(at, times), np.repeat(count + length - 1, times))
-
-    row_of_text = rows_by_text[first_copy]
-    spread = np.flatnonzero(numbers(segments["is_spread"])[row_of_text][text])
-    spread = spread[np.unique(string[spread], return_index=True)[1]]
-    digests = np.array(
-        [xxhash.xxh3_128_digest(data[start : start + length]) for start in starts[spread].tolist()],
-        "S16",
+def _search(segments: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """Deal the segments to shards by anchor, a popular one in several parts, and search each."""
+    limit = _ANCHOR_SHARE * shard_bytes
+    loads = store(segments.groupBy("anchor").agg(F.sum(F.length("text")).alias("bytes")))
+    all_bytes, spread_bytes = loads.selectExpr(
+        "coalesce(sum(bytes), 1)", f"coalesce(sum(bytes) FILTER (WHERE bytes > {limit}), 1)"
+    ).first()
+    shards, buckets = (math.ceil(size / shard_bytes) for size in (all_bytes, spread_bytes / 2))
+
+    popular = loads.selectExpr("anchor", f"ceil(bytes / {limit}) AS parts").where("parts > 1")
+    dealt = lookup(segments, store(popular), ["anchor"]).selectExpr(
+        "doc_id",
+        "doc_key",
+        "start",
+        "text",
+        "parts IS NOT NULL AS is_spread",
+        f"pmod(xxhash64(anchor, pmod(xxhash64(doc_key, start), parts)), {shards}) AS shard",
     )
-    by_digest = np.argsort(digests)
-    digests, spread = digests[by_digest], spread[by_digest]
-    bucket = digests.view(">u4")[::4].astype(np.int64) * buckets >> 32
-    run_starts, run_lengths = runs(bucket)
-    single = np.flatnonzero(~repeats[spread])
-    single_text = text[spread[single]]
-    at = starts[spread[single]] - offsets[single_text]
-    singles = _spans(segments, row_of_text[single_text], at, length)
-    bounds = np.searchsorted(single, offsets_of(run_lengths))
-    ranks = single - np.repeat(run_starts, np.diff(bounds))
-    return {
-        "bucket": [None, *bucket[run_starts]],
-        "digests": [None, *(digests[at : at + n].tobytes() for at, n in zip(run_starts, run_lengths))],
-        "ranks": pa.ListArray.from_arrays([0, *bounds], ranks.astype(np.int32)),
-        "spans": pa.ListArray.from_arrays([0, *len(found) + bounds], pa.concat_arrays([found, singles])),
-    }
-
-
-def _merge_bucket(results: pa.Table) -> Columns:
-    """The strings that were single in their shard, but are in another shard's run as well."""
-    digests = [np.frombuffer(run, "S16") for run in results["digests"].to_pylist()]
-    repeated = np.concatenate(in_several_runs(digests))
-    ranks, offsets = flattened(results["ranks"])
-    run_starts = np.repeat(offsets_of(list(map(len, digests)))[:-1], np.diff(offsets))
-    spans = pc.list_flatten(results["spans"]).filter(repeated[run_starts + numbers(ranks)])
-    return {field.name: column for field, column in zip(spans.type, spans.flatten())}
+    return map_groups(dealt, ["shard"], partial(search_shard, length, buckets), SHARD_RESULT)
 
 
 def find_repeated_bytes(
@@ -175,26 +108,9 @@ def find_repeated_bytes(
                 "doc_id long, doc_key long, anchor int, start int, text binary",
             )
         )
-        loads = store(segments.groupBy("anchor").agg(F.sum(F.length("text")).alias("bytes")))
-        limit = _ANCHOR_SHARE * shard_bytes
-        all_bytes, spread_bytes = loads.selectExpr(
-            "coalesce(sum(bytes), 1)", f"coalesce(sum(bytes) FILTER (WHERE bytes > {limit}), 1)"
-        ).first()
-        shards, buckets = (math.ceil(size / shard_bytes) for size in (all_bytes, spread_bytes / 2))
-
-        dealt = lookup(segments, store(loads.where(f"bytes > {limit}")), ["anchor"]).selectExpr(
-            "doc_id",
-            "doc_key",
-            "start",
-            "text",
-            "bytes IS NOT NULL AS is_spread",
-            f"pmod(xxhash64(anchor, pmod(xxhash64(doc_key, start), ceil(bytes / {limit}))), {shards})"
-            " AS shard",
-        )
-        search = partial(_search_shard, length, buckets)
-        results = store(map_groups(dealt, ["shard"], search, _SHARD_RESULT))
+        results = store(_search(segments, length, shard_bytes))
         within = results.where("bucket IS NULL").select(F.inline("spans"))
-        across = map_groups(results.where("bucket IS NOT NULL"), ["bucket"], _merge_bucket, _SPAN)
+        across = map_groups(results.where("bucket IS NOT NULL"), ["bucket"], merge_runs, SPAN)
         return store_result(within.unionByName(across))
 
 

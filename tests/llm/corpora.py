@@ -26,7 +26,9 @@ SYLLABLES = {
 def prose(chance: random.Random, words: int, language: str = "aa") -> str:
     """Words of one to four syllables of an invented language."""
     syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 def edited(chance: random.Random, text: str, edits: int) -> str:
@@ -51,7 +53,9 @@ def awkward_documents(seed: int = 0) -> list[Document]:
     chance.shuffle(texts)
     rows: list[Document] = list(enumerate(texts, 10))
     twice = prose(chance, 100)
-    return [*rows, (5, twice), (5, twice), (6, prose(chance, 50)), (6, None), (None, prose(chance, 30))]
+    return [
+        *rows, (5, twice), (5, twice), (6, prose(chance, 50)), (6, None), (None, prose(chance, 30))
+    ]
 
 
 def documents(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:

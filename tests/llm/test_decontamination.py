@@ -40,19 +40,26 @@ def test_every_shared_window_is_found_and_nothing_shorter(either_spark):
     words = items[6][1].split()
     rows = awkward_documents() + [(500 + n, f"x {text.title()}!") for n, text in items[:8]]
     rows += [
-        (700 + at, f"{prose(chance, at % 3)} {'-'.join(words[at : at + size])} {prose(chance, at % 2)}")
+        (
+            700 + at,
+            f"{prose(chance, at % 3)} {'-'.join(words[at : at + size])} {prose(chance, at % 2)}",
+        )
         for at in range(20)
         for size in (9, 10, 11)
     ]
     rows += [(900, " ".join(words[:12] + ["gap"] + words[12:] + words[:10]))]
 
-    found = find_contamination(documents(either_spark, rows), literal_rows(either_spark, items, ITEMS))
+    found = find_contamination(
+        documents(either_spark, rows), literal_rows(either_spark, items, ITEMS)
+    )
     columns = found.select("doc_id", "n_words", "n_hit", "items").collect()
     assert in_order(columns) == in_order(every_window(rows, items))
 
 
 def test_only_hit_rows_are_dropped(spark):
-    frame = documents(spark, [(1, "the Secret answer"), (1, "clean"), (None, "secret-answer"), (2, None)])
+    frame = documents(
+        spark, [(1, "the Secret answer"), (1, "clean"), (None, "secret-answer"), (2, None)]
+    )
     kept = drop_contaminated(frame, literal_rows(spark, [(1, "secret answer")], ITEMS))
     assert kept.columns == frame.columns
     assert in_order(kept.select("doc_id", "text").collect()) == [(1, "clean"), (2, None)]
@@ -67,4 +74,5 @@ def test_the_report_of_contamination(spark, sample_dir):
         for doc_id, size, hit, ids in every_window(rows, items)
     ]
     assert any(row[-1] for row in expected)
-    assert in_order(queries.benchmark_contamination(spark, sample_dir).collect()) == in_order(expected)
+    found = queries.benchmark_contamination(spark, sample_dir).collect()
+    assert in_order(found) == in_order(expected)

@@ -46,7 +46,9 @@ def drifting_documents():
 def test_components_and_links_are_exact(request, session, count_links):
     rows = awkward_documents() + drifting_documents()
     frame = documents(request.getfixturevalue(session), rows)
-    found = find_near_duplicates(frame, 4, 0.85, count_links, slice_sets=8).drop("doc_key", "is_first")
+    found = (
+        find_near_duplicates(frame, 4, 0.85, count_links, slice_sets=8).drop("doc_key", "is_first")
+    )
     expected = [row[: len(found.columns)] for row in all_pairs(rows, 4, 85)]
     assert in_order(found.collect()) == in_order(expected)
 

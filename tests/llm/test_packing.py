@@ -39,11 +39,15 @@ def count_gapless_sequences(pieces, capacity):
     return len(fills)
 
 
-@pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_the_word_cache_changes_no_id_even_when_it_overflows(monkeypatch, name, by_word):
     monkeypatch.setattr(tokens, "_CACHE_SLOTS", 16)
     monkeypatch.setattr(tokens, "_CACHED_IDS", 500)
-    encoder, tokenizer = tokens.Encoder(definition_of(name)), Tokenizer.from_str(definition_of(name))
+    encoder, tokenizer = (
+        tokens.Encoder(definition_of(name)), Tokenizer.from_str(definition_of(name))
+    )
     assert encoder.works_by_word == by_word
     parts = (*" \n\t\v\xa0\x1c\u0301\u2003Σİé😀\0", "'s", "It", "12", "<|endoftext|>", "word", "!")
     chance = random.Random(0)
@@ -86,5 +90,7 @@ def test_the_report_of_pieces(spark, sample_root):
     folder = str(sample_root / "sf0.001")
     pieces = queries.packed_pieces(spark, folder).collect()
     expected = plain_pieces(read_rows(folder, "documents", "doc_id", "text"), 2048)
-    assert in_order(piece[:5] for piece in pieces) == in_order((*row[:4], crc32(row[4])) for row in expected)
+    assert in_order(piece[:5] for piece in pieces) == in_order(
+        (*row[:4], crc32(row[4])) for row in expected
+    )
     assert count_gapless_sequences(pieces, 2048) <= 2 + sum(piece.length for piece in pieces) / 2048

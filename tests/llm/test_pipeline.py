@@ -59,7 +59,9 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_clean_documents(spark, t
 @pytest.mark.parametrize("rows", [[], [(None, None, None)]])
 def test_tables_without_content_give_defined_reports(spark, tmp_path, rows):
     folder = write_corpus(tmp_path, rows, [])
-    steps = [lambda report=report: report(spark.newSession(), folder).collect() for report in REPORTS]
+    steps = [
+        lambda report=report: report(spark.newSession(), folder).collect() for report in REPORTS
+    ]
     without_documents = (queries.page_texts, queries.url_verdicts, corpus_pipeline.run)
     assert list(map(len, side_by_side(spark, steps))) == [
         0 if report in without_documents else len(rows) for report in REPORTS

@@ -26,11 +26,14 @@ def plain_counts(doc_id, text):
     times = Counter(windows)
     covered = {at + n for at, window in enumerate(windows) if times[window] > 1 for n in range(5)}
     symbols = sum(map(text.count, "#*$%&|<>"))
-    return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
+    repeated_lines = len(lines) - len(set(lines))
+    return doc_id, len(words), sum(map(len, words)), symbols, repeated_lines, len(covered)
 
 
 def test_statistics_count_whole_texts(spark):
-    rows = awkward_documents() + [(1, "a #1\n\n \na #1\na #1\r\n<é>\xa0|\na #1"), (2, "a b c d e " * 2)]
+    rows = awkward_documents() + [
+        (1, "a #1\n\n \na #1\na #1\r\n<é>\xa0|\na #1"), (2, "a b c d e " * 2)
+    ]
     found = text_statistics(documents(spark, rows), ["doc_id"]).select(*COUNTS).collect()
     assert in_order(found) == in_order(plain_counts(*row) for row in rows)
 
@@ -45,7 +48,9 @@ def test_a_third_of_outliers_does_not_move_the_estimate(large_spark):
     scatter = np.array([[1.0, 0.8], [0.8, 1.0]])
     clean = chance.multivariate_normal([3, -2], scatter, 3000)
     spoiled = np.vstack([clean, chance.normal([9, -9], 1, (1500, 2))])
-    rows = [(stratum, x.tolist()) for stratum, points in enumerate((clean, spoiled)) for x in points]
+    rows = [
+        (stratum, x.tolist()) for stratum, points in enumerate((clean, spoiled)) for x in points
+    ]
     points = literal_rows(large_spark, rows, "stratum long, x array<double>")
     found = sorted(robust_estimates(points, [0.01, 0.01], support=0.6).collect())
     assert np.allclose([row.center for row in found], [3, -2], atol=0.12)
@@ -72,5 +77,7 @@ def test_the_report_agrees_with_the_labels_that_it_never_saw(spark, sample_dir):
     rows = read_rows(sample_dir, "documents", "doc_id", "text")
     assert [found[row[0]][: len(COUNTS)] for row in rows] == [plain_counts(*row) for row in rows]
     labels = read_rows(sample_dir, "labels", "doc_id", "quality")
-    agreed = [found[doc_id].kept == good for doc_id, good in labels if not found[doc_id].base_failed]
+    agreed = [
+        found[doc_id].kept == good for doc_id, good in labels if not found[doc_id].base_failed
+    ]
     assert np.mean(agreed) > 0.97

@@ -38,16 +38,18 @@ def bytes_left(rows, length):
         for at in range(len(text) - length + 1):
             if counts[text[at : at + length]] > 1:
                 keep[at : at + length] = bytes(length)
-        yield row[0], len(text), sum(not kept for kept, _ in groupby(keep)), bytes(compress(text, keep))
+        removed_runs = sum(not kept for kept, _ in groupby(keep))
+        yield row[0], len(text), removed_runs, bytes(compress(text, keep))
 
 
 @pytest.mark.parametrize(("session", "window"), [("spark", 20), ("large_spark", 3)])
 def test_words_of_later_windows_are_removed(request, session, window):
     rows = awkward_documents()
-    found = remove_repeated_words(documents(request.getfixturevalue(session), rows), window).collect()
-    assert in_order((row.doc_id, row.n_words, row.text.encode().split()) for row in found) == in_order(
-        words_left(rows, window)
-    )
+    found = remove_repeated_words(
+        documents(request.getfixturevalue(session), rows), window
+    ).collect()
+    left = ((row.doc_id, row.n_words, row.text.encode().split()) for row in found)
+    assert in_order(left) == in_order(words_left(rows, window))
     assert all(row.n_words - row.n_removed == len(row.text.encode().split()) for row in found)
 
 
@@ -60,7 +62,9 @@ def test_a_nonbranching_path_is_one_span_that_names_its_source(spark):
 def test_the_report_of_repeated_words(spark, sample_dir):
     expected = [
         (doc_id, size, size - len(kept), sha256(b" ".join(kept)).hexdigest())
-        for doc_id, size, kept in words_left(read_rows(sample_dir, "documents", "doc_id", "text"), 20)
+        for doc_id, size, kept in words_left(
+            read_rows(sample_dir, "documents", "doc_id", "text"), 20
+        )
     ]
     assert in_order(queries.repeated_words(spark, sample_dir).collect()) == in_order(expected)
 
@@ -73,15 +77,16 @@ def test_bytes_of_repeated_strings_are_removed(request, session, length, shard_b
     rows = awkward_documents()
     frame = documents(request.getfixturevalue(session), rows)
     found = remove_repeated_bytes(frame, length, shard_bytes).collect()
-    assert in_order((row.doc_id, row.n_bytes, len(row.removed), row.kept) for row in found) == in_order(
-        bytes_left(rows, length)
-    )
+    left = ((row.doc_id, row.n_bytes, len(row.removed), row.kept) for row in found)
+    assert in_order(left) == in_order(bytes_left(rows, length))
 
 
 def test_the_report_of_repeated_bytes(spark, sample_root):
     folder = str(sample_root / "sf0.001")
     expected = [
         (doc_id, size, size - len(kept), spans, sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in bytes_left(read_rows(folder, "documents", "doc_id", "text"), 400)
+        for doc_id, size, spans, kept in bytes_left(
+            read_rows(folder, "documents", "doc_id", "text"), 400
+        )
     ]
     assert in_order(queries.repeated_bytes(spark, folder).collect()) == in_order(expected)

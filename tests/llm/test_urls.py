@@ -19,13 +19,25 @@ RULES = [
     (None, "org", "/"),
 ]
 CASES = [
-    ("https://WWW.Example.NET/en/A?x=/de/#y", "www.example.net", "/en/A", "example.net/en/", "allow"),
+    (
+        "https://WWW.Example.NET/en/A?x=/de/#y",
+        "www.example.net",
+        "/en/A",
+        "example.net/en/",
+        "allow",
+    ),
     ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
     ("http://myexample.net/en/", "myexample.net", "/en/", "net/", "block"),
     ("http://example.net?/en/", "example.net", "", None, "allow"),
     ("http://example.net:80/", "example.net:80", "/", None, "allow"),
     ("http://internet/", "internet", "/", None, "allow"),
-    ("x://É.example.com/de/é\n://org/fr/", "É.example.com", "/de/é\n://org/fr/", "example.com/de/", "block"),
+    (
+        "x://É.example.com/de/é\n://org/fr/",
+        "É.example.com",
+        "/de/é\n://org/fr/",
+        "example.com/de/",
+        "block",
+    ),
     ("ftp://both.test#/", "both.test", "", "both.test", "block"),
     ("http://a.tie/abc", "a.tie", "/abc", "a.tie/", "allow"),
     (f"http://{'a.' * 3000}org/fr/", f"{'a.' * 3000}org", "/fr/", "org/fr/", "allow"),
@@ -52,7 +64,9 @@ def test_without_rules_the_default_holds(spark):
 
 def test_colliding_digests_are_told_apart(monkeypatch):
     monkeypatch.setattr(urls, "digests_of", lambda keys: np.array(list(map(len, keys)), np.uint64))
-    rules = pa.table({"host": ["aa", "bb", "cc"], "path": ["/"] * 3, "blocks": [False, True, False]})
+    rules = pa.table(
+        {"host": ["aa", "bb", "cc"], "path": ["/"] * 3, "blocks": [False, True, False]}
+    )
     array = urls.DigestArray(np.frombuffer(urls.DigestArray.build(rules), np.uint8))
     matches = array.best_matches(pa.array(["cc", "bb", "dd"]), pa.array(["/"] * 3))
     assert [match and match[2:] for match in matches] == [("cc/", "allow"), ("bb/", "block"), None]
