@@ -2,14 +2,15 @@
 
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.times import micros, midnight, utc_date, utc_hour
+from ledgerflow.functions.times import HOUR, micros, midnight, utc_date, utc_hour
 from ledgerflow.operators.asof import asof_join
 
 # How far an off-chain reading may be from its block and still count as simultaneous.
 ALIGNMENT_LIMIT = timedelta(seconds=30)
+BLOCK_LOOKUP = "block_at_or_before"
 
 _BLOCK = ("block_number", "block_timestamp_utc")
 
@@ -59,3 +60,41 @@ def block_number_at(blocks: DataFrame, instant: datetime, nearest: bool = False)
     candidates = blocks if nearest else blocks.where(F.col("block_timestamp_utc") <= instant)
     best = candidates.orderBy(F.abs(offset), offset, F.desc("block_number")).first()
     return best.block_number if best else None
+
+
+def register_block_lookup(blocks: DataFrame) -> None:
+    """Let this session's SQL call ``block_at_or_before(time)``, for one time or for a column.
+
+    The function joins on the hour. Each hour's row lists its own blocks and the last one before.
+    """
+
+    def hour_of(ts: str) -> str:
+        return f"unix_micros({ts}) DIV {micros(HOUR)}"
+
+    block = "struct(block_timestamp_utc AS ts, block_number AS number)"
+    own = blocks.selectExpr(f"{hour_of('block_timestamp_utc')} AS hour", f"{block} AS block")
+    closing = own.groupBy("hour").agg(F.max("block").alias("block"))
+    # The calendar bounds this window, which has one row per hour.
+    next_hour = F.lead("hour").over(Window.orderBy("hour"))
+    carried = closing.withColumn("next_hour", next_hour).selectExpr(
+        "explode(sequence(hour + 1, next_hour)) AS hour", "block"
+    )
+    hours = own.union(carried).groupBy("hour").agg(F.collect_list("block").alias("blocks"))
+    hours.createOrReplaceTempView("_blocks_by_hour")
+    own.createOrReplaceTempView("_timed_blocks")
+
+    listed = "ARRAY<STRUCT<ts: TIMESTAMP, number: BIGINT>>"
+    definitions = {
+        f"_last_block(blocks {listed}, instant TIMESTAMP)": (
+            "array_max(filter(blocks, block -> block.ts <= instant)).number"
+        ),
+        f"{BLOCK_LOOKUP}(instant TIMESTAMP)": f"""_last_block(
+            coalesce(
+                (SELECT first(blocks) FROM _blocks_by_hour WHERE hour = {hour_of("instant")}),
+                array((SELECT max(block) FROM _timed_blocks))),
+            instant)""",
+    }
+    for signature, body in definitions.items():
+        blocks.sparkSession.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS BIGINT RETURN {body}"
+        )

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import Period
@@ -58,11 +58,30 @@ def select_logs(
     return selected
 
 
+def in_blocks_of(blocks: DataFrame, period: Period) -> Column:
+    """A range of block numbers that holds the period's blocks, which Spark pushes down to a scan.
+
+    A log's own time cannot serve for this, as it may disagree with its block's.
+    """
+    in_period = blocks.where(period.contains("block_timestamp_utc"))
+    first, last = in_period.agg(F.min("block_number"), F.max("block_number")).first()
+    return F.col("block_number").between(first, last)
+
+
+def logs_touching(
+    logs: DataFrame, contracts: DataFrame, blocks: DataFrame, period: Period
+) -> DataFrame:
+    """The contracts' logs, unchanged, that may be in the period by block or by their own time."""
+    dated = logs.where(in_blocks_of(blocks, period) | period.contains("block_timestamp"))
+    is_wanted = F.expr("lower(address) = lower(contract)")
+    return dated.join(broadcast_config(contracts.toDF("contract")), is_wanted, "left_semi")
+
+
 def with_block_time(selected: DataFrame, blocks: DataFrame, period: Period) -> DataFrame:
     """Replace each log's own time by its block's, keeping the logs whose block is in the period."""
     times = blocks.where(period.contains("block_timestamp_utc"))
     return lookup(
-        selected.drop("block_timestamp_utc"),
+        selected.where(in_blocks_of(blocks, period)).drop("block_timestamp_utc"),
         times.select("block_number", "block_timestamp_utc"),
         ["block_number"],
         "inner",

@@ -3,17 +3,32 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.catalog import all_queries
 from ledgerflow.functions.times import STUDY_PERIOD, Period
 from ledgerflow.ledger import Ledger
-from ledgerflow.plans import checks, flows, intake, models, publish, risk_build, views
+from ledgerflow.plans import (
+    backfill,
+    checks,
+    corrections,
+    flows,
+    intake,
+    models,
+    publish,
+    risk_build,
+    sql_guard,
+)
+from ledgerflow.plans.price_history import rebuild_price_history
+from ledgerflow.plans.recluster import MAX_FILE_ROWS, recluster
+from ledgerflow.plans.window_check import check_window
 from ledgerflow.risk.features import months_before, select_training_rows
+from ledgerflow.risk.signing import DEFAULT_THRESHOLD
 from ledgerflow.session import build_session
 from ledgerflow.sources import tables
 from ledgerflow.sources.files import read_lines
@@ -23,6 +38,7 @@ from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.streaming import logs as log_streams
 from ledgerflow.streaming import transfers as transfer_streams
 from ledgerflow.streaming.settings import Arrivals
+from ledgerflow.streaming.signing import start_signing_decisions
 from ledgerflow.transfers.estimates import estimate_activity, sketch_activity
 
 STREAMS = {
@@ -32,7 +48,11 @@ STREAMS = {
     "alerts": transfer_streams.start_risk_alerts,
     "freeze-snapshot": log_streams.start_freeze_snapshot,
     "latest-prices": log_streams.start_latest_prices,
+    "log-intake": log_streams.start_log_intake,
+    "signing": start_signing_decisions,
 }
+_STREAM_OPTIONS = {"freeze-snapshot": ["buckets"], "signing": ["threshold"]}
+_CLUSTERED = {each.name: each for each in tables.ALL_TABLES if each.is_by_day and each.cluster_by}
 
 
 @dataclass
@@ -48,8 +68,12 @@ class Run:
 
     @cached_property
     def ledger(self) -> Ledger:
-        """The inputs, for the period of ``--start`` and ``--end``."""
-        period = Period(self.args.start or STUDY_PERIOD.start, self.args.end or STUDY_PERIOD.end)
+        """The inputs, for the period of ``--start`` and ``--end``, or else for the study's."""
+        start, end = self.args.start, self.args.end
+        if end:
+            period = Period(start or STUDY_PERIOD.start, end)
+        else:
+            period = Period.since(start) if start else STUDY_PERIOD
         return Ledger(self.spark, self._required("inputs"), period, dict(self.args.input))
 
     @cached_property
@@ -62,6 +86,11 @@ class Run:
         """The period, for commands that must not assume one."""
         return Period(self._required("start"), self._required("end"))
 
+    @property
+    def optional_period(self) -> Period | None:
+        """The period, for commands that otherwise take all time."""
+        return self.explicit_period if self.args.start or self.args.end else None
+
     def deliver(self, result: DataFrame) -> None:
         """Write a result to the new folder ``--output``, or else show its first rows."""
         if self.args.output:
@@ -98,6 +127,10 @@ def _name_and_path(text: str) -> tuple[str, str]:
     return name, path
 
 
+def _period(text: str) -> Period:
+    return Period(*map(date.fromisoformat, text.split("..", 1)))
+
+
 def _utc_time(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
@@ -141,10 +174,25 @@ def _query(run: Run) -> None:
     run.deliver(all_queries()[run.args.name](run.spark, run.ledger.data_dir))
 
 
-@_command("sql", _argument("statement", "a Spark SQL query"), *_RESULT)
-def _sql(run: Run) -> None:
-    """Query the stored tables and the views on them, with the word decoders at hand."""
-    run.deliver(views.run_sql(run.warehouse, run.args.statement))
+@_command(
+    "sql",
+    _argument("statement", "a Spark SQL query, or @ and the path of a file that holds one"),
+    _argument("--max-bytes", "most to read", type=int, default=sql_guard.DEFAULT_MAX_BYTES),
+    _argument("--dry-run", "only estimate the bytes", action="store_true"),
+    *_RESULT,
+)
+def _sql(run: Run) -> int:
+    """Query the stored tables and views; without a date range or above the limit, exit with 1."""
+    args = run.args
+    text = Path(args.statement[1:]).read_text() if args.statement[:1] == "@" else args.statement
+    verdict = sql_guard.run_guarded(
+        run.warehouse, text, args.max_bytes, args.dry_run, run.optional_period
+    )
+    size = "" if verdict.estimated_bytes is None else f": {verdict.estimated_bytes:,} bytes"
+    print(f"{verdict.status}{size}")
+    if verdict.rows:
+        run.deliver(verdict.rows)
+    return 0 if verdict.status in (sql_guard.Status.OK, sql_guard.Status.ESTIMATED) else 1
 
 
 @_command("export")
@@ -167,7 +215,7 @@ def _relabel(run: Run) -> None:
     flows.relabel(run.ledger, run.warehouse)
 
 
-@_command("flows", _PATTERN, _argument("--first-files", "make a trial run", type=int))
+@_command("flows", _PATTERN, _argument("--first-files", "make a trial run, stored apart", type=int))
 def _flows(run: Run) -> None:
     """Turn Parquet transfer files into all stages and the daily flows."""
     flows.run_flows(run.ledger, run.warehouse, run.args.pattern, run.args.first_files)
@@ -215,10 +263,33 @@ def _publish(run: Run) -> None:
 
 @_command("merge-late", _PATTERN)
 def _merge_late(run: Run) -> None:
-    """Merge late transfer files into the published transfers and daily flows."""
-    raw = read_all_transfers(run.spark, run.args.pattern)
-    days = publish.merge_late_files(run.warehouse, run.ledger.classify_raw(raw))
-    print("reloaded:", *days)
+    """Merge late or corrected transfer files into the published tables and the stages."""
+    print("reloaded:", *corrections.merge_late_files(run.ledger, run.warehouse, run.args.pattern))
+
+
+@_command("retry-quarantine")
+def _retry_quarantine(run: Run) -> None:
+    """Bring quarantined transfers whose token is now configured into all tables."""
+    print("recovered:", corrections.retry_quarantine(run.ledger, run.warehouse))
+
+
+@_command("restate-labels", *_RESULT)
+def _restate_labels(run: Run) -> None:
+    """Apply the current labels to the published history, and show the flows that they change."""
+    run.deliver(
+        corrections.restate_labels(run.ledger, run.warehouse).where("rows_in + rows_out > 0")
+    )
+
+
+@_command(
+    "recluster",
+    _argument("table", "a table that is stored by day", choices=_CLUSTERED),
+    _argument("--max-file-rows", "rows that a file may hold", type=int, default=MAX_FILE_ROWS),
+)
+def _recluster(run: Run) -> None:
+    """Rewrite the days that appends have split, in all time or from --start through --end."""
+    table, limit = _CLUSTERED[run.args.table], run.args.max_file_rows
+    print("rewritten:", *recluster(run.warehouse, table, run.optional_period, limit))
 
 
 @_command("read", _argument("table", "a published table", choices=publish.PUBLISHED), *_RESULT)
@@ -246,8 +317,7 @@ def _whitelist(run: Run) -> None:
 @_command("proxy-timeline")
 def _proxy_timeline(run: Run) -> None:
     """Replace the timeline of oracle proxies, over all time or from --start through --end."""
-    period = run.explicit_period if run.args.start or run.args.end else None
-    run.warehouse.replace(tables.PROXY_TIMELINE, run.ledger.proxy_timeline(period))
+    run.warehouse.replace(tables.PROXY_TIMELINE, run.ledger.proxy_timeline(run.optional_period))
 
 
 @_command(
@@ -275,6 +345,38 @@ def _risk_build(run: Run) -> int:
     return 0 if report.where("status = 'failed'").isEmpty() else 1
 
 
+@_command(
+    "backfill",
+    _argument(
+        "slices", "whole days to load, in order", nargs="+", type=_period, metavar="FIRST..LAST"
+    ),
+    _argument("--sources", "what to load", nargs="+", choices=backfill.SOURCES),
+    _argument("--redo", "also load the slices that are recorded as finished", action="store_true"),
+)
+def _backfill(run: Run) -> None:
+    """Fill the raw log layer in date slices, each of which replaces only its own days."""
+    sources = run.args.sources or backfill.SOURCES
+    backfill.backfill(run.ledger, run.warehouse, run.args.slices, sources, run.args.redo)
+
+
+@_command("price-history")
+def _price_history(run: Run) -> None:
+    """Rebuild all prices from the proxy timeline, and revalue the swaps."""
+    rebuild_price_history(run.ledger, run.warehouse)
+
+
+@_command("check-window", _argument("token", "a token symbol"), *_RESULT)
+def _check_window(run: Run) -> int:
+    """Build one token's days alone; if rows differ from the full build, list them and fail."""
+    period = run.explicit_period
+    full = run.warehouse.read_period(tables.RISK_FEATURES, period)
+    check = check_window(run.ledger, run.warehouse, run.args.token, period, full)
+    check.report.orderBy("date").show(len(period.days()), truncate=False)
+    if not check.passed:
+        run.deliver(check.differences)
+    return 0 if check.passed else 1
+
+
 @_command(
     "training-set",
     _argument("token", "a token symbol"),
@@ -315,11 +417,17 @@ def _score(run: Run) -> None:
     _PATTERN,
     _argument("--interval", "such as '1 minute'; without it, drain the files and end"),
     _argument("--files-per-batch", "bounds a batch", type=int, default=Arrivals.files_per_batch),
+    _argument("--buckets", "of the freeze snapshot", type=int, default=tables.SNAPSHOT_BUCKETS),
+    _argument("--threshold", "score at which signing warns", type=float, default=DEFAULT_THRESHOLD),
 )
 def _stream(run: Run) -> None:
     """Keep a table current as Parquet files of transfers or logs arrive."""
     arrivals = Arrivals(run.args.pattern, run.args.files_per_batch, run.args.interval)
-    STREAMS[run.args.name](run.ledger, run.warehouse, arrivals).awaitTermination()
+    ledger = run.ledger
+    if not run.args.end:
+        ledger = replace(ledger, period=Period.since(ledger.period.start))
+    options = {name: getattr(run.args, name) for name in _STREAM_OPTIONS.get(run.args.name, [])}
+    STREAMS[run.args.name](ledger, run.warehouse, arrivals, **options).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -21,6 +21,7 @@ from ledgerflow.operators.sizing import broadcast_config
 BLACKLIST_ON = "blacklist_on"
 BLACKLIST_OFF = "blacklist_off"
 IS_LISTING = f"action = '{BLACKLIST_ON}'"
+SNAPSHOT_COLUMNS = ("token", "subject", "is_blacklisted", "last_update_block")
 
 _STATE_CHANGES = f"('{BLACKLIST_ON}', '{BLACKLIST_OFF}')"
 _INTERVAL = ("from_block", "to_block_excl", "from_ts", "to_ts_excl")
@@ -29,14 +30,20 @@ _INTERVAL = ("from_block", "to_block_excl", "from_ts", "to_ts_excl")
 def extract_freeze_events(
     logs: DataFrame, blocks: DataFrame, tokens: Selection, topics: DataFrame, period: Period
 ) -> DataFrame:
-    """The tokens' freeze logs with the address they affect and the action they stand for.
+    """The tokens' freeze events whose block lies in the period."""
+    selected = select_logs(logs, tokens, topics.select("topic0"))
+    return decode_freeze_logs(with_block_time(selected, blocks, period), topics)
+
+
+def decode_freeze_logs(selected: DataFrame, topics: DataFrame) -> DataFrame:
+    """Each of ``select_logs`` once, with the address it affects and the action it stands for.
 
     ``topics`` has the ``topic0`` of each freeze event and its ``policy_action``. Some tokens name
     the ``subject`` in the second topic and others in the first word of the data.
     """
     policy = broadcast_config(topics.select("topic0", "policy_action"))
     events = (
-        with_block_time(select_logs(logs, tokens).join(policy, "topic0"), blocks, period)
+        selected.join(policy, "topic0")
         .withColumn("payload", hex_bytes("data"))
         .withColumn("word", word_at("payload", 0))
         .withColumn("subject", F.coalesce(topic_address("get(topics, 1)"), word_address("word")))
@@ -52,14 +59,14 @@ def extract_freeze_events(
     return each_once(events)
 
 
-def _state_changes(events: DataFrame) -> DataFrame:
+def _listings_and_releases(events: DataFrame) -> DataFrame:
     changes = events.where(f"action IN {_STATE_CHANGES}")
     return changes.selectExpr("token", "subject", "action", *LOG_POSITION)
 
 
 def _until_next(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
-        in_order(_state_changes(events), keys, CHAIN_ORDER)
+        in_order(_listings_and_releases(events), keys, CHAIN_ORDER)
         .following(to_block_excl="block_number", to_ts_excl="block_timestamp_utc")
         .rows.withColumnsRenamed({"block_number": "from_block", "block_timestamp_utc": "from_ts"})
     )
@@ -79,21 +86,31 @@ def policy_timeline(events: DataFrame) -> DataFrame:
     )
 
 
-def blacklist_snapshot(events: DataFrame) -> DataFrame:
-    """The state of each token and subject after its last event. Also works on a stream."""
-    return (
-        _state_changes(events)
-        .groupBy("token", "subject")
-        .agg(F.max(F.struct(*CHAIN_ORDER, F.expr(IS_LISTING).alias("listed"))).alias("last"))
-        .selectExpr(
-            "token",
-            "subject",
-            "last.listed AS is_blacklisted",
-            "last.block_number AS last_update_block",
-        )
+def state_changes(events: DataFrame) -> DataFrame:
+    """The state in which each listing or release leaves its token and subject."""
+    return _listings_and_releases(events).selectExpr(
+        "token",
+        "subject",
+        f"{IS_LISTING} AS is_blacklisted",
+        "block_number AS last_update_block",
+        "log_index",
+        "tx_hash",
+    )
+
+
+def latest_states(states: DataFrame) -> DataFrame:
+    """Of any ``state_changes``, the last in chain order for each token and subject."""
+    last = F.max(F.struct("last_update_block", "log_index", "tx_hash", "is_blacklisted"))
+    return states.groupBy("token", "subject").agg(last.alias("last")).select(
+        "token", "subject", "last.*"
     )
 
 
+def blacklist_snapshot(events: DataFrame) -> DataFrame:
+    """The state of each token and subject after its last event."""
+    return latest_states(state_changes(events)).select(*SNAPSHOT_COLUMNS)
+
+
 def transition_anomalies(events: DataFrame) -> DataFrame:
     """Events without a subject, releases of an address never listed, and repeated states."""
     reason = f"""CASE WHEN subject IS NULL THEN 'no_subject'
@@ -101,7 +118,7 @@ def transition_anomalies(events: DataFrame) -> DataFrame:
                       WHEN previous_action = action THEN IF({IS_LISTING}, 'double_on', 'double_off')
                  END"""
     return (
-        in_order(_state_changes(events), ["token", "subject"], CHAIN_ORDER)
+        in_order(_listings_and_releases(events), ["token", "subject"], CHAIN_ORDER)
         .previous(previous_action="action", previous_block="block_number")
         .rows.selectExpr(
             "token",

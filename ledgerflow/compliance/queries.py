@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.compliance import allowances, freezes, risk_sources, sanctions, screening
+from ledgerflow.compliance import allowances, freezes, sanctions, screening
 from ledgerflow.ledger import Ledger
 from ledgerflow.plans.intake import collect_sanctions
 from ledgerflow.sources import tables
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.transfers.identity import distinct_transfers
-from ledgerflow.transfers.labels import type_history
 
 
 def freeze_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,10 +70,7 @@ def sanctions_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_risk_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """One risk source per address over time: a freeze, else a sanction, else a label."""
-    ledger = Ledger(spark, data_dir)
-    listings = sanctions.listing_intervals(ledger.sanction_lines)
-    labels = type_history(ledger.labels)
-    return risk_sources.resolve_risk_sources(ledger.blacklist_timeline, listings, labels)
+    return Ledger(spark, data_dir).risk_timeline
 
 
 def allowance_jumps(spark: SparkSession, data_dir: str) -> DataFrame:

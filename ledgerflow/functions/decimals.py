@@ -29,6 +29,24 @@ def money_signed_sum(*terms: tuple[str, str]) -> Column:
     return scale_down(first, 3)
 
 
+def money_sum(amount: str) -> Column:
+    """An aggregate that is 0 without amounts, and null only if the total itself doesn't fit.
+
+    The upper and lower digits are summed apart, so that no partial sum can overflow.
+    """
+    sign, half = f"IF({amount} < 0, '-', '')", 10**19
+    billionths = f"try_cast(try_cast({amount} AS STRING) || 'E9' AS DECIMAL(38,0))"
+    digits = f"lpad(trim(LEADING '-' FROM string({billionths})), 38, '0')"
+    upper, lower = (
+        f"coalesce(sum(CAST({sign} || {side}({digits}, 19) AS DECIMAL(19,0))), 0)"
+        for side in ("left", "right")
+    )
+    one = f"IF({upper} < 0, -1, 1)"
+    return scale_down(
+        f"try_add(try_multiply({upper} - {one}, {half}), {lower} + {one} * {half})", 9
+    )
+
+
 def peg_deviation_bps(price: str) -> Column:
     """The distance of a price from one dollar, in basis points."""
     offset = f"try_subtract(try_multiply({price}, 10000), 10000)"

@@ -1,7 +1,8 @@
 """UTC calendar arithmetic on epoch microseconds, so the session's time zone never matters."""
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import MAXYEAR, UTC, date, datetime, time, timedelta
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -76,6 +77,15 @@ class Period:
         if self.end < self.start:
             raise ValueError(f"the period ends on {self.end}, before its start on {self.start}")
 
+    @classmethod
+    def since(cls, start: date) -> Self:
+        """The period that never ends."""
+        return cls(start, date(MAXYEAR, 1, 1))
+
+    def spanning(self, other: Self) -> Self:
+        """The shortest period that holds both."""
+        return type(self)(min(self.start, other.start), max(self.end, other.end))
+
     def contains(self, ts: str) -> Column:
         """A plain range predicate on a timestamp, which Spark pushes down to the scan."""
         return (F.col(ts) >= midnight(self.start)) & (F.col(ts) < midnight(self.end + DAY))

@@ -125,13 +125,18 @@ def price_ratio(sqrt_price_x96: str) -> Column:
     return F.expr(_price_ratio_sql(sqrt_price_x96))
 
 
-def register_decoders(spark: SparkSession) -> None:
-    """Make the decoders callable from this session's SQL.
+DECODERS = (
+    "hex_to_bytes",
+    "hex_to_integer",
+    "address_from_topic",
+    "uint256_word",
+    "int256_word",
+    "price_ratio",
+)
 
-    The functions are ``hex_to_bytes(text)``, ``hex_to_integer(text)``,
-    ``address_from_topic(topic)``, ``uint256_word(payload, slot)``, ``int256_word(payload, slot)``
-    and ``price_ratio(sqrt_price_x96)``. Integers come back as exact decimal text.
-    """
+
+def register_decoders(spark: SparkSession) -> None:
+    """Make the ``DECODERS`` callable from this session's SQL. Integers come back as exact text."""
     spark.udf.register("unsigned_text", _text_udf(signed=False))
     spark.udf.register("signed_text", _text_udf(signed=True))
     digits = "nullif(IF(startswith(text, '0x'), substr(text, 3), text), '')"

@@ -1,16 +1,19 @@
 """The input tables of one ledger, and the relations that many jobs derive from them."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.chain.blocks import build_block_dimension
-from ledgerflow.chain.logs import each_once, topics_of
+from ledgerflow.chain.logs import each_once, logs_touching, topics_of
 from ledgerflow.compliance.freezes import blacklist_timeline, extract_freeze_events
-from ledgerflow.compliance.sanctions import sanctioned_addresses
+from ledgerflow.compliance.risk_sources import resolve_risk_sources
+from ledgerflow.compliance.sanctions import listing_intervals, sanctioned_addresses
 from ledgerflow.functions.times import STUDY_PERIOD, Period
+from ledgerflow.operators.frames import union_all
 from ledgerflow.operators.sizing import sized
 from ledgerflow.oracles.prices import decode_prices, extract_price_updates, select_oracle_logs
 from ledgerflow.oracles.proxies import build_proxy_timeline
@@ -23,12 +26,12 @@ from ledgerflow.sources.inputs import HAND_KEPT_COLUMNS, read_input
 from ledgerflow.sources.scratch import lasting_scratch
 from ledgerflow.transfers.classify import classify
 from ledgerflow.transfers.flows import sum_daily_flows
-from ledgerflow.transfers.labels import address_types, label_transfers
+from ledgerflow.transfers.labels import address_types, label_transfers, type_history
 from ledgerflow.transfers.standardize import standardize
 
 
 def _input(name: str) -> cached_property:
-    return cached_property(lambda ledger: read_input(ledger.spark, name, ledger.path(name)))
+    return cached_property(lambda ledger: ledger.read(name))
 
 
 @dataclass(frozen=True)
@@ -36,14 +39,16 @@ class Ledger:
     """Wires the library's functions to the inputs in ``data_dir``. Nothing is read until needed.
 
     Each input is ``<name>.parquet`` there, a file or a folder; hand-kept ones may be
-    ``<name>.csv``. ``paths`` points single inputs elsewhere. ``period`` limits the log extracts
-    and the features.
+    ``<name>.csv``. ``paths`` points single inputs elsewhere, and ``frames`` gives them directly.
+    ``period`` limits the log extracts and the features. Blocks, prices and freezes, on which these
+    look back, always cover the whole ``history``.
     """
 
     spark: SparkSession
     data_dir: str
     period: Period = STUDY_PERIOD
     paths: Mapping[str, str] = field(default_factory=dict)
+    frames: Mapping[str, DataFrame] = field(default_factory=dict)
 
     raw_transfers = _input("raw_transfers")
     csv_lines = _input("transfer_csv_lines")
@@ -65,6 +70,21 @@ class Ledger:
         is_csv = name in HAND_KEPT_COLUMNS and Location(self.spark, f"{stem}.csv").exists()
         return f"{stem}.csv" if is_csv else f"{stem}.parquet"
 
+    def read(self, name: str) -> DataFrame:
+        """The input table of that name, in its declared columns."""
+        if name in self.frames:
+            return self.frames[name]
+        return read_input(self.spark, name, self.path(name))
+
+    def with_inputs(self, **frames: DataFrame) -> Self:
+        """This ledger with some input tables given as DataFrames."""
+        return replace(self, frames={**self.frames, **frames})
+
+    @property
+    def history(self) -> Period:
+        """The study period, widened where ``period`` reaches beyond it."""
+        return self.period.spanning(STUDY_PERIOD)
+
     def topics(self, *kinds: str) -> DataFrame:
         """The first topics of the given kinds of event."""
         return topics_of(self.event_topics, *kinds)
@@ -77,10 +97,25 @@ class Ledger:
         """Standardize, label and classify any raw transfers by this ledger's tokens and labels."""
         return classify(label_transfers(self.standardize_raw(raw), self.address_types))
 
-    def features_of(self, classified: DataFrame) -> DataFrame:
-        """The risk features of any classified transfers, by this ledger's lists and prices."""
+    def features_of(self, transfers: DataFrame) -> DataFrame:
+        """The risk features of any standardized transfers, by this ledger's lists and prices."""
         risks = (self.sanctions, self.freeze_events, self.prices)
-        return build_features(classified, *risks, self.tokens, self.period)
+        types = None if "direction" in transfers.columns else address_types(self.labels)
+        return build_features(transfers, *risks, self.tokens, self.period, types)
+
+    def contracts_of(self, source: str) -> DataFrame:
+        """The addresses whose logs the source ``oracle``, ``swaps`` or ``freezes`` takes."""
+        if source == "oracle":
+            return self.feeds.selectExpr("explode(array(aggregator, proxy)) AS contract")
+        if source == "swaps":
+            return configured_pools(self.pool_configs).toDF("contract")
+        return self.tokens.where("can_freeze").selectExpr("token_address AS contract")
+
+    def with_logs_of(self, sources: Iterable[str], period: Period) -> Self:
+        """This ledger with only the logs that some sources can need, selected in one pass."""
+        contracts = union_all(map(self.contracts_of, sources))
+        wanted = logs_touching(self.logs, contracts, self.blocks, period)
+        return self.with_inputs(event_logs=sized(wanted))
 
     def extract_price_updates(self, blocks: DataFrame) -> DataFrame:
         """The price-update logs of the configured aggregators, timed by ``blocks``."""
@@ -95,11 +130,14 @@ class Ledger:
         pools = configured_pools(self.pool_configs)
         return select_swap_logs(self.logs, blocks, pools, self.topics("swap"), self.period)
 
-    def extract_freeze_events(self, logs: DataFrame, blocks: DataFrame) -> DataFrame:
-        """The freeze events of the configured tokens among ``logs``, timed by ``blocks``."""
-        tokens = self.tokens.where("can_freeze").select("token_address")
-        topics = self.event_topics.where("event_kind = 'freeze'")
-        return extract_freeze_events(logs, blocks, tokens, topics, self.period)
+    def extract_oracle_logs(self) -> DataFrame:
+        """Every log of the oracle contracts."""
+        return each_once(select_oracle_logs(self.logs, self.feeds, self.period))
+
+    def extract_freeze_events(self, blocks: DataFrame) -> DataFrame:
+        """The freeze events of the configured tokens, timed by ``blocks``."""
+        tokens, topics = self.contracts_of("freezes"), self.freeze_topics
+        return extract_freeze_events(self.logs, blocks, tokens, topics, self.period)
 
     def proxy_timeline(self, period: Period | None = None) -> DataFrame:
         """The aggregators behind each proxy, from the changes of all time or of one period."""
@@ -134,18 +172,18 @@ class Ledger:
 
     @cached_property
     def blocks(self) -> DataFrame:
-        """The block dimension, from the start of the period on."""
-        return build_block_dimension(self.chain_blocks, self.period.start)
+        """The block dimension, from the start of the history on."""
+        return build_block_dimension(self.chain_blocks, self.history.start)
 
     @cached_property
     def oracle_logs(self) -> DataFrame:
-        """Every log of the oracle contracts."""
-        return each_once(select_oracle_logs(self.logs, self.feeds, self.period))
+        """Every log of the oracle contracts in the whole history."""
+        return replace(self, period=self.history).extract_oracle_logs()
 
     @cached_property
     def prices(self) -> DataFrame:
-        """The decoded oracle prices."""
-        logs = select_oracle_logs(self.logs, self.feeds, self.period)
+        """The decoded oracle prices of the whole history."""
+        logs = select_oracle_logs(self.logs, self.feeds, self.history)
         return each_once(decode_prices(logs, self.feeds))
 
     @cached_property
@@ -163,10 +201,16 @@ class Ledger:
         """The decoded swaps."""
         return each_once(decode_swaps(self._select_swap_logs(self.blocks)))
 
+    @cached_property
+    def freeze_topics(self) -> DataFrame:
+        """The first topics of freeze events, with their policy actions."""
+        return self.event_topics.where("event_kind = 'freeze'")
+
     @cached_property
     def freeze_events(self) -> DataFrame:
-        """The freeze events of the tokens that have a blacklist."""
-        return self.extract_freeze_events(self.logs, self.blocks)
+        """The freeze events of the whole history, for the tokens that have a blacklist."""
+        tokens, topics = self.contracts_of("freezes"), self.freeze_topics
+        return extract_freeze_events(self.logs, self.blocks, tokens, topics, self.history)
 
     @cached_property
     def blacklist_timeline(self) -> DataFrame:
@@ -178,10 +222,16 @@ class Ledger:
         """The addresses that were ever on a sanctions list."""
         return sanctioned_addresses(self.sanction_lines)
 
+    @cached_property
+    def risk_timeline(self) -> DataFrame:
+        """The most trusted source that flags each address, as intervals."""
+        listings, labels = listing_intervals(self.sanction_lines), type_history(self.labels)
+        return resolve_risk_sources(self.blacklist_timeline, listings, labels)
+
     @cached_property
     def features(self) -> DataFrame:
         """One row of risk features per transfer."""
-        return self.features_of(self.classified)
+        return self.features_of(self.standardized)
 
     @cached_property
     def peg_signals(self) -> DataFrame:

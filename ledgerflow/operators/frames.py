@@ -1,14 +1,16 @@
 """Small helpers for making, checking and combining DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_GRID_ENTRIES = 100_000
+
 
 def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows, or none, as a frame whose size Spark knows and that needs no Python worker."""
@@ -40,7 +42,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether any condition holds, as a balanced tree that stays shallow for thousands of them."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return any_of(conditions[::2]) | any_of(conditions[1::2])
+
+
 def repeat_for_each(calendar: DataFrame, config: DataFrame) -> DataFrame:
-    """The grid of a report: each calendar row once per row of a configuration table."""
-    entries = config.agg(F.collect_list(F.struct("*"))).scalar()
+    """The grid of a report: each calendar row once per row of a configuration table.
+
+    A table of more than ``MAX_GRID_ENTRIES`` rows is no configuration, and fails the report.
+    """
+    too_many = F.raise_error(F.lit(f"a report grid takes at most {MAX_GRID_ENTRIES} entries"))
+    listed = F.when(F.count("*") <= MAX_GRID_ENTRIES, F.collect_list(F.struct("*")))
+    entries = config.limit(MAX_GRID_ENTRIES + 1).agg(listed.otherwise(too_many)).scalar()
     return calendar.withColumn("_entries", entries).select(*calendar.columns, F.inline("_entries"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.sizing import is_small, sized
-from ledgerflow.operators.skew import hot_keys, salted_join
+from ledgerflow.operators.skew import ROW_HASH, SAMPLE_MARK, hot_keys, salted_join, with_row_hash
 
 
 def lookup(
@@ -23,21 +23,20 @@ def lookup(
 ) -> DataFrame:
     """An equi-join that broadcasts the dimension if it is small and salts hot keys otherwise.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A stream cannot be sampled for
-    hot keys; its batch size bounds them instead.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     dimension = sized(dimension)
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
-    hot = None if facts.isStreaming else hot_keys(like or facts, on)
-    return salted_join(facts, dimension, on, how, hot)
+    return salted_join(facts, dimension, on, how, hot_keys(like or facts, on))
 
 
 def role_keys(
     facts: DataFrame, key: str, roles: Mapping[str, str], on: Sequence[str] = ()
 ) -> DataFrame:
     """One row per fact and role, with the columns ``on`` and the role's column as ``key``."""
-    return facts.selectExpr(*on, f"explode(array({', '.join(roles.values())})) AS {key}")
+    mark = {SAMPLE_MARK}.intersection(facts.columns)
+    return facts.selectExpr(*on, *mark, f"explode(array({', '.join(roles.values())})) AS {key}")
 
 
 def lookup_roles(
@@ -58,6 +57,7 @@ def lookup_roles(
     small = is_small(dimension)
     hot = None if small else hot_keys(role_keys(like or facts, key, roles, on), [*on, key])
     values = [name for name in dimension.columns if name != key and name not in on]
+    facts = facts if hot is None else with_row_hash(facts)
     for prefix, column in roles.items():
         role = dimension.selectExpr(
             *on, f"{key} AS {column}", *(f"{name} AS {prefix}_{name}" for name in values)
@@ -66,4 +66,4 @@ def lookup_roles(
             facts = facts.join(F.broadcast(role), [*on, column], "left")
         else:
             facts = salted_join(facts, role, [*on, column], "left", hot, unique=True)
-    return facts
+    return facts if hot is None else facts.drop(ROW_HASH)

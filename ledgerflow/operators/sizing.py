@@ -48,5 +48,10 @@ def sized(df: DataFrame) -> DataFrame:
 
 
 def broadcast_config(df: DataFrame) -> DataFrame:
-    """Mark a configuration table for broadcast; one that outgrew its bound is joined as usual."""
-    return F.broadcast(df) if source_bytes(df) <= CONFIG_TABLE_BYTES else df
+    """Mark a configuration table for broadcast; one that outgrew its bound is joined as usual.
+
+    The alias hides the table's file metadata, so that the facts' own stays unambiguous.
+    """
+    if source_bytes(df) > CONFIG_TABLE_BYTES:
+        return df
+    return F.broadcast(df.select("*").alias("config"))

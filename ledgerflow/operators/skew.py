@@ -2,33 +2,49 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.sizing import sized
 from ledgerflow.sources.scratch import materialize
 
 HOT_KEY_SETTING = "spark.ledgerflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
+SAMPLE_MARK = "_sampled"
+ROW_HASH = "_row_hash"
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds less than this
 # reciprocal share of the rows, and is joined like any other.
 MAX_HOT_KEYS = 100_000
 _MAX_WAYS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_ROW_KEY = ("tx_hash", "log_index")
+
+
+def _sampling(df: DataFrame) -> tuple[int, float]:
+    """How many sampled rows make a key hot, and the share of rows to sample for that."""
+    hot_rows = int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    sampled_rows = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
+    return sampled_rows, sampled_rows / hot_rows
+
+
+def key_sample(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A stored sample in which ``hot_keys`` can look at several keys, with one read of ``df``."""
+    sample = df.select(*columns).sample(fraction=_sampling(df)[1], seed=0)
+    return sized(sample.withColumn(SAMPLE_MARK, F.lit(True)))
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with more than ``spark.ledgerflow.hotKeyRows`` rows, or None if there are none.
 
     The column ``_ways`` says over how many tasks to spread each. Counts are estimated from a
-    sample; they shape the plan, never the result.
+    sample, which ``df`` may already be; they shape the plan, never the result.
     """
-    hot_rows = int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    sampled_rows = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
+    sampled_rows, fraction = _sampling(df)
+    sample = df if SAMPLE_MARK in df.columns else df.select(*keys).sample(fraction=fraction, seed=0)
     hot = materialize(
-        df.select(*keys)
-        .sample(fraction=sampled_rows / hot_rows, seed=0)
-        .groupBy(*keys)
+        sample.groupBy(*keys)
         .agg(F.count("*").alias("_rows"))
         .where(f"_rows > {sampled_rows}")
         .orderBy(F.desc("_rows"))
@@ -38,10 +54,29 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return None if hot.isEmpty() else hot
 
 
-def _with_salt(df: DataFrame, on: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
-    at_most_max_hot_keys = F.broadcast(hot.toDF(*(f"_hot_{key}" for key in on), "_ways"))
+def with_row_hash(facts: DataFrame) -> DataFrame:
+    """Add ``ROW_HASH``, a number that differs between rows and that a task repeats when run again.
+
+    Spark moves no filter below the partition number, so transfers and logs use their key instead.
+    While they are still as read, their place in the file also separates copies.
+    """
+    if ROW_HASH in facts.columns:
+        return facts
+    if not set(_ROW_KEY) <= set(facts.columns):
+        return facts.withColumn(ROW_HASH, F.spark_partition_id())
+    try:
+        file = facts.metadataColumn("_metadata")
+        known = facts.select(file).schema[0].dataType.names
+    except AnalysisException:
+        known = []
+    place = (file[part] for part in ("file_size", "row_index") if part in known)
+    return facts.withColumn(ROW_HASH, F.xxhash64(*_ROW_KEY, *place))
+
+
+def _with_salt(df: DataFrame, on: Sequence[str], hot: DataFrame, salt: Column) -> DataFrame:
+    listed = hot.toDF(*(f"_hot_{key}" for key in on), "_ways").alias("at_most_max_hot_keys")
     is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in on))
-    return df.join(at_most_max_hot_keys, is_hot, "left").selectExpr(*df.columns, f"{salt} AS _salt")
+    return df.join(F.broadcast(listed), is_hot, "left").select(*df.columns, salt.alias("_salt"))
 
 
 def salted_join(
@@ -54,18 +89,19 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads the fact rows of the ``hot`` keys over several tasks.
 
-    Only the dimension rows of those keys are replicated. The salt comes from the input partition,
-    so it also separates identical rows, and a task that is run again repeats it.
+    Only the dimension rows of those keys are replicated.
 
     ``unique`` shows Spark that the dimension has one row per key. That costs no extra shuffle, and
     lets it drop a left join from every plan that doesn't use the joined columns.
     """
     keys = list(on)
     if hot is not None:
-        facts = _with_salt(facts, on, hot, "spark_partition_id() % coalesce(_ways, 1)")
-        dimension = _with_salt(dimension, on, hot, "explode(sequence(0, coalesce(_ways, 1) - 1))")
+        ways = F.expr("coalesce(_ways, 1)")
+        salted = _with_salt(with_row_hash(facts), on, hot, F.pmod(ROW_HASH, ways).cast("int"))
+        facts = salted.select(*facts.columns, "_salt")
+        dimension = _with_salt(dimension, on, hot, F.explode(F.sequence(F.lit(0), ways - 1)))
         keys.append("_salt")
     if unique:
         dimension = dimension.dropDuplicates(keys)
-    joined = facts.join(dimension, keys, how)
+    joined = facts.join(dimension.alias("dimension"), keys, how)
     return joined if hot is None else joined.drop("_salt")

@@ -79,15 +79,21 @@ def aggregators_by_day(timeline: DataFrame, blocks: DataFrame, feeds: DataFrame)
     )
 
 
-def answers_by_day(aggregators: DataFrame, answers: DataFrame) -> DataFrame:
-    """Add to ``aggregators_by_day`` how many ``answers`` that aggregator gave on that day.
+def answers_by_day(aggregators: DataFrame, prices: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Per day, proxy and aggregator, how many of ``prices_by_timeline`` it gave while active.
 
-    This tells a feed that was silent from one whose active aggregator is just not configured.
+    Each of ``aggregators_by_day`` has a row even without answers, and a day of a switch has one for
+    each aggregator that answered. This tells a silent feed from one that is just not configured.
     """
-    day = utc_date("block_timestamp_utc").alias("date")
-    counts = answers.groupBy(F.col("contract").alias("aggregator"), day).count()
-    return aggregators.join(counts, ["aggregator", "date"], "left").selectExpr(
-        *aggregators.columns, "coalesce(count, 0) AS answers"
+    key = ["date", "proxy", "symbol", "aggregator"]
+    answers = prices.withColumn("date", utc_date("block_timestamp_utc")).selectExpr(*key, "1 AS n")
+    listed = broadcast_config(feeds.selectExpr("aggregator", "true AS is_listed"))
+    return (
+        answers.union(aggregators.selectExpr(*key, "0"))
+        .groupBy(*key)
+        .agg(F.sum("n").alias("answers"))
+        .join(listed, "aggregator", "left")
+        .selectExpr(*key, "is_listed IS TRUE AS is_listed", "answers")
     )
 
 

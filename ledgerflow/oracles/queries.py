@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.functions.times import DEPEG_MONTH, Period
 from ledgerflow.ledger import Ledger
+from ledgerflow.operators.sizing import sized
 from ledgerflow.oracles import discovery, prices, proxies, series
 from ledgerflow.sources import tables
 from ledgerflow.sources.warehouse import Warehouse
@@ -42,7 +43,10 @@ def active_aggregator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and proxy, the answers of the active aggregator, to explain days without prices."""
     ledger = Ledger(spark, data_dir)
     answers = prices.decode_answers(ledger.logs, ledger.event_topics)
-    return proxies.answers_by_day(feeds_as_of_day(spark, data_dir), answers)
+    timeline = sized(ledger.proxy_timeline())
+    at_midnight = proxies.aggregators_by_day(timeline, ledger.blocks, ledger.feeds)
+    history = proxies.prices_by_timeline(answers, timeline, ledger.feeds)
+    return proxies.answers_by_day(at_midnight, history, ledger.feeds)
 
 
 def oracle_prices_by_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from ledgerflow.operators.frames import literal_rows
+from ledgerflow.operators.frames import literal_rows, missing_columns
 from ledgerflow.quality.flows import reconcile, rows_of_first_files, summarize_reconciliation
 from ledgerflow.quality.transfers import (
     check_validity,
@@ -31,18 +32,38 @@ _STAGES = {
 
 
 def describe_stages(warehouse: Warehouse) -> DataFrame:
-    """Log and return the columns and stored size of each output; warn of a missing one."""
+    """Log and return the columns and size of each output's files; warn of what is missing."""
     described = []
     for stage, table in {**_STAGES, "daily_flows": tables.FLOWS_STAGE}.items():
         if warehouse.exists(table):
-            described.append((stage, warehouse.read(table).columns, warehouse.stored_bytes(table)))
-            logger.info("stage %s has the columns %s and takes %d bytes", *described[-1])
+            stored, size = warehouse.read_as_stored(table), warehouse.stored_bytes(table)
+            lacking = missing_columns(stored, StructType.fromDDL(table.schema).names)
+            described.append((stage, stored.columns, lacking, size))
+            logger.info(
+                "stage %s has the columns %s and takes %d bytes", stage, stored.columns, size
+            )
+            if lacking:
+                logger.warning("stage %s lacks the columns %s", stage, lacking)
         else:
             logger.warning("stage %s is missing in %s", stage, warehouse.root)
-    schema = "stage string, columns array<string>, stored_bytes bigint"
+    schema = (
+        "stage string, columns array<string>, missing_columns array<string>, stored_bytes bigint"
+    )
     return literal_rows(warehouse.spark, described, schema)
 
 
+def log_profiles(validity: DataFrame) -> DataFrame:
+    """Log the missing columns and null shares in each ``input``'s row; return its other figures."""
+    rows = validity.toArrow()
+    for name, profiles in zip(rows["input"].to_pylist(), rows["profiles"].to_pylist()):
+        shares = {each["column_name"]: each["null_share"] for each in profiles}
+        logger.info("the shares of nulls in the %s transfers are %s", name, shares)
+        if lacking := [each["column_name"] for each in profiles if each["is_missing"]]:
+            logger.warning("the %s transfers lack the columns %s", name, lacking)
+    figures = validity.drop("profiles")
+    return validity.sparkSession.createDataFrame(rows.select(figures.columns), figures.schema)
+
+
 def count_stages(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Compare the raw rows with what each stage stored."""
     stored = {stage: warehouse.read_or_empty(table) for stage, table in _STAGES.items()}
@@ -54,14 +75,14 @@ def check_outputs(
 ) -> dict[str, DataFrame]:
     """All reports on what was stored from the raw files of ``pattern``, by title."""
     raw = read_transfer_files(warehouse.spark, require_files(warehouse.spark, pattern)).rows
-    standardized = warehouse.read_or_empty(tables.STANDARDIZED_STAGE)
+    standardized = warehouse.read_as_stored(tables.STANDARDIZED_STAGE)
     classified = warehouse.read_or_empty(tables.CLASSIFIED_STAGE)
     sample_flows = sum_daily_flows(rows_of_first_files(classified, sample_files))
     reconciled = reconcile(sample_flows, warehouse.read_or_empty(tables.FLOWS_STAGE))
     return {
         "stored outputs": describe_stages(warehouse),
         "stage counts": count_stages(warehouse, raw),
-        "validity": check_validity(standardized),
+        "validity": check_validity(standardized).drop("profiles"),
         "columns": profile_columns(standardized),
         "label coverage": measure_label_coverage(classified),
         "classes": most_frequent_classes(classified),

@@ -1,29 +1,31 @@
 """From raw transfer files to daily flows, in one go or file by file.
 
-Every stage keeps one folder per input file. The batch run replaces all of them, and the
-incremental run only those of the files that it processes.
+Every stage keeps one folder per input file, and is derived from the stored stage before it. The
+batch run replaces all of them at once, and the incremental run only the folders of its files.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.names import folder_name
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators.actions import side_by_side
 from ledgerflow.operators.frames import literal_rows
 from ledgerflow.operators.lookup import lookup
-from ledgerflow.operators.sizing import is_small
+from ledgerflow.operators.sizing import is_small, sized
+from ledgerflow.plans.deliveries import first_sightings, recognize, unchanged_files, versions_of
 from ledgerflow.plans.run_log import RunLog
 from ledgerflow.quality.transfers import describe_files
 from ledgerflow.sources import tables
-from ledgerflow.sources.files import list_files, named_files, require_files
+from ledgerflow.sources.files import list_files, require_files
 from ledgerflow.sources.scratch import materialize, scratch_scope
 from ledgerflow.sources.transfer_files import read_all_transfers, read_transfer_files
-from ledgerflow.sources.warehouse import Table, Warehouse
+from ledgerflow.sources.warehouse import Load, Table, Warehouse
 from ledgerflow.transfers.classify import classify
 from ledgerflow.transfers.flows import add_up_flows, sum_daily_flows
 from ledgerflow.transfers.labels import label_transfers
@@ -31,6 +33,10 @@ from ledgerflow.transfers.standardize import quarantine, standardize
 
 # The incremental run commits its progress and refreshes the totals after this many files.
 FILES_PER_STEP = 10_000
+TRIAL = "trial"
+
+TRANSFER_STAGES = (tables.STANDARDIZED_STAGE, tables.LABELED_STAGE, tables.CLASSIFIED_STAGE)
+OUTPUTS = (*TRANSFER_STAGES, tables.QUARANTINE_STAGE, tables.FLOWS_STAGE)
 
 
 def _record_failures(warehouse: Warehouse, log: RunLog, failures: Mapping[str, str]) -> None:
@@ -40,22 +46,21 @@ def _record_failures(warehouse: Warehouse, log: RunLog, failures: Mapping[str, s
     warehouse.replace(tables.FAILED_FILES, listing)
 
 
+def _first_stages(ledger: Ledger, raw: DataFrame, strict: bool = False) -> dict[Table, DataFrame]:
+    return {
+        tables.STANDARDIZED_STAGE: standardize(raw, ledger.tokens, strict=strict),
+        tables.QUARANTINE_STAGE: quarantine(raw, ledger.tokens),
+    }
+
+
 def standardize_files(
     ledger: Ledger, warehouse: Warehouse, pattern: str, strict: bool = False
 ) -> None:
     """Write the standardized stage and the quarantine. Any unusable file fails the run.
 
-    In ``strict`` mode so does any row that would be quarantined, before anything is replaced.
+    In ``strict`` mode so does any row that would be quarantined. A failed run replaces nothing.
     """
-    raw = read_all_transfers(ledger.spark, pattern)
-    standardized = standardize(raw, ledger.tokens, strict=strict)
-    if strict:
-        standardized.count()
-    outputs = {
-        tables.STANDARDIZED_STAGE: standardized,
-        tables.QUARANTINE_STAGE: quarantine(raw, ledger.tokens),
-    }
-    warehouse.replace_all(outputs)
+    warehouse.replace_all(_first_stages(ledger, read_all_transfers(ledger.spark, pattern), strict))
 
 
 def label_by_file(ledger: Ledger, standardized: DataFrame) -> DataFrame:
@@ -64,50 +69,63 @@ def label_by_file(ledger: Ledger, standardized: DataFrame) -> DataFrame:
     return labeled if is_small(ledger.address_types) else labeled.hint("rebalance", "source_file")
 
 
-def _stages(ledger: Ledger, raw: DataFrame) -> dict[Table, DataFrame]:
-    """The rows of every transfer stage. If labeling needs shuffles, they run only once."""
-    standardized = ledger.standardize_raw(raw)
+def _write_later_stages(ledger: Ledger, load: Load, standardized: DataFrame) -> None:
     labeled = label_by_file(ledger, standardized)
+    outputs = {tables.LABELED_STAGE: labeled}
     if not is_small(ledger.address_types):
-        labeled = materialize(labeled)
-    return {
-        tables.QUARANTINE_STAGE: quarantine(raw, ledger.tokens),
-        tables.STANDARDIZED_STAGE: standardized,
-        tables.LABELED_STAGE: labeled,
-        tables.CLASSIFIED_STAGE: classify(labeled),
-    }
+        # Labeling takes shuffles here, so the other outputs wait for it instead of repeating it.
+        load.write(*outputs.popitem())
+        labeled = load.read(tables.LABELED_STAGE)
+    classified = classify(labeled)
+    load.write_all(
+        outputs | {
+            tables.CLASSIFIED_STAGE: classified, tables.FLOWS_STAGE: sum_daily_flows(classified)
+        }
+    )
 
 
-def replace_outputs(ledger: Ledger, warehouse: Warehouse, raw: DataFrame) -> None:
-    """Replace all stages and the daily flows by those of ``raw``."""
-    stages = _stages(ledger, raw)
-    flows = sum_daily_flows(stages[tables.CLASSIFIED_STAGE])
-    warehouse.replace_all({tables.FLOWS_STAGE: flows, **stages})
+def replace_outputs(
+    ledger: Ledger, warehouse: Warehouse, raw: DataFrame, seen_files: DataFrame | None = None
+) -> None:
+    """Replace all stages and the daily flows by those of ``raw``, or none of them."""
+    bookkeeping = {tables.SEEN_FILES: seen_files} if seen_files else {}
+    if is_incremental(warehouse):
+        bookkeeping |= _emptied(warehouse, tables.FILE_FLOWS, tables.RUN_MANIFEST)
+    with warehouse.replacing() as load:
+        load.write_all(_first_stages(ledger, raw) | bookkeeping)
+        _write_later_stages(ledger, load, load.read(tables.STANDARDIZED_STAGE))
 
 
 def run_flows(
     ledger: Ledger, warehouse: Warehouse, pattern: str, first_files: int | None = None
-) -> None:
+) -> Warehouse:
     """Replace all stages and the daily flows from the files that match ``pattern``.
 
-    Unusable files are logged and listed, and the run goes on. ``first_files`` makes a trial run.
+    Unusable files are logged and listed, and the run goes on. ``first_files`` makes a trial run,
+    whose outputs are stored apart from the full ones. Returns the warehouse that holds them.
     """
+    if first_files is not None:
+        warehouse = warehouse.apart(TRIAL)
     with RunLog(warehouse, "flows") as log:
         files = require_files(ledger.spark, pattern)[:first_files]
-        log.note(f"reading {len(files)} files from {pattern}")
+        log.note(f"reading {len(files)} files from {pattern} into {warehouse.root}")
         delivery = read_transfer_files(ledger.spark, files)
         _record_failures(warehouse, log, delivery.failures)
-        if len(delivery.failures) == len(files):
+        if not delivery.hashes:
             raise ValueError(f"no file of {pattern} is usable; the stored outputs are kept")
-        replace_outputs(ledger, warehouse, delivery.rows)
+        seen_files = first_sightings(ledger.spark, delivery.hashes)
+        replace_outputs(ledger, warehouse, delivery.rows, seen_files)
+    return warehouse
 
 
 def relabel(ledger: Ledger, warehouse: Warehouse) -> None:
     """Rebuild the later stages and the daily flows from the stored standardized stage."""
-    standardized = warehouse.read(tables.STANDARDIZED_STAGE)
-    labeled = warehouse.store(tables.LABELED_STAGE, label_by_file(ledger, standardized))
-    classified = warehouse.store(tables.CLASSIFIED_STAGE, classify(labeled))
-    warehouse.replace(tables.FLOWS_STAGE, sum_daily_flows(classified))
+    with warehouse.replacing() as load:
+        _write_later_stages(ledger, load, warehouse.read(tables.STANDARDIZED_STAGE))
+        if is_incremental(warehouse):
+            file_flows = sum_daily_flows(load.read(tables.CLASSIFIED_STAGE), ["source_file"])
+            load.write(tables.FILE_FLOWS, file_flows.withColumn("attempt", F.lit(1)))
+            load.write(tables.FLOWS_STAGE, _totals(warehouse, load.read(tables.FILE_FLOWS)))
 
 
 def record_in_manifest(ledger: Ledger, warehouse: Warehouse, raw: DataFrame) -> None:
@@ -115,50 +133,82 @@ def record_in_manifest(ledger: Ledger, warehouse: Warehouse, raw: DataFrame) ->
     warehouse.upsert(tables.RUN_MANIFEST, describe_files(raw, ledger.tokens), ["source_file"])
 
 
-def _recorded_as(warehouse: Warehouse, status: str) -> DataFrame:
-    warehouse.recover(tables.RUN_MANIFEST)
-    manifest = warehouse.read_or_empty(tables.RUN_MANIFEST)
-    return manifest.where(F.col("status") == status).select("source_file")
+def is_incremental(warehouse: Warehouse) -> bool:
+    """Whether the daily flows are a sum over files, of which the manifest says which count."""
+    return warehouse.exists(tables.FILE_FLOWS) and not warehouse.read(tables.FILE_FLOWS).isEmpty()
 
 
-def _files_recorded_as(warehouse: Warehouse, status: str, files: Sequence[str]) -> set[str]:
-    recorded = _recorded_as(warehouse, status)
-    matches = named_files(warehouse.spark, files).join(recorded, "source_file", "left_semi")
-    return {row.file for row in matches.select("file").collect()}
+def counted_files(warehouse: Warehouse) -> DataFrame:
+    """The ``source_file`` of each file that the manifest lists as done."""
+    return warehouse.read_or_empty(tables.RUN_MANIFEST).where("status = 'ok'").select("source_file")
 
 
-def _refresh_totals(warehouse: Warehouse) -> None:
-    """Add up the flows of the files that are done, each from the last attempt at it."""
-    file_flows = warehouse.read_or_empty(tables.FILE_FLOWS)
+def _emptied(warehouse: Warehouse, *emptied: Table) -> dict[Table, DataFrame]:
+    return {table: literal_rows(warehouse.spark, [], table.schema) for table in emptied}
+
+
+def _totals(warehouse: Warehouse, file_flows: DataFrame) -> DataFrame:
     counted = (
         file_flows.groupBy("source_file")
         .agg(F.max("attempt").alias("attempt"))
-        .join(_recorded_as(warehouse, "ok"), "source_file", "left_semi")
+        .join(counted_files(warehouse), "source_file", "left_semi")
     )
-    totals = add_up_flows(lookup(file_flows, counted, counted.columns, "left_semi"))
+    return add_up_flows(lookup(file_flows, counted, counted.columns, "left_semi"))
+
+
+def refresh_totals(warehouse: Warehouse) -> None:
+    """Add up the flows of the files that are done, each from the last attempt at it."""
+    totals = _totals(warehouse, warehouse.read_or_empty(tables.FILE_FLOWS))
     warehouse.replace(tables.FLOWS_STAGE, totals)
 
 
-def _add_files(ledger: Ledger, warehouse: Warehouse, raw: DataFrame) -> None:
-    """A file counts from the moment that it enters the manifest.
+def record_file_flows(warehouse: Warehouse, classified: DataFrame) -> None:
+    """Store the flows of whole files as a new attempt at them, which supersedes earlier ones."""
+    (last_attempt,) = warehouse.read_or_empty(tables.FILE_FLOWS).agg(F.max("attempt")).first()
+    file_flows = sum_daily_flows(classified, ["source_file"])
+    attempt = F.lit((last_attempt or 0) + 1)
+    warehouse.append(tables.FILE_FLOWS, file_flows.withColumn("attempt", attempt))
+
+
+def stage_files(ledger: Ledger, warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """Replace the folders of the whole files in ``raw`` in all stages; return them classified."""
+    stages = _first_stages(ledger, raw)
+    stages[tables.STANDARDIZED_STAGE] = standardized = sized(stages[tables.STANDARDIZED_STAGE])
+    labeled = label_by_file(ledger, standardized)
+    if not is_small(ledger.address_types):
+        labeled = materialize(labeled)
+    stages |= {tables.LABELED_STAGE: labeled, tables.CLASSIFIED_STAGE: classify(labeled)}
+
+    def folders(rows: DataFrame) -> set[str]:
+        return {name for (name,) in rows.select(folder_name("source_file")).distinct().collect()}
+
+    delivered = folders(raw) if any(map(warehouse.partitions, stages)) else set()
+
+    def write(table: Table, rows: DataFrame) -> None:
+        if again := delivered.intersection(warehouse.partitions(table)):
+            warehouse.empty_partitions(table, again - folders(rows))
+        warehouse.replace_partitions(table, rows)
+
+    side_by_side(ledger.spark, (partial(write, *stage) for stage in stages.items()))
+    return stages[tables.CLASSIFIED_STAGE]
+
+
+def add_files(ledger: Ledger, warehouse: Warehouse, raw: DataFrame) -> None:
+    """Add or replace whole files. A file counts from the moment that it enters the manifest.
 
     Whatever is stored of it before is superseded by the next attempt, so a run may stop anywhere.
     """
-    stages = _stages(ledger, raw)
-    (last_attempt,) = warehouse.read_or_empty(tables.FILE_FLOWS).agg(F.max("attempt")).first()
-    file_flows = sum_daily_flows(stages[tables.CLASSIFIED_STAGE], ["source_file"]).withColumn(
-        "attempt", F.lit((last_attempt or 0) + 1)
-    )
-    writes = [partial(warehouse.replace_partitions, *stage) for stage in stages.items()]
-    side_by_side(ledger.spark, [partial(warehouse.append, tables.FILE_FLOWS, file_flows), *writes])
-    record_in_manifest(ledger, warehouse, raw)
-    _refresh_totals(warehouse)
+    with warehouse.changing(*OUTPUTS):
+        record_file_flows(warehouse, stage_files(ledger, warehouse, raw))
+        record_in_manifest(ledger, warehouse, raw)
+        refresh_totals(warehouse)
 
 
 def accumulate(ledger: Ledger, warehouse: Warehouse, raw: DataFrame) -> None:
     """The incremental run for a table of whole files: add each ``source_file`` not done yet."""
-    done = _recorded_as(warehouse, "ok")
-    _add_files(ledger, warehouse, lookup(raw, done, ["source_file"], "left_anti"))
+    add_files(
+        ledger, warehouse, lookup(raw, counted_files(warehouse), ["source_file"], "left_anti")
+    )
 
 
 def run_incremental_flows(
@@ -169,18 +219,20 @@ def run_incremental_flows(
     reset: bool = False,
     files_per_step: int = FILES_PER_STEP,
 ) -> None:
-    """Accumulate the matching files that are not done yet, at most ``file_limit`` of them.
+    """Accumulate the matching files that are new or were changed, at most ``file_limit`` of them.
 
-    Files that failed before are retried after the new ones. ``reset`` forgets all progress first.
+    Files that failed before are retried after the new ones. ``reset`` first empties the stages
+    and forgets all progress.
     """
     with RunLog(warehouse, "incremental flows") as log:
         if reset:
-            log.note("resetting the totals")
-            for table in (tables.RUN_MANIFEST, tables.FILE_FLOWS):
-                warehouse.rewrite(table, lambda rows: rows.where("false"))
+            log.note("resetting the stages and totals")
+            progress = (tables.RUN_MANIFEST, tables.FILE_FLOWS, tables.SEEN_FILES)
+            warehouse.replace_all(_emptied(warehouse, *OUTPUTS, *progress))
         earlier_failures = dict(warehouse.read_or_empty(tables.FAILED_FILES).collect())
         files = list_files(ledger.spark, pattern)
-        not_done = set(files) - _files_recorded_as(warehouse, "ok", files)
+        versions = versions_of(ledger.spark, files)
+        not_done = set(files) - unchanged_files(warehouse, versions, "ok")
         pending = sorted(not_done, key=lambda file: (file in earlier_failures, file))
         chosen = pending[:file_limit]
         log.note(f"{len(files)} files match {pattern}; taking {len(chosen)} of {len(pending)} open")
@@ -190,11 +242,12 @@ def run_incremental_flows(
             with scratch_scope(ledger.spark):
                 delivery = read_transfer_files(ledger.spark, step)
                 failures |= delivery.failures
-                _add_files(ledger, warehouse, delivery.rows)
-            log.note(f"added {len(step) - len(delivery.failures)} files")
+                add_files(ledger, warehouse, recognize(warehouse, delivery.hashes, versions))
+            log.note(f"added {len(delivery.hashes)} files")
         if not chosen:
-            _refresh_totals(warehouse)
+            with warehouse.changing(*OUTPUTS):
+                refresh_totals(warehouse)
 
-        all_quarantined = _files_recorded_as(warehouse, "failed", chosen)
+        all_quarantined = unchanged_files(warehouse, versions, "failed").intersection(chosen)
         failures = dict.fromkeys(all_quarantined, "no row has a known token") | failures
         _record_failures(warehouse, log, failures)

@@ -22,13 +22,19 @@ logger = logging.getLogger(__name__)
 
 
 def screen_csv_files(warehouse: Warehouse, lines: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Validate delivered CSV lines, list the failed files with reasons, and return all verdicts."""
+    """Validate delivered CSV lines, list the failed files with reasons, and return all verdicts.
+
+    Files of earlier deliveries stay on the list until they pass.
+    """
     verdicts = materialize(validate_csv_files(lines, tokens))
     reason = """IF(status = 'missing_columns',
                    'missing columns: ' || array_join(missing_columns, ', '),
                    'rows with unknown decimals: ' || unresolved_rows) AS reason"""
     failed = verdicts.where("status != 'ok'").selectExpr("file_name AS file", reason)
-    warehouse.replace(tables.CSV_FAILED_FILES, failed)
+    judged = verdicts.selectExpr("file_name AS file")
+    warehouse.rewrite(
+        tables.CSV_FAILED_FILES, lambda old: old.join(judged, "file", "left_anti").union(failed)
+    )
     return verdicts
 
 

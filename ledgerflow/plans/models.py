@@ -4,12 +4,14 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import HOUR, midnight
 from ledgerflow.ledger import Ledger
+from ledgerflow.operators.actions import side_by_side
 from ledgerflow.operators.frames import literal_rows
 from ledgerflow.risk.evaluation import ranking_quality
 from ledgerflow.risk.freeze_cases import FREEZE_FEATURES, FREEZE_HORIZON, first_marks, freeze_cases
@@ -27,7 +29,7 @@ DEFAULT_TEST_START = date(2023, 3, 1)
 
 @dataclass(frozen=True)
 class Experiment:
-    """The cases that a model learns from and those that it is tested on."""
+    """The cases that a model learns from and is tested on, and all ``cases`` that it can score."""
 
     name: str
     key: tuple[str, ...]
@@ -35,6 +37,7 @@ class Experiment:
     outcome: str
     training: DataFrame
     test: DataFrame
+    cases: DataFrame
 
     @property
     def decided_test(self) -> DataFrame:
@@ -51,7 +54,8 @@ def peg_experiment(ledger: Ledger, test_start: date = DEFAULT_TEST_START) -> Exp
     start = midnight(test_start)
     training = cases.where(F.col("hour_ts") < start - HORIZON_HOURS * HOUR)
     test = cases.where(F.col("hour_ts") >= start)
-    return Experiment("peg", ("token", "hour_ts"), PEG_FEATURES, "depeg_ahead", training, test)
+    key = ("token", "hour_ts")
+    return Experiment("peg", key, PEG_FEATURES, "depeg_ahead", training, test, cases)
 
 
 def freeze_experiment(ledger: Ledger, test_start: date = DEFAULT_TEST_START) -> Experiment:
@@ -60,7 +64,7 @@ def freeze_experiment(ledger: Ledger, test_start: date = DEFAULT_TEST_START) ->
     cutoff = midnight(test_start)
     training = freeze_cases(ledger.standardized, marks, cutoff - FREEZE_HORIZON)
     test = materialize(freeze_cases(ledger.standardized, marks, cutoff))
-    return Experiment("freeze", ("address",), FREEZE_FEATURES, "frozen", training, test)
+    return Experiment("freeze", ("address",), FREEZE_FEATURES, "frozen", training, test, test)
 
 
 EXPERIMENTS: dict[str, Callable[..., Experiment]] = {
@@ -69,6 +73,12 @@ EXPERIMENTS: dict[str, Callable[..., Experiment]] = {
 }
 
 
+def all_experiments(ledger: Ledger, test_start: date = DEFAULT_TEST_START) -> dict[str, Experiment]:
+    """Every one of the ``EXPERIMENTS``, prepared side by side."""
+    steps = (partial(prepare, ledger, test_start) for prepare in EXPERIMENTS.values())
+    return dict(zip(EXPERIMENTS, side_by_side(ledger.spark, steps), strict=True))
+
+
 def save_model(warehouse: Warehouse, name: str, model: RiskModel) -> None:
     """Store a model as one row per feature, replacing an earlier model of that name."""
     rows = [(f, w, model.means[f], model.base_log_odds, name) for f, w in model.weights.items()]
@@ -86,15 +96,19 @@ def load_model(warehouse: Warehouse, name: str) -> RiskModel:
     return RiskModel(rows[0].base_log_odds, weights, means)
 
 
+def train(experiment: Experiment) -> RiskModel:
+    """The model of the training cases whose outcome is known."""
+    decided = materialize(experiment.training.where(f"{experiment.outcome} IS NOT NULL"))
+    return RiskModel.train(decided, experiment.features, experiment.outcome)
+
+
 def train_and_test(warehouse: Warehouse, experiment: Experiment) -> RiskModel:
     """Train and save a model, then store and log how well it ranks the test cases."""
-    outcome = experiment.outcome
-    decided = materialize(experiment.training.where(f"{outcome} IS NOT NULL"))
-    model = RiskModel.train(decided, experiment.features, outcome)
+    model = train(experiment)
     save_model(warehouse, experiment.name, model)
 
     scored = model.score(experiment.test).withColumn("model", F.lit(experiment.name))
-    quality = ranking_quality(scored, ["model"], "score", outcome)
+    quality = ranking_quality(scored, ["model"], "score", experiment.outcome)
     warehouse.replace_partitions(tables.MODEL_QUALITY, quality)
     report = warehouse.read_partitions(tables.MODEL_QUALITY, [experiment.name]).first()
     logger.info("test of the %s model: %s", experiment.name, report or "no decided cases")

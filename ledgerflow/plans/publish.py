@@ -1,18 +1,17 @@
 """Loading transfers and flows into the day-partitioned tables that analysts query."""
 
 from collections.abc import Collection, Mapping
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.times import utc_date
+from ledgerflow.functions.names import folder_name
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators.frames import union_all
-from ledgerflow.operators.sizing import sized
+from ledgerflow.operators.lookup import lookup
+from ledgerflow.plans.flows import counted_files, is_incremental
 from ledgerflow.sources import tables
 from ledgerflow.sources.warehouse import Warehouse
-from ledgerflow.transfers.flows import sum_daily_flows
 from ledgerflow.transfers.standardize import extract_stable_transfers
 
 # Each published table, and the output of the flow jobs that it is loaded from.
@@ -31,20 +30,31 @@ def export_transfers(ledger: Ledger, warehouse: Warehouse) -> None:
 
 
 def stored_outputs(stages: Warehouse) -> dict[str, DataFrame]:
-    """The outputs that the flow jobs left in a warehouse, by the name of their published table."""
-    return {
+    """The complete outputs of the flow jobs in a warehouse, by the name of their published table.
+
+    Of the incremental run's stages, only the files that its manifest counts are taken.
+    """
+    outputs = {
         table.name: stages.read(stage)
         for table, stage in PUBLISHED_FROM.items()
-        if stages.exists(stage)
+        if stages.is_complete(stage)
     }
+    if is_incremental(stages):
+        counted = counted_files(stages).select(folder_name("source_file").alias("source_file"))
+        for name in outputs.keys() - {tables.DAILY_FLOWS.name}:
+            outputs[name] = lookup(outputs[name], counted, ["source_file"], "left_semi")
+    return outputs
 
 
 def publish(
     warehouse: Warehouse, outputs: Mapping[str, DataFrame], chosen: Collection[str] = PUBLISHED
 ) -> None:
-    """Replace the ``chosen`` published tables. If any output is missing, none is touched."""
+    """Replace the ``chosen`` published tables at once.
+
+    If an output is missing or unfinished, or a write fails, all of them stay as they were.
+    """
     if missing := [name for name in chosen if name not in outputs or name not in PUBLISHED]:
-        raise ValueError(f"there is no output to publish as {', '.join(missing)}")
+        raise ValueError(f"there is no complete output to publish as {', '.join(missing)}")
     warehouse.replace_all({PUBLISHED[name]: outputs[name] for name in chosen})
 
 
@@ -59,24 +69,3 @@ def daily_totals(warehouse: Warehouse) -> DataFrame:
         )
 
     return union_all(map(totals, PUBLISHED))
-
-
-def merge_late_files(warehouse: Warehouse, classified: DataFrame) -> list[date]:
-    """Merge the classified rows of newly arrived files into the published tables.
-
-    Stored transfers are never rewritten: only those rows of the files that are not stored yet are
-    appended. The flows of the days that the files touch, which are returned, are then recomputed
-    from the stored transfers. So a repeated or interrupted merge ends in the same tables.
-    """
-    arrived = sized(classified.withColumn("date", utc_date("ts")))
-    days, files = arrived.agg(F.collect_set("date"), F.collect_set("source_file")).first()
-
-    stored = warehouse.read_partitions(tables.CLASSIFIED_TRANSFERS, days)
-    merged_before = stored.where(F.col("source_file").isin(files))
-    if not merged_before.isEmpty():
-        arrived = arrived.exceptAll(merged_before.select(arrived.columns))
-    warehouse.append(tables.CLASSIFIED_TRANSFERS, arrived)
-
-    whole_days = warehouse.read_partitions(tables.CLASSIFIED_TRANSFERS, days)
-    warehouse.replace_partitions(tables.DAILY_FLOWS, sum_daily_flows(whole_days))
-    return sorted(days)

@@ -1,17 +1,32 @@
 """The batch jobs as ready-made queries: each runs in a temporary warehouse and reads it back."""
 
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.times import DEPEG_DAYS, Period
+from ledgerflow.functions.times import DAY, DEPEG_DAYS, STUDY_PERIOD, Period
 from ledgerflow.ledger import Ledger
-from ledgerflow.plans import flows, publish, risk_build
+from ledgerflow.operators.frames import literal_rows
+from ledgerflow.plans import backfill, corrections, flows, price_history, publish, risk_build
+from ledgerflow.plans.sql_guard import run_guarded
+from ledgerflow.plans.window_check import check_window
+from ledgerflow.pools.swaps import value_swaps
 from ledgerflow.quality.transfers import extent
 from ledgerflow.sources import tables
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.transfers.flows import sum_daily_flows
 
+# The depeg itself first, then the time before it and the time after it.
+BACKFILL_SLICES = (
+    Period(date(2023, 3, 10), date(2023, 3, 12)),
+    Period(STUDY_PERIOD.start, date(2023, 3, 10)),
+    Period(date(2023, 3, 12), STUDY_PERIOD.end),
+)
+
 
 def transfers_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stable tokens' transfers, exported into folders by chain, token and date."""
@@ -75,10 +90,73 @@ def daily_flows_reload(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.DAILY_FLOWS.name: sum_daily_flows(older),
     }
     publish.publish(warehouse, first_load, first_load)
-    days = publish.merge_late_files(warehouse, ledger.classify_raw(raw.where(is_new)))
+    days = corrections.merge_late_rows(ledger, warehouse, raw.where(is_new))
     return warehouse.read(tables.DAILY_FLOWS).withColumn("reloaded", F.col("date").isin(days))
 
 
 def risk_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole risk build from blocks to the feature view, with the extent of each table."""
     return risk_build.build_risk_tables(Ledger(spark, data_dir), Warehouse.temporary(spark))
+
+
+def raw_logs_backfill(
+    spark: SparkSession, data_dir: str, slices: Sequence[Period] = BACKFILL_SLICES
+) -> DataFrame:
+    """The raw log layer loaded in overlapping date slices, with its rows per day and emitter."""
+    warehouse = Warehouse.temporary(spark)
+    backfill.backfill(Ledger(spark, data_dir), warehouse, slices)
+    return backfill.describe_raw_layer(warehouse, reduce(Period.spanning, slices))
+
+
+def price_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily dollar volume per pool at prices rebuilt from the proxy timeline, and what changed."""
+    ledger, warehouse = Ledger(spark, data_dir), Warehouse.temporary(spark)
+    price_history.rebuild_price_history(ledger, warehouse)
+    earlier = value_swaps(ledger.swaps, ledger.whitelist, ledger.tokens, ledger.prices)
+    return price_history.compare_valuations(warehouse.read(tables.VALUED_SWAPS), earlier)
+
+
+def golden_window_check(
+    spark: SparkSession, data_dir: str, token: str = "alder", days: Period = DEPEG_DAYS
+) -> DataFrame:
+    """One token's depeg days built alone from the inputs, and held against the full build."""
+    ledger = Ledger(spark, data_dir)
+    return check_window(ledger, Warehouse.temporary(spark), token, days, ledger.features).report
+
+
+def sql_guarded_run(
+    spark: SparkSession, data_dir: str, token: str = "alder", days: Period = DEPEG_DAYS
+) -> DataFrame:
+    """Typical statements on the published tables, and which of them the SQL guard lets run."""
+    # A session of its own keeps the tables' names from replacing views of the caller.
+    ledger, warehouse = Ledger(spark, data_dir), Warehouse.temporary(spark.newSession())
+    warehouse.replace_all(
+        {
+            tables.CLASSIFIED_TRANSFERS: ledger.classified,
+            tables.DAILY_FLOWS: ledger.daily_flows,
+            tables.BLOCKS: ledger.blocks,
+        }
+    )
+    in_range = f"date BETWEEN '{days.start}' AND '{days.end}'"
+    transfers = f"SELECT count(*) FROM classified_transfers WHERE {in_range}"
+    submissions = {
+        "transfers": (transfers, {}),
+        "flows": (f"SELECT count(*) FROM daily_flows WHERE {in_range}", {}),
+        "block": (f"SELECT block_at_or_before(TIMESTAMP '{days.start + DAY} 00:00:00Z')", {}),
+        "unbounded": (f"SELECT count(*) FROM classified_transfers WHERE token = '{token}'", {}),
+        "either": (f"{transfers} OR token = '{token}'", {}),
+        "union": (
+            f"SELECT count(*) FROM (SELECT date FROM classified_transfers WHERE {in_range}"
+            " UNION ALL SELECT date FROM daily_flows)",
+            {},
+        ),
+        "dry_run": (transfers, {"dry_run": True}),
+        "limited": (transfers, {"max_bytes": 1}),
+    }
+    outcomes = []
+    for name, (statement, options) in submissions.items():
+        verdict = run_guarded(warehouse, statement, **options)
+        result = verdict.rows.first()[0] if verdict.rows else None
+        outcomes.append((name, verdict.status.value, result, verdict.estimated_bytes))
+    schema = "statement string, status string, result bigint, estimated_bytes bigint"
+    return literal_rows(spark, outcomes, schema)

@@ -6,6 +6,7 @@ sources that it had finished.
 
 import logging
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -23,6 +24,9 @@ from ledgerflow.quality.transfers import extent
 from ledgerflow.risk.features import build_features
 from ledgerflow.sources import tables
 from ledgerflow.sources.warehouse import Table, Warehouse
+from ledgerflow.transfers.labels import address_types
+
+_STEP_ERRORS = (Py4JJavaError, PySparkException, OSError, ValueError)
 
 
 def _stored(warehouse: Warehouse, table: Table) -> DataFrame:
@@ -57,7 +61,8 @@ def _build_swaps(ledger: Ledger, warehouse: Warehouse) -> None:
 
 
 def _build_freezes(ledger: Ledger, warehouse: Warehouse) -> None:
-    events = ledger.extract_freeze_events(ledger.logs, _stored(warehouse, tables.BLOCKS))
+    whole = replace(ledger, period=ledger.history)
+    events = whole.extract_freeze_events(_stored(warehouse, tables.BLOCKS))
     warehouse.replace(tables.FREEZE_EVENTS, events)
 
 
@@ -67,12 +72,12 @@ def _build_sanctions(ledger: Ledger, warehouse: Warehouse) -> None:
 
 def _build_view(ledger: Ledger, warehouse: Warehouse, published: bool) -> None:
     if published:
-        transfers = warehouse.read_period(tables.CLASSIFIED_TRANSFERS, ledger.period)
+        transfers, types = warehouse.read_period(tables.CLASSIFIED_TRANSFERS, ledger.period), None
     else:
-        transfers = ledger.classified
+        transfers, types = ledger.standardized, address_types(ledger.labels)
     layers = (tables.SANCTIONS, tables.FREEZE_EVENTS, tables.ORACLE_PRICES, tables.TOKENS)
     stored = [_stored(warehouse, table) for table in layers]
-    features = build_features(transfers, *stored, ledger.period)
+    features = build_features(transfers, *stored, ledger.period, types)
     publish_feature_view(warehouse.store(tables.RISK_FEATURES, features))
 
 
@@ -83,6 +88,7 @@ SOURCES: dict[str, Callable[[Ledger, Warehouse], None]] = {
     "sanctions": _build_sanctions,
 }
 STEPS = (*SOURCES, "view")
+_LOG_SOURCES = ("oracle", "swaps", "freezes")
 _VIEW_SOURCES = ("oracle", "freezes", "sanctions")
 
 # The tables in the report, and the step that builds each.
@@ -122,6 +128,7 @@ def build_risk_tables(
     view then fails too if it needs that source. The result has a row for each main table, with its
     status (``ok``, ``failed`` or ``skipped``) and what is stored in it.
 
+    Prices and freezes cover the ledger's whole history, since the features look back on them.
     With ``published``, the view reads the published classified transfers instead of the raw ones.
     """
     if unknown := set(skip) - set(STEPS):
@@ -138,13 +145,18 @@ def build_risk_tables(
                 return "failed"
             try:
                 builders[step](ledger, warehouse)
-            except (Py4JJavaError, PySparkException, OSError, ValueError) as error:
+            except _STEP_ERRORS as error:
                 log.note(f"{step} failed: {error}", logging.ERROR)
                 return "failed"
             log.note(f"built {step}")
             return "ok"
 
         _build_dimensions(ledger, warehouse)
+        if from_logs := [source for source in _LOG_SOURCES if source not in skip]:
+            try:
+                ledger = ledger.with_logs_of(from_logs, ledger.history)
+            except _STEP_ERRORS as error:
+                log.note(f"each source reads the logs by itself, as: {error}", logging.WARNING)
         outcomes = side_by_side(ledger.spark, (partial(attempt, source) for source in SOURCES))
         statuses = {"blocks": "ok", **dict(zip(SOURCES, outcomes, strict=True))}
         statuses["view"] = attempt("view", any(statuses[s] == "failed" for s in _VIEW_SOURCES))

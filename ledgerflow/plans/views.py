@@ -1,17 +1,22 @@
 """Ad hoc SQL on a warehouse: its stored tables, views derived from them, and the word decoders."""
 
 import re
-from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerflow.chain.blocks import BLOCK_LOOKUP, register_block_lookup
 from ledgerflow.compliance.freezes import blacklist_snapshot, blacklist_timeline, policy_timeline
-from ledgerflow.functions.words import register_decoders
+from ledgerflow.functions.times import Period
+from ledgerflow.functions.words import DECODERS, register_decoders
 from ledgerflow.pools.swaps import decode_swaps, stable_pool_swaps, value_swaps
 from ledgerflow.sources import tables
 from ledgerflow.sources.warehouse import Warehouse
 
 _TABLES = {table.name: table for table in tables.ALL_TABLES}
+_HISTORIES = (tables.ORACLE_PRICES.name, tables.FREEZE_EVENTS.name)
+_FIRST_DAY = date(1970, 1, 1)
 
 # Each view's function, and the tables or views that are its arguments.
 VIEWS = {
@@ -27,23 +32,42 @@ VIEWS = {
 }
 
 
-def relation(warehouse: Warehouse, name: str) -> DataFrame:
-    """A stored table or one of the ``VIEWS``."""
+def relation(warehouse: Warehouse, name: str, period: Period | None = None) -> DataFrame:
+    """A stored table or one of the ``VIEWS``; ``period`` limits those that are stored by day.
+
+    A view still sees the prices and freezes from before the period, which hold on into it.
+    """
     if name in _TABLES:
-        return warehouse.read(_TABLES[name])
+        rows = warehouse.read(_TABLES[name])
+        is_limited = period and _TABLES[name].is_by_day
+        return rows.where(F.col("date").between(period.start, period.end)) if is_limited else rows
     build, arguments = VIEWS[name]
-    return build(*(relation(warehouse, argument) for argument in arguments))
+    history = period and Period(_FIRST_DAY, period.end)
+    return build(
+        *(
+            relation(warehouse, each, history if each in _HISTORIES else period)
+            for each in arguments
+        )
+    )
+
 
+def names_in(statement: str) -> set[str]:
+    """The words of a statement, among which are all relations and functions that it uses."""
+    return set(re.findall(r"\w+", statement.lower()))
 
-def register_relations(warehouse: Warehouse, names: Collection[str]) -> None:
-    """Make the named tables and views, and the decoders, available to the session's SQL."""
-    register_decoders(warehouse.spark)
-    for name in names:
-        relation(warehouse, name).createOrReplaceTempView(name)
 
+def prepare_query(warehouse: Warehouse, statement: str, period: Period | None = None) -> DataFrame:
+    """A query that has not run yet. Any other kind of statement raises a ``ParseException``.
 
-def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Run a query. Only the relations that it names are prepared, so the others need not exist."""
-    named = set(re.findall(r"\w+", statement.lower()))
-    register_relations(warehouse, named & {*_TABLES, *VIEWS})
-    return warehouse.spark.sql(statement)
+    Only the relations and functions that it names are prepared, so the others need not exist.
+    """
+    spark = warehouse.spark
+    spark._jsparkSession.sessionState().sqlParser().parseQuery(statement)
+    named = names_in(statement)
+    if not named.isdisjoint(DECODERS):
+        register_decoders(spark)
+    if BLOCK_LOOKUP in named:
+        register_block_lookup(warehouse.read(tables.BLOCKS))
+    for name in named & {*_TABLES, *VIEWS}:
+        relation(warehouse, name, period).createOrReplaceTempView(name)
+    return spark.sql(statement)

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.ledger import Ledger
-from ledgerflow.operators.frames import union_all
+from ledgerflow.operators.frames import missing_columns, union_all
 from ledgerflow.plans import checks
 from ledgerflow.plans.flows import replace_outputs
 from ledgerflow.quality import coverage, flows, transfers
+from ledgerflow.sources.transfer_files import RAW_COLUMNS
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.transfers.csv_files import standardize_csv_files, validate_csv_files
 from ledgerflow.transfers.flows import add_up_flows, sum_daily_flows
-from ledgerflow.transfers.standardize import RAW_COLUMNS, STANDARD_COLUMNS
+from ledgerflow.transfers.standardize import ORIGIN_COLUMNS
 
 
 def stage_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,21 +25,28 @@ def stage_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.count_stages(warehouse, ledger.raw_transfers)
 
 
+def _as_delivered(ledger: Ledger) -> DataFrame:
+    """The standardized Parquet transfers, without the columns that their files lack."""
+    stored = ledger.spark.read.parquet(ledger.path("raw_transfers"), mergeSchema=True)
+    lacking = missing_columns(stored, RAW_COLUMNS)
+    return ledger.standardized.drop(*lacking, *["amount_norm"] * ("amount_raw" in lacking))
+
+
 def _report_per_input(ledger: Ledger, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
     verdicts = validate_csv_files(ledger.csv_lines, ledger.tokens)
     inputs = {
-        "parquet": ledger.standardized,
+        "parquet": _as_delivered(ledger),
         "csv": standardize_csv_files(ledger.csv_lines, verdicts, ledger.tokens),
     }
     return union_all(
-        report(rows.select(*STANDARD_COLUMNS)).select(F.lit(name).alias("input"), "*")
+        report(rows.drop(*ORIGIN_COLUMNS)).select(F.lit(name).alias("input"), "*")
         for name, rows in inputs.items()
     )
 
 
 def transfer_validity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative amounts, malformed addresses, duplicates and time range, for Parquet and CSV."""
-    return _report_per_input(Ledger(spark, data_dir), transfers.check_validity)
+    return checks.log_profiles(_report_per_input(Ledger(spark, data_dir), transfers.check_validity))
 
 
 def transfer_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

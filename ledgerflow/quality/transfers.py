@@ -1,6 +1,6 @@
 """Checks on transfers, from the raw files to the classified stage."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from ledgerflow.functions.addresses import is_well_formed
 from ledgerflow.operators.frames import union_all, with_optional_columns
 from ledgerflow.sources.tables import SCHEMA_VERSION, STANDARDIZED_STAGE
+from ledgerflow.sources.transfer_files import content_hash
 from ledgerflow.transfers.identity import TRANSFER_KEY
-from ledgerflow.transfers.standardize import RAW_COLUMNS, STANDARD_COLUMNS, with_token_metadata
+from ledgerflow.transfers.standardize import STANDARD_COLUMNS, with_token_metadata
 
 # Inside a struct, keys with a null part are counted and equal each other.
 _DISTINCT_KEYS = f"count(DISTINCT struct({', '.join(TRANSFER_KEY)}))"
@@ -43,10 +44,25 @@ def compare_stages(stages: Mapping[str, DataFrame]) -> DataFrame:
     ).selectExpr("*", "rows_lost = 0 AS equals_raw")
 
 
+def _column_profiles(present: Sequence[str], expected: Sequence[str]) -> Column:
+    """An aggregate with an entry for every expected or present column."""
+    profiles = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(name not in present).alias("is_missing"),
+            F.expr(f"avg(int(`{name}` IS NULL))" if name in present else "double(NULL)").alias(
+                "null_share"
+            ),
+        )
+        for name in dict.fromkeys([*expected, *present])
+    )
+    return F.array(*profiles).alias("profiles")
+
+
 def check_validity(standardized: DataFrame) -> DataFrame:
     """One row that counts bad amounts, malformed addresses and duplicates, with the time range.
 
-    A missing column counts as all null; ``profile_columns`` names it.
+    Its last column lists the ``profiles`` of ``profile_columns``. A missing column counts as null.
     """
     fields = StructType.fromDDL(STANDARDIZED_STAGE.schema)
     types = {field.name: field.dataType.simpleString() for field in fields}
@@ -63,23 +79,13 @@ def check_validity(standardized: DataFrame) -> DataFrame:
         F.expr("min(ts) AS min_ts"),
         F.expr("max(ts) AS max_ts"),
         F.expr("avg(int(ts IS NULL)) AS null_ts_share"),
+        _column_profiles(standardized.columns, STANDARD_COLUMNS),
     )
 
 
 def profile_columns(df: DataFrame, expected: tuple[str, ...] = STANDARD_COLUMNS) -> DataFrame:
     """For every expected or present column: whether it is missing, and its share of nulls."""
-    present = df.columns
-    profiles = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(name not in present).alias("is_missing"),
-            F.expr(f"avg(int(`{name}` IS NULL))" if name in present else "double(NULL)").alias(
-                "null_share"
-            ),
-        )
-        for name in dict.fromkeys([*expected, *present])
-    )
-    return df.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return df.agg(_column_profiles(df.columns, expected)).select(F.inline("profiles"))
 
 
 def find_duplicates(raw: DataFrame) -> DataFrame:
@@ -122,13 +128,7 @@ def most_frequent_classes(classified: DataFrame, size: int = 5) -> DataFrame:
 
 
 def describe_files(raw: DataFrame, tokens: DataFrame) -> DataFrame:
-    """One manifest row per ``source_file``: counts, extent, content hash and schema version.
-
-    The hash digests the sum of the rows' hashes, so it ignores their order but not a repeat.
-    """
-    # A hash skips null inputs, so the flags tell a value from the same value in the next column.
-    content = ", ".join(f"{name}, {name} IS NULL" for name in RAW_COLUMNS)
-    row_hashes = f"sum(CAST(xxhash64({content}) AS DECIMAL(28,0)))"
+    """One manifest row per ``source_file``: counts, extent, content hash and schema version."""
     return (
         with_token_metadata(raw, tokens)
         .groupBy("source_file")
@@ -138,7 +138,7 @@ def describe_files(raw: DataFrame, tokens: DataFrame) -> DataFrame:
             F.expr("count(decimals) AS good_rows"),
             F.expr("count(*) - count(decimals) AS quarantined_rows"),
             *extent(),
-            F.expr(f"sha2(concat(count(*), ':', {row_hashes}), 256) AS content_hash"),
+            content_hash().alias("content_hash"),
             F.lit(SCHEMA_VERSION).alias("schema_version"),
         )
     )

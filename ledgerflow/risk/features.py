@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.decimals import MONEY, peg_deviation_bps
-from ledgerflow.functions.times import Period, midnight, utc_date
+from ledgerflow.functions.times import STUDY_PERIOD, Period, midnight, utc_date
 from ledgerflow.operators.lookup import lookup, lookup_roles
 from ledgerflow.operators.sizing import broadcast_config
+from ledgerflow.operators.skew import key_sample
 from ledgerflow.oracles.prices import prices_as_of
 from ledgerflow.pools.liquidity import with_pool_state
-from ledgerflow.transfers.identity import PARTIES, TRANSFER_KEY, distinct_transfers, stable_tokens
+from ledgerflow.transfers.classify import classify
+from ledgerflow.transfers.identity import PARTIES, TRANSFER_KEY, stable_tokens
 
 _TRANSFER_DETAILS = (
     "block_number",
@@ -28,37 +30,48 @@ _TRANSFER_DETAILS = (
 
 
 def in_feature_range(transfers: DataFrame, period: Period) -> DataFrame:
-    """The transfers from the first instant of the period's first day through that of its last."""
-    return transfers.where(F.col("ts").between(midnight(period.start), midnight(period.end)))
-
-
-def _address_risks(sanctions: DataFrame, freeze_events: DataFrame) -> DataFrame:
-    """One row per address, so that many list entries or events cannot multiply a transfer."""
-    listed = sanctions.selectExpr("address", "true AS sanctioned")
-    frozen = freeze_events.selectExpr("subject AS address", "block_number AS first_freeze")
-    return (
-        listed.unionByName(frozen, allowMissingColumns=True)
-        .groupBy("address")
-        .agg(F.max("sanctioned").alias("sanctioned"), F.min("first_freeze").alias("first_freeze"))
+    """The transfers of the period's whole days.
+
+    Only the default, the study's own feature view, closes at the first instant of its last day.
+    """
+    if period is STUDY_PERIOD:
+        return transfers.where(F.col("ts").between(midnight(period.start), midnight(period.end)))
+    return transfers.where(period.contains("ts"))
+
+
+def _address_facts(
+    sanctions: DataFrame, freeze_events: DataFrame, types: DataFrame | None
+) -> DataFrame:
+    """One row per address, so that each party takes one join and no entry multiplies a transfer."""
+    facts = sanctions.selectExpr("address", "true AS sanctioned").unionByName(
+        freeze_events.selectExpr("subject AS address", "block_number AS first_freeze"),
+        allowMissingColumns=True,
     )
+    if types is not None:
+        facts = facts.unionByName(types, allowMissingColumns=True)
+    return facts.groupBy("address").agg(*(F.min(name).alias(name) for name in facts.columns[1:]))
 
 
 def build_features(
-    classified: DataFrame,
+    transfers: DataFrame,
     sanctions: DataFrame,
     freeze_events: DataFrame,
     prices: DataFrame,
     tokens: DataFrame,
     period: Period,
+    types: DataFrame | None = None,
 ) -> DataFrame:
     """Exactly one row per transfer, with its sanctions, freeze and peg features.
 
     ``direct_sanctions_risk``: a party was ever on a sanctions list. ``freeze_event_risk``: a party
     had any freeze event up to this block. ``oracle_deviation_bps``: how far a stable token's last
     known price was from its peg. ``liquidity_risk_score`` is left null; ``score_risks`` fills it.
+
+    The transfers are classified ones, or standardized ones if the address ``types`` are given.
+    Freezes and prices must reach back before the period.
     """
     transfers = (
-        in_feature_range(classified, period)
+        in_feature_range(transfers, period)
         .join(broadcast_config(stable_tokens(tokens)), "token", "left")
         .withColumnsRenamed({"ts": "block_timestamp_utc", "feed_symbol": "symbol"})
     )
@@ -66,10 +79,14 @@ def build_features(
     deviations = prices_as_of(transfers, prices).select(
         *instant, peg_deviation_bps("price_scaled").alias("oracle_deviation_bps")
     )
-    unique = distinct_transfers(transfers, *_TRANSFER_DETAILS, "symbol")
-    priced = lookup(unique, deviations, instant, like=transfers)
-    risks = _address_risks(sanctions, freeze_events)
-    return lookup_roles(priced, risks, "address", PARTIES, like=transfers).selectExpr(
+    sample = key_sample(transfers, [*instant, *PARTIES.values()])
+    # Copies agree in every column. Grouping by all lets a filter on any of them reach the scan.
+    details = [name for name in _TRANSFER_DETAILS if name in transfers.columns]
+    unique = transfers.select(*TRANSFER_KEY, *details, "symbol").distinct()
+    priced = lookup(unique, deviations, instant, like=sample)
+    facts = _address_facts(sanctions, freeze_events, types)
+    described = lookup_roles(priced, facts, "address", PARTIES, like=sample)
+    return (described if types is None else classify(described)).selectExpr(
         *TRANSFER_KEY,
         *_TRANSFER_DETAILS,
         "(from_sanctioned OR to_sanctioned) IS TRUE AS direct_sanctions_risk",
@@ -154,5 +171,9 @@ def select_training_rows(
 ) -> DataFrame:
     """One token's rows within a period or since an instant, such as ``months_before`` now."""
     in_time = when.contains(ts) if isinstance(when, Period) else F.col(ts) >= when
+    if "date" in rows.columns:
+        # Only a condition on the partition column spares a stored table's other days.
+        days = when if isinstance(when, Period) else Period.since(when.astimezone(UTC).date())
+        in_time &= F.col("date").between(days.start, days.end)
     rows = rows.where((F.col("token") == token) & in_time)
     return rows if category is None else rows.where(F.col("category") == category)

@@ -14,7 +14,7 @@ from ledgerflow.oracles.series import find_depeg_episodes
 from ledgerflow.plans import models
 from ledgerflow.plans.risk_build import publish_feature_view
 from ledgerflow.pools.liquidity import token_pool_states
-from ledgerflow.risk import evaluation, features, signals
+from ledgerflow.risk import evaluation, features, policies, signals
 from ledgerflow.risk.features import DEFAULT_WEIGHTS, RiskWeights
 from ledgerflow.sources import tables
 from ledgerflow.sources.warehouse import Warehouse
@@ -51,7 +51,7 @@ def risk_scores(
 def risk_score_replay(spark: SparkSession, data_dir: str, days: Period = DEPEG_MONTH) -> DataFrame:
     """Daily mean and peak risk scores per token in a depeg month, to see that the scores react."""
     ledger = Ledger(spark, data_dir)
-    transfers = ledger.classify_raw(ledger.raw_transfers.where(days.contains("ts")))
+    transfers = ledger.standardized.where(days.contains("ts"))
     return features.daily_scores(_scored(ledger, ledger.features_of(transfers), DEFAULT_WEIGHTS))
 
 
@@ -66,8 +66,9 @@ def training_extract(
     """A training table cut from the features: one token's pool transfers of the last year."""
     ledger, since = Ledger(spark, data_dir), features.months_before(run_time, months_back)
     # A transfer's features don't depend on other transfers, so the cut can come first.
-    wanted = features.select_training_rows(ledger.classified, token, since, category, ts="ts")
-    return Warehouse.temporary(spark).store(tables.TRAINING_SET, ledger.features_of(wanted))
+    recent = features.select_training_rows(ledger.standardized, token, since, ts="ts")
+    wanted = features.select_training_rows(ledger.features_of(recent), token, since, category)
+    return Warehouse.temporary(spark).store(tables.TRAINING_SET, wanted)
 
 
 def peg_hourly_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +87,15 @@ def alert_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.lead_times(find_depeg_episodes(ledger.prices, ledger.tokens), ledger.peg_signals)
 
 
+def alert_policy_tuning(
+    spark: SparkSession, data_dir: str, grid: policies.PolicyGrid = policies.DEFAULT_GRID
+) -> DataFrame:
+    """Warning policies with persistence and cooldown, ranked by depegs caught and false alerts."""
+    ledger = Ledger(spark, data_dir)
+    episodes = find_depeg_episodes(ledger.prices, ledger.tokens)
+    return policies.rank_policies(ledger.peg_signals, episodes, grid)
+
+
 def _test_scores(spark: SparkSession, experiment: models.Experiment) -> DataFrame:
     model = models.train_and_test(Warehouse.temporary(spark), experiment)
     return model.score(experiment.decided_test).select(*experiment.key, experiment.outcome, "score")

@@ -71,6 +71,16 @@ def hourly_signals(activity: DataFrame, prices: DataFrame, tokens: DataFrame) ->
     )
 
 
+def hours_before(episodes: DataFrame, look_back: timedelta) -> DataFrame:
+    """Each episode's ``token`` and ``start_ts``, once for each whole hour that it looks back on."""
+    return (
+        episodes.select("token", "start_ts", shift_time("start_ts", -look_back).alias("earliest"))
+        .withColumn("earliest", ceil_time("earliest", HOUR))
+        .withColumn("hour_ts", F.explode_outer(time_steps("earliest", "start_ts", HOUR)))
+        .drop("earliest")
+    )
+
+
 def lead_times(
     episodes: DataFrame,
     signals: DataFrame,
@@ -82,9 +92,7 @@ def lead_times(
         "token", "hour_ts", "hour_ts AS alert_ts"
     )
     return (
-        episodes.select("token", "start_ts", shift_time("start_ts", -look_back).alias("earliest"))
-        .withColumn("earliest", ceil_time("earliest", HOUR))
-        .withColumn("hour_ts", F.explode_outer(time_steps("earliest", "start_ts", HOUR)))
+        hours_before(episodes, look_back)
         .join(alerts, ["token", "hour_ts"], "left")
         .groupBy("token", "start_ts")
         .agg(F.count("alert_ts").alias("alert_hours"), F.min("alert_ts").alias("first_alert_ts"))

@@ -1,7 +1,7 @@
 """Listing, naming and reading delivered files, in batches or as a stream."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -48,6 +48,19 @@ def named_files(spark: SparkSession, files: Iterable[str]) -> DataFrame:
     return listing.withColumn("source_file", source_name("file"))
 
 
+def file_versions(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Each listed ``file`` with a ``version`` that changes when it is written again.
+
+    Only the listing is read. Empty files have no row.
+    """
+    if not files:
+        return literal_rows(spark, [], "file string, version string")
+    listing = spark.read.format("binaryFile").load(list(map(literal_path, files)))
+    return listing.selectExpr(
+        "_metadata.file_path AS file", "length || '@' || unix_micros(modificationTime) AS version"
+    )
+
+
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """Text files as ``file_name``, ``line_no`` from 1 and ``line_text``; large files are split.
 

@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,10 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
-    return context.getCheckpointDir()
+    # A local session is a single process, which shares this machine's folders with itself.
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def _application_folder(spark: SparkSession) -> str:

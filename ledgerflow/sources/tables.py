@@ -10,7 +10,7 @@ from ledgerflow.sources.inputs import INPUT_SCHEMAS
 from ledgerflow.sources.warehouse import Partitions, Table
 
 # Recorded in the run manifest. Raise it when the columns of a transfer table change.
-SCHEMA_VERSION = "1"
+SCHEMA_VERSION = "2"
 SNAPSHOT_BUCKETS = 16
 
 _RAW = (
@@ -27,6 +27,7 @@ _CLASSIFIED = f"{_LABELED}, category string, direction string"
 _FLOW_KEY = "date date, chain string, token string, category string, direction string"
 _FLOWS = f"{_FLOW_KEY}, tx_count bigint, total_amount double"
 _LOG = "block_number bigint, block_timestamp_utc timestamp, tx_hash string, log_index bigint"
+_PAYLOAD = "topics array<string>, data string"
 _INTERVAL = "from_block bigint, to_block_excl bigint, from_ts timestamp, to_ts_excl timestamp"
 _FEATURES = (
     "tx_hash string, log_index bigint, block_number bigint, block_timestamp_utc timestamp,"
@@ -46,11 +47,26 @@ def _by_day(name: str, schema: str, ts: str, cluster_by: tuple[str, ...] = ()) -
     return Table(name, f"{schema}, date date", ("date",), cluster_by, derived=day)
 
 
+def _logs_by_day(name: str, schema: str, cluster_by: str) -> Table:
+    return _by_day(name, schema, "block_timestamp_utc", (cluster_by,))
+
+
 def _by_file(name: str, schema: str, partitions: Partitions, file: str = "source_file") -> Table:
     folder = {"source_file": lambda: folder_name(file)}
     return Table(name, f"{schema}, source_file string", ("source_file",), (), partitions, folder)
 
 
+def freeze_snapshot(buckets: int) -> Table:
+    """The blacklist states, in as many partitions as keep a rewrite of one cheap."""
+    return Table(
+        "freeze_snapshot",
+        "token string, subject string, is_blacklisted boolean, last_update_block bigint,"
+        " log_index bigint, tx_hash string, bucket bigint",
+        ("bucket",),
+        derived={"bucket": lambda: F.pmod(F.xxhash64("subject"), buckets)},
+    )
+
+
 # Export of raw transfers.
 TRANSFER_EXTRACT = Table("stable_transfers", f"chain string, token string, date date, {_RAW}")
 TRANSFER_EXPORT = Table("export", TRANSFER_EXTRACT.schema, ("chain", "token", "date"))
@@ -65,6 +81,9 @@ FILE_FLOWS = Table("stage_file_flows", f"{_FLOWS}, source_file string, attempt b
 
 # Bookkeeping of the flow jobs.
 FAILED_FILES = Table("failed_files", "file string, reason string")
+SEEN_FILES = Table(
+    "seen_files", "file string, version string, source_file string, content_hash string"
+)
 RUN_LOG = Table("run_log", "logged_at timestamp, job string, level string, message string")
 RUN_MANIFEST = Table(
     "run_manifest",
@@ -81,7 +100,9 @@ CSV_FAILED_FILES = Table("csv_failed_files", FAILED_FILES.schema)
 CSV_REJECTED_LINES = Table("csv_rejected_lines", INPUT_SCHEMAS["transfer_csv_lines"])
 
 # Published transfers and flows.
-STANDARDIZED_TRANSFERS = _by_day("std_token_transfers", _STANDARD, "ts", _PARTIES)
+STANDARDIZED_TRANSFERS = _by_day(
+    "std_token_transfers", f"{_STANDARD}, source_file string", "ts", _PARTIES
+)
 CLASSIFIED_TRANSFERS = _by_day(
     "classified_transfers", f"{_CLASSIFIED}, source_file string", "ts", _PARTIES
 )
@@ -113,20 +134,28 @@ SANCTIONS = Table("dim_sanctions_offchain", _SANCTIONS)
 SANCTIONS_LISTING = Table("sanctioned_addresses", _SANCTIONS, cluster_by=("address",))
 
 # The raw layer: logs as extracted.
-ORACLE_UPDATE_LOGS = Table("fact_oracle_prices_raw", f"feed_address string, {_LOG}, data string")
-ORACLE_LOGS = Table(
+ORACLE_UPDATE_LOGS = _logs_by_day(
+    "fact_oracle_prices_raw", f"feed_address string, {_LOG}, data string", "feed_address"
+)
+ORACLE_LOGS = _logs_by_day(
     "fact_oracle_prices_raw_all",
     f"feed_address string, {_LOG}, topic0 string, data string, data_bytes binary",
+    "feed_address",
 )
-SWAP_LOGS = _by_day(
-    "fact_swaps_raw",
-    f"pool_address string, {_LOG}, topics array<string>, data string",
-    "block_timestamp_utc",
-    ("pool_address",),
+SWAP_LOGS = _logs_by_day(
+    "fact_swaps_raw", f"pool_address string, {_LOG}, {_PAYLOAD}", "pool_address"
 )
-FREEZE_EVENTS = Table(
+FREEZE_EVENTS = _logs_by_day(
     "fact_freeze_events",
     f"token string, event_sig string, subject string, action string, policy_action string, {_LOG}",
+    "subject",
+)
+AGGREGATOR_LOGS = _by_day(
+    "fact_aggregator_logs", INPUT_SCHEMAS["event_logs"], "block_timestamp", ("address",)
+)
+BACKFILLED_SLICES = Table(
+    "backfilled_slices",
+    "table_name string, slice_no bigint, first_day date, last_day date, load_no bigint",
 )
 
 # The decoded layer.
@@ -137,10 +166,28 @@ ORACLE_PRICES = _by_day(
     "block_timestamp_utc",
     ("symbol",),
 )
+PRICE_HISTORY = _logs_by_day(
+    "fact_price_history",
+    f"proxy string, symbol string, aggregator string, event_kind string, {_LOG},"
+    " answer_raw decimal(38,0), updated_at_raw decimal(38,0), price_scaled decimal(38,9)",
+    "symbol",
+)
+VALUED_SWAPS = _logs_by_day(
+    "fact_swaps_usd",
+    "pool string, block_timestamp_utc timestamp, tx_hash string, log_index bigint,"
+    " amount0 decimal(38,0), amount1 decimal(38,0), price_token1_per_token0 double,"
+    " token0_price_usd decimal(38,9), token1_price_usd decimal(38,9),"
+    " amount0_norm decimal(38,9), amount1_norm decimal(38,9),"
+    " amount0_usd decimal(38,9), amount1_usd decimal(38,9), notional_usd decimal(38,9)",
+    "pool",
+)
 
 # The feature layer.
 RISK_FEATURES = _by_day("v_prs_crs_features", _FEATURES, "block_timestamp_utc", ("token",))
 TRAINING_SET = Table("training_set", _FEATURES)
+FEATURE_DIFFERENCES = _by_day(
+    "feature_differences", f"build string, {_FEATURES}", "block_timestamp_utc"
+)
 
 # Tables kept by the streams, which also append to the published classified transfers.
 STREAMED_DAILY_FLOWS = replace(DAILY_FLOWS, name="streamed_daily_flows")
@@ -148,10 +195,9 @@ QUARANTINED_TRANSFERS = _by_day(
     "quarantined_transfers", f"{_RAW}, reason string, source_file string", "ts"
 )
 FLOW_TRANSACTIONS = Table(
-    "flow_transactions",
-    f"{_FLOW_KEY}, tx_hash string, amount double, is_first boolean, batch_id bigint",
-    ("date",),
+    "flow_transactions", f"{_FLOW_KEY}, tx_hash string, batch_id bigint", ("date",)
 )
+BATCH_FLOWS = Table("batch_flows", f"{_FLOWS}, batch_id bigint", ("date",), partitions="small")
 POOL_OUTFLOWS = _by_day(
     "pool_outflows",
     "tx_hash string, log_index bigint, ts timestamp, token string, amount_norm double",
@@ -173,12 +219,30 @@ RISK_ALERTS = _by_day(
     " reason string",
     "ts",
 )
-FREEZE_SNAPSHOT = Table(
-    "freeze_snapshot",
-    "token string, subject string, is_blacklisted boolean, last_update_block bigint, bucket bigint",
-    ("bucket",),
-    derived={"bucket": lambda: F.expr(f"pmod(xxhash64(subject), {SNAPSHOT_BUCKETS})")},
+SIGNING_DECISIONS = _by_day(
+    "signing_decisions",
+    "tx_hash string, log_index bigint, ts timestamp, token string, signal_hour timestamp,"
+    " peg_score double, freeze_score double, risk_source string, warn boolean,"
+    " seconds_to_decision double",
+    "ts",
+)
+DELIVERED_LOGS = _logs_by_day(
+    "delivered_logs", f"source string, emitter string, {_LOG}, {_PAYLOAD}", "emitter"
+)
+PENDING_LOGS = Table(
+    "pending_logs",
+    "source string, emitter string, block_number bigint, tx_hash string, log_index bigint,"
+    f" {_PAYLOAD}",
+)
+ARRIVED_BLOCKS = Table(
+    "arrived_blocks",
+    "block_number bigint, block_timestamp_utc timestamp, million bigint",
+    ("million",),
+    derived={"million": lambda: F.expr("block_number DIV 1000000")},
 )
+PENDING_FREEZES = replace(PENDING_LOGS, name="pending_freezes")
+FREEZE_BLOCKS = replace(ARRIVED_BLOCKS, name="freeze_blocks")
+FREEZE_SNAPSHOT = freeze_snapshot(SNAPSHOT_BUCKETS)
 LATEST_PRICES = Table("latest_prices", f"symbol string, price_scaled decimal(38,9), {_LOG}")
 
 # Trained models, and how they did on their test cases.

@@ -6,7 +6,7 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.names import source_name
@@ -19,6 +19,16 @@ from ledgerflow.sources.inputs import INPUT_SCHEMAS
 REQUIRED_COLUMNS = ("ts", "tx_hash", "from_addr", "to_addr", "amount_raw", "block_number")
 SHORT_NAMES = {"from_addr": "from", "to_addr": "to", "block_number": "block"}
 OPTIONAL_COLUMNS = ("log_index", "token_address", "token", "decimals")
+RAW_COLUMNS = (
+    "ts",
+    "tx_hash",
+    "log_index",
+    "token_address",
+    "from_addr",
+    "to_addr",
+    "amount_raw",
+    "block_number",
+)
 
 _FILE_SCHEMA = (
     "ts timestamp, tx_hash string, from_addr string, to_addr string, amount_raw string,"
@@ -29,19 +39,28 @@ _FILE_SCHEMA = (
 
 @dataclass(frozen=True)
 class Delivery:
-    """The rows of the usable files, and for each other file the reason why it isn't."""
+    """The rows of the usable files, the ``content_hash`` of each, and what ails the others."""
 
     rows: DataFrame
+    hashes: dict[str, str]
     failures: dict[str, str]
 
 
+def content_hash() -> Column:
+    """An aggregate that digests raw transfers. It ignores their order, but not a repeat."""
+    # A hash skips null inputs, so the flags tell a value from the same value in the next column.
+    content = ", ".join(f"{name}, {name} IS NULL" for name in RAW_COLUMNS)
+    row_hashes = f"sum(CAST(xxhash64({content}) AS DECIMAL(28,0)))"
+    return F.expr(f"sha2(concat(count(*), ':', {row_hashes}), 256)")
+
+
 def _either_name(column: str) -> str:
     return f"coalesce({column}, `{SHORT_NAMES[column]}`)" if column in SHORT_NAMES else column
 
 
-def _raw_transfers(scan: DataFrame) -> DataFrame:
+def _raw_transfers(scan: DataFrame, *extra: Column) -> DataFrame:
     columns = (F.expr(f"{_either_name(c)} AS {c}") for c in REQUIRED_COLUMNS + OPTIONAL_COLUMNS)
-    return scan.select(*columns, source_name("_metadata.file_path").alias("source_file"))
+    return scan.select(*columns, source_name("_metadata.file_path").alias("source_file"), *extra)
 
 
 def _scan(spark: SparkSession, files: Sequence[str], skip_damage: bool) -> DataFrame:
@@ -49,17 +68,29 @@ def _scan(spark: SparkSession, files: Sequence[str], skip_damage: bool) -> DataF
     return reader.parquet(*map(literal_path, files))
 
 
-def _plainly_sound(spark: SparkSession, files: Sequence[str]) -> set[str]:
-    """The files that decode to their last row and have every required column filled."""
-    by_file = _scan(spark, files, skip_damage=True).groupBy("_metadata.file_path")
-    required = ", ".join(f"count({_either_name(column)})" for column in REQUIRED_COLUMNS)
-    optional = ", ".join(f"count({column})" for column in OPTIONAL_COLUMNS)
-    decoded = by_file.agg(
-        F.expr(f"greatest(count(*), {optional}) AS count"), F.expr(f"least({required}) AS filled")
+def _decode(spark: SparkSession, files: Sequence[str], skip_damage: bool) -> DataFrame:
+    """Per file, the rows that decode, their hash, and whether every required column is filled."""
+    columns = (f"{_either_name(name)} AS {name}" for name in REQUIRED_COLUMNS + OPTIONAL_COLUMNS)
+    return (
+        _scan(spark, files, skip_damage)
+        .selectExpr("_metadata.file_path", *columns)
+        .groupBy("file_path")
+        .agg(
+            F.greatest(F.count("*"), *map(F.count, OPTIONAL_COLUMNS)).alias("count"),
+            (F.least(*map(F.count, REQUIRED_COLUMNS)) > 0).alias("is_filled"),
+            content_hash().alias("content_hash"),
+        )
     )
-    # A bare count comes from the footers, while counting columns stops at the first damaged page.
-    whole = decoded.where("filled > 0").join(by_file.count(), ["file_path", "count"])
-    return {row.file_path for row in whole.select("file_path").collect()}
+
+
+def _whole_files(spark: SparkSession, files: Sequence[str]) -> list[Row]:
+    """The files that decode to their last row. If none is damaged, that takes a single pass."""
+    try:
+        return _decode(spark, files, skip_damage=False).collect()
+    except (Py4JJavaError, PySparkException):
+        # A bare count comes from the footers, while decoding stops at the first damaged page.
+        promised = _scan(spark, files, skip_damage=True).groupBy("_metadata.file_path").count()
+        return _decode(spark, files, skip_damage=True).join(promised, promised.columns).collect()
 
 
 def _diagnose(spark: SparkSession, uri: str) -> str | None:
@@ -82,22 +113,34 @@ def read_transfer_files(spark: SparkSession, files: Sequence[str]) -> Delivery:
     One distributed pass clears the sound files; only the rest are looked at one by one.
     The rows name their file in ``source_file``.
     """
-    sound = _plainly_sound(spark, files) if files else set()
+    whole = _whole_files(spark, files) if files else []
+    sound = {file.file_path for file in whole if file.is_filled}
     doubtful = [uri for uri in files if uri not in sound]
     reasons = side_by_side(spark, (partial(_diagnose, spark, uri) for uri in doubtful))
     failures = {uri: reason for uri, reason in zip(doubtful, reasons, strict=True) if reason}
-    usable = [uri for uri in files if uri not in failures]
-    if not usable:
-        return Delivery(literal_rows(spark, [], INPUT_SCHEMAS["raw_transfers"]), failures)
-    return Delivery(_raw_transfers(_scan(spark, usable, skip_damage=False)), failures)
+    found = {file.file_path: file.content_hash for file in whole}
+    hashes = {uri: found.get(uri, "") for uri in files if uri not in failures}
+    return Delivery(scan_transfer_files(spark, list(hashes)), hashes, failures)
 
 
-def read_all_transfers(spark: SparkSession, pattern: str) -> DataFrame:
-    """The rows of all matching files; unusable ones raise a ``ValueError`` with the reasons."""
+def scan_transfer_files(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The rows of files that are known to be usable."""
+    if not files:
+        return literal_rows(spark, [], INPUT_SCHEMAS["raw_transfers"])
+    return _raw_transfers(_scan(spark, files, skip_damage=False))
+
+
+def read_whole_delivery(spark: SparkSession, pattern: str) -> Delivery:
+    """All matching files; unusable ones raise a ``ValueError`` with the reasons."""
     delivery = read_transfer_files(spark, require_files(spark, pattern))
     if delivery.failures:
         raise ValueError("; ".join(f"{uri}: {why}" for uri, why in delivery.failures.items()))
-    return delivery.rows
+    return delivery
+
+
+def read_all_transfers(spark: SparkSession, pattern: str) -> DataFrame:
+    """The rows of ``read_whole_delivery``."""
+    return read_whole_delivery(spark, pattern).rows
 
 
 def stream_transfer_files(spark: SparkSession, pattern: str, files_per_batch: int) -> DataFrame:
@@ -108,5 +151,6 @@ def stream_transfer_files(spark: SparkSession, pattern: str, files_per_batch: in
     """
     identified = "ts IS NOT NULL AND tx_hash IS NOT NULL AND log_index IS NOT NULL"
     complaint = "raise_error('a row lacks ts, tx_hash or log_index in ' || source_file)"
-    rows = _raw_transfers(stream_files(spark, pattern, _FILE_SCHEMA, files_per_batch))
+    arrival = F.expr("_metadata.file_modification_time AS arrived_at")
+    rows = _raw_transfers(stream_files(spark, pattern, _FILE_SCHEMA, files_per_batch), arrival)
     return rows.where(f"IF({identified}, true, {complaint})")

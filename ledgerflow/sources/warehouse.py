@@ -1,10 +1,18 @@
-"""A folder of tables, written so that a repeated or interrupted job never doubles a row."""
+"""A folder of tables, written so that a repeated or interrupted job never doubles or loses a row.
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+A table has two folders and uses one at a time. A replacement is written to the other one, and takes
+effect, for all tables of a load at once, when the load's empty marker file appears. Until then the
+old rows stay readable, and a load that fails leaves nothing to clean up.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
+from datetime import date
 from functools import partial
 from threading import Lock
 from typing import Literal, Self
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +30,7 @@ from ledgerflow.sources.scratch import materialize, scratch_path
 Partitions = Literal["large", "small", "as_read"]
 
 _MARKER = "_ledgerflow_warehouse"
+_FOLDER_SUFFIXES = ("", ".alt")
 _claiming = Lock()
 
 
@@ -32,7 +41,8 @@ class Table:
     ``derived`` computes partition columns from the columns of the written rows.
     ``partitions`` says what a partition holds: any number of rows (``large``), a bounded summary
     that belongs in one file (``small``), or the rows of one input file, which are already
-    together (``as_read``).
+    together (``as_read``). ``spread`` replaces that rule for dealing rows to the writing tasks,
+    and ``max_file_rows``, unless it is 0, limits a file.
     """
 
     name: str
@@ -41,6 +51,24 @@ class Table:
     cluster_by: tuple[str, ...] = ()
     partitions: Partitions = "large"
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict, compare=False)
+    spread: Callable[[DataFrame], DataFrame] | None = field(default=None, compare=False)
+    max_file_rows: int = 0
+
+    @property
+    def is_by_day(self) -> bool:
+        """Whether each UTC day is a partition."""
+        return self.partition_by == ("date",)
+
+    def with_derived(self, rows: DataFrame) -> DataFrame:
+        """The rows with this table's derived columns."""
+        return rows.withColumns({name: derive() for name, derive in self.derived.items()})
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The rows in exactly this table's columns and types."""
+        schema = StructType.fromDDL(self.schema)
+        rows = self.with_derived(rows)
+        require_columns(rows, schema.names, f"the rows for {self.name}")
+        return rows.to(schema)
 
 
 def partitions_of(table: Table, rows: DataFrame) -> list:
@@ -65,9 +93,14 @@ class Warehouse:
         """An empty warehouse on shared storage that lasts as long as the application."""
         return cls(spark, scratch_path(spark))
 
+    def apart(self, name: str) -> Self:
+        """A warehouse within this one, for outputs that must not be taken for the full ones."""
+        self._claim_root()
+        return replace(self, root=f"{self.root}/apart/{name}")
+
     def path(self, table: Table) -> str:
-        """The table's folder."""
-        return f"{self.root}/{table.name}"
+        """The folder that holds the table's rows at present."""
+        return self._folder(table, self._generation(table))
 
     def checkpoint_path(self, stream: str) -> str:
         """The folder in which a stream records how far it has filled these tables."""
@@ -79,8 +112,18 @@ class Warehouse:
         return Location(self.spark, self.path(table)).exists()
 
     def is_complete(self, table: Table) -> bool:
-        """Whether the last ``replace`` of the table ran to its end."""
-        return Location(self.spark, f"{self.path(table)}/_SUCCESS").exists()
+        """Whether the table was replaced whole, or the last job ``changing`` it ran to its end."""
+        return self._state(self.path(table)).read_text() == "complete"
+
+    @contextmanager
+    def changing(self, *changed: Table) -> Iterator[None]:
+        """Mark tables as incomplete while a job of several steps changes them in place."""
+        self._claim_root()
+        for table in changed:
+            self._state(self.path(table)).write_text("changing")
+        yield
+        for table in changed:
+            self._state(self.path(table)).write_text("complete")
 
     def stored_bytes(self, table: Table) -> int:
         """The size of the table's files."""
@@ -88,9 +131,18 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The whole table; raises ``FileNotFoundError`` if it was never written."""
-        if not self.exists(table):
-            raise FileNotFoundError(f"there is no table {table.name} in {self.root}")
-        return self._load(table, [self.path(table)])
+        folder = self._existing_folder(table)
+        return self._load(table, folder, [folder])
+
+    def read_as_stored(self, table: Table) -> DataFrame:
+        """The whole table with the columns that its files have, not those that it should have."""
+        declared = self.read_or_empty(table)
+        if not declared.inputFiles():
+            return declared
+        options = {**READ_OPTIONS[self.file_format], "mergeSchema": True}
+        found = self.spark.read.load(self.path(table), self.file_format, **options)
+        types = {name: kind for name, kind in declared.dtypes if name in found.columns}
+        return found.withColumns({name: found[name].try_cast(kind) for name, kind in types.items()})
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The whole table, or no rows if it was never written."""
@@ -102,28 +154,43 @@ class Warehouse:
         """The days of a table stored by day. A read without a date range is refused."""
         if period is None:
             raise ValueError(f"reading {table.name} requires a date range")
-        if not self.exists(table):
-            raise FileNotFoundError(f"there is no table {table.name} in {self.root}")
-        return self.read_partitions(table, period.days())
+        self._existing_folder(table)
+        return self.read_partitions(table, self.stored_days(table, period))
+
+    def partitions(self, table: Table) -> list[str]:
+        """The values of the partitions that have a folder, as text."""
+        (column,) = table.partition_by
+        names = Location(self.spark, self.path(table)).children()
+        return sorted(name.partition("=")[2] for name in names if name.startswith(f"{column}="))
+
+    def stored_days(self, table: Table, period: Period) -> list[date]:
+        """The days of the period for which a table stored by day has a folder."""
+        first, last = period.start.isoformat(), period.end.isoformat()
+        return [date.fromisoformat(day) for day in self.partitions(table) if first <= day <= last]
 
     def read_partitions(self, table: Table, values: Iterable[object]) -> DataFrame:
         """Some partitions of a table, such as days; the others are not even listed."""
-        (column,) = table.partition_by
-        folder = self.path(table)
-        wanted = {f"{column}={value}" for value in values}
-        found = sorted(wanted.intersection(Location(self.spark, folder).children()))
-        if not found:
-            return literal_rows(self.spark, [], table.schema)
-        return self._load(table, [f"{folder}/{name}" for name in found])
+        if folders := self._partition_folders(table, values):
+            return self._load(table, self.path(table), folders)
+        return literal_rows(self.spark, [], table.schema)
+
+    @contextmanager
+    def replacing(self) -> Iterator["Load"]:
+        """Replace all tables that the block writes to the load, or none if the block fails."""
+        self._claim_root()
+        load = Load(self, uuid4().hex)
+        yield load
+        self._load_marker(load.name).write_text("")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "static")
-        writer.save(self.path(table), mode="overwrite")
+        """Make ``rows``, which may be read from the table itself, the whole table."""
+        with self.replacing() as load:
+            load.write(table, rows)
 
     def replace_all(self, outputs: Mapping[Table, DataFrame]) -> None:
-        """Replace several tables side by side."""
-        side_by_side(self.spark, (partial(self.replace, *output) for output in outputs.items()))
+        """Replace several tables at once."""
+        with self.replacing() as load:
+            load.write_all(outputs)
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table, and give the same rows and columns back as read from it."""
@@ -132,22 +199,38 @@ class Warehouse:
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` has rows, and leave all others untouched."""
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path(table), mode="overwrite")
+        self.recover(table)
+        self._overwrite_partitions(table, rows)
+
+    def empty_partitions(self, table: Table, values: Iterable[object]) -> None:
+        """Replace those of the given partitions that exist by ones without rows."""
+        self.recover(table)
+        if folders := self._partition_folders(table, values):
+            self._claim_root()
+            nothing = literal_rows(self.spark, [], table.schema).drop(*table.partition_by)
+            for folder in folders:
+                options = WRITE_OPTIONS[self.file_format]
+                nothing.write.save(folder, self.file_format, "overwrite", **options)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows unconditionally."""
+        self.recover(table)
         self._writer(table, rows).save(self.path(table), mode="append")
 
-    def append_missing(self, table: Table, rows: DataFrame, key: Sequence[str]) -> list:
+    def append_missing(
+        self, table: Table, rows: DataFrame, key: Sequence[str], near: Column | None = None
+    ) -> list:
         """Add the rows whose key is not stored yet, and return the partitions of all ``rows``.
 
         Keys must be unique, and always fall in the same partition: only these are searched.
+        ``near`` narrows the search further, to stored rows that meet a condition.
         """
-        rows = materialize(self._conform(table, rows))
+        self.recover(table)
+        rows = materialize(table.conform(rows))
         touched = partitions_of(table, rows)
-        stored_keys = self.read_partitions(table, touched).select(*key)
-        if stored_keys.inputFiles():
+        stored = self.read_partitions(table, touched)
+        if stored.inputFiles():
+            stored_keys = (stored if near is None else stored.where(near)).select(*key)
             seen = lookup(stored_keys, rows, key, "left_semi")
             rows = lookup(rows, seen, key, "left_anti")
         self.append(table, rows)
@@ -158,7 +241,7 @@ class Warehouse:
 
         Only the partitions that receive a row are rewritten.
         """
-        rows = materialize(self._conform(table, rows))
+        rows = materialize(table.conform(rows))
 
         def merged(stored: DataFrame) -> DataFrame:
             same_key = [stored[name].eqNullSafe(rows[name]) for name in key]
@@ -174,22 +257,25 @@ class Warehouse:
     ) -> None:
         """Replace the table, or some partitions, by a function of the rows stored there.
 
-        The new rows are first staged beside the table, so that a stop never loses the old ones.
+        New partitions are first staged beside the table, so that a stop never loses the old rows.
         """
-        self._claim_root()
         self.recover(table)
-        whole = partitions is None
-        stored = self.read_or_empty(table) if whole else self.read_partitions(table, partitions)
-        self._conform(table, change(stored)).write.parquet(self._staging(table), mode="overwrite")
-        self._staging_state(table).write_text("ready")
+        if partitions is None:
+            self.replace(table, change(self.read_or_empty(table)))
+            return
+        self._claim_root()
+        stored = self.read_partitions(table, partitions)
+        table.conform(change(stored)).write.parquet(self._staging(table), mode="overwrite")
+        self._state(self._staging(table)).write_text(f"ready for {self._generation(table)}")
         self.recover(table)
 
     def recover(self, table: Table) -> None:
-        """Copy the staged rows of a ``rewrite`` into the table, unless that is already done."""
-        state = self._staging_state(table)
-        if state.read_text() == "ready":
+        """Copy the staged rows of a ``rewrite`` into the table, unless that is done or outdated."""
+        state = self._state(self._staging(table))
+        text = state.read_text()
+        if text and text == f"ready for {self._generation(table)}":
             staged = self.spark.read.schema(table.schema).parquet(self._staging(table))
-            self.replace_partitions(table, staged)
+            self._overwrite_partitions(table, staged)
             state.write_text("copied")
 
     def _claim_root(self) -> None:
@@ -203,36 +289,88 @@ class Warehouse:
     def _staging(self, table: Table) -> str:
         return f"{self.root}/staged/{table.name}"
 
-    def _staging_state(self, table: Table) -> Location:
-        return Location(self.spark, f"{self._staging(table)}/_state")
+    def _state(self, folder: str) -> Location:
+        return Location(self.spark, f"{folder}/_state")
 
-    @staticmethod
-    def _conform(table: Table, rows: DataFrame) -> DataFrame:
-        schema = StructType.fromDDL(table.schema)
-        rows = rows.withColumns({name: derive() for name, derive in table.derived.items()})
-        require_columns(rows, schema.names, f"the rows for {table.name}")
-        return rows.to(schema)
+    def _load_marker(self, name: str) -> Location:
+        return Location(self.spark, f"{self.root}/loads/{name}")
+
+    def _folder(self, table: Table, generation: int) -> str:
+        return f"{self.root}/{table.name}{_FOLDER_SUFFIXES[generation % 2]}"
+
+    def _generation(self, table: Table) -> int:
+        """How often the table was replaced."""
+        stamps = (
+            Location(self.spark, f"{self._folder(table, n)}/_load").read_text() for n in (0, 1)
+        )
+        loads = [stamp.split() for stamp in stamps if stamp]
+        return max((int(n) for n, name in loads if self._load_marker(name).exists()), default=0)
+
+    def _existing_folder(self, table: Table) -> str:
+        folder = self.path(table)
+        if not Location(self.spark, folder).exists():
+            raise FileNotFoundError(f"there is no table {table.name} in {self.root}")
+        return folder
+
+    def _partition_folders(self, table: Table, values: Iterable[object]) -> list[str]:
+        found = sorted(set(map(str, values)).intersection(self.partitions(table)))
+        prefix = f"{self.path(table)}/{table.partition_by[0]}="
+        return [prefix + value for value in found]
 
-    def _load(self, table: Table, folders: list[str]) -> DataFrame:
+    def _load(self, table: Table, base: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromDDL(table.schema)
-        options = {**READ_OPTIONS[self.file_format], "basePath": self.path(table)}
+        options = {**READ_OPTIONS[self.file_format], "basePath": base}
         rows = self.spark.read.load(folders, self.file_format, schema, **options)
         # Spark moves partition columns to the end.
         return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
 
+    def _overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
+        writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path(table), mode="overwrite")
+
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         self._claim_root()
-        writer = self._arrange(table, self._conform(table, rows)).write.format(self.file_format)
-        return writer.options(**WRITE_OPTIONS[self.file_format]).partitionBy(*table.partition_by)
+        options = {**WRITE_OPTIONS[self.file_format], "maxRecordsPerFile": table.max_file_rows}
+        writer = self._arrange(table, table.conform(rows)).write.format(self.file_format)
+        return writer.options(**options).partitionBy(*table.partition_by)
 
     def _arrange(self, table: Table, rows: DataFrame) -> DataFrame:
         order = [*table.partition_by, *table.cluster_by]
         if not order or table.partitions == "as_read":
             return rows
-        if table.partition_by and (table.partitions == "small" or is_small(rows)):
+        if table.spread:
+            spread = table.spread(rows)
+        elif table.partition_by and (table.partitions == "small" or is_small(rows)):
             tasks = self.spark.sparkContext.defaultParallelism
             spread = rows.repartition(tasks, *table.partition_by)
         else:
             # The last term lets Spark split even a huge group of rows that agree in all the others.
             spread = rows.repartitionByRange(*order, F.spark_partition_id())
         return spread.sortWithinPartitions(*order)
+
+
+@dataclass(frozen=True)
+class Load:
+    """Replacements of tables that take effect together. Make one with ``Warehouse.replacing``."""
+
+    warehouse: Warehouse
+    name: str
+
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Write the table's next rows, which only this load sees so far."""
+        warehouse = self.warehouse
+        generation = warehouse._generation(table) + 1
+        folder = warehouse._folder(table, generation)
+        writer = warehouse._writer(table, rows).option("partitionOverwriteMode", "static")
+        writer.save(folder, mode="overwrite")
+        warehouse._state(folder).write_text("complete")
+        Location(warehouse.spark, f"{folder}/_load").write_text(f"{generation} {self.name}")
+
+    def write_all(self, outputs: Mapping[Table, DataFrame]) -> None:
+        """Write several tables side by side."""
+        side_by_side(self.warehouse.spark, (partial(self.write, *each) for each in outputs.items()))
+
+    def read(self, table: Table) -> DataFrame:
+        """The rows that this load has written for the table."""
+        folder = self.warehouse._folder(table, self.warehouse._generation(table) + 1)
+        return self.warehouse._load(table, folder, [folder])

@@ -1,46 +1,148 @@
-"""Streams over arriving log files.
+"""Streams over arriving log files. No log is too late, and the order of arrival doesn't matter.
 
-Spark's state store keeps one row per key: its last log in chain order. So the order of arrival
-doesn't matter, no log is too late, and the state grows with the keys but not with the logs.
+Where a log takes its time from its block, the blocks are a second stream. A log whose block has
+not come yet waits in a table, and every batch of either stream tries the waiting logs again.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.compliance.freezes import blacklist_snapshot
+from ledgerflow.chain.logs import each_once, select_logs
+from ledgerflow.compliance.freezes import decode_freeze_logs, latest_states, state_changes
+from ledgerflow.functions.times import Period
 from ledgerflow.ledger import Ledger
+from ledgerflow.operators.frames import union_all
+from ledgerflow.operators.lookup import lookup
+from ledgerflow.operators.sizing import broadcast_config
 from ledgerflow.oracles.prices import decode_prices, latest_prices, select_oracle_logs
 from ledgerflow.sources import tables
 from ledgerflow.sources.files import stream_files
 from ledgerflow.sources.inputs import INPUT_SCHEMAS
-from ledgerflow.sources.warehouse import Warehouse
+from ledgerflow.sources.scratch import materialize
+from ledgerflow.sources.warehouse import Table, Warehouse, partitions_of
 from ledgerflow.streaming.settings import Arrivals, start_stream
 
 
-def _arriving_logs(ledger: Ledger, arrivals: Arrivals) -> DataFrame:
-    schema = INPUT_SCHEMAS["event_logs"]
-    return stream_files(ledger.spark, arrivals.pattern, schema, arrivals.files_per_batch)
+def _arriving(ledger: Ledger, name: str, pattern: str, arrivals: Arrivals) -> DataFrame:
+    return stream_files(ledger.spark, pattern, INPUT_SCHEMAS[name], arrivals.files_per_batch)
+
+
+def _accepted(ledger: Ledger, logs: DataFrame) -> DataFrame:
+    """The logs that an extract takes by their kind and address, with that extract as ``source``."""
+    emitters = {
+        ("oracle", "answer_updated"): ledger.feeds.selectExpr("aggregator AS contract"),
+        ("pool", "swap"): ledger.contracts_of("swaps"),
+        ("freeze", "freeze"): ledger.contracts_of("freezes"),
+    }
+    sources = union_all(
+        contracts.selectExpr(
+            "lower(contract) AS contract", f"'{kind}' AS event_kind", f"'{name}' AS source"
+        )
+        for (name, kind), contracts in emitters.items()
+    )
+    return (
+        select_logs(logs)
+        .join(broadcast_config(ledger.event_topics), "topic0")
+        .join(broadcast_config(sources.distinct()), ["contract", "event_kind"])
+        .withColumnRenamed("contract", "emitter")
+    )
+
+
+def _start_with_blocks(
+    name: str,
+    ledger: Ledger,
+    warehouse: Warehouse,
+    arrivals: Arrivals,
+    sources: tuple[str, ...],
+    state: tuple[Table, Table],
+    deliver: Callable[[DataFrame], None],
+) -> StreamingQuery:
+    """Hand the sources' logs to ``deliver`` once their blocks are known; it may see one again.
+
+    ``state`` names the tables of the waiting logs and of the blocks that have arrived.
+    """
+    pending, known_blocks = state
+
+    def write_batch(batch: DataFrame, _batch_id: int) -> None:
+        blocks = batch.where("is_block").withColumnRenamed("block_timestamp", "block_timestamp_utc")
+        warehouse.append_missing(
+            known_blocks, blocks.dropDuplicates(["block_number"]), ["block_number"]
+        )
+
+        new = _accepted(ledger, batch.where("is_block IS NULL")).where(
+            F.col("source").isin(*sources)
+        )
+        waiting = materialize(
+            each_once(pending.conform(new).union(warehouse.read_or_empty(pending)))
+        )
+        ranges = partitions_of(known_blocks, known_blocks.with_derived(waiting))
+        times = warehouse.read_partitions(known_blocks, ranges).drop(*known_blocks.derived)
+        timed = materialize(lookup(waiting, times, ["block_number"]))
+        deliver(timed.where("block_timestamp_utc IS NOT NULL"))
+        warehouse.replace(pending, timed.where("block_timestamp_utc IS NULL"))
+
+    logs = _arriving(ledger, "event_logs", arrivals.pattern, arrivals)
+    blocks = _arriving(ledger, "chain_blocks", ledger.path("chain_blocks"), arrivals)
+    both = logs.unionByName(blocks.withColumn("is_block", F.lit(True)), allowMissingColumns=True)
+    return start_stream(both, name, warehouse, arrivals, write_batch)
+
+
+def start_log_intake(ledger: Ledger, warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
+    """Append each oracle, swap and freeze log once, as soon as the ledger's blocks have its time.
+
+    Logs of blocks before the ledger's period are dropped. There is no end date.
+    """
+    is_recent = Period.since(ledger.period.start).contains("block_timestamp_utc")
+
+    def deliver(logs: DataFrame) -> None:
+        warehouse.append_missing(
+            tables.DELIVERED_LOGS, logs.where(is_recent), ["tx_hash", "log_index"]
+        )
+
+    sources, state = ("oracle", "pool", "freeze"), (tables.PENDING_LOGS, tables.ARRIVED_BLOCKS)
+    return _start_with_blocks("log_intake", ledger, warehouse, arrivals, sources, state, deliver)
 
 
 def start_freeze_snapshot(
-    ledger: Ledger, warehouse: Warehouse, arrivals: Arrivals
+    ledger: Ledger, warehouse: Warehouse, arrivals: Arrivals, buckets: int = tables.SNAPSHOT_BUCKETS
 ) -> StreamingQuery:
-    """Keep each address's blacklist state, upserting the addresses that a batch names."""
+    """Keep each address's blacklist state; a batch rewrites only the ``buckets`` that it changes.
 
-    def write_batch(changed: DataFrame, _batch_id: int) -> None:
-        warehouse.upsert(tables.FREEZE_SNAPSHOT, changed, ["token", "subject"])
+    The table keeps the place of each state in chain order, so a late older event changes nothing.
+    A snapshot that was kept in another number of buckets is first dealt anew.
+    """
+    snapshot = tables.freeze_snapshot(buckets)
+    warehouse.recover(snapshot)
+    stored = warehouse.read_or_empty(snapshot)
+    if not stored.where(F.col("bucket") != snapshot.derived["bucket"]()).isEmpty():
+        warehouse.replace(snapshot, stored)
+
+    def deliver(logs: DataFrame) -> None:
+        selected = logs.where(ledger.history.contains("block_timestamp_utc")).selectExpr(
+            "*", "emitter AS contract", "get(topics, 0) AS topic0"
+        )
+        changes = state_changes(decode_freeze_logs(selected, ledger.freeze_topics))
+        states = materialize(snapshot.conform(latest_states(changes)))
+        if touched := partitions_of(snapshot, states):
+            warehouse.rewrite(snapshot, lambda old: latest_states(old.union(states)), touched)
 
-    events = ledger.extract_freeze_events(_arriving_logs(ledger, arrivals), ledger.blocks)
-    states = blacklist_snapshot(events)
-    return start_stream(states, "freeze_snapshot", warehouse, arrivals, write_batch, "update")
+    state = (tables.PENDING_FREEZES, tables.FREEZE_BLOCKS)
+    return _start_with_blocks(
+        "freeze_states", ledger, warehouse, arrivals, ("freeze",), state, deliver
+    )
 
 
 def start_latest_prices(ledger: Ledger, warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
-    """Keep each feed's latest price, upserting the feeds that a batch names."""
+    """Keep each feed's latest price. Spark's state store holds one row per feed."""
 
     def write_batch(changed: DataFrame, _batch_id: int) -> None:
         warehouse.upsert(tables.LATEST_PRICES, changed, ["symbol"])
 
-    logs = select_oracle_logs(_arriving_logs(ledger, arrivals), ledger.feeds, ledger.period)
-    prices = latest_prices(decode_prices(logs, ledger.feeds))
-    return start_stream(prices, "latest_prices", warehouse, arrivals, write_batch, "update")
+    logs = _arriving(ledger, "event_logs", arrivals.pattern, arrivals)
+    prices = decode_prices(select_oracle_logs(logs, ledger.feeds, ledger.history), ledger.feeds)
+    return start_stream(
+        latest_prices(prices), "latest_prices", warehouse, arrivals, write_batch, "update"
+    )

@@ -1,14 +1,20 @@
 """The streams as ready-made queries: each drains an input table and returns the table it kept."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerflow.chain.logs import LOG_POSITION
+from ledgerflow.compliance.freezes import SNAPSHOT_COLUMNS
 from ledgerflow.ledger import Ledger
+from ledgerflow.operators.actions import side_by_side
+from ledgerflow.plans import models
+from ledgerflow.risk.signing import DEFAULT_THRESHOLD
 from ledgerflow.sources import tables
 from ledgerflow.sources.warehouse import Table, Warehouse
-from ledgerflow.streaming import logs, transfers
+from ledgerflow.streaming import logs, signing, transfers
 from ledgerflow.streaming.settings import Arrivals
 
 
@@ -50,10 +56,42 @@ def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_freeze_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's current blacklist state over a stream of logs that arrive out of order."""
     ledger = Ledger(spark, data_dir)
-    return _drain(ledger, "event_logs", logs.start_freeze_snapshot, tables.FREEZE_SNAPSHOT)
+    states = _drain(ledger, "event_logs", logs.start_freeze_snapshot, tables.FREEZE_SNAPSHOT)
+    return states.select(*SNAPSHOT_COLUMNS)
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest price of each oracle feed over a stream of logs."""
     ledger = Ledger(spark, data_dir)
     return _drain(ledger, "event_logs", logs.start_latest_prices, tables.LATEST_PRICES)
+
+
+def stream_log_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Oracle, swap and freeze logs taken in from a stream, each held until its block arrives."""
+    ledger, warehouse = Ledger(spark, data_dir), Warehouse.temporary(spark)
+    logs.start_log_intake(ledger, warehouse, Arrivals(ledger.path("event_logs"))).awaitTermination()
+    delivered, pending = (
+        warehouse.read_or_empty(table).selectExpr("*", f"'{status}' AS status")
+        for status, table in (
+            ("delivered", tables.DELIVERED_LOGS), ("pending", tables.PENDING_LOGS)
+        )
+    )
+    return delivered.unionByName(pending, allowMissingColumns=True).select(
+        "source", "status", "emitter", *LOG_POSITION, "topics", "data"
+    )
+
+
+def signing_request_scores(
+    spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Each stable transfer scored as a signing request by the saved models, and whether to warn."""
+    ledger, warehouse = Ledger(spark, data_dir), Warehouse.temporary(spark)
+    experiments = models.all_experiments(ledger)
+    trained = side_by_side(spark, (partial(models.train, each) for each in experiments.values()))
+    for name, model in zip(experiments, trained, strict=True):
+        models.save_model(warehouse, name, model)
+    arrivals = Arrivals(ledger.path("raw_transfers"))
+    signing.start_signing_decisions(
+        ledger, warehouse, arrivals, threshold, experiments=experiments
+    ).awaitTermination()
+    return warehouse.read_or_empty(tables.SIGNING_DECISIONS).drop("seconds_to_decision", "date")

@@ -2,39 +2,42 @@
 
 A row may come any time late and its copy any time later, so no watermark could ever release
 state. These streams therefore keep none. What was seen is in the output tables, stored by day: a
-copy has the day of its original, so each batch consults and rewrites only the days that it
-touches. Tokens, labels, sanctions and blacklists are read when the stream starts.
+copy has the day of its original, so each batch looks up only the keys of the days that it touches,
+and aggregates only what it brings. Tokens, labels, sanctions and blacklists are read when the
+stream starts.
 """
 
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.compliance.screening import risk_alerts
-from ledgerflow.functions.times import utc_date
+from ledgerflow.functions.times import floor_time, utc_date
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators.actions import side_by_side
+from ledgerflow.operators.frames import any_of
 from ledgerflow.operators.lookup import lookup
 from ledgerflow.sources import tables
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.transfer_files import stream_transfer_files
 from ledgerflow.sources.warehouse import Warehouse, partitions_of
 from ledgerflow.streaming.settings import Arrivals, start_stream
-from ledgerflow.transfers.flows import FLOW_KEY
+from ledgerflow.transfers.flows import FLOW_KEY, add_up_flows
 from ledgerflow.transfers.identity import TRANSFER_KEY
 from ledgerflow.transfers.standardize import quarantine
-from ledgerflow.transfers.velocity import outflow_windows, pool_outflows
+from ledgerflow.transfers.velocity import WINDOW_WIDTH, outflow_windows, pool_outflows
 
 
-def _start(
+def start_on_transfers(
     name: str,
     warehouse: Warehouse,
     arrivals: Arrivals,
     write_batch: Callable[[DataFrame, int], None],
 ) -> StreamingQuery:
+    """Run ``write_batch`` on every batch of raw transfers."""
     raw = stream_transfer_files(warehouse.spark, arrivals.pattern, arrivals.files_per_batch)
     return start_stream(raw, name, warehouse, arrivals, write_batch)
 
@@ -51,16 +54,16 @@ def start_classifying(ledger: Ledger, warehouse: Warehouse, arrivals: Arrivals)
         appends = (partial(warehouse.append_missing, *each, key) for each in outputs.items())
         side_by_side(ledger.spark, appends)
 
-    return _start("classified_transfers", warehouse, arrivals, write_batch)
+    return start_on_transfers("classified_transfers", warehouse, arrivals, write_batch)
 
 
 def add_to_daily_flows(warehouse: Warehouse, classified: DataFrame, batch_id: int) -> None:
     """Add one batch to the daily flows; adding the same batch again changes nothing.
 
-    Each batch records its amount per group and transaction, and whether it is the first to bring
-    that transaction. The exact count of a group is then a plain sum of these marks.
+    Each batch records its own flows, in which a transaction counts only if no earlier batch brought
+    it. A day's totals are then the sum of these few rows, and no older transfer is added up again.
     """
-    key = [*FLOW_KEY, "tx_hash"]
+    key, batch = [*FLOW_KEY, "tx_hash"], F.lit(batch_id)
     amounts = materialize(
         classified.withColumn("date", utc_date("ts"))
         .groupBy(*key)
@@ -68,26 +71,19 @@ def add_to_daily_flows(warehouse: Warehouse, classified: DataFrame, batch_id: in
     )
     days = partitions_of(tables.FLOW_TRANSACTIONS, amounts)
     recorded = warehouse.read_partitions(tables.FLOW_TRANSACTIONS, days)
-    seen = (
-        lookup(recorded, amounts, key, "left_semi")
-        .groupBy(*key)
-        .agg(F.max("batch_id").alias("last_batch"))
-    )
-    warehouse.append(
-        tables.FLOW_TRANSACTIONS,
-        lookup(amounts, seen, key)
-        .where(f"last_batch IS DISTINCT FROM {batch_id}")
-        .selectExpr("*", "last_batch IS NULL AS is_first", f"{batch_id}L AS batch_id"),
-    )
-    flows = (
-        warehouse.read_partitions(tables.FLOW_TRANSACTIONS, days)
-        .groupBy(*FLOW_KEY)
-        .agg(
-            F.expr("count_if(is_first) AS tx_count"),
-            F.expr("coalesce(sum(amount), 0) AS total_amount"),
-        )
+    seen = lookup(recorded, amounts, key, "left_semi").withColumnRenamed("batch_id", "first_batch")
+    marked = lookup(amounts, materialize(seen), key)
+
+    own_flows = marked.groupBy(*FLOW_KEY).agg(
+        F.count_if(F.coalesce("first_batch", batch) == batch).alias("tx_count"),
+        F.expr("coalesce(sum(amount), 0) AS total_amount"),
+        batch.alias("batch_id"),
     )
-    warehouse.replace_partitions(tables.STREAMED_DAILY_FLOWS, flows)
+    unseen = marked.where("first_batch IS NULL").withColumn("batch_id", batch)
+    warehouse.append(tables.FLOW_TRANSACTIONS, unseen)
+    warehouse.append_missing(tables.BATCH_FLOWS, own_flows, [*FLOW_KEY, "batch_id"])
+    totals = add_up_flows(warehouse.read_partitions(tables.BATCH_FLOWS, days))
+    warehouse.replace_partitions(tables.STREAMED_DAILY_FLOWS, totals)
 
 
 def start_daily_flows(ledger: Ledger, warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
@@ -96,21 +92,38 @@ def start_daily_flows(ledger: Ledger, warehouse: Warehouse, arrivals: Arrivals)
     def write_batch(raw: DataFrame, batch_id: int) -> None:
         add_to_daily_flows(warehouse, ledger.classify_raw(raw), batch_id)
 
-    return _start("daily_flows", warehouse, arrivals, write_batch)
+    return start_on_transfers("daily_flows", warehouse, arrivals, write_batch)
+
+
+def _times_of(windows: DataFrame) -> Column:
+    """A range of ``ts`` per day that holds the windows, so that a scan skips the other files."""
+    spans = windows.groupBy(utc_date("window_start")).agg(
+        F.min(F.unix_micros("window_start")), F.max(F.unix_micros("window_end")) - 1
+    )
+    ranges = (
+        F.col("ts").between(*(F.timestamp_micros(F.lit(end)) for end in ends))
+        for _, *ends in spans.collect()
+    )
+    return any_of(list(ranges))
 
 
 def start_outflow_windows(
     ledger: Ledger, warehouse: Warehouse, arrivals: Arrivals
 ) -> StreamingQuery:
-    """Publish five-minute pool outflows after every batch, correcting old windows for late rows."""
+    """Publish five-minute pool outflows, recomputing only the windows that a batch has rows in."""
+    window = ["token", "window_start"]
 
     def write_batch(raw: DataFrame, _batch_id: int) -> None:
-        outflows = pool_outflows(ledger.classify_raw(raw), ledger.tokens)
-        days = warehouse.append_missing(tables.POOL_OUTFLOWS, outflows, TRANSFER_KEY)
-        windows = outflow_windows(warehouse.read_partitions(tables.POOL_OUTFLOWS, days))
-        warehouse.replace_partitions(tables.OUTFLOW_WINDOWS, windows)
+        outflows = materialize(pool_outflows(ledger.classify_raw(raw), ledger.tokens))
+        changed = outflow_windows(outflows)
+        near = _times_of(changed)
+        days = warehouse.append_missing(tables.POOL_OUTFLOWS, outflows, TRANSFER_KEY, near)
+        stored = warehouse.read_partitions(tables.POOL_OUTFLOWS, days).where(near)
+        placed = stored.withColumn("window_start", floor_time("ts", WINDOW_WIDTH))
+        affected = lookup(placed, changed.select(*window), window, "left_semi")
+        warehouse.upsert(tables.OUTFLOW_WINDOWS, outflow_windows(affected), window)
 
-    return _start("outflow_windows", warehouse, arrivals, write_batch)
+    return start_on_transfers("outflow_windows", warehouse, arrivals, write_batch)
 
 
 def start_risk_alerts(ledger: Ledger, warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
@@ -122,4 +135,4 @@ def start_risk_alerts(ledger: Ledger, warehouse: Warehouse, arrivals: Arrivals)
         alerts = risk_alerts(ledger.standardize_raw(raw), sanctions, timeline)
         warehouse.append_missing(tables.RISK_ALERTS, alerts, TRANSFER_KEY)
 
-    return _start("risk_alerts", warehouse, arrivals, write_batch)
+    return start_on_transfers("risk_alerts", warehouse, arrivals, write_batch)

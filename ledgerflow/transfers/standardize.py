@@ -8,20 +8,10 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.times import midnight, utc_date
 from ledgerflow.operators.frames import missing_columns, require_columns, with_optional_columns
 from ledgerflow.operators.sizing import broadcast_config
-from ledgerflow.sources.transfer_files import REQUIRED_COLUMNS, SHORT_NAMES
+from ledgerflow.sources.transfer_files import RAW_COLUMNS, REQUIRED_COLUMNS, SHORT_NAMES
 
 DEFAULT_CHAIN = "eth"
 UNKNOWN_TOKEN = "unknown"
-RAW_COLUMNS = (
-    "ts",
-    "tx_hash",
-    "log_index",
-    "token_address",
-    "from_addr",
-    "to_addr",
-    "amount_raw",
-    "block_number",
-)
 STANDARD_COLUMNS = (
     "ts",
     "chain",
@@ -45,7 +35,7 @@ DUMP_NAMES = {
     "value": "amount_raw",
 }
 # Columns that say where a row came from; they follow the standard ones if the input has them.
-ORIGIN_COLUMNS = ("source_file", "file_name", "line_no")
+ORIGIN_COLUMNS = ("source_file", "file_name", "line_no", "arrived_at")
 
 # The largest 256-bit integer has 78 digits.
 _WHOLE_AMOUNT = r"\A-?[0-9]{1,78}\z"

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.times import MINUTE, floor_time, shift_time
 from ledgerflow.operators.folds import SUM
 from ledgerflow.operators.lookup import lookup
+from ledgerflow.operators.sizing import sized
 from ledgerflow.operators.sliding import Span, sliding
 from ledgerflow.transfers.classify import Direction
 from ledgerflow.transfers.identity import distinct_transfers, only_stable
 
+WINDOW_WIDTH = 5 * MINUTE
+
 _POOL_DIRECTIONS = (Direction.DEX_OUT, Direction.DEX_IN)
 
 
@@ -24,14 +27,15 @@ def pool_velocity(
     There is a column ``dex_out_<n>m`` and ``dex_in_<n>m`` for each span of ``minutes``, which ends
     at the transfer's own time and includes it.
     """
-    stable = only_stable(classified, tokens)
-    pooled = stable.where(F.col("direction").isin([way.value for way in _POOL_DIRECTIONS]))
+    instant = ["token", "ts"]
+    stable = sized(
+        distinct_transfers(only_stable(classified, tokens), *instant, "direction", "amount_norm")
+    )
+    moves = stable.where(F.col("direction").isin([way.value for way in _POOL_DIRECTIONS]))
     amounts = (
         F.expr(f"sum(IF(direction = '{way}', amount_norm, NULL)) AS {way.lower()}")
         for way in _POOL_DIRECTIONS
     )
-    instant = ["token", "ts"]
-    moves = distinct_transfers(pooled, *instant, "direction", "amount_norm")
     spans = {f"{n}m": Span(back=n * MINUTE) for n in minutes}
     sums = sliding(moves.groupBy(instant).agg(*amounts), stable, ["token"], "ts", spans, SUM)
     speeds = (
@@ -39,7 +43,7 @@ def pool_velocity(
         for way in _POOL_DIRECTIONS
         for n in minutes
     )
-    return lookup(distinct_transfers(stable, *instant), sums, instant, like=stable).selectExpr(
+    return lookup(stable, sums, instant).selectExpr(
         "tx_hash", "log_index", "ts", "token", *speeds
     )
 
@@ -50,7 +54,7 @@ def pool_outflows(classified: DataFrame, tokens: DataFrame) -> DataFrame:
     return distinct_transfers(leaving, "ts", "token", "amount_norm")
 
 
-def outflow_windows(outflows: DataFrame, width: timedelta = 5 * MINUTE) -> DataFrame:
+def outflow_windows(outflows: DataFrame, width: timedelta = WINDOW_WIDTH) -> DataFrame:
     """Count and sum ``pool_outflows`` per token in back-to-back windows."""
     return (
         outflows.groupBy("token", floor_time("ts", width).alias("window_start"))

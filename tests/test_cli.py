@@ -7,7 +7,19 @@ import pytest
 from ledgerflow.cli import main
 from ledgerflow.sources import tables
 from tests.support.comparison import assert_same_rows
-from tests.support.rows import ALDER, address, arrow_table, transfer, write_file
+from tests.support.rows import (
+    AGGREGATORS,
+    ALDER,
+    address,
+    arrow_table,
+    data,
+    topic,
+    transfer,
+    utc,
+    write_file,
+)
+
+STUDY = "--start 2023-01-01 --end 2025-12-31"
 
 
 @pytest.fixture
@@ -38,6 +50,9 @@ def test_files_become_published_tables(run, warehouse, awkward_dir, expected, tm
 
     write_file(tmp_path / "late.parquet", arrow_table("raw_transfers", [transfer(77_000)]))
     assert run(f"merge-late {tmp_path}/late.parquet") == "reloaded: 2023-03-10\n"
+    assert run("recluster classified_transfers") == "rewritten: 2023-03-10\n"
+    assert run("retry-quarantine") == "recovered: 0\n"
+    assert "rows_in" in run("restate-labels")
     assert "2023-03-10" in run("read daily_flows --start 2023-03-10 --end 2023-03-10")
     with pytest.raises(SystemExit, match="needs --start"):
         run("read daily_flows")
@@ -61,10 +76,22 @@ def test_sql_sees_the_views_on_the_stored_layers(run, spark, awkward_dir, expect
         "view_freeze_snapshot": "freeze_snapshot",
         "v_prs_crs_features": "risk_features",
     }.items():
-        run(f"sql 'SELECT * FROM {view}' --output {tmp_path}/{view}")
+        assert "no_date_range" in run(f"sql 'SELECT * FROM {view}'", status=1)
+        run(f"sql 'SELECT * FROM {view}' {STUDY} --output {tmp_path}/{view}")
         written = spark.read.parquet(f"{tmp_path}/{view}").drop("date")
         assert_same_rows(written, expected.table(definition))
 
+    (tmp_path / "count.sql").write_text("SELECT count(*) FROM dim_tokens")
+    assert run(f"sql @{tmp_path}/count.sql --dry-run").startswith("estimated: ")
+    assert "differing_rows" in run("check-window alder --start 2023-03-11 --end 2023-03-11")
+
+
+def test_a_stream_has_no_end_date_unless_one_is_given(run, warehouse, tmp_path):
+    answer = (topic(1), 0, 9, utc("2026-07-01"), AGGREGATORS[0], [topic(2)], data(10**8))
+    write_file(tmp_path / "logs" / "one.parquet", arrow_table("event_logs", [answer]))
+    run(f"stream latest-prices {tmp_path}/logs")
+    assert warehouse.read(tables.LATEST_PRICES).first()[:2] == ("alder_usd", 1)
+
 
 def test_a_trained_model_scores_a_later_day(run):
     run("train freeze")

@@ -66,6 +66,8 @@ def test_only_estimates_and_models_lack_a_definition():
         "freeze_risk_model",
         "risk_model_explanations",
         "risk_model_quality",
+        "signing_request_scores",
+        "sql_guarded_run",
     }
 
 

@@ -9,8 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerflow import Ledger, Warehouse
-from ledgerflow.plans import checks, flows, publish
+from ledgerflow.operators.frames import literal_rows
+from ledgerflow.plans import checks, corrections, flows, publish
+from ledgerflow.quality.queries import transfer_validity_check
 from ledgerflow.sources import tables
+from ledgerflow.sources.inputs import INPUT_SCHEMAS
 from ledgerflow.sources.transfer_files import read_all_transfers
 from ledgerflow.transfers.standardize import STANDARD_COLUMNS
 from tests.support import rows
@@ -41,10 +44,31 @@ def totals(warehouse: Warehouse, table=tables.FLOWS_STAGE) -> dict[date, tuple[i
     return {r.date: (r.tx_count, r.total_amount) for r in warehouse.read(table).collect()}
 
 
+def published_amounts(warehouse: Warehouse) -> dict[date, float]:
+    """The amount of each day, on which all three published tables must agree."""
+    by_table = {name: {} for name in publish.PUBLISHED}
+    for row in publish.daily_totals(warehouse).collect():
+        by_table[row.table_name][row.date] = row.total_amount
+    first, *others = by_table.values()
+    assert others == [first, first]
+    return first
+
+
+def republished(warehouse: Warehouse) -> dict[date, float]:
+    publish.publish(warehouse, publish.stored_outputs(warehouse))
+    return published_amounts(warehouse)
+
+
 def failed_files(warehouse: Warehouse) -> set[str]:
     return {Path(row.file).stem for row in warehouse.read(tables.FAILED_FILES).collect()}
 
 
+def with_exchange(ledger: Ledger) -> Ledger:
+    """The ledger with one label only, which makes the usual receiver an exchange."""
+    labels = literal_rows(ledger.spark, [(rows.address(2), "CEX")], "address string, label string")
+    return ledger.with_inputs(address_labels=labels)
+
+
 def stop(*_arguments):
     raise InterruptedError
 
@@ -78,9 +102,10 @@ def test_the_batch_run_goes_on_after_an_unreadable_file(ledger, warehouse, inbox
     (warning,) = warehouse.read(tables.RUN_LOG).where("level = 'WARNING'").collect()
     assert "broken.parquet" in warning.message
 
-    flows.run_flows(ledger, warehouse, str(inbox), first_files=1)
-    assert totals(warehouse) == {FRIDAY: (1, 1.0), SATURDAY: (1, 1.0)}
-    assert warehouse.read(tables.CLASSIFIED_STAGE).count() == 2
+    trial = flows.run_flows(ledger, warehouse, str(inbox), first_files=1)
+    assert totals(trial) == {FRIDAY: (1, 1.0), SATURDAY: (1, 1.0)}
+    assert trial.read(tables.CLASSIFIED_STAGE).count() == 2
+    assert publish.stored_outputs(warehouse)["classified_transfers"].count() == 5
 
 
 def test_a_pattern_without_usable_files_replaces_nothing(ledger, warehouse, inbox):
@@ -101,6 +126,8 @@ def test_incremental_runs_count_each_file_once(ledger, warehouse, inbox, monkeyp
         patch.setattr(flows, "record_in_manifest", stop)
         flows.run_incremental_flows(ledger, warehouse, str(inbox))
     assert totals(warehouse) == {FRIDAY: (1, 1.0), SATURDAY: (1, 1.0)}
+    with pytest.raises(ValueError, match="no complete output"):
+        publish.publish(warehouse, publish.stored_outputs(warehouse))
 
     flows.run_incremental_flows(ledger, warehouse, str(inbox), files_per_step=1)
     all_output = stored_files(warehouse.path(tables.CLASSIFIED_STAGE))
@@ -112,6 +139,37 @@ def test_incremental_runs_count_each_file_once(ledger, warehouse, inbox, monkeyp
 
     flows.run_incremental_flows(ledger, warehouse, f"{inbox}/c.parquet", reset=True)
     assert totals(warehouse) == {SATURDAY: (1, 1.0)}
+    assert republished(warehouse) == {SATURDAY: 1.0}
+
+
+def test_a_file_counts_once_by_any_path_and_anew_when_corrected(ledger, warehouse, inbox, tmp_path):
+    (tmp_path / "mirror").symlink_to(inbox)
+    for folder in (inbox, tmp_path / "mirror"):
+        flows.run_incremental_flows(ledger, warehouse, str(folder))
+        assert totals(warehouse) == {FRIDAY: (2, 3.0), SATURDAY: (2, 2.0)}
+
+    deliver(inbox, "a", [transfer(2, ts=utc("2023-03-11"), amount_raw="5000000")])
+    flows.run_incremental_flows(ledger, warehouse, str(tmp_path / "mirror"))
+    assert republished(warehouse) == {FRIDAY: 2.0, SATURDAY: 6.0}
+    assert warehouse.read(tables.RUN_MANIFEST).count() == 3
+    assert warehouse.read(tables.QUARANTINE_STAGE).isEmpty()
+
+
+def test_a_stage_that_fails_midway_replaces_no_output(ledger, warehouse, inbox, monkeypatch):
+    flows.run_flows(ledger, warehouse, f"{inbox}/a.parquet")
+    classify, fails = flows.classify, "IF(log_index = 1, raise_error('made-up failure'), true)"
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
+        patch.setattr(flows, "classify", lambda labeled: classify(labeled).where(fails))
+        flows.run_flows(ledger, warehouse, str(inbox))
+    assert republished(warehouse) == {FRIDAY: 1.0, SATURDAY: 1.0}
+
+    flows.run_flows(ledger, warehouse, str(inbox))
+    outputs = publish.stored_outputs(warehouse)
+    broken = {"classified_transfers": outputs["classified_transfers"].where(fails)}
+    with pytest.raises(Exception, match="made-up failure"):
+        publish.publish(warehouse, outputs | broken)
+    assert published_amounts(warehouse) == {FRIDAY: 1.0, SATURDAY: 1.0}
+    assert republished(warehouse) == {FRIDAY: 3.0, SATURDAY: 2.0}
 
 
 def test_failed_files_are_listed_and_retried_after_new_ones(ledger, warehouse, tmp_path):
@@ -176,6 +234,25 @@ def test_checks_notice_lost_rows_and_missing_flows(ledger, warehouse, inbox, cap
     assert tuples(reports["reconciliation"]) == [(2, 0, 2, 0)]
 
 
+def test_checks_see_the_columns_that_the_files_have(ledger, warehouse, inbox):
+    stage = ledger.standardize_raw(read_all_transfers(ledger.spark, str(inbox))).drop("to_addr")
+    stage.write.partitionBy("source_file").parquet(warehouse.path(tables.STANDARDIZED_STAGE))
+    reports = checks.check_outputs(warehouse, str(inbox))
+    (described,) = reports["stored outputs"].collect()
+    assert "to_addr" not in described.columns and described.missing_columns == ["to_addr"]
+    assert tuples(reports["columns"].where("is_missing")) == [("to_addr", True, None)]
+
+
+def test_the_validity_check_reports_missing_columns_and_nulls(spark, tmp_path, caplog):
+    folder = rows.write_ledger(tmp_path)
+    raw = arrow_table("raw_transfers", [transfer(1), transfer(2, from_addr=None)])
+    write_file(tmp_path / "raw_transfers.parquet", raw.drop_columns("to_addr"))
+    with caplog.at_level(logging.INFO, "ledgerflow"):
+        transfer_validity_check(spark, folder)
+    assert "parquet transfers lack the columns ['to_addr']" in caplog.text
+    assert "'from_addr': 0.5" in caplog.text
+
+
 def test_publishing_is_selective_and_fails_before_it_starts(ledger, warehouse, inbox):
     flows.standardize_files(ledger, warehouse, str(inbox))
     outputs = publish.stored_outputs(warehouse)
@@ -206,17 +283,78 @@ def test_a_late_file_touches_only_its_days_however_often_it_is_merged(
     flows.run_flows(ledger, warehouse, f"{inbox}/[ac].parquet")
     publish.publish(warehouse, publish.stored_outputs(warehouse))
     saturday = {file for file in stored_files(warehouse.root) if str(SATURDAY) in file}
-    late = ledger.classify_raw(read_all_transfers(ledger.spark, f"{inbox}/b.parquet"))
+    late = read_all_transfers(ledger.spark, f"{inbox}/b.parquet")
 
     # The first attempt stores one of the file's two equal rows, and stops before the flows.
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Warehouse, "replace_partitions", stop)
-        publish.merge_late_files(warehouse, late.limit(1))
-    for _ in range(2):
-        assert publish.merge_late_files(warehouse, late) == [FRIDAY]
+        corrections.merge_late_rows(ledger, warehouse, late.limit(1))
+    (inbox.parent / "mirror").symlink_to(inbox)
+    for merging, folder in ((ledger, inbox), (with_exchange(ledger), inbox.parent / "mirror")):
+        assert corrections.merge_late_files(merging, warehouse, f"{folder}/b.parquet") == [FRIDAY]
         assert totals(warehouse, tables.DAILY_FLOWS) == {FRIDAY: (1, 3.0), SATURDAY: (2, 2.0)}
     assert warehouse.read(tables.CLASSIFIED_TRANSFERS).count() == 5
     assert {file for file in stored_files(warehouse.root) if str(SATURDAY) in file} == saturday
+    assert published_amounts(warehouse) == republished(warehouse) == {FRIDAY: 3.0, SATURDAY: 2.0}
+
+
+def test_a_corrected_file_replaces_its_rows_and_may_empty_a_day(ledger, warehouse, inbox):
+    flows.run_flows(ledger, warehouse, f"{inbox}/[ac].parquet")
+    publish.publish(warehouse, publish.stored_outputs(warehouse))
+    deliver(inbox, "a", [transfer(1, ts=utc("2023-03-11"), amount_raw="7000000")])
+    days = corrections.merge_late_files(ledger, warehouse, f"{inbox}/a.parquet")
+    assert days == [FRIDAY, SATURDAY]
+    assert published_amounts(warehouse) == republished(warehouse) == {SATURDAY: 8.0}
+
+
+@pytest.mark.parametrize("run", [flows.run_flows, flows.run_incremental_flows])
+def test_quarantined_rows_return_once_their_token_is_known(
+    ledger, warehouse, inbox, monkeypatch, run
+):
+    deliver(
+        inbox, "d", [transfer(n, token_address=rows.address(n)) for n in (8, int(STRAY, 16))] * 2
+    )
+    run(ledger, warehouse, str(inbox))
+    publish.publish(warehouse, publish.stored_outputs(warehouse))
+    entry = (STRAY, "stray", None, 5, None, False, False)
+    tokens = ledger.tokens.union(
+        literal_rows(ledger.spark, [entry], INPUT_SCHEMAS["token_configs"])
+    )
+    knowing = ledger.with_inputs(token_configs=tokens)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(corrections, "_recount", stop)
+        corrections.retry_quarantine(knowing, warehouse)
+    assert [corrections.retry_quarantine(knowing, warehouse) for _ in range(2)] == [3, 0]
+    assert published_amounts(warehouse) == republished(warehouse) == {FRIDAY: 33.0, SATURDAY: 2.0}
+    assert warehouse.read(tables.QUARANTINE_STAGE).count() == 2
+    if run is flows.run_incremental_flows:
+        manifest = warehouse.read(tables.RUN_MANIFEST).orderBy("source_file")
+        assert tuples(manifest.select("good_rows", "quarantined_rows")) == [
+            (3, 0), (2, 0), (1, 0), (2, 2)
+        ]
+
+
+def test_new_labels_restate_only_the_days_that_they_change(ledger, warehouse, inbox):
+    deliver(inbox, "c", [transfer(4, ts=utc("2023-03-11"), to_addr=rows.address(3))])
+    flows.run_flows(
+        ledger.with_inputs(address_labels=ledger.labels.limit(0)), warehouse, f"{inbox}/[bc]*"
+    )
+    publish.publish(warehouse, publish.stored_outputs(warehouse))
+    saturday = {file for file in stored_files(warehouse.root) if str(SATURDAY) in file}
+
+    report = corrections.restate_labels(with_exchange(ledger), warehouse)
+    assert sorted(tuples(report.drop("chain", "token", "category"))) == [
+        (FRIDAY, "CEX_IN", 0, 0.0, 1, 2.0, 2, 0),
+        (FRIDAY, "P2P", 1, 2.0, 0, 0.0, 0, 2),
+        (SATURDAY, "P2P", 1, 1.0, 1, 1.0, 0, 0),
+    ]
+    assert {file for file in stored_files(warehouse.root) if str(SATURDAY) in file} == saturday
+    for table in (tables.DAILY_FLOWS, tables.FLOWS_STAGE):
+        directions = warehouse.read(table).select("date", "direction")
+        assert sorted(tuples(directions)) == [(FRIDAY, "CEX_IN"), (SATURDAY, "P2P")]
+    again = corrections.restate_labels(with_exchange(ledger), warehouse)
+    assert again.where("rows_in + rows_out > 0").isEmpty()
 
 
 def test_a_second_export_replaces_the_first(spark, warehouse, tmp_path):

@@ -3,9 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow import Ledger
 from ledgerflow.catalog import all_queries
+from ledgerflow.functions.times import DEPEG_DAYS
+from ledgerflow.risk.features import select_training_rows
+from ledgerflow.sources import tables
+from tests.support.rows import transfer, utc, write_ledger
 
 QUERIES = all_queries()
 
@@ -54,3 +59,46 @@ def test_a_large_label_list_is_not_joined_where_no_type_is_used(large_spark, awk
     for column, joins in {"direction": 2, "to_type": 1, "ts": 0}.items():
         classified.select(column).explain()
         assert capsys.readouterr().out.count("SortMergeJoin") == joins
+
+
+def filters_of(df, capsys, kind="PushedFilters") -> str:
+    df.explain("formatted")
+    return " ".join(re.findall(rf"{kind}: \[(.*)\]", capsys.readouterr().out))
+
+
+def test_a_time_filter_passes_the_salted_joins(large_spark, awkward_dir, capsys):
+    ledger = Ledger(large_spark, awkward_dir)
+    for cut in (
+        select_training_rows(ledger.classified, "alder", utc("2023-03-10"), "DEX_SWAP", ts="ts"),
+        ledger.features.where(DEPEG_DAYS.contains("block_timestamp_utc")),
+    ):
+        cut.explain()
+        assert "_salt" in capsys.readouterr().out
+        assert "GreaterThanOrEqual(ts,2023-03-" in filters_of(cut, capsys)
+
+
+def test_copies_of_one_transfer_in_one_file_are_still_spread(large_spark, tmp_path):
+    ledger = Ledger(large_spark, write_ledger(tmp_path, raw_transfers=[transfer(1)] * 400))
+    label = large_spark.range(1).selectExpr(
+        f"'{transfer(1)['to_addr']}' AS address", "'CEX' AS label"
+    )
+    labeled = ledger.with_inputs(address_labels=label).labeled
+    tasks = labeled.groupBy(F.spark_partition_id()).agg(F.count("to_type")).collect()
+    assert max(rows for _, rows in tasks) < 200
+
+
+def test_a_training_set_reads_only_its_days(ledger, warehouse, capsys):
+    warehouse.replace(tables.RISK_FEATURES, ledger.features)
+    for when in (DEPEG_DAYS, utc("2023-03-10 06:00")):
+        cut = select_training_rows(warehouse.read(tables.RISK_FEATURES), "alder", when)
+        assert ">= 2023-03-10" in filters_of(cut, capsys, "PartitionFilters")
+
+
+def test_the_log_extracts_push_a_block_range(large_spark, awkward_dir, capsys):
+    ledger = Ledger(large_spark, awkward_dir, DEPEG_DAYS)
+    for extract in (
+        ledger.extract_price_updates, ledger.extract_swap_logs, ledger.extract_freeze_events
+    ):
+        pushed = filters_of(extract(ledger.blocks), capsys)
+        assert "GreaterThanOrEqual(block_number" in pushed
+        assert "LessThanOrEqual(block_number" in pushed

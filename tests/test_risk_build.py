@@ -5,10 +5,16 @@ from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from ledgerflow import Period
+from ledgerflow.functions.times import DEPEG_DAYS
+from ledgerflow.plans.backfill import backfill
+from ledgerflow.plans.price_history import rebuild_price_history
 from ledgerflow.plans.risk_build import build_risk_tables
+from ledgerflow.plans.window_check import check_window
 from ledgerflow.sources import tables
+from ledgerflow.sources.scratch import materialize
 from tests.support.comparison import assert_same_rows
 from tests.support.rows import stored_files, tuples, utc
 
@@ -37,13 +43,60 @@ def test_a_failed_source_does_not_stop_the_others_and_the_run_resumes(ledger, wa
     assert_same_rows(ledger.spark.table("v_prs_crs_features"), expected.table("risk_features"))
 
 
-def test_a_rerun_for_another_period_replaces_each_table(ledger, warehouse):
+def test_a_rerun_for_a_few_days_equals_those_days_of_the_full_build(ledger, warehouse, expected):
     build_risk_tables(ledger, warehouse)
-    march = replace(ledger, period=Period(date(2023, 3, 1), date(2023, 3, 11)))
-    report = build_risk_tables(march, warehouse).where("table_name != 'dim_blocks'")
-    for status, first, last in tuples(report.select("status", "min_ts", "max_ts")):
-        assert status == "ok"
-        assert utc("2023-03-01") <= first <= last < utc("2023-03-12")
+    days = Period(date(2023, 3, 10), date(2023, 3, 11))
+    report = build_risk_tables(replace(ledger, period=days), warehouse)
+    assert not not_ok(report)
+    cut = report.where("table_name IN ('fact_swaps_raw', 'v_prs_crs_features')")
+    for first, last in tuples(cut.select("min_ts", "max_ts")):
+        assert utc("2023-03-10") <= first < utc("2023-03-11") < last < utc("2023-03-12")
+
+    full = expected.table("risk_features")
+    in_days = [ts.date() in days.days() for ts in full["block_timestamp_utc"].to_pylist()]
+    assert_same_rows(warehouse.read(tables.RISK_FEATURES).drop("date"), full.filter(in_days))
+
+
+def test_the_window_check_lists_rows_that_differ_and_stores_apart(ledger, warehouse):
+    full = materialize(ledger.features.where("token = 'alder'"))
+    one, other = full.where(DEPEG_DAYS.contains("block_timestamp_utc")).take(2)
+    is_one, is_other = (
+        f"tx_hash = '{r.tx_hash}' AND log_index = {r.log_index}" for r in (one, other)
+    )
+    flipped = F.expr(f"freeze_event_risk != ({is_other})")
+    spoiled = full.where(f"NOT ({is_one})").withColumn("freeze_event_risk", flipped)
+
+    check = check_window(ledger, warehouse, "alder", DEPEG_DAYS, spoiled)
+    assert not check.passed and not warehouse.exists(tables.RISK_FEATURES)
+    assert sorted(row.build for row in check.differences.collect()) == ["full", "window", "window"]
+    assert sum(row.differing_rows for row in check.report.collect()) == 2
+
+
+def test_a_backfill_resumes_keeps_other_days_and_can_empty_its_own(ledger, warehouse):
+    table, swaps = tables.SWAP_LOGS, ["swaps"]
+    early, late = Period(date(2023, 1, 1), date(2023, 3, 9)), DEPEG_DAYS
+    backfill(ledger, warehouse, [early], swaps)
+    early_files = stored_files(warehouse.path(table))
+    backfill(ledger, warehouse, [early, late], swaps)
+    all_files = stored_files(warehouse.path(table))
+    assert early_files and early_files < all_files and not warehouse.exists(tables.FREEZE_EVENTS)
+
+    with pytest.raises(AnalysisException):
+        backfill(without(ledger, "event_logs"), warehouse, [late], swaps, redo=True)
+    assert stored_files(warehouse.path(table)) == all_files
+
+    backfill(
+        ledger.with_inputs(event_logs=ledger.logs.limit(0)), warehouse, [late], swaps, redo=True
+    )
+    assert warehouse.read_period(table, late).isEmpty()
+    assert early_files <= stored_files(warehouse.path(table))
+
+
+def test_the_price_rebuild_warns_of_a_feed_without_prices(ledger, warehouse):
+    counts = rebuild_price_history(ledger, warehouse)
+    warnings = warehouse.read(tables.RUN_LOG).where("level = 'WARNING'").collect()
+    assert counts["alder_usd"] > 0 and counts["slate_usd"] == 0
+    assert len(warnings) == list(counts.values()).count(0)
 
 
 def test_the_build_stops_without_blocks(ledger, warehouse):

@@ -167,11 +167,11 @@ def test_an_upsert_that_stops_while_copying_loses_no_row(warehouse, monkeypatch)
     warehouse.upsert(NOTES, notes(warehouse, ("a", 1, MONDAY)), ["k"])
 
     def lose_old_rows_and_stop(self, table, _rows):
-        self.replace(table, notes(warehouse))
+        notes(warehouse).write.parquet(self.path(table), "overwrite", partitionBy="date")
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "replace_partitions", lose_old_rows_and_stop)
+        patch.setattr(Warehouse, "_overwrite_partitions", lose_old_rows_and_stop)
         warehouse.upsert(NOTES, notes(warehouse, ("b", 2, MONDAY)), ["k"])
     warehouse.upsert(NOTES, notes(warehouse, ("c", 3, MONDAY)), ["k"])
     assert sorted(row.k for row in warehouse.read(NOTES).collect()) == ["a", "b", "c"]

@@ -1,14 +1,18 @@
 """Streams end in the rows of their definitions, however the input is cut and wherever they stop."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerflow import Warehouse
+from ledgerflow import Ledger, Warehouse
+from ledgerflow.plans import models
+from ledgerflow.risk.model import RiskModel
 from ledgerflow.sources import tables
-from ledgerflow.streaming import logs, transfers
+from ledgerflow.streaming import logs, signing, transfers
 from ledgerflow.streaming.settings import Arrivals
+from tests.support import rows
 from tests.support.comparison import assert_same_rows
 from tests.support.rows import STRAY, arrow_table, transfer, write_file
 
@@ -23,21 +27,28 @@ STREAMS = {
 
 
 class FailingWarehouse(Warehouse):
-    """Stores only a part of what it is asked to append or upsert, and then fails the batch."""
+    """Stores only a part of the transfers, logs or states of a batch, and then fails it."""
 
     def append(self, table, rows):
+        if "tx_hash" not in rows.columns:
+            return super().append(table, rows)
         super().append(table, rows.where("hash(tx_hash) % 2 = 0"))
         raise InterruptedError
 
     def upsert(self, table, rows, key):
         super().upsert(table, rows.where(f"hash({key[-1]}) % 2 = 0"), key)
+
+    def rewrite(self, table, change, partitions=None):
+        super().rewrite(table, change, partitions)
         raise InterruptedError
 
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_survives_late_rows_copies_and_a_failed_batch(
-    ledger, warehouse, expected, tmp_path, name
+    either_spark, awkward_dir, expected, tmp_path, name
 ):
+    ledger = Ledger(either_spark, awkward_dir)
+    warehouse = Warehouse(either_spark, str(tmp_path / "warehouse"))
     start, table = STREAMS[name]
     # The awkward ledger's rows are shuffled, so each part has late rows and copies of other parts.
     source = expected.table("event_logs" if start.__module__ == logs.__name__ else "raw_transfers")
@@ -88,3 +99,75 @@ def test_rows_without_identity_stop_the_stream_until_the_file_is_fixed(ledger, w
     write_file(file, table)
     transfers.start_classifying(ledger, warehouse, arrivals).awaitTermination()
     assert warehouse.read(tables.CLASSIFIED_TRANSFERS).count() == 2
+
+
+def test_a_log_waits_for_its_block_across_restarts(spark, warehouse, tmp_path):
+    listed, later = rows.TOPICS["listed"], rows.utc("2025-06-01")
+    freezes = [
+        (rows.topic(n), 0, n, later, rows.ALDER, [listed, rows.topic(n)], None) for n in (1, 2, 3)
+    ]
+    folder = rows.write_ledger(tmp_path / "inputs", event_logs=freezes * 2)
+    ledger = Ledger(spark, folder, paths={"chain_blocks": str(tmp_path / "blocks")})
+
+    def blocks_of(table, column="block_number"):
+        return sorted(row[column] for row in warehouse.read(table).collect())
+
+    arrivals = (
+        ([(1, later)], [1], [2, 3]), ([(2, later), (3, rows.utc("2022-12-31"))], [1, 2], [])
+    )
+    for number, (blocks, delivered, pending) in enumerate(arrivals):
+        write_file(tmp_path / "blocks" / f"{number}.parquet", arrow_table("chain_blocks", blocks))
+        for start in (logs.start_log_intake, logs.start_freeze_snapshot):
+            start(ledger, warehouse, Arrivals(ledger.path("event_logs"))).awaitTermination()
+        assert blocks_of(tables.DELIVERED_LOGS) == delivered
+        assert blocks_of(tables.FREEZE_SNAPSHOT, "last_update_block") == delivered
+        assert blocks_of(tables.PENDING_LOGS) == blocks_of(tables.PENDING_FREEZES) == pending
+
+    arrived = Arrivals(ledger.path("event_logs"))
+    logs.start_freeze_snapshot(ledger, warehouse, arrived, buckets=1).awaitTermination()
+    assert blocks_of(tables.FREEZE_SNAPSHOT, "bucket") == [0, 0]
+
+
+def test_each_signing_request_is_decided_once_by_what_was_known_before(
+    ledger, warehouse, expected, tmp_path
+):
+    experiments, scores = models.all_experiments(ledger), {}
+    for name, experiment in experiments.items():
+        model = RiskModel(-1.0, *(dict.fromkeys(experiment.features, each) for each in (0.1, 0.0)))
+        models.save_model(warehouse, name, model)
+        scored = model.score(experiment.cases).select(*experiment.key, "score")
+        scores |= {row[:-1]: row[-1] for row in rows.tuples(scored)}
+    source = expected.table("raw_transfers")
+    for number, part in enumerate((source.slice(0, source.num_rows // 2), source)):
+        write_file(tmp_path / "inbox" / f"{number}.parquet", part)
+        signing.start_signing_decisions(
+            ledger, warehouse, Arrivals(str(tmp_path / "inbox")), 0.45, experiments=experiments
+        ).awaitTermination()
+
+    hours = expected.table("peg_hourly_signals").to_pylist()
+    timeline = expected.table("address_risk_timeline").to_pylist()
+    wanted = []
+    for request in expected.table("unique_transfers").to_pylist():
+        ts, token, parties = request["ts"], request["token"], (
+            request["from_addr"], request["to_addr"]
+        )
+        if request["is_stable"] and ts >= rows.utc("2023-03-01"):
+            before = (h["hour_ts"] for h in hours if h["token"] == token and h["hour_ts"] < ts)
+            hour = max(before, default=None)
+            peg = scores.get((token, hour))
+            freeze = max((scores[each,] for each in parties if (each,) in scores), default=None)
+            in_force = (
+                row["risk_source"]
+                for row in timeline
+                if row["address"] in parties
+                and row["effective_from"] < ts <= (row["effective_to"] or ts)
+            )
+            # The sources' names happen to sort as their priorities do.
+            risk = max(in_force, default=None)
+            warn = risk is not None or max(peg or 0, freeze or 0) >= 0.45
+            wanted.append(
+                (request["tx_hash"], request["log_index"], ts, token, hour, peg, freeze, risk, warn)
+            )
+    decisions = warehouse.read(tables.SIGNING_DECISIONS)
+    assert sorted(rows.tuples(decisions.drop("seconds_to_decision", "date"))) == sorted(wanted)
+    assert 0 < signing.decision_latency(decisions) < timedelta(minutes=10).total_seconds()
