@@ -104,19 +104,13 @@ def _common_words(side: str) -> str:
     return f"int(array_position(array_append({agree}, false), false)) - 1"
 
 
-# Sorted spans without the parts that an earlier one covers; touching spans are joined.
+# With starts and stops sorted apart, the union of spans has a gap exactly where a start lies beyond
+# the stop of the rank before it.
 _MERGED_SPANS = """
-    aggregate(
-        slice(matches, 2, size(matches)),
-        slice(matches, 1, 1),
-        (merged, next) -> CASE
-            WHEN next.start > element_at(merged, -1).stop THEN array_append(merged, next)
-            ELSE array_append(
-                slice(merged, 1, size(merged) - 1),
-                named_struct(
-                    'start', element_at(merged, -1).start,
-                    'stop', greatest(element_at(merged, -1).stop, next.stop)))
-        END)
+    zip_with(
+        filter(starts, (start, rank) -> (start <= get(stops, rank - 1)) IS NOT TRUE),
+        filter(stops, (stop, rank) -> (get(starts, rank + 1) <= stop) IS NOT TRUE),
+        (start, stop) -> struct(start, stop))
 """
 
 
@@ -160,9 +154,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
         .where("stop - start >= width")
         .groupBy("doc_id", "doc_key")
         .agg(
-            F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("matches"),
+            F.collect_set(F.struct("start", "stop")).alias("matches"),
             F.sort_array(F.collect_set("item_id")).alias("items"),
         )
+        .withColumns({f"{end}s": F.sort_array(f"matches.{end}") for end in ("start", "stop")})
         .selectExpr("doc_id", "doc_key", f"{_MERGED_SPANS} AS spans", "items")
     )
     every_row = scanned.where("width IS NULL").select("doc_id", "doc_key", "n_words")

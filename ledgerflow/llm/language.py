@@ -5,7 +5,7 @@ descent fits the model to these, and the model then scores every whole text with
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import product, starmap
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import offsets_of
+from ledgerflow.llm.arrays import bounded_slices, offsets_of
 from ledgerflow.llm.batches import Columns, flattened, map_batches, numbers, strings, with_computed
 
 UNDETERMINED = "und"
@@ -25,6 +25,7 @@ MAX_LANGUAGES = 1000
 _BUCKET_BITS = 17
 _LONGEST_SUBWORD = 4
 _DIMENSIONS = 16
+_CHUNK_CHARACTERS = 2**17
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Short excerpts of each sampled document teach the model, and its calibration, about short texts.
 _EXCERPT_WORDS = (1, 3, 12)
@@ -68,6 +69,17 @@ def subword_buckets(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return buckets, offsets_of([len(text) + 2 for text in texts])
 
 
+def _chunks(text: str) -> Iterator[str]:
+    """The whole text in parts of bounded length, cut at a space wherever there is one."""
+    start = 0
+    while len(text) - start > _CHUNK_CHARACTERS:
+        limit = start + _CHUNK_CHARACTERS
+        stop = text.rfind(" ", start, limit) + 1 or limit
+        yield text[start:stop]
+        start = stop
+    yield text[start:]
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     powers = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return powers / powers.sum(axis=-1, keepdims=True)
@@ -94,17 +106,23 @@ class LanguageModel:
     weights: np.ndarray
     calibration: Calibration
 
+    def _embedding_sums(self, texts: Sequence[str]) -> np.ndarray:
+        """Per text, the sum of its subwords' embeddings, followed by the number of subwords."""
+        buckets, offsets = subword_buckets(texts)
+        per_place = [dimension.take(buckets).sum(axis=0) for dimension in self.embeddings.T]
+        per_place.append(np.count_nonzero(buckets, axis=0))
+        return np.transpose([np.add.reduceat(of, offsets[:-1], dtype=float) for of in per_place])
+
     def predict(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The likeliest learned language of each text, and its calibrated probability."""
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        buckets, offsets = subword_buckets(texts)
-        subwords = np.add.reduceat(np.count_nonzero(buckets, axis=0), offsets[:-1])
-        sums = [
-            np.add.reduceat(dimension.take(buckets).sum(axis=0), offsets[:-1], dtype=np.float64)
-            for dimension in self.embeddings.T
-        ]
-        logits = (np.transpose(sums) / np.maximum(subwords, 1)[:, None]) @ self.weights
+        rows, chunks = zip(*((n, chunk) for n, text in enumerate(texts) for chunk in _chunks(text)))
+        sums = np.zeros((len(texts), self.embeddings.shape[1] + 1))
+        for part in bounded_slices(list(map(len, chunks)), _CHUNK_CHARACTERS):
+            np.add.at(sums, list(rows[part]), self._embedding_sums(chunks[part]))
+        subwords = sums[:, -1]
+        logits = (sums[:, :-1] / np.maximum(subwords, 1)[:, None]) @ self.weights
         chances = self.calibration.probabilities(logits, subwords)[:, :-1]
         best = np.array(self.languages)[chances.argmax(axis=1)]
         return np.where(subwords, best, UNDETERMINED), np.where(subwords, chances.max(axis=1), 0.0)
@@ -117,17 +135,22 @@ class _Example(NamedTuple):
     subwords: int
 
 
+def _bag(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of a text's subwords, and their counts."""
+    parts = [np.unique_counts(subword_buckets([chunk])[0]) for chunk in _chunks(text)]
+    found, counts = map(np.concatenate, zip(*parts))
+    buckets, places = np.unique_inverse(found[found > 0])
+    return buckets.astype(np.int32), np.bincount(places, counts[found > 0]).astype(np.int32)
+
+
 def _bags(batch: pa.RecordBatch) -> Columns:
-    """The subword counts of each whole text and of a few excerpts from it."""
-    bags = []
+    """The bags of each whole text and of a few excerpts from it."""
+    rows = []
     for draw, text in zip(batch["draw"].to_pylist(), strings(batch["text"])):
         words = _WORD.findall(text)
         starts = np.random.default_rng(draw).integers(max(len(words), 1), size=len(_EXCERPT_WORDS))
         excerpts = [" ".join(words[at : at + size]) for at, size in zip(starts, _EXCERPT_WORDS)]
-        buckets, offsets = subword_buckets([text, *excerpts])
-        parts = (part[part > 0] for part in np.split(buckets, offsets[1:-1], axis=1))
-        bags.append([np.unique(part, return_counts=True) for part in parts if len(part)])
-    rows = [[(buckets.tolist(), counts.tolist()) for buckets, counts in each] for each in bags]
+        rows.append([bag for bag in map(_bag, [text, *excerpts]) if len(bag[0])])
     return {"draw": batch["draw"], "lang": batch["lang"], "bags": rows}
 
 

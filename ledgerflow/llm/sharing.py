@@ -9,7 +9,7 @@ repeats within its batch is known to be shared, and only one witness of it goes
 popular passage costs that bucket one entry per batch instead of one per document.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -45,6 +45,11 @@ class Samples(NamedTuple):
     start: np.ndarray
     length: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Iterable["Samples"]) -> "Samples":
+        """The samples of all parts, of which there must be at least one."""
+        return cls(*map(np.concatenate, zip(*parts)))
+
     def take(self, rows: np.ndarray) -> "Samples":
         """The samples that an index or a mask selects."""
         return Samples(*(column[rows] for column in self))
@@ -93,8 +98,7 @@ def _entries(blocks: pa.Table) -> dict[str, np.ndarray]:
 
 
 def _pack(sample: Sampler, buckets: int, span: int, batch: pa.RecordBatch) -> Columns:
-    parts = map(sample, slices(batch, "text", _SAMPLED_BYTES))
-    samples = Samples(*map(np.concatenate, zip(*parts)))
+    samples = Samples.joined(map(sample, slices(batch, "text", _SAMPLED_BYTES)))
     samples = samples.take(np.lexsort((samples.start, samples.owner, samples.hash)))
     samples = samples.take(changes(samples.hash, samples.owner, samples.start))
     anywhere = (samples.owner + samples.start).view(np.uint64)

@@ -35,6 +35,7 @@ from ledgerflow.sources.scratch import scratch_scope
 
 SHARD_BYTES = 2**20
 
+_HASHED_SUFFIXES = 2**17
 _SEGMENT_SUFFIXES = 4096
 # No anchor takes more of a shard than this.
 _ANCHOR_SHARE = 1 / 8
@@ -45,10 +46,19 @@ def _gram(length: int) -> int:
 
 
 def _anchors(length: int, batch: pa.RecordBatch) -> Samples:
-    texts = utf8(batch["text"])
-    grams = gram_hashes(np.frombuffer(b"".join(texts), np.uint8), _gram(length))
-    found = anchor_runs(grams, offsets_of(list(map(len, texts))), length, _gram(length))
-    return found._replace(owner=numbers(batch["doc_key"])[found.owner])
+    """Long texts are hashed in overlapping pieces, which bounds the memory and loses no suffix."""
+    texts, keys = utf8(batch["text"]), numbers(batch["doc_key"])
+    suffixes = np.maximum(np.array(list(map(len, texts))) - length + 1, 1)
+    text, start, suffixes = cut_runs(suffixes, _HASHED_SUFFIXES)
+    parts = []
+    for rows in bounded_slices(suffixes, _HASHED_SUFFIXES):
+        places = zip(text[rows], start[rows], start[rows] + suffixes[rows] + length - 1)
+        pieces = [texts[row][begin:end] for row, begin, end in places]
+        grams = gram_hashes(np.frombuffer(b"".join(pieces), np.uint8), _gram(length))
+        found = anchor_runs(grams, offsets_of(list(map(len, pieces))), length, _gram(length))
+        piece = rows.start + found.owner
+        parts.append(found._replace(owner=keys[text[piece]], start=start[piece] + found.start))
+    return Samples.joined(parts)
 
 
 def _cut_segments(length: int, batch: pa.RecordBatch) -> Columns:

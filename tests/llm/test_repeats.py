@@ -1,5 +1,6 @@
 """Both removals of repeated text, against a dictionary of every window."""
 
+import random
 from collections import Counter
 from hashlib import sha256
 from itertools import compress, groupby
@@ -90,3 +91,11 @@ def test_the_report_of_repeated_bytes(spark, sample_root):
         )
     ]
     assert in_order(queries.repeated_bytes(spark, folder).collect()) == in_order(expected)
+
+
+def test_a_very_long_text_loses_exactly_the_repeats_of_full_length(spark):
+    text = random.Random(0).randbytes(300_000).hex()
+    shared = [(2**17 - 399, 400), (2**18 - 1, 400), (3 * 2**17 - 200, 399), (len(text) - 400, 400)]
+    rows = [(0, text), *((at, f"<{text[at : at + size]}>") for at, size in shared)]
+    found = remove_repeated_bytes(documents(spark, rows)).where("doc_id = 0").first()
+    assert found.removed == [(at, at + size) for at, size in shared if size == 400]
