@@ -2,8 +2,12 @@
 
 Each stage is a function ``(spark, docs, sf_dir) -> DataFrame`` over everything that the stage
 before it kept. All but the last return the columns of the documents.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py INPUTS OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +15,12 @@ from ledgerflow.llm.corpus import read_table
 from ledgerflow.llm.decontamination import drop_contaminated
 from ledgerflow.llm.jaccard.join import drop_near_duplicates
 from ledgerflow.llm.language import drop_unidentified, train_language_model
-from ledgerflow.llm.packing import pack_pieces
+from ledgerflow.llm.packing import assemble_sequences, pack_pieces
 from ledgerflow.llm.pii.detector import redact_personal_data
 from ledgerflow.llm.queries import SEQUENCE_LENGTH
 from ledgerflow.llm.storage import store
 from ledgerflow.llm.tokens import tokenize_into_pieces
+from ledgerflow.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write the training sequences of a corpus as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("inputs", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--local", type=int, help="run on this many local cores, not on a cluster")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(args.local), args.inputs)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
