@@ -52,7 +52,7 @@ STREAMS = {
     "signing": start_signing_decisions,
 }
 _STREAM_OPTIONS = {"freeze-snapshot": ["buckets"], "signing": ["threshold"]}
-_CLUSTERED = {each.name: each for each in tables.ALL_TABLES if each.is_by_day and each.cluster_by}
+_BY_DAY = {table.name: table for table in tables.ALL_TABLES if table.is_by_day}
 
 
 @dataclass
@@ -283,20 +283,19 @@ def _restate_labels(run: Run) -> None:
 
 @_command(
     "recluster",
-    _argument("table", "a table that is stored by day", choices=_CLUSTERED),
+    _argument("table", "a table that is stored by day", choices=_BY_DAY),
     _argument("--max-file-rows", "rows that a file may hold", type=int, default=MAX_FILE_ROWS),
 )
 def _recluster(run: Run) -> None:
     """Rewrite the days that appends have split, in all time or from --start through --end."""
-    table, limit = _CLUSTERED[run.args.table], run.args.max_file_rows
+    table, limit = _BY_DAY[run.args.table], run.args.max_file_rows
     print("rewritten:", *recluster(run.warehouse, table, run.optional_period, limit))
 
 
-@_command("read", _argument("table", "a published table", choices=publish.PUBLISHED), *_RESULT)
+@_command("read", _argument("table", "a table that is stored by day", choices=_BY_DAY), *_RESULT)
 def _read(run: Run) -> None:
-    """Read a published table from --start through --end, which are both required."""
-    table = publish.PUBLISHED[run.args.table]
-    run.deliver(run.warehouse.read_period(table, run.explicit_period))
+    """Read a table stored by day from --start through --end, which are both required."""
+    run.deliver(run.warehouse.read_period(_BY_DAY[run.args.table], run.explicit_period))
 
 
 @_command("estimate", _argument("pattern", "new files to summarize first", nargs="?"), *_RESULT)

@@ -30,25 +30,24 @@ from ledgerflow.transfers.labels import label_transfers
 from ledgerflow.transfers.standardize import quarantine
 
 _PUBLISHED_TRANSFERS = (tables.STANDARDIZED_TRANSFERS, tables.CLASSIFIED_TRANSFERS)
-_WHOLE_FILE = ("source_file",)
-_ONE_TRANSFER = ("source_file", *TRANSFER_KEY, "token_address")
 _FROM_LABELS = ("from_type", "to_type", "category", "direction")
 
 
 def _merge(
-    warehouse: Warehouse, table: Table, rows: DataFrame, unit: Sequence[str], partitions: Sequence
+    warehouse: Warehouse, table: Table, rows: DataFrame, units: DataFrame, partitions: Sequence
 ) -> None:
-    """Make ``rows`` the only rows of their units, such as files, within some partitions.
+    """Make ``rows`` the only rows of some ``units``, such as files, within some partitions.
 
     New units are appended. Units whose transfers are stored already stay as they are, whatever
     labels they got. Only partly stored or corrected ones have their partitions rewritten.
     """
     warehouse.recover(table)
     rows = table.conform(rows)
-    units = sized(rows.select(F.struct(*unit).alias("unit")).distinct())
+    unit = F.struct(*units.columns).alias("unit")
+    wanted = sized(units.select(unit).distinct())
 
     def by_unit(stored: DataFrame, how: str) -> DataFrame:
-        return lookup(stored.withColumn("unit", F.struct(*unit)), units, ["unit"], how).drop("unit")
+        return lookup(stored.select("*", unit), wanted, ["unit"], how).drop("unit")
 
     def corrected(stored: DataFrame) -> DataFrame:
         return by_unit(stored, "left_anti").unionByName(rows)
@@ -67,10 +66,10 @@ def _merge(
 
 
 def _merge_published(
-    warehouse: Warehouse, classified: DataFrame, unit: Sequence[str], days: Sequence[date]
+    warehouse: Warehouse, classified: DataFrame, units: DataFrame, days: Sequence[date]
 ) -> None:
     kept = {tables.CLASSIFIED_TRANSFERS, *filter(warehouse.exists, _PUBLISHED_TRANSFERS)}
-    merges = (partial(_merge, warehouse, table, classified, unit, days) for table in kept)
+    merges = (partial(_merge, warehouse, table, classified, units, days) for table in kept)
     side_by_side(warehouse.spark, merges)
     whole_days = warehouse.read_partitions(tables.CLASSIFIED_TRANSFERS, days)
     totals = materialize(sum_daily_flows(whole_days))
@@ -104,9 +103,10 @@ def merge_late_rows(ledger: Ledger, warehouse: Warehouse, raw: DataFrame) -> lis
     """Merge the raw rows of whole files, new or corrected, and return the days that they touch."""
     with scratch_scope(ledger.spark):
         classified = materialize(ledger.classify_raw(raw))
-        replaced = warehouse.read_partitions(tables.CLASSIFIED_STAGE, _files_of(classified))
+        files = sized(raw.select("source_file").distinct())
+        replaced = warehouse.read_partitions(tables.CLASSIFIED_STAGE, _files_of(files))
         days = _days_of(classified.select("ts").union(replaced.select("ts")))
-        _merge_published(warehouse, classified, _WHOLE_FILE, days)
+        _merge_published(warehouse, classified, files, days)
         if flows.is_incremental(warehouse):
             flows.add_files(ledger, warehouse, raw)
         elif warehouse.exists(tables.CLASSIFIED_STAGE):
@@ -144,15 +144,14 @@ def retry_quarantine(ledger: Ledger, warehouse: Warehouse) -> int:
         if not (count := recovered.count()):
             return 0
         days, files = _days_of(recovered), _files_of(recovered)
+        transfers = recovered.select("source_file", *TRANSFER_KEY, "token_address")
         if warehouse.exists(tables.CLASSIFIED_TRANSFERS):
-            _merge_published(warehouse, recovered, _ONE_TRANSFER, days)
+            _merge_published(warehouse, recovered, transfers, days)
 
         still_held = quarantine(held, ledger.tokens)
         stages = list(filter(warehouse.exists, flows.TRANSFER_STAGES))
         with warehouse.changing(*stages):
-            merges = (
-                partial(_merge, warehouse, at, recovered, _ONE_TRANSFER, files) for at in stages
-            )
+            merges = (partial(_merge, warehouse, at, recovered, transfers, files) for at in stages)
             side_by_side(ledger.spark, merges)
             warehouse.rewrite(tables.RUN_MANIFEST, lambda manifest: _recount(manifest, still_held))
             if flows.is_incremental(warehouse):

@@ -138,11 +138,15 @@ def is_incremental(warehouse: Warehouse) -> bool:
     return warehouse.exists(tables.FILE_FLOWS) and not warehouse.read(tables.FILE_FLOWS).isEmpty()
 
 
-def counted_files(warehouse: Warehouse) -> DataFrame:
-    """The ``source_file`` of each file that the manifest lists as done."""
+def _done(warehouse: Warehouse) -> DataFrame:
     return warehouse.read_or_empty(tables.RUN_MANIFEST).where("status = 'ok'").select("source_file")
 
 
+def counted_files(warehouse: Warehouse) -> DataFrame:
+    """The files that the manifest lists as done, by the ``source_file`` that the stages use."""
+    return tables.CLASSIFIED_STAGE.with_derived(_done(warehouse))
+
+
 def _emptied(warehouse: Warehouse, *emptied: Table) -> dict[Table, DataFrame]:
     return {table: literal_rows(warehouse.spark, [], table.schema) for table in emptied}
 
@@ -206,9 +210,7 @@ def add_files(ledger: Ledger, warehouse: Warehouse, raw: DataFrame) -> None:
 
 def accumulate(ledger: Ledger, warehouse: Warehouse, raw: DataFrame) -> None:
     """The incremental run for a table of whole files: add each ``source_file`` not done yet."""
-    add_files(
-        ledger, warehouse, lookup(raw, counted_files(warehouse), ["source_file"], "left_anti")
-    )
+    add_files(ledger, warehouse, lookup(raw, _done(warehouse), ["source_file"], "left_anti"))
 
 
 def run_incremental_flows(

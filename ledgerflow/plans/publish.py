@@ -5,10 +5,10 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.names import folder_name
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators.frames import union_all
 from ledgerflow.operators.lookup import lookup
+from ledgerflow.operators.sizing import sized
 from ledgerflow.plans.flows import counted_files, is_incremental
 from ledgerflow.sources import tables
 from ledgerflow.sources.warehouse import Warehouse
@@ -40,7 +40,7 @@ def stored_outputs(stages: Warehouse) -> dict[str, DataFrame]:
         if stages.is_complete(stage)
     }
     if is_incremental(stages):
-        counted = counted_files(stages).select(folder_name("source_file").alias("source_file"))
+        counted = sized(counted_files(stages))
         for name in outputs.keys() - {tables.DAILY_FLOWS.name}:
             outputs[name] = lookup(outputs[name], counted, ["source_file"], "left_semi")
     return outputs

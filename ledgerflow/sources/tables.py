@@ -77,7 +77,11 @@ LABELED_STAGE = _by_file("stage_labeled", _LABELED, "as_read")
 CLASSIFIED_STAGE = _by_file("stage_classified", _CLASSIFIED, "as_read")
 QUARANTINE_STAGE = _by_file("stage_quarantine", f"{_RAW}, reason string", "as_read")
 FLOWS_STAGE = Table("stage_daily_flows", _FLOWS)
-FILE_FLOWS = Table("stage_file_flows", f"{_FLOWS}, source_file string, attempt bigint")
+FILE_FLOWS = Table(
+    "stage_file_flows",
+    f"{_FLOWS}, source_file string, attempt bigint",
+    derived=CLASSIFIED_STAGE.derived,
+)
 
 # Bookkeeping of the flow jobs.
 FAILED_FILES = Table("failed_files", "file string, reason string")

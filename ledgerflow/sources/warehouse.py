@@ -31,6 +31,8 @@ Partitions = Literal["large", "small", "as_read"]
 
 _MARKER = "_ledgerflow_warehouse"
 _FOLDER_SUFFIXES = ("", ".alt")
+# A load of one table needs no marker, as the table's own stamp is its last step.
+_SINGLE_TABLE = "alone"
 _claiming = Lock()
 
 
@@ -184,8 +186,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, which may be read from the table itself, the whole table."""
-        with self.replacing() as load:
-            load.write(table, rows)
+        Load(self, _SINGLE_TABLE).write(table, rows)
 
     def replace_all(self, outputs: Mapping[Table, DataFrame]) -> None:
         """Replace several tables at once."""
@@ -300,11 +301,13 @@ class Warehouse:
 
     def _generation(self, table: Table) -> int:
         """How often the table was replaced."""
-        stamps = (
-            Location(self.spark, f"{self._folder(table, n)}/_load").read_text() for n in (0, 1)
-        )
-        loads = [stamp.split() for stamp in stamps if stamp]
-        return max((int(n) for n, name in loads if self._load_marker(name).exists()), default=0)
+        generations = [0]
+        for folder in (self._folder(table, 0), self._folder(table, 1)):
+            if stamp := Location(self.spark, f"{folder}/_load").read_text():
+                generation, load = stamp.split()
+                if load == _SINGLE_TABLE or self._load_marker(load).exists():
+                    generations.append(int(generation))
+        return max(generations)
 
     def _existing_folder(self, table: Table) -> str:
         folder = self.path(table)

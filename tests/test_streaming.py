@@ -135,7 +135,8 @@ def test_each_signing_request_is_decided_once_by_what_was_known_before(
     for name, experiment in experiments.items():
         model = RiskModel(-1.0, *(dict.fromkeys(experiment.features, each) for each in (0.1, 0.0)))
         models.save_model(warehouse, name, model)
-        scored = model.score(experiment.cases).select(*experiment.key, "score")
+        saved = models.load_model(warehouse, name)
+        scored = saved.score(experiment.cases).select(*experiment.key, "score")
         scores |= {row[:-1]: row[-1] for row in rows.tuples(scored)}
     source = expected.table("raw_transfers")
     for number, part in enumerate((source.slice(0, source.num_rows // 2), source)):
