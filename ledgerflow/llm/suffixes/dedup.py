@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import cut_runs, gram_hashes, merge_spans, offsets_of
+from ledgerflow.llm.arrays import bounded_slices, cut_runs, gram_hashes, merge_spans, offsets_of
 from ledgerflow.llm.batches import Columns, flattened, map_batches, map_groups, numbers, utf8
 from ledgerflow.llm.corpus import keyed_texts, text_bytes, with_findings
 from ledgerflow.llm.sharing import (
