@@ -130,10 +130,6 @@ class Ledger:
         pools = configured_pools(self.pool_configs)
         return select_swap_logs(self.logs, blocks, pools, self.topics("swap"), self.period)
 
-    def extract_oracle_logs(self) -> DataFrame:
-        """Every log of the oracle contracts."""
-        return each_once(select_oracle_logs(self.logs, self.feeds, self.period))
-
     def extract_freeze_events(self, blocks: DataFrame) -> DataFrame:
         """The freeze events of the configured tokens, timed by ``blocks``."""
         tokens, topics = self.contracts_of("freezes"), self.freeze_topics
@@ -177,8 +173,8 @@ class Ledger:
 
     @cached_property
     def oracle_logs(self) -> DataFrame:
-        """Every log of the oracle contracts in the whole history."""
-        return replace(self, period=self.history).extract_oracle_logs()
+        """Every log of the oracle contracts in the period."""
+        return each_once(select_oracle_logs(self.logs, self.feeds, self.period))
 
     @cached_property
     def prices(self) -> DataFrame:

@@ -28,7 +28,7 @@ _EXTRACTS = {
     tables.ORACLE_UPDATE_LOGS: _Extract(
         "oracle", "feed_address", lambda ledger: ledger.extract_price_updates(ledger.blocks)
     ),
-    tables.ORACLE_LOGS: _Extract("oracle", "feed_address", Ledger.extract_oracle_logs),
+    tables.ORACLE_LOGS: _Extract("oracle", "feed_address", lambda ledger: ledger.oracle_logs),
     tables.SWAP_LOGS: _Extract("swaps", "pool_address", lambda ledger: ledger.swap_logs),
     tables.FREEZE_EVENTS: _Extract(
         "freezes", "token", lambda ledger: ledger.extract_freeze_events(ledger.blocks)

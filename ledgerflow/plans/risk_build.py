@@ -49,7 +49,7 @@ def _build_dimensions(ledger: Ledger, warehouse: Warehouse) -> None:
 def _build_oracle(ledger: Ledger, warehouse: Warehouse) -> None:
     extracts = {
         tables.ORACLE_UPDATE_LOGS: ledger.extract_price_updates(_stored(warehouse, tables.BLOCKS)),
-        tables.ORACLE_LOGS: ledger.oracle_logs,
+        tables.ORACLE_LOGS: replace(ledger, period=ledger.history).oracle_logs,
     }
     warehouse.replace_all(extracts)
     logs, feeds = _stored(warehouse, tables.ORACLE_LOGS), _stored(warehouse, tables.ORACLE_FEEDS)
