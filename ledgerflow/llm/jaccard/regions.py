@@ -31,11 +31,11 @@ def _with_distance(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _nearby_pivots(postings: DataFrame) -> DataFrame:
     """Elect pivots where the sets are dense, and pair each node with those that it could join.
 
-    A rare shingle nominates its first holder. Each node votes for the nominee that most of its
-    shingles name, and any nominee with ``followers`` is a pivot.
+    A rare shingle nominates its least novel holder, which tends to lie amid its near copies. Each
+    node follows the nominee that most of its shingles name. Any with ``followers`` is a pivot.
     """
     nominees = postings.groupBy("shingle").agg(
-        F.expr("min(node) AS pivot"), F.count("*").alias("n")
+        F.expr("min_by(node, struct(novelty, node)) AS pivot"), F.count("*").alias("n")
     )
     nominations = store(
         lookup(postings, nominees.where("n > 1"), ["shingle"], "inner")

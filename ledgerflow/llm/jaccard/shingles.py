@@ -116,16 +116,29 @@ def candidate_sets(texts: DataFrame, classes: DataFrame, shingling: Shingling) -
 def rare_shingles(sets: DataFrame, shingling: Shingling) -> DataFrame:
     """Each ``node`` with a few ``shingle`` rows, such that similar sets have one in common.
 
-    These are a set's rarest shingles, one more than a similar set may lack, without those that no
-    other set has. Boilerplate is among them only for texts that consist of little else.
+    Shingles are ordered from rare to frequent. One is listed if it can be the first that its set
+    has in common with a similar one: if enough follow it for even the smallest set that holds it.
+    So boilerplate is listed only for texts that consist of little else. ``novelty`` is the share
+    of the set that no other set has.
     """
     postings = sets.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
-    holders = store(postings.groupBy("shingle").count().where("count > 1"))
-    wanted = f"size(shared) - ({shingling.least_overlap_sql('n_shingles')}) + 1"
+    holders = postings.groupBy("shingle").agg(
+        F.expr("count(*) AS holders"), F.expr("min(int(n_shingles)) AS smallest")
+    )
+    numerator, denominator = shingling.similarity.as_integer_ratio()
+    partner = f"greatest(each.smallest, {shingling.least_overlap_sql('n_shingles')})"
+    can_be_first = (
+        f"(size(shared) - rank) * {numerator + denominator}L"
+        f" >= (n_shingles + {partner}) * {numerator}L"
+    )
     return store(
-        lookup(postings, holders, ["shingle"], "inner")
+        lookup(postings, store(holders.where("holders > 1")), ["shingle"], "inner")
         .groupBy("node", "n_shingles")
-        .agg(F.collect_list(F.struct("count", "shingle")).alias("shared"))
-        .where(f"{wanted} > 0")
-        .selectExpr("node", f"explode(slice(sort_array(shared), 1, {wanted}).shingle) AS shingle")
+        .agg(F.collect_list(F.struct("holders", "shingle", "smallest")).alias("shared"))
+        .selectExpr(
+            "node",
+            "float(1 - size(shared) / n_shingles) AS novelty",
+            f"inline(filter(sort_array(shared), (each, rank) -> {can_be_first}))",
+        )
+        .select("node", "novelty", "shingle")
     )
