@@ -66,3 +66,13 @@ def test_tables_without_content_give_defined_reports(spark, tmp_path, rows):
     assert list(map(len, side_by_side(spark, steps))) == [
         0 if report in without_documents else len(rows) for report in REPORTS
     ]
+
+
+def test_the_script_writes_whole_sequences(spark, tmp_path, monkeypatch):
+    chance = random.Random(0)
+    folder = write_corpus(tmp_path, [(n, prose(chance, 300), "aa") for n in range(10)], [])
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", folder, f"{folder}/sequences"])
+    corpus_pipeline.main()
+    sequences = spark.read.parquet(f"{folder}/sequences").collect()
+    assert sorted(doc_id for row in sequences for doc_id in row.doc_ids) == list(range(10))
+    assert all(len(row.ids) == 4 * row.length <= 4 * queries.SEQUENCE_LENGTH for row in sequences)
