@@ -11,13 +11,17 @@ from collections.abc import Iterator
 
 from ledgerflow.llm.pii.rules import Span, digits_of, is_card_number
 
-# A spelled-out mail address, an IPv6 address, a bank account or a card number among other digits,
-# a phone number without country code, a social security number, and a key or password.
+# A spelled-out mail address, an IPv6 or hardware address, a bank account or a card number among
+# other digits, a phone number among them or without country code, a social security number, and a
+# key or password.
 MODEL_KINDS = ("contact", "host", "account", "telephone", "identity", "secret")
 
+# The documented prefixes of common kinds of access keys.
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ", "ghp_", "sk_", "xoxb-")
+
 # Every rule and generator needs one of these within the line that it matches.
 _TRIGGER = re.compile(r"[0-9@=:(\[{]")
-_SPELLED_DOTS = (" dot ", " DOT ")
+_TRIGGER_WORDS = (" dot ", " DOT ", *KEY_PREFIXES)
 
 _AT = r"(?: ?[(\[{](?:at|AT)[)\]}] ?| (?:at|AT|@) )"
 _SPELLED_DOT = r"(?: ?[(\[{](?:dot|DOT)[)\]}] ?| (?:dot|DOT) )"
@@ -37,12 +41,15 @@ _PATTERNS = [
         ("account", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
         ("identity", r"(?<![\w-])([0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4})(?![\w-])"),
         ("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])([A-Za-z0-9_+/-]{16,}+={0,2})"),
+        ("secret", rf"(?<![\w+/-])((?:{'|'.join(KEY_PREFIXES)})[A-Za-z0-9_-]{{16,}}+)"),
+        ("secret", r"(?<![\w.-])(eyJ[\w-]{8,}+(?:\.[\w-]{8,}+){2})"),
+        ("secret", r"(?<=\w is )(?=[^\s0-9]{0,40}+[0-9])([^\s\"',;]{5,200}[^\s\"',;.])"),
         ("secret", r"(?<=\w)[\"']? ?[=:] ?[\"']?([^\s\"',;]{5,200}[^\s\"',;.])"),
     )
 ]
-_DIGIT_GROUPS = re.compile(r"(?<!\w)\(?[0-9]++\)?(?:[ ./-]?\(?[0-9]++\)?)*+")
-_DIGIT_GROUP = re.compile(r"\([0-9]+\)|[0-9]+")
-_MAX_GROUPS = 5
+_DIGIT_GROUPS = re.compile(r"(?<!\w)[(+]?[0-9]++\)?(?:[ ./-]?\(?[0-9]++\)?)*+")
+_DIGIT_GROUP = re.compile(r"\([0-9]+\)|\+?[0-9]+")
+_MAX_GROUPS = 6
 
 # Words that announce each kind of data in English, German, French and Spanish, and words that
 # announce harmless numbers and codes.
@@ -61,16 +68,15 @@ HARMLESS_CUES = (
 _CONTEXT_CHARACTERS = 32
 _CONTEXT_WORDS = 3
 _LETTERS = re.compile(r"[^\W\d_]+")
-# The documented prefixes of common kinds of access keys.
-KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "sk_", "xoxb-")
+_NUMBER_CHARACTERS = re.compile(r"[0-9 ()./-]*")
 _DATE = re.compile(r"(?:19|20)\d\d[./-]\d\d?[./-]\d\d?\b|\b\d\d?[./-]\d\d?[./-](?:19|20)\d\d")
 
 
 def suspect_lines(text: str) -> Iterator[tuple[int, str]]:
     """The lines in which anything can match, each after its offset. No span crosses a line."""
-    offset = 0
+    offset, words = 0, [word for word in _TRIGGER_WORDS if word in text]
     for line in text.split("\n"):
-        if _TRIGGER.search(line) or _SPELLED_DOTS[0] in line or _SPELLED_DOTS[1] in line:
+        if _TRIGGER.search(line) or (words and any(word in line for word in words)):
             yield offset, line
         offset += len(line) + 1
 
@@ -80,10 +86,10 @@ def _digit_spans(line: str) -> Iterator[Span]:
     for run in _DIGIT_GROUPS.finditer(line):
         groups = list(_DIGIT_GROUP.finditer(line, *run.span()))
         for index, first in enumerate(groups):
-            count = 0
+            count, longest_phone = 0, 15 if first[0].startswith("+") else 12
             for last in groups[index : index + _MAX_GROUPS]:
-                count += len(last[0].strip("()"))
-                if 9 <= count <= 12:
+                count += len(last[0].strip("()+"))
+                if 9 <= count <= longest_phone:
                     yield Span("telephone", first.start(), last.end())
                 elif 13 <= count <= 19 and is_card_number(line[first.start() : last.end()]):
                     yield Span("account", first.start(), last.end())
@@ -128,6 +134,7 @@ def _format_features(value: str) -> list[float]:
         min(groups),
         *(value.count(mark) for mark in (" ", "-", ".", ":", "/", "(", "::")),
         number.startswith("0"),
+        value.startswith("+"),
         is_card_number(value),
         iban_remainder(value) == 1,
         value.startswith(KEY_PREFIXES),
@@ -135,6 +142,12 @@ def _format_features(value: str) -> list[float]:
     ]
 
 
+def _adjoining_digits(outwards: str) -> tuple[int, int]:
+    """The digits by which a number goes on, in the next group and in all up to the next word."""
+    groups = re.findall(r"[0-9]+", _NUMBER_CHARACTERS.match(outwards)[0]) or [""]
+    return len(groups[0]), sum(map(len, groups))
+
+
 def _context_features(line: str, span: Span) -> list[float]:
     before = line[max(0, span.start - _CONTEXT_CHARACTERS) : span.start]
     after = line[span.stop : span.stop + _CONTEXT_CHARACTERS]
@@ -148,8 +161,8 @@ def _context_features(line: str, span: Span) -> list[float]:
         distance_to(HARMLESS_CUES),
         before.rstrip(" \"'").endswith(("=", ":")),
         *map(_character_class, (before[-1:], before[-2:-1], after[:1], after[1:2])),
-        len(digits_of(before)),
-        len(digits_of(after)),
+        *_adjoining_digits(before[::-1]),
+        *_adjoining_digits(after),
     ]
 
 

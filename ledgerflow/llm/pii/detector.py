@@ -27,6 +27,14 @@ _CANDIDATES_AT_ONCE = 4096
 _CALIBRATE_EVERY = 3
 
 
+def _undecided(line: str, ruled: Iterable[Span]) -> list[Span]:
+    """The candidates of a line that reach beyond the spans of the rules."""
+    covered = bytearray(len(line))
+    for _, start, stop in ruled:
+        covered[start:stop] = b"\1" * (stop - start)
+    return [span for span in propose(line) if 0 in covered[span.start : span.stop]]
+
+
 @dataclass(frozen=True)
 class Detector:
     """Boosted trees, the calibration of their margins, and the probability that each kind needs."""
@@ -51,14 +59,10 @@ class Detector:
         def candidates() -> Iterator[tuple[int, Span, list[float]]]:
             for number, text in enumerate(texts):
                 for offset, line in suspect_lines(text):
-                    ruled = bytearray(len(line))
-                    for kind, start, stop in rule_spans(line):
-                        found[number][Span(kind, offset + start, offset + stop)] = 1.0
-                        ruled[start:stop] = b"\1" * (stop - start)
-                    for span in propose(line):
-                        if 0 in ruled[span.start : span.stop]:
-                            in_text = Span(span.kind, offset + span.start, offset + span.stop)
-                            yield number, in_text, features(line, span)
+                    ruled = list(rule_spans(line))
+                    found[number] |= {span.shifted(offset): 1.0 for span in ruled}
+                    for span in _undecided(line, ruled):
+                        yield number, span.shifted(offset), features(line, span)
 
         for chunk in batched(candidates(), _CANDIDATES_AT_ONCE):
             numbers, spans, rows = zip(*chunk)
@@ -96,8 +100,8 @@ def train_detector(
     for number, (text, spans) in enumerate(islice(examples, max_examples)):
         true_spans = set(map(tuple, spans or ()))
         for offset, line in suspect_lines(text or ""):
-            for span in propose(line):
-                is_true = (span.kind, offset + span.start, offset + span.stop) in true_spans
+            for span in _undecided(line, rule_spans(line)):
+                is_true = span.shifted(offset) in true_spans
                 held_out = number % _CALIBRATE_EVERY == 0
                 cases.append((features(line, span), is_true, span.kind, held_out))
     if len({held_out for *_, held_out in cases}) < 2:

@@ -1,7 +1,8 @@
 """Labelled lines to train on where no annotated text is at hand.
 
-Each has a randomly made value of personal data, or a harmless lookalike, among filler words. A cue
+Each has randomly made values of personal data, or harmless lookalikes, among filler words. A cue
 word stands before only some of them, so that the model has to learn format and context together.
+Personal data come in clusters, as in signatures and logs, so many lines have several side by side.
 """
 
 import random
@@ -30,7 +31,12 @@ _PERSONAL_FORMATS = {
         "???? AT ?????? DOT de",
         "?????? @ ??????.fr",
     ),
-    "host": ("2001:~~~:~~~~:~~~~:~~:~~~~:~~~:~~~~", "fe80::~~~~:~~~:~~~~:~~~~", "2a0#:~~~~::~~"),
+    "host": (
+        "2001:~~~:~~~~:~~~~:~~:~~~~:~~~:~~~~",
+        "fe80::~~~~:~~~:~~~~:~~~~",
+        "2a0#:~~~~::~~",
+        "~~:~~:~~:~~:~~:~~",
+    ),
     "telephone": (
         "(%##) %##-####",
         "%##-%##-####",
@@ -43,8 +49,14 @@ _PERSONAL_FORMATS = {
     "secret": (
         *(prefix + ("^" * 16 if prefix.isupper() else "*" * 32) for prefix in KEY_PREFIXES),
         "*" * 40,
+        f"eyJ{'*' * 33}.eyJ{'*' * 60}.{'*' * 43}",
     ),
 }
+# The fixed rules miss a card or one of these phone numbers where further digits run into it.
+_INTERNATIONAL_PHONES = ("+1 (###) %##-####", "+% %##-%##-####", "+%# %# #### ####")
+_FURTHER_DIGITS = ("#" * 20, "%#######", "20##-0%-1#", "1##.%#.1##.%#", "%##-####")
+# The fixed rules find these. They stand here as neighbours, whose parts must not pass for more.
+_RULED_FORMATS = ("????.##@?????#.??????.com", "1##.%#.1##.%#", "%#.1##.#.1##")
 # These are personal data after a cue of their kind, and harmless otherwise.
 _AMBIGUOUS_FORMATS = {
     "telephone": ("%#########", "%## ### ###"),
@@ -86,13 +98,16 @@ def _account(chance: random.Random) -> tuple[str, str]:
     else:
         number = _fill("%" + "#" * 14, chance)
         value = f"{number}{-luhn_remainder(number + '0') % 10}"
-        rest = _fill(chance.choice((" 0%/2#", " ###", " 0% 2# ###")), chance)
+        rest = _fill(chance.choice(("", "", "", " 0%/2#", " ###", " 0% 2# ###")), chance)
     gap = chance.choice(("", " "))
     return gap.join(value[start : start + 4] for start in range(0, len(value), 4)), rest
 
 
-def _example(chance: random.Random) -> Example:
-    kind, rest = chance.choice(list(CUES)), ""
+def _phrase(chance: random.Random) -> Example:
+    """One value, with its cue if it has one."""
+    if chance.random() < 0.12:
+        return _fill(chance.choice(_RULED_FORMATS), chance), []
+    kind, lead, rest = chance.choice(list(CUES)), "", ""
     is_personal, has_cue = chance.random() < 0.55, chance.random() < 0.5
     if kind in _AMBIGUOUS_FORMATS and chance.random() < 0.5:
         value = _fill(chance.choice(_AMBIGUOUS_FORMATS[kind]), chance)
@@ -101,18 +116,32 @@ def _example(chance: random.Random) -> Example:
         value = _fill(chance.choice(_HARMLESS_FORMATS), chance)
     elif kind == "account":
         value, rest = _account(chance)
+        lead = "" if has_cue or rest else _fill(chance.choice(_FURTHER_DIGITS), chance) + " "
+    elif kind == "telephone" and chance.random() < 0.4:
+        value = _fill(chance.choice(_INTERNATIONAL_PHONES), chance)
+        rest = " " + _fill(chance.choice(_FURTHER_DIGITS), chance)
     else:
         value = _fill(chance.choice(_PERSONAL_FORMATS[kind]), chance)
 
-    def filler() -> list[str]:
-        return [_fill("?" * chance.randint(2, 9), chance) for _ in range(chance.randint(0, 5))]
-
     link = chance.choice(_LINKS)
     cue = chance.choice(CUES[kind] if is_personal else HARMLESS_CUES) + link if has_cue else ""
-    before = " ".join([*filler(), cue])
     closing = rest + '"' * cue.endswith('"') + chance.choice(("", "", ",", "."))
-    spans = [Span(kind, len(before), len(before) + len(value))] if is_personal else []
-    return before + value + " ".join([closing, *filler()]), spans
+    spans = [Span(kind, 0, len(value)).shifted(len(cue + lead))] if is_personal else []
+    return cue + lead + value + closing, spans
+
+
+def _example(chance: random.Random) -> Example:
+    def filler() -> list[str]:
+        words = chance.choice((0, 0, 1, 3, 5))
+        return [_fill("?" * chance.randint(2, 9), chance) for _ in range(words)]
+
+    parts, spans = filler(), []
+    for _ in range(chance.choice((1, 1, 2, 3))):
+        phrase, own = _phrase(chance)
+        offset = sum(len(part) + 1 for part in parts)
+        spans += (span.shifted(offset) for span in own)
+        parts += [phrase, *filler()]
+    return " ".join(parts), spans
 
 
 def synthetic_examples(count: int = 6000, seed: int = 0) -> Iterator[Example]:

@@ -22,6 +22,10 @@ class Span(NamedTuple):
     start: int
     stop: int
 
+    def shifted(self, offset: int) -> "Span":
+        """The same span in a text that has ``offset`` more code points before it."""
+        return Span(self.kind, self.start + offset, self.stop + offset)
+
 
 def digits_of(value: str) -> str:
     """Only the characters 0 to 9."""
