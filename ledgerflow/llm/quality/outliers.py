@@ -27,6 +27,7 @@ _COORDINATES = {
     "sqrt(n_others / word_chars)": 0.04,
     "n_dup_lines / (n_lines + 1)": 0.05,
     "n_repeat_words / n_words": 0.05,
+    "n_echoes / n_words": 0.04,
 }
 # Shares vary more in short texts. At this many words, a squared distance counts half.
 _HALF_WEIGHT_WORDS = 40

@@ -36,7 +36,8 @@ def text_statistics(documents: DataFrame, carried: list[str]) -> DataFrame:
     ``n_words`` are separated by ASCII white space and hold ``word_chars`` code points, of which
     ``n_symbols`` are markup symbols, ``n_capitals`` upper case and ``n_others`` no letters.
     ``n_dup_lines`` have a word and equal an earlier line, of ``n_lines`` with a word.
-    ``n_repeat_words`` lie in five consecutive words that occur more than once.
+    ``n_echoes`` are words that equal the one before them, and ``n_repeat_words`` lie in five
+    consecutive words that occur more than once.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     words = F.array_remove(F.split(text, f"[{_SPACES}]+"), "")
@@ -54,6 +55,7 @@ def text_statistics(documents: DataFrame, carried: list[str]) -> DataFrame:
         r"bigint(regexp_count(unusual, r'[^\p{L}\p{M}]')) AS n_others",
         "bigint(size(lines)) AS n_lines",
         "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
+        "bigint(size(filter(words, (word, at) -> word = get(words, at - 1)))) AS n_echoes",
         f"{_WINDOWS} AS windows",
     )
     return (

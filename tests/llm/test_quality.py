@@ -64,11 +64,12 @@ def test_documents_are_judged_by_their_own_source(spark):
     plain = [(n, prose(chance, 150)) for n in range(40)]
     tables = [(100 + n, prose(chance, 150).replace(" ", " | ")) for n in range(40)]
     odd = [(50, tables[0][1]), (51, plain[0][1].upper()), (52, None), (53, "a b c d e " * 9)]
+    odd += [(54, " ".join(f"{word} {word}" for word in prose(chance, 20).split()))]
     rows = [*plain, *tables, *odd, (150, plain[1][1]), (200, tables[1][1]), plain[2]]
     source = F.expr("CASE doc_id DIV 100 WHEN 1 THEN 'tables' WHEN 2 THEN 'rare' END")
     found = judge_quality(documents(spark, rows).withColumn("source", source)).collect()
     assert len(found) == len(rows)
-    assert sorted(row.doc_id for row in found if not row.kept) == [50, 51, 52, 53, 150]
+    assert sorted(row.doc_id for row in found if not row.kept) == [50, 51, 52, 53, 54, 150]
     assert sorted(row.doc_id for row in found if row.distance is None) == [52, 53, 200]
 
 
