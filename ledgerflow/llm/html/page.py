@@ -42,7 +42,8 @@ _ENDED_BY = {
 
 # Tags, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset(
-    "nav aside header footer form menu dialog button label select svg template object".split()
+    "nav aside header footer form menu dialog button label select svg template object audio video"
+    " canvas".split()
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs"
@@ -119,6 +120,7 @@ class Page:
         self._in_link = False
         self._linked = 0
         self._muted_by: str | None = None
+        self._muted_depth = 0
 
         position = 0
         while markup := _MARKUP.search(html, position):
@@ -173,12 +175,17 @@ class Page:
         elif self._muted_by in ("svg", "select"):
             return
         elif tag in _INLINE:
-            is_furniture = tag in _FURNITURE_TAGS or _describe(attributes)[1]
-            if is_furniture and not self._muted_by and not attributes.endswith("/"):
-                self._muted_by = tag
+            if not attributes.endswith("/"):
+                self._start_inline(tag, tag in _FURNITURE_TAGS or _describe(attributes)[1])
         else:
             self._start_element(tag, *_describe(attributes))
 
+    def _start_inline(self, tag: str, is_furniture: bool) -> None:
+        if tag == self._muted_by:
+            self._muted_depth += 1
+        elif is_furniture and not self._muted_by:
+            self._muted_by, self._muted_depth = tag, 1
+
     def _start_element(self, tag: str, name: str, is_furniture: bool) -> None:
         while (last := self._open.tag) == "p" or last in HEADINGS or tag in _ENDED_BY.get(last, ()):
             self._close()
@@ -200,7 +207,8 @@ class Page:
 
     def _end(self, tag: str) -> None:
         if tag == self._muted_by:
-            self._muted_by = None
+            self._muted_depth -= 1
+            self._muted_by = tag if self._muted_depth else None
         elif tag == "a":
             self._in_link = False
         elif depth := self._open_tags.get(tag):

@@ -48,6 +48,8 @@ def alone(html):
         ("<ul><li><a href=/>Home</a></ul><p><a href=/x>A link</a></p><p>Text", ["A link", "Text"]),
         ("<div class='has-sidebar'><h1>T</h1><p>Text</p></div></div></span>", ["T", "Text"]),
         (f"big &#{'9' * 5000};", ["big \ufffd"]),
+        ("<p>keep <span class=ad><span>buy</span> it now</span><span>this</span>", ["keep this"]),
+        ("<article><p>Text</p><video>Your browser cannot play this.</video></article>", ["Text"]),
         ("plain words", ["plain words"]),
         ("<nav>only a menu</nav><div", []),
     ],
