@@ -4,11 +4,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.frames import require_columns
+from ledgerflow.operators.sizing import source_bytes
+
+# So much stored text is worth a task of its own. From the second size on, a table has row groups
+# enough to be read in parallel.
+_TASK_BYTES = 2**19
+_SPLITTABLE_BYTES = 2**27
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``pages`` or ``benchmark`` of a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The table ``documents``, ``pages`` or ``benchmark`` of a folder.
+
+    A small table in a single file would be one task, however costly the work on its texts. Its
+    rows are dealt to several.
+    """
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    size = source_bytes(table)
+    tasks = min(size // _TASK_BYTES, spark.sparkContext.defaultParallelism)
+    is_one_task = size < _SPLITTABLE_BYTES and len(table.inputFiles()) == 1
+    return table.repartition(tasks) if is_one_task and tasks > 1 else table
 
 
 def document_key() -> Column:

@@ -68,6 +68,15 @@ def test_tables_without_content_give_defined_reports(spark, tmp_path, rows):
     ]
 
 
+def test_a_table_in_one_file_is_dealt_to_several_tasks_with_all_its_rows(spark, tmp_path):
+    chance = random.Random(0)
+    rows = [(n, chance.randbytes(10_000).hex(), None) for n in range(100)]
+    table = read_table(spark, write_corpus(tmp_path, rows, []), "documents")
+    found = table.selectExpr("doc_id", "spark_partition_id() AS task").collect()
+    assert sorted(row.doc_id for row in found) == list(range(100))
+    assert len({row.task for row in found}) > 1
+
+
 def test_the_script_writes_whole_sequences(spark, tmp_path, monkeypatch):
     chance = random.Random(0)
     folder = write_corpus(tmp_path, [(n, prose(chance, 300), "aa") for n in range(10)], [])
