@@ -1,4 +1,4 @@
-"""Plain DuckDB statements of the reports that involve no learned model.
+"""Plain DuckDB statements of four reports that involve no learned model.
 
 They list every window and compare every pair, so they suit small tables with unique ids. The tests
 hold the Spark jobs against them.
