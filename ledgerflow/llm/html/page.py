@@ -2,9 +2,11 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 
 import xxhash
 
@@ -46,10 +48,11 @@ _FURNITURE_TAGS = frozenset(
     " canvas".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs"
-    " comment comments complementary consent contentinfo cookie cookies dialog foot footer header"
-    " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related"
-    " replies share sharing side sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising alert aside banner breadcrumb"
+    " breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disqus"
+    " foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice"
+    " pagination popup promo related replies reply share sharing side sidebar signup social"
+    " sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
 
@@ -66,6 +69,7 @@ class Element:
     parent: "Element | None"
     is_furniture: bool
     first_block: int
+    is_header: bool = False
     stop_block: int = 0
     children: list["Element"] = field(default_factory=list)
     unnamed_children: int = 0
@@ -92,12 +96,18 @@ def _decode(text: str) -> str:
 
 
 @lru_cache(maxsize=4096)
-def _describe(attributes: str) -> tuple[str, bool]:
+def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """The names that an element has alike on all pages, and whether they mark it as furniture."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("id", "role", "class")).split()
+    # The id of a heading is an anchor made of its own words.
+    naming = ("role", "class") if tag in HEADINGS else ("id", "role", "class")
+    names = " ".join(values.get(name, "") for name in naming).split()
     words = {word.lower() for name in names for word in _NAME_PART.findall(name)}
-    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    is_hidden = (
+        "hidden" in values
+        or values.get("aria-hidden") == "true"
+        or bool(_INVISIBLE.search(values.get("style", "")))
+    )
     lasting = [re.sub(r"\d{2,}", "", name) for name in names[:2]]
     return " ".join(lasting), is_hidden or not words.isdisjoint(_FURNITURE_WORDS)
 
@@ -143,6 +153,25 @@ class Page:
         while self._open:
             self._close()
 
+    def sums(self, values: Sequence[int]) -> dict[Element, int]:
+        """For one value per block, the sum within each element."""
+        before = [0, *accumulate(values)]
+        return {each: before[each.stop_block] - before[each.first_block] for each in self.elements}
+
+    def within(self, is_chosen: Callable[[Element], bool]) -> set[Element]:
+        """The chosen elements and all that lie in them."""
+        found: set[Element] = set()
+        for element in self.elements:
+            if element.parent in found or is_chosen(element):
+                found.add(element)
+        return found
+
+    def is_titled_by(self, block: Block) -> bool:
+        """Whether the block is a heading with which the page's title begins or ends."""
+        return block.element.tag in HEADINGS and (
+            self.title.startswith(block.text) or self.title.endswith(block.text)
+        )
+
     def _add_text(self, text: str) -> None:
         if not self._muted_by:
             self._texts.append(text := _decode(text))
@@ -176,9 +205,9 @@ class Page:
             return
         elif tag in _INLINE:
             if not attributes.endswith("/"):
-                self._start_inline(tag, tag in _FURNITURE_TAGS or _describe(attributes)[1])
+                self._start_inline(tag, tag in _FURNITURE_TAGS or _describe(tag, attributes)[1])
         else:
-            self._start_element(tag, *_describe(attributes))
+            self._start_element(tag, *_describe(tag, attributes))
 
     def _start_inline(self, tag: str, is_furniture: bool) -> None:
         if tag == self._muted_by:
@@ -198,7 +227,8 @@ class Page:
         role = _hash(f"{tag} {name}", parent.role)
         slot = parent.slot if tag in TEXT_TAGS and not name else role
         is_furniture |= tag in _FURNITURE_TAGS
-        element = Element(tag, role, slot, parent, is_furniture, len(self.blocks))
+        is_header = "header" in f"{tag} {name}".lower()
+        element = Element(tag, role, slot, parent, is_furniture, len(self.blocks), is_header)
         parent.children.append(element)
         self.elements.append(element)
         self.tokens.append(role)

@@ -2,8 +2,9 @@
 
 import json
 from collections.abc import Collection, Mapping, Sequence
-from itertools import accumulate, chain, compress
+from itertools import chain, compress
 
+from ledgerflow.llm.html.furniture import opens_with_heading, prose_of_blocks
 from ledgerflow.llm.html.page import HEADINGS, TEXT_TAGS, Block, Element, Page
 
 # The shares of an element's prose that a child needs to be the main slot: if the headline is in
@@ -13,8 +14,8 @@ _SHARE_IN_TEMPLATE = 0.6
 _SHARE_ALONE = 0.8
 # Pages of which the template would supply more than this are taken for copies of each other.
 _SHARE_OF_COPIES = 0.8
-# A block that is no paragraph or heading is a menu entry if less than this lies outside links.
-_MIN_PROSE_SHARE = 0.2
+# With so many characters, what holds the headline is an article however much else there is.
+_ARTICLE_PROSE = 500
 
 
 class Template:
@@ -64,58 +65,24 @@ class Template:
         }
 
 
-def sums_by_element(page: Page, values: Sequence[int]) -> dict[Element, int]:
-    """For one value per block, the sum within each element."""
-    before = [0, *accumulate(values)]
-    return {each: before[each.stop_block] - before[each.first_block] for each in page.elements}
-
-
-def _furniture(page: Page) -> set[Element]:
-    """The elements that are marked as furniture, and all within them.
-
-    A mark is overruled on a wrapper around the headline and most of the prose, and on the headline
-    in an article's own header.
-    """
-    prose = sums_by_element(page, [block.prose for block in page.blocks])
-    headlines = sums_by_element(page, [block.element.tag == "h1" for block in page.blocks])
-    found: set[Element] = set()
-    for element in page.elements:
-        parent = element.parent
-        if parent in found:
-            in_article = parent.parent.tag in ("article", "main") and parent.parent not in found
-            if not (element.tag == "h1" and in_article):
-                found.add(element)
-        elif element.is_furniture:
-            is_wrapper = headlines[element] and 2 * prose[element] > prose[page.root]
-            if not is_wrapper or element.tag == "header":
-                found.add(element)
-    return found
-
-
-def prose_of_blocks(page: Page) -> list[int]:
-    """Each block's characters outside links, at least 1; but 0 for furniture and menu entries."""
-    furniture = _furniture(page)
-
-    def counts(block: Block) -> bool:
-        is_paragraph = block.element.tag == "p" or block.element.tag in HEADINGS
-        is_menu_entry = not is_paragraph and block.prose < _MIN_PROSE_SHARE * len(block.text)
-        return not is_menu_entry and block.element not in furniture
-
-    return [max(block.prose, 1) * counts(block) for block in page.blocks]
-
-
 def _headline(page: Page, data: Sequence[int], weights: Mapping[Element, float]) -> int | None:
     """The block at which the article begins, if the title, an ``h1`` or an ``article`` shows it."""
     headings = [
         at for at, block in enumerate(page.blocks) if data[at] and block.element.tag in HEADINGS
     ]
-    titles = [at for at in headings if page.title.startswith(page.blocks[at].text)]
+    titles = [at for at in headings if page.is_titled_by(page.blocks[at])]
     first_level = [at for at in headings if page.blocks[at].element.tag == "h1"]
     articles = [each for each in page.elements if each.tag == "article" and weights[each]]
     openings = [max(articles, key=weights.__getitem__).first_block] if articles else []
     return next(chain(sorted({*titles} & {*first_level}), first_level, titles, openings), None)
 
 
+def _stands_alone(element: Element, siblings: Sequence[Element], weight: float) -> bool:
+    """Whether an element is a whole article, rather than the first of several like parts."""
+    is_part = element.tag == "section" or sum(each.role == element.role for each in siblings) > 1
+    return element.tag == "article" or (weight >= _ARTICLE_PROSE and not is_part)
+
+
 def _inner_slot(
     slot: Element, weights: Mapping[Element, float], vouched: Collection[int], headline: int | None
 ) -> Element | None:
@@ -126,7 +93,8 @@ def _inner_slot(
         return None
     for child in containers:
         has_headline_and_more = headline in range(child.first_block, child.stop_block - 1)
-        if has_headline_and_more and weights[child] >= _SHARE_WITH_HEADLINE * weights[slot]:
+        has_share = weights[child] >= _SHARE_WITH_HEADLINE * weights[slot]
+        if has_headline_and_more and (has_share or _stands_alone(child, filled, weights[child])):
             return child
     heaviest = max(containers, key=weights.__getitem__)
     share = _SHARE_IN_TEMPLATE if heaviest.role in vouched else _SHARE_ALONE
@@ -136,24 +104,65 @@ def _inner_slot(
     return heaviest if weights[heaviest] >= share * weights[slot] and not has_peers else None
 
 
-def main_blocks(page: Page, template: Template) -> list[Block]:
-    """The blocks of the main slot, from the headline on, that the template doesn't supply."""
-    tokens, prose = template.valid_tokens(page), prose_of_blocks(page)
+def _supplied(
+    page: Page, template: Template, tokens: Mapping[int, float | None], prose: Sequence[int]
+) -> list[int] | None:
+    """Each block's prose if the template supplies it, and else 0.
+
+    None means that the page is one of many copies, which show nothing about their template.
+    """
+    stock = {block.element.slot for block in page.blocks} & template.stock_slots
     fixed = [
-        size * (block.token in tokens or block.element.slot in template.stock_slots)
+        size * (block.token in tokens or block.element.slot in stock)
         for block, size in zip(page.blocks, prose)
     ]
-    if sum(fixed) == sum(prose) or sum(fixed) > _SHARE_OF_COPIES * (
-        tokens.get(page.root.role) or 0
-    ):
-        # The host's pages are copies of each other, which shows nothing about their template.
+    most = _SHARE_OF_COPIES * (tokens.get(page.root.role) or 0)
+    if sum(fixed) < sum(prose):
+        return None if sum(fixed) > most else fixed
+    # Nothing is the page's own: either it has no article, or many pages have the same.
+    usual_stock = sum(tokens.get(slot + 1) or 0 for slot in stock)
+    has_headline = _headline(page, prose, page.sums(prose)) is not None
+    return None if has_headline or sum(fixed) + usual_stock > most else fixed
+
+
+def _record_lists(page: Page, tokens: Mapping[int, float | None]) -> set[Element]:
+    """All within boxes of like records under a heading of the template, as comments are."""
+    headlines = page.sums(
+        [
+            block.token not in tokens and (block.element.tag == "h1" or page.is_titled_by(block))
+            for block in page.blocks
+        ]
+    )
+
+    def is_record_list(element: Element) -> bool:
+        if not opens_with_heading(page, element) or headlines[element]:
+            return False
+        records = [each for each in element.children[1:] if not each.is_furniture]
+        return (
+            page.blocks[element.first_block].token in tokens
+            and len({each.role for each in records}) == 1
+            and records[0].tag not in TEXT_TAGS
+            and (len(records) > 1 or tokens.get(records[0].role, 0) is None)
+        )
+
+    return page.within(is_record_list) if headlines[page.root] else set()
+
+
+def main_blocks(page: Page, template: Template) -> list[Block]:
+    """The blocks of the main slot, from the headline on, that the template doesn't supply."""
+    tokens, prose = template.valid_tokens(page), prose_of_blocks(page)
+    if (fixed := _supplied(page, template, tokens, prose)) is None:
         tokens, fixed = {}, [0] * len(prose)
-    data = [size - supplied for size, supplied in zip(prose, fixed)]
+    records = _record_lists(page, tokens)
+    data = [
+        (size - supplied) * (block.element not in records)
+        for block, size, supplied in zip(page.blocks, prose, fixed)
+    ]
 
     # Where the template has a slot, it weighs what it holds on average, not what this page put in.
-    own, supplied = sums_by_element(page, prose), sums_by_element(page, fixed)
+    own, supplied, changing = map(page.sums, (prose, fixed, data))
     weights = {
-        each: max((tokens.get(each.role) or size) - supplied[each], 1) * (size > supplied[each])
+        each: max((tokens.get(each.role) or size) - supplied[each], 1) * (changing[each] > 0)
         for each, size in own.items()
     }
     headline, slot = _headline(page, data, weights), page.root

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import mix
 from ledgerflow.llm.batches import BATCH_BYTES, Columns, map_batches, numbers, strings
+from ledgerflow.llm.html.furniture import prose_of_blocks
 from ledgerflow.llm.html.page import Page
-from ledgerflow.llm.html.slots import prose_of_blocks, sums_by_element
 from ledgerflow.llm.storage import store
 from ledgerflow.operators.lookup import lookup
 
@@ -35,7 +35,7 @@ def _page_tokens(page: Page) -> Iterator[tuple[int, ...]]:
     """
     sizes = prose_of_blocks(page)
     prose: Counter[int] = Counter()
-    for element, size in sums_by_element(page, sizes).items():
+    for element, size in page.sums(sizes).items():
         prose[element.role] += size
     slots = {}
     for block, size in zip(page.blocks, sizes):

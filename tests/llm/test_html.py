@@ -27,7 +27,27 @@ LAYOUTS = {
         <div class=x3><p>{0} {1} {2}</p><p>{2}</p></div>""",
     "tables": """<form><table><tr><td><a href=/a>{0}</a><td><h1>{title}</h1>{body}<td>{1}</table>
         </form><center>{2}</center>""",
+    "records": """<title>Site: {title}</title><div id=t><h1>Site</h1></div>
+        <div id=c><h2>{title}</h2>{body}<div id=r><h3>Your turn</h3>
+        <div class=u><p>{long}</p></div><div class=u><p>{0}</p></div></div></div>""",
+    "outweighed": """<div class=a1><h1>{title}</h1>{body}</div><div class=a2>
+        <div class=a3><p>{long}</p></div><div class=a3><p>{long} {0}</p></div></div>""",
 }
+# Layouts whose marks of furniture also touch the article, or that only a heading explains.
+MISLEADING_LAYOUTS = [
+    "<header>S</header><div class=post><div class=post-header><h1>{title}</h1></div>{body}</div>",
+    "<header><h1>Site</h1></header><article><header><h2>{title}</h2></header>{body}</article>",
+    "<article><header><div class=inner><h1>{title}</h1></div></header>{body}</article>",
+    "<div class=with-sidebar><div><h2>{title}</h2>{body}</div><div class=side>{long}</div></div>",
+    "<div class=has-sidebar><h1>{title}</h1>{body}</div><section class=comments>{long}</section>",
+    "<article class='post tag-cookies'><h1>{title}</h1>{body}</article><aside>{long}</aside>",
+    "<form><div><a href=/>Home</a></div><div id=content><h2>{title}</h2>{body}</div></form>",
+    "<article><h1 id=social-media-and-cookies>{title}</h1>{body}</article>",
+    "<div class=content><h1 class=page-header>{title}</h1>{body}</div>",
+    "<article><h1>{title}</h1>{body}<section><h3>2 Comments</h3><p>{long}</section></article>",
+    "<h1>{title}</h1>{body}<div id=disqus_thread>no</div><div aria-hidden=true>no</div>",
+    "<aside><h3><a href=/x>{title}</a></h3><p>{long}</aside><div><h2>{title}</h2>{body}</div>",
+]
 
 
 def alone(html):
@@ -50,6 +70,8 @@ def alone(html):
         (f"big &#{'9' * 5000};", ["big \ufffd"]),
         ("<p>keep <span class=ad><span>buy</span> it now</span><span>this</span>", ["keep this"]),
         ("<article><p>Text</p><video>Your browser cannot play this.</video></article>", ["Text"]),
+        ("<h1>T</h1><blockquote><a href=/x>A quote</a></blockquote>", ["T", "A quote"]),
+        ("<title>Site</title><header><h1>Site</h1></header><p>Text", ["Text"]),
         ("plain words", ["plain words"]),
         ("<nav>only a menu</nav><div", []),
     ],
@@ -58,6 +80,18 @@ def test_markup_is_read_as_a_browser_would(html, blocks):
     assert alone(html) == blocks
 
 
+@pytest.mark.parametrize("layout", MISLEADING_LAYOUTS)
+def test_marks_around_an_article_do_not_cost_its_text(layout):
+    html = layout.format(title="A headline", body="<p>One.</p><p>Two.</p>", long="other " * 200)
+    assert alone(f"<title>A headline | Site</title>{html}") == ["A headline", "One.", "Two."]
+
+
+def test_an_article_of_sections_goes_on_after_the_one_with_the_headline():
+    parts = [prose(random.Random(number), 150) for number in range(8)]
+    sections = "</section><section>".join(f"<p>{part}</p>" for part in parts)
+    assert alone(f"<main><section><h1>T</h1>{sections}</section></main>") == ["T", *parts]
+
+
 def test_deep_and_long_pages_are_read_whole():
     assert alone("<div>" * 20_000 + "deep") == ["deep"]
     assert len(alone("<p>again" * 50_000)) == 50_000
@@ -87,6 +121,9 @@ def test_each_site_yields_its_articles_and_nothing_else(either_spark):
             html = layout.format(*fillers, title=blocks[0], body=body, **extras)
             rows.append((len(rows), f"https://{host}.test/{number}", html))
             expected.append("\n\n".join(blocks))
+    bare = LAYOUTS["opaque"].format("", "", title="", body="")
+    rows.append((len(rows), "https://opaque.test/no-article", bare))
+    expected.append("")
     rows += [(7, "https://copies.test/", "<h1>Same</h1><p>on every page</p>")] * 4
     expected += ["Same\n\non every page"] * 4
 
