@@ -18,6 +18,9 @@ from ledgerflow.llm.storage import store_file
 
 # Little enough text that the arrays derived from it stay in the processor's cache.
 BATCH_BYTES = 2**19
+# Spark's default of 64 MB is held several times over by each task, all of it outside the heap.
+TRANSFER_BYTES = 2**23
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
@@ -66,7 +69,11 @@ def slices(batch: pa.RecordBatch, sized_by: str, max_bytes: int) -> Iterator[pa.
 
 
 def _prepare(df: DataFrame, schema: str) -> pa.Schema:
-    ship_library(df.sparkSession)
+    """Ship the library, and bound the session's Arrow batches unless it has a bound of its own."""
+    spark = df.sparkSession
+    ship_library(spark)
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 

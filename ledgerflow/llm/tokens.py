@@ -3,7 +3,8 @@
 import json
 import os
 from collections.abc import Sequence
-from functools import lru_cache, partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import batched, chain
 from pathlib import Path
 
@@ -89,11 +90,23 @@ class Encoder:
         return self._ids[ranges(places[:, 0], places[:, 1])], per_text
 
 
-_encoder_of_worker = lru_cache(maxsize=1)(Encoder)
+@dataclass
+class _SharedTokenizer:
+    """A broadcast value that owns its worker's encoder.
+
+    The cache therefore serves consecutive tasks, and is freed with the broadcast as soon as the
+    worker turns to another operator.
+    """
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.definition)
 
 
-def _pieces(definition: Broadcast, max_length: int, end_id: int, batch: pa.RecordBatch) -> Columns:
-    ids, counts = _encoder_of_worker(definition.value).encode(utf8(batch["text"]))
+def _pieces(tokenizer: Broadcast, max_length: int, end_id: int, batch: pa.RecordBatch) -> Columns:
+    ids, counts = tokenizer.value.encoder.encode(utf8(batch["text"]))
     ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
     text, starts, lengths = cut_runs(counts + 1, max_length)
     buffers = [None, pa.py_buffer((4 * offsets_of(lengths)).astype(np.int32)), pa.py_buffer(ids)]
@@ -119,9 +132,10 @@ def tokenize_into_pieces(
     the folder ``TOKENIZER_DIR``. Its content is sent to the executors, which need no copy.
     """
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = documents.sparkSession.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+    tokenizer = _SharedTokenizer(file.read_text(encoding="utf-8"))
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
     return map_batches(
         keyed_texts(documents).drop("doc_key"),
-        partial(_pieces, definition, max_length, end_id),
+        partial(_pieces, shared, max_length, end_id),
         "doc_id long, piece int, start long, length long, ids binary",
     )
