@@ -10,7 +10,6 @@ from ledgerflow.llm.batches import Columns, map_batches, strings
 from ledgerflow.llm.html.page import Page
 from ledgerflow.llm.html.slots import Template, main_blocks
 from ledgerflow.llm.html.templates import deduce_templates
-from ledgerflow.llm.storage import store
 from ledgerflow.llm.urls import host_of
 from ledgerflow.operators.lookup import lookup
 
@@ -18,9 +17,11 @@ _template = lru_cache(maxsize=256)(Template)
 
 
 def _extract(batch: pa.RecordBatch) -> Columns:
+    pages = map(Page, strings(batch["html"]))
+    templates = map(_template, batch["template"].to_pylist())
     texts = [
-        "\n\n".join(block.text for block in main_blocks(Page(html), _template(description)))
-        for html, description in zip(strings(batch["html"]), batch["template"].to_pylist())
+        "\n\n".join(block.text for block in main_blocks(page, template, stock or ()))
+        for page, template, stock in zip(pages, templates, batch["stock"].to_pylist())
     ]
     return {"page_id": batch["page_id"], "url": batch["url"], "text": texts}
 
@@ -33,15 +34,19 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0
     the changing prose, without what tags or names mark as menus, adverts, forms or comments.
     Blocks are joined by an empty line, with character references decoded and white space reduced.
 
+    Copies of a page count once. From a slot of rotating texts, only those are removed that stand on
+    ``min_pages`` and beside different articles.
+
     A page without host, or of a host with too few pages or only copies of one, is judged by its own
     markup. Null HTML, or HTML without an article, gives an empty text. Repeated rows get the same
     text. Other columns are ignored.
     """
     typed = pages.selectExpr("bigint(page_id)", "string(url)", "string(html)")
     hosted = typed.withColumn("host", host_of(F.col("url")))
-    keyed = hosted.where("host != ''").selectExpr(
-        "host", "xxhash64(page_id, url, html) AS page_key", "html"
+    keyed = hosted.withColumn("page_key", F.xxhash64("host", "html"))
+    assigned, templates = deduce_templates(
+        keyed.where("host != ''").select("host", "page_key", "html"), min_pages, min_share
     )
-    templates = store(deduce_templates(keyed, min_pages, min_share))
+    described = lookup(lookup(keyed, assigned, ["page_key"]), templates, ["host"], like=hosted)
     schema = "page_id long, url string, text string"
-    return map_batches(lookup(hosted, templates, ["host"]), _extract, schema, sized_by="html")
+    return map_batches(described, _extract, schema, sized_by="html")

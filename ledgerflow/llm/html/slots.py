@@ -28,11 +28,6 @@ class Template:
             for number, members in enumerate(self._classes)
             for rank, token in enumerate(members["tokens"])
         }
-        self.stock_slots = {
-            end_token - 1
-            for members in self._classes
-            for end_token in compress(members["tokens"], members["is_stock"])
-        }
 
     def _first_invalid(self, places: Sequence[tuple[int, int]]) -> int | None:
         """A class that is out of order, or the weaker of two that overlap instead of nesting."""
@@ -105,22 +100,22 @@ def _inner_slot(
 
 
 def _supplied(
-    page: Page, template: Template, tokens: Mapping[int, float | None], prose: Sequence[int]
+    page: Page, stock: Collection[int], tokens: Mapping[int, float | None], prose: Sequence[int]
 ) -> list[int] | None:
     """Each block's prose if the template supplies it, and else 0.
 
     None means that the page is one of many copies, which show nothing about their template.
     """
-    stock = {block.element.slot for block in page.blocks} & template.stock_slots
     fixed = [
-        size * (block.token in tokens or block.element.slot in stock)
+        size * (block.token in tokens or block.token in stock)
         for block, size in zip(page.blocks, prose)
     ]
     most = _SHARE_OF_COPIES * (tokens.get(page.root.role) or 0)
     if sum(fixed) < sum(prose):
         return None if sum(fixed) > most else fixed
     # Nothing is the page's own: either it has no article, or many pages have the same.
-    usual_stock = sum(tokens.get(slot + 1) or 0 for slot in stock)
+    stock_slots = {block.element.slot for block in page.blocks if block.token in stock}
+    usual_stock = sum(tokens.get(slot + 1) or 0 for slot in stock_slots)
     has_headline = _headline(page, prose, page.sums(prose)) is not None
     return None if has_headline or sum(fixed) + usual_stock > most else fixed
 
@@ -148,10 +143,13 @@ def _record_lists(page: Page, tokens: Mapping[int, float | None]) -> set[Element
     return page.within(is_record_list) if headlines[page.root] else set()
 
 
-def main_blocks(page: Page, template: Template) -> list[Block]:
-    """The blocks of the main slot, from the headline on, that the template doesn't supply."""
+def main_blocks(page: Page, template: Template, stock: Collection[int] = ()) -> list[Block]:
+    """The blocks of the main slot, from the headline on, that the template doesn't supply.
+
+    ``stock`` has the tokens of the texts that the host rotates through its pages.
+    """
     tokens, prose = template.valid_tokens(page), prose_of_blocks(page)
-    if (fixed := _supplied(page, template, tokens, prose)) is None:
+    if (fixed := _supplied(page, set(stock), tokens, prose)) is None:
         tokens, fixed = {}, [0] * len(prose)
     records = _record_lists(page, tokens)
     data = [

@@ -3,37 +3,43 @@
 A token's occurrence vector says how often it stands on each page of its host. Tokens that a
 template emits together have the same vector, and form an equivalence class. Vectors are compared
 by a sum of hashes, one per page, so they add up from any partitioning of the pages: no host is
-ever gathered in one place, and no HTML is shuffled.
+ever gathered in one place, and only hashes and counts are shuffled. Pages with the same prose are
+copies, and count once.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import mix
-from ledgerflow.llm.batches import BATCH_BYTES, Columns, map_batches, numbers, strings
+from ledgerflow.llm.arrays import offsets_of
+from ledgerflow.llm.batches import Columns, map_batches, strings
 from ledgerflow.llm.html.furniture import prose_of_blocks
-from ledgerflow.llm.html.page import Page
+from ledgerflow.llm.html.page import HEADINGS, Block, Page
 from ledgerflow.llm.storage import store
 from ledgerflow.operators.lookup import lookup
 
-_KEYS = ("host", "token", "slot")
-_SUMS = ("pages", "occurrences", "vector", "position", "prose")
+_DIGESTS = ("content", "headings", "longest")
+_FIELDS = ("token", "slot", "count", "position", "prose", "share")
 _NO_SLOT = -1
-# A slot shows stock text, as rotating adverts do, if this share of it also stands on other pages.
+# Shares are whole millionths, so that their sums don't depend on the order of the pages.
+_WHOLE = 10**6
+# A slot shows stock text, as rotating adverts do, if on the average page this share of it also
+# stands beside other articles.
 _STOCK_SHARE = 0.9
 
 
-def _page_tokens(page: Page) -> Iterator[tuple[int, ...]]:
+def _page_tokens(page: Page, sizes: Sequence[int]) -> Iterator[tuple[int, ...]]:
     """Each distinct token with its slot if it is a text, its count, first position and prose.
 
     An element's start token has all the prose within, and its end token that of its own slot.
+    Last comes a text's share of its slot's prose; any other token with prose has a whole share.
     """
-    sizes = prose_of_blocks(page)
     prose: Counter[int] = Counter()
     for element, size in page.sums(sizes).items():
         prose[element.role] += size
@@ -44,55 +50,113 @@ def _page_tokens(page: Page) -> Iterator[tuple[int, ...]]:
         prose[block.element.slot + 1] += size
     first = {token: at for at, token in reversed(list(enumerate(page.tokens)))}
     for token, count in Counter(page.tokens).items():
-        yield token, slots.get(token, _NO_SLOT), count, first[token], prose[token]
+        slot, size = slots.get(token, _NO_SLOT), prose[token]
+        share = size and _WHOLE * size // (size if slot == _NO_SLOT else prose[slot + 1])
+        yield token, slot, count, first[token], size, share
 
 
-def _token_sums(batch: pa.RecordBatch) -> Columns:
-    pages = enumerate(map(Page, strings(batch["html"])))
-    rows = [(number, *row) for number, page in pages if page.blocks for row in _page_tokens(page)]
-    page, token, slot, count, position, prose = np.array(rows, np.int64).reshape(-1, 6).T
-    entry = mix((numbers(batch["page_key"])[page] + count).view(np.uint64)) >> np.uint64(33)
-    sums = (np.ones_like(count), count, entry.view(np.int64), position, prose)
-    table = pa.table([batch["host"].take(page), token, slot, *sums], [*_KEYS, *_SUMS])
-    totals = table.group_by(_KEYS, use_threads=False).aggregate([(name, "sum") for name in _SUMS])
+def _digest(blocks: Iterable[Block]) -> int:
+    return xxhash.xxh3_64_intdigest(np.array([each.token for each in blocks], "<i8").tobytes()) >> 1
+
+
+def _page_digests(blocks: Sequence[Block]) -> tuple[int, int, int]:
+    """Of all blocks, of the headings or else the longest block, and of the longest block."""
+    longest = sorted(blocks, key=lambda block: block.prose)[-1:]
+    headings = [block for block in blocks if block.element.tag in HEADINGS]
+    return _digest(blocks), _digest(headings or longest), _digest(longest)
+
+
+def _outlines(batch: pa.RecordBatch) -> Columns:
+    digests, tokens = [], []
+    for page in map(Page, strings(batch["html"])):
+        sizes = prose_of_blocks(page)
+        digests.append(_page_digests(list(compress(page.blocks, sizes))))
+        rows = list(_page_tokens(page, sizes)) if page.blocks else []
+        tokens.append(np.array(rows, np.int64).reshape(-1, len(_FIELDS)))
+    offsets = pa.array(offsets_of(list(map(len, tokens))), pa.int32())
+    lists = (pa.ListArray.from_arrays(offsets, values) for values in np.concatenate(tokens).T)
     return {
-        name.removesuffix("_sum"): totals[name].combine_chunks() for name in totals.schema.names
+        "host": batch["host"],
+        "page_key": batch["page_key"],
+        **dict(zip(_DIGESTS, zip(*digests))),
+        **dict(zip(_FIELDS, lists)),
     }
 
 
-def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Each ``host`` with its ``template``: the classes that are frequent there and hold a tag.
+def _recurring_tokens(originals: DataFrame, min_pages: int) -> DataFrame:
+    """The sums of each token on ``min_pages``, and whether it ``is_shared`` by different articles.
 
-    ``pages`` has ``host``, ``page_key`` and ``html``. Classes come by falling support. Each says
-    whether it occurs once per page, and lists its tokens in their order, with the mean prose of
-    each and whether that is stock text. A class must be on ``min_share`` of the pages, so a
-    template has no more tokens than ``1 / min_share`` average pages.
+    Articles are told apart by their headings, or by their longest block on a host whose pages all
+    have the same headings.
     """
-    schema = "host string, token long, slot long, " + ", ".join(f"{name} long" for name in _SUMS)
     tokens = store(
-        map_batches(pages, _token_sums, schema, sized_by="html", max_bytes=8 * BATCH_BYTES)
-        .groupBy(*_KEYS)
-        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        originals.select("host", *_DIGESTS, F.inline(F.arrays_zip(*_FIELDS)))
+        .groupBy("host", "token", "slot")
+        .agg(
+            F.count("*").alias("pages"),
+            F.sum("count").alias("occurrences"),
+            F.sum(F.shiftrightunsigned(F.xxhash64("content", "count"), 33)).alias("vector"),
+            *(F.sum(name).alias(name) for name in ("position", "prose", "share")),
+            F.expr("min(headings) < max(headings) AS headings_vary"),
+            F.expr("min(longest) < max(longest) AS longest_varies"),
+        )
         .where(f"pages >= {min_pages}")
     )
-    roots = tokens.where("token = 0").selectExpr("host", "pages AS host_pages")
-    recurring = (
-        tokens.where(f"slot != {_NO_SLOT}")
-        .groupBy("host", F.expr("slot + 1 AS token"))
-        .agg(F.sum("prose").alias("recurring"))
+    roots = tokens.where("token = 0").selectExpr(
+        "host", "pages AS host_pages", "headings_vary AS has_headlines"
+    )
+    is_shared = F.expr("if(has_headlines, headings_vary, longest_varies)")
+    return lookup(tokens, roots, ["host"], "inner").withColumn("is_shared", is_shared)
+
+
+def _stock_texts(tokens: DataFrame) -> DataFrame:
+    """The texts that different articles share, in slots that hold hardly any others."""
+    texts = tokens.where(f"slot != {_NO_SLOT} AND prose > 0 AND is_shared")
+    ends = tokens.selectExpr("host", "token - 1 AS slot", "share AS whole")
+    slots = (
+        texts.groupBy("host", "slot")
+        .agg(F.sum("share").alias("shared"))
+        .join(ends, ["host", "slot"])
+        .where(f"shared > {_STOCK_SHARE} * whole")
     )
-    is_stock = f"(recurring > {_STOCK_SHARE} * prose) IS TRUE AS is_stock"
-    member = f"struct(position, token, prose / pages AS prose, {is_stock})"
+    return lookup(texts, store(slots), ["host", "slot"], "left_semi").select("host", "token")
+
+
+def deduce_templates(
+    pages: DataFrame, min_pages: int, min_share: float
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``page_key`` with its ``stock`` texts, and each ``host`` with its ``template``.
+
+    ``pages`` has ``host``, ``html`` and a ``page_key`` of both. A template has the classes that are
+    frequent on the host and hold a tag, by falling support. Each says whether it occurs once per
+    page, and lists its tokens in their order, with the mean prose of each. A class must be on
+    ``min_share`` of the pages, so a template has no more tokens than ``1 / min_share`` average ones.
+    """
+    columns = [f"{name} long" for name in _DIGESTS] + [f"{name} array<long>" for name in _FIELDS]
+    schema = f"host string, page_key long, {', '.join(columns)}"
+    outlines = store(map_batches(pages, _outlines, schema, sized_by="html"))
+    first = F.min_by(F.struct("headings", "longest", *_FIELDS), "page_key").alias("first")
+    originals = store(
+        outlines.groupBy("host", "content").agg(first).select("host", "content", "first.*")
+    )
+    tokens = store(_recurring_tokens(originals, min_pages))
+    member = "struct(position, token, prose / pages AS prose)"
     classes = (
-        lookup(tokens, roots, ["host"], "inner")
-        .where(f"pages >= {min_share} * host_pages")
-        .join(recurring, ["host", "token"], "left")
+        tokens.where(f"pages >= {min_share} * host_pages")
         .groupBy("host", "pages", "occurrences", "vector")
         .agg(F.expr(f"sort_array(collect_list({member})) AS members"))
         .where("exists(members, member -> member.token % 2 = 1)")
     )
     entry = """struct(pages, size(members) AS size, members.token AS tokens, members.prose,
-                      members.is_stock, pages = occurrences AS is_single)"""
-    return classes.groupBy("host").agg(
-        F.expr(f"to_json(sort_array(collect_list({entry}), false)) AS template")
+                      pages = occurrences AS is_single)"""
+    template = F.expr(f"to_json(sort_array(collect_list({entry}), false)) AS template")
+
+    occurrences = originals.selectExpr("host", "content", "explode(token) AS token")
+    found = store(
+        lookup(occurrences, store(_stock_texts(tokens)), ["host", "token"], "inner")
+        .groupBy("host", "content")
+        .agg(F.collect_list("token").alias("stock"))
     )
+    copies = outlines.select("host", "content", "page_key").distinct()
+    assigned = lookup(copies, found, ["host", "content"], "inner", like=outlines)
+    return store(assigned.select("page_key", "stock")), store(classes.groupBy("host").agg(template))

@@ -132,6 +132,42 @@ def test_each_site_yields_its_articles_and_nothing_else(either_spark):
     assert in_order(found) == in_order((*row[:2], text) for row, text in zip(rows, expected))
 
 
+def article(chance, paragraphs=3):
+    return [prose(chance, 6), *(prose(chance, 60) for _ in range(paragraphs))]
+
+
+def laid_out(chance, layout, blocks, tag="p", advert=""):
+    body = "".join(f"<{tag}>{block}</{tag}>" for block in blocks[1:])
+    fillers = (prose(chance, 8) for _ in range(3))
+    return LAYOUTS[layout].format(*fillers, title=blocks[0], body=body, advert=advert), blocks
+
+
+def misread_on_one_host(spark, site):
+    rows = [(number, f"https://one.test/{number}", html) for number, (html, _) in enumerate(site)]
+    pages = literal_rows(spark, rows, "page_id long, url string, html string").repartition(3)
+    found = sorted(extract_main_text(pages).collect())
+    assert len(found) == len(site)
+    return [row.page_id for row in found if row.text != "\n\n".join(site[row.page_id][1])]
+
+
+def test_long_copies_cost_no_page_of_their_host_its_article(spark):
+    chance = random.Random(0)
+    long, short, common_line = article(chance, 600), article(chance), prose(chance, 12)
+    site = [laid_out(chance, "opaque", article(chance)) for _ in range(20)]
+    site += [laid_out(chance, "opaque", [*article(chance), common_line]) for _ in range(4)]
+    site += [laid_out(chance, "opaque", long)] * 3
+    site += [laid_out(chance, "opaque", [prose(chance, 6), *long[1:]]) for _ in range(3)]
+    site += [laid_out(chance, "opaque", short, tag="blockquote")] * 10
+    assert misread_on_one_host(spark, site) == []
+
+
+def test_a_slot_of_rotating_texts_keeps_what_stands_on_one_page_only(spark):
+    chance = random.Random(0)
+    site = [laid_out(chance, "rotating", article(chance), advert=f"Buy {n % 4}") for n in range(40)]
+    html, blocks = laid_out(chance, "rotating", article(chance), advert="A footnote.")
+    assert misread_on_one_host(spark, site + [(html, [*blocks, "A footnote."])] * 3) == []
+
+
 def test_the_report_has_the_text_of_each_article_element(spark, sample_dir):
     found = {row.page_id: row for row in queries.page_texts(spark, sample_dir).collect()}
     for page_id, html in read_rows(sample_dir, "pages", "page_id", "html"):
