@@ -29,9 +29,10 @@ def _extract(batch: pa.RecordBatch) -> Columns:
 def extract_main_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0.1) -> DataFrame:
     """Each row's ``page_id`` and ``url``, and the article in its whole ``html`` as ``text``.
 
-    Markup and text belong to a host's template if they occur alike on ``min_pages`` and
-    ``min_share`` of its pages. The article is the slot of that template which holds the bulk of
-    the changing prose, without what tags or names mark as menus, adverts, forms or comments.
+    Markup and text belong to a host's template if they occur alike on ``min_pages`` that don't all
+    show the same article, or that are ``min_share`` of its pages. So a rare layout has its template
+    too. The article is the slot of that template which holds the bulk of the changing prose,
+    without what tags or names mark as menus, adverts, forms or comments.
     Blocks are joined by an empty line, with character references decoded and white space reduced.
 
     Copies of a page count once. From a slot of rotating texts, only those are removed that stand on
@@ -44,9 +45,12 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0
     typed = pages.selectExpr("bigint(page_id)", "string(url)", "string(html)")
     hosted = typed.withColumn("host", host_of(F.col("url")))
     keyed = hosted.withColumn("page_key", F.xxhash64("host", "html"))
-    assigned, templates = deduce_templates(
+    by_host, by_page = deduce_templates(
         keyed.where("host != ''").select("host", "page_key", "html"), min_pages, min_share
     )
-    described = lookup(lookup(keyed, assigned, ["page_key"]), templates, ["host"], like=hosted)
+    described = lookup(keyed, by_host, ["host"])
+    if by_page is not None:
+        split = lookup(described.where("is_split").drop("template", "stock"), by_page, ["page_key"])
+        described = described.where("is_split IS NOT TRUE").unionByName(split)
     schema = "page_id long, url string, text string"
     return map_batches(described, _extract, schema, sized_by="html")

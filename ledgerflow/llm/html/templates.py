@@ -32,6 +32,10 @@ _WHOLE = 10**6
 # A slot shows stock text, as rotating adverts do, if on the average page this share of it also
 # stands beside other articles.
 _STOCK_SHARE = 0.9
+# A host's template is sent in parts if it has more tokens than so many of its average pages.
+_PAGES_PER_TEMPLATE = 10
+_TEMPLATE = "to_json(sort_array(collect_list(entry), false)) AS template"
+_STOCK = "collect_set(token) FILTER (WHERE token % 2 = 0) AS stock"
 
 
 def _page_tokens(page: Page, sizes: Sequence[int]) -> Iterator[tuple[int, ...]]:
@@ -122,15 +126,39 @@ def _stock_texts(tokens: DataFrame) -> DataFrame:
     return lookup(texts, store(slots), ["host", "slot"], "left_semi").select("host", "token")
 
 
+def _classes(tokens: DataFrame, min_share: float) -> DataFrame:
+    """Each class that holds a tag: its ``entry`` in a template, and one ``token`` that marks it.
+
+    A rare class on pages of a single article is that article's text, in near copies.
+    """
+    members = "sort_array(collect_list(struct(position, token, prose / pages AS prose))) AS members"
+    entry = """struct(pages, size(members) AS size, members.token AS tokens, members.prose,
+                      pages = occurrences AS is_single) AS entry"""
+    return (
+        tokens.where(f"is_shared OR pages >= {min_share} * host_pages")
+        .groupBy("host", "pages", "occurrences", "vector")
+        .agg(F.expr(members), F.expr("min(token) FILTER (WHERE token % 2 = 1) AS token"))
+        .where("token IS NOT NULL")
+        .selectExpr("host", "token", entry)
+    )
+
+
+def _templates_of_pages(outlines: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each ``page_key`` with those of its host's classes and stock texts that stand on the page."""
+    occurrences = outlines.selectExpr("host", "page_key", "explode(token) AS token")
+    found = lookup(occurrences.distinct(), entries, ["host", "token"], "inner", like=occurrences)
+    return found.groupBy("page_key").agg(F.expr(_TEMPLATE), F.expr(_STOCK))
+
+
 def deduce_templates(
     pages: DataFrame, min_pages: int, min_share: float
-) -> tuple[DataFrame, DataFrame]:
-    """Each ``page_key`` with its ``stock`` texts, and each ``host`` with its ``template``.
+) -> tuple[DataFrame, DataFrame | None]:
+    """The ``template`` and ``stock`` texts by ``host``, and by ``page_key`` if any ``is_split``.
 
-    ``pages`` has ``host``, ``html`` and a ``page_key`` of both. A template has the classes that are
-    frequent on the host and hold a tag, by falling support. Each says whether it occurs once per
-    page, and lists its tokens in their order, with the mean prose of each. A class must be on
-    ``min_share`` of the pages, so a template has no more tokens than ``1 / min_share`` average ones.
+    ``pages`` has ``host``, ``html`` and a ``page_key`` of both. Classes come by falling support.
+    Each says whether it occurs once per page, and lists its tokens in their order, with the mean
+    prose of each. A host with very many layouts or stock texts is split: each of its pages gets
+    only those that stand on it, which bounds the size of a row and changes no result.
     """
     columns = [f"{name} long" for name in _DIGESTS] + [f"{name} array<long>" for name in _FIELDS]
     schema = f"host string, page_key long, {', '.join(columns)}"
@@ -140,23 +168,19 @@ def deduce_templates(
         outlines.groupBy("host", "content").agg(first).select("host", "content", "first.*")
     )
     tokens = store(_recurring_tokens(originals, min_pages))
-    member = "struct(position, token, prose / pages AS prose)"
-    classes = (
-        tokens.where(f"pages >= {min_share} * host_pages")
-        .groupBy("host", "pages", "occurrences", "vector")
-        .agg(F.expr(f"sort_array(collect_list({member})) AS members"))
-        .where("exists(members, member -> member.token % 2 = 1)")
+    entries = store(
+        _classes(tokens, min_share).unionByName(_stock_texts(tokens), allowMissingColumns=True)
     )
-    entry = """struct(pages, size(members) AS size, members.token AS tokens, members.prose,
-                      pages = occurrences AS is_single)"""
-    template = F.expr(f"to_json(sort_array(collect_list({entry}), false)) AS template")
-
-    occurrences = originals.selectExpr("host", "content", "explode(token) AS token")
-    found = store(
-        lookup(occurrences, store(_stock_texts(tokens)), ["host", "token"], "inner")
-        .groupBy("host", "content")
-        .agg(F.collect_list("token").alias("stock"))
+    hosts = store(
+        entries.groupBy("host")
+        .agg(F.expr("sum(coalesce(entry.size, 1)) AS tokens"))
+        .join(originals.groupBy("host").agg(F.expr("avg(size(token)) AS per_page")), "host")
+        .selectExpr("host", f"tokens > {_PAGES_PER_TEMPLATE} * per_page AS is_split")
     )
-    copies = outlines.select("host", "content", "page_key").distinct()
-    assigned = lookup(copies, found, ["host", "content"], "inner", like=outlines)
-    return store(assigned.select("page_key", "stock")), store(classes.groupBy("host").agg(template))
+    split = hosts.where("is_split").select("host")
+    whole = lookup(entries, split, ["host"], "left_anti").groupBy("host")
+    by_host = store(hosts.join(whole.agg(F.expr(_TEMPLATE), F.expr(_STOCK)), "host", "left"))
+    if split.isEmpty():
+        return by_host, None
+    by_page = _templates_of_pages(lookup(outlines, split, ["host"], "left_semi"), entries)
+    return by_host, store(by_page)

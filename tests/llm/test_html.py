@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import queries
+from ledgerflow.llm.html import templates
 from ledgerflow.llm.html.extraction import extract_main_text
 from ledgerflow.llm.html.page import Page
 from ledgerflow.llm.html.slots import Template, main_blocks
@@ -168,6 +169,19 @@ def test_a_slot_of_rotating_texts_keeps_what_stands_on_one_page_only(spark):
     assert misread_on_one_host(spark, site + [(html, [*blocks, "A footnote."])] * 3) == []
 
 
+@pytest.mark.parametrize("is_split", [False, True])
+def test_a_rare_layout_is_cleaned_and_near_copies_are_no_layout(spark, monkeypatch, is_split):
+    if is_split:
+        monkeypatch.setattr(templates, "_PAGES_PER_TEMPLATE", 0)
+    chance = random.Random(0)
+    site = [laid_out(chance, name, article(chance)) for name in ["opaque"] * 100 + ["unnamed"] * 5]
+    site += [laid_out(chance, "rotating", article(chance), advert=f"Buy {n % 2}") for n in range(6)]
+    opening = article(chance, 2)
+    for _ in range(3):
+        site.append(laid_out(chance, "opaque", [*opening, prose(chance, 90)], tag="blockquote"))
+    assert misread_on_one_host(spark, site) == []
+
+
 def test_the_report_has_the_text_of_each_article_element(spark, sample_dir):
     found = {row.page_id: row for row in queries.page_texts(spark, sample_dir).collect()}
     for page_id, html in read_rows(sample_dir, "pages", "page_id", "html"):
