@@ -155,18 +155,18 @@ def _bags(batch: pa.RecordBatch) -> Columns:
 
 
 def _sample(labelled: DataFrame, max_documents: int) -> pa.Table:
-    """The bags of about equally many documents per language, drawn by a hash of their text."""
+    """The bags of about equally many distinct texts per language, drawn by their hash."""
     usable = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    sizes = usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    drawn = usable.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11))
+    sizes = drawn.groupBy("lang").agg(F.count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     last_draws = F.map_from_arrays(
         F.lit([lang for lang, _ in sizes]).cast("array<string>"),
         F.lit([2**53 * max_documents / len(sizes) / n for _, n in sizes]).cast("array<double>"),
     )
-    drawn = usable.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11))
     chosen = drawn.where(F.col("draw") < last_draws[F.col("lang")]).distinct()
     schema = "draw long, lang string, bags array<struct<buckets array<int>, counts array<int>>>"
     return map_batches(chosen, _bags, schema).orderBy("draw", "lang").limit(max_documents).toArrow()

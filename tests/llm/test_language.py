@@ -51,6 +51,16 @@ def test_training_does_not_depend_on_partitioning(labelled):
     assert np.array_equal(one.embeddings, other.embeddings) and one.calibration == other.calibration
 
 
+def test_copies_of_a_text_do_not_shrink_the_sample_of_its_language(spark):
+    chance = random.Random(3)
+    rows = [(lang, prose(chance, 30, lang)) for lang in SYLLABLES for _ in range(40)]
+    plain, copied = (
+        train_language_model(literal_rows(spark, each, "lang string, text string"), 60)
+        for each in (rows, rows + rows[:1] * 400)
+    )
+    assert np.array_equal(plain.embeddings, copied.embeddings)
+
+
 def test_held_out_accuracy_on_the_samples(spark, sample_dir):
     truth = dict(read_rows(sample_dir, "documents", "doc_id", "lang"))
     held_out = queries.language_predictions(spark, sample_dir).where("held_out").collect()
