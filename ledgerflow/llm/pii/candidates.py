@@ -18,6 +18,7 @@ MODEL_KINDS = ("contact", "host", "account", "telephone", "identity", "secret")
 
 # The documented prefixes of common kinds of access keys.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ", "ghp_", "sk_", "xoxb-")
+_SECRET_NAMES = ("password", "passwd", "pwd", "token", "secret", "key", "bearer", "passwort")
 
 # Every rule and generator needs one of these within the line that it matches.
 _TRIGGER = re.compile(r"[0-9@=:(\[{]")
@@ -26,6 +27,8 @@ _TRIGGER_WORDS = (" dot ", " DOT ", *KEY_PREFIXES)
 _AT = r"(?: ?[(\[{](?:at|AT)[)\]}] ?| (?:at|AT|@) )"
 _SPELLED_DOT = r"(?: ?[(\[{](?:dot|DOT)[)\]}] ?| (?:dot|DOT) )"
 _LABEL = r"[A-Za-z0-9-]{1,63}+"
+# A whole value up to its delimiter, without the full stops at its end.
+_VALUE = r"[^\s\"',;]{5}(?:\.*+[^\s\"',;.]++)++"
 _PATTERNS = [
     (kind, re.compile(pattern))
     for kind, pattern in (
@@ -43,8 +46,10 @@ _PATTERNS = [
         ("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])([A-Za-z0-9_+/-]{16,}+={0,2})"),
         ("secret", rf"(?<![\w+/-])((?:{'|'.join(KEY_PREFIXES)})[A-Za-z0-9_-]{{16,}}+)"),
         ("secret", r"(?<![\w.-])(eyJ[\w-]{8,}+(?:\.[\w-]{8,}+){2})"),
-        ("secret", r"(?<=\w is )(?=[^\s0-9]{0,40}+[0-9])([^\s\"',;]{5,200}[^\s\"',;.])"),
-        ("secret", r"(?<=\w)[\"']? ?[=:] ?[\"']?([^\s\"',;]{5,200}[^\s\"',;.])"),
+        ("secret", rf"(?<=\w is )(?=[^\s0-9]*+[0-9])({_VALUE})"),
+        ("secret", rf"(?<=\w)[\"']? ?[=:] ?[\"']?({_VALUE})"),
+        # A named credential can also stand within another value, such as a long URL.
+        ("secret", rf"(?i:{'|'.join(_SECRET_NAMES)})[\"']? ?[=:] ?[\"']?({_VALUE})"),
     )
 ]
 _DIGIT_GROUPS = re.compile(r"(?<!\w)[(+]?[0-9]++\)?(?:[ ./-]?\(?[0-9]++\)?)*+")
@@ -59,7 +64,7 @@ CUES = {
     "account": ("iban", "account", "card", "visa", "konto", "karte", "compte", "cuenta", "tarjeta"),
     "telephone": ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
     "identity": ("ssn", "social", "security", "taxpayer", "insurance"),
-    "secret": ("password", "passwd", "pwd", "token", "secret", "key", "bearer", "passwort"),
+    "secret": _SECRET_NAMES,
 }
 HARMLESS_CUES = (
     "order", "invoice", "isbn", "version", "commit", "checksum", "total", "price", "date", "time",
