@@ -31,6 +31,16 @@ _COORDINATES = {
 }
 # Shares vary more in short texts. At this many words, a squared distance counts half.
 _HALF_WEIGHT_WORDS = 40
+_WHOLE_CORPUS = "0L"
+
+
+def _strata(rows: DataFrame, min_size: int) -> DataFrame:
+    """For each ``origin`` the ``stratum`` that judges it: itself, its language or the corpus."""
+    sizes = store(rows.groupBy("language", "origin").count())
+    languages = sizes.groupBy("language").agg(F.sum("count").alias("in_language"))
+    stratum = f"""CASE WHEN count >= {min_size} THEN origin
+                       WHEN in_language >= {min_size} THEN language ELSE {_WHOLE_CORPUS} END"""
+    return lookup(sizes, languages, ["language"]).selectExpr("origin", f"{stratum} AS stratum")
 
 
 def judge_quality(
@@ -47,33 +57,33 @@ def judge_quality(
     Mahalanobis ``distance`` is one that normal data exceed with the chance ``false_alarms``.
 
     A null or missing language or source is a value of its own. Combinations with fewer rows than
-    ``min_stratum_size`` are pooled; if even the pool has fewer, its rows have no distance and are
-    kept. Other columns are ignored.
+    ``min_stratum_size`` are judged by the estimate of their language over all sources; if that has
+    fewer too, by that of the whole corpus, however small. Other columns are ignored.
     """
     identified = with_optional_columns(documents, lang="string", source="string").select(
         "doc_id",
         document_key().alias("doc_key"),
-        F.xxhash64("lang", F.isnull("lang"), "source").alias("origin"),
+        F.xxhash64("lang", F.isnull("lang")).alias("language"),
+        F.xxhash64("lang", F.isnull("lang"), "source", F.isnull("source")).alias("origin"),
         "text",
     )
     size = len(_COORDINATES)
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
 
     with scratch_scope(documents.sparkSession):
-        statistics = store(text_statistics(identified, ["doc_id", "doc_key", "origin"]))
+        statistics = store(text_statistics(identified, ["doc_id", "doc_key", "language", "origin"]))
         statistics = statistics.withColumn("base_failed", F.expr(base_failed))
-        sizes = store(statistics.where("NOT base_failed").groupBy("origin").count())
-        pooled = sizes.where(f"count < {min_stratum_size}").agg(F.sum("count")).first()[0] or 0
-        pool = "0L" if pooled >= min_stratum_size else "NULL"
-        stratum = (
-            f"CASE WHEN NOT base_failed THEN if(count < {min_stratum_size}, {pool}, origin) END"
-        )
+        strata = store(_strata(statistics.where("NOT base_failed"), min_stratum_size))
         rows = store(
-            lookup(statistics, sizes, ["origin"])
-            .withColumn("stratum", F.expr(stratum))
+            lookup(statistics, strata, ["origin"])
+            .withColumn("stratum", F.expr("if(base_failed, NULL, stratum)"))
             .withColumn("x", F.expr(f"if(base_failed, NULL, array({', '.join(_COORDINATES)}))"))
         )
-        points = rows.where("stratum IS NOT NULL").select("stratum", "x")
+        memberships = rows.where("NOT base_failed").selectExpr(
+            f"explode(array(origin, language, {_WHOLE_CORPUS})) AS stratum", "x"
+        )
+        in_use = strata.select("stratum").distinct()
+        points = store(lookup(memberships, in_use, ["stratum"], "left_semi"))
         estimates = robust_estimates(points, list(_COORDINATES.values()), support)
 
         weight = F.expr(f"n_words / (n_words + {_HALF_WEIGHT_WORDS})")
@@ -82,5 +92,5 @@ def judge_quality(
             lookup(rows, estimates, ["stratum"])
             .withColumn("distance", F.sqrt(F.abs(weight * squared_distance(size))))
             .withColumn("kept", F.expr(f"NOT base_failed AND coalesce(distance <= {limit}D, true)"))
-            .select(*statistics.drop("origin").columns, "kept", "distance")
+            .select(*statistics.drop("language", "origin").columns, "kept", "distance")
         )

@@ -70,7 +70,22 @@ def test_documents_are_judged_by_their_own_source(spark):
     found = judge_quality(documents(spark, rows).withColumn("source", source)).collect()
     assert len(found) == len(rows)
     assert sorted(row.doc_id for row in found if not row.kept) == [50, 51, 52, 53, 54, 150]
-    assert sorted(row.doc_id for row in found if row.distance is None) == [52, 53, 200]
+    assert sorted(row.doc_id for row in found if row.distance is None) == [52, 53]
+
+
+def test_a_rare_source_is_judged_by_its_language_and_a_rare_language_by_the_corpus(spark):
+    chance = random.Random(0)
+    origins = [("aa", "large")] * 120 + [("bb", None)] * 35
+    origins += [(lang, "rare") for lang in ("aa", "bb", "cc")] * 2
+    # Made up for the test: one language is written in capitals; the last three texts swap case.
+    texts = [prose(chance, 150) for _ in origins]
+    texts = [text.upper() if lang == "bb" else text for text, (lang, _) in zip(texts, origins)]
+    texts[-3:] = map(str.swapcase, texts[-3:])
+    rows = [(n, text, *origin) for n, (text, origin) in enumerate(zip(texts, origins))]
+    frame = literal_rows(spark, rows, "doc_id long, text string, lang string, source string")
+    found = judge_quality(frame).collect()
+    assert len(found) == len(rows) and all(row.distance is not None for row in found)
+    assert sorted(row.doc_id for row in found if not row.kept) == [158, 159, 160]
 
 
 def test_the_report_agrees_with_the_labels_that_it_never_saw(spark, sample_dir):
