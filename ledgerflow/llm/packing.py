@@ -11,13 +11,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.batches import Columns, map_groups, numbers
 from ledgerflow.llm.storage import store
 
-_FAN_IN = 8
+_MIN_FAN_IN = 8
 _NEARLY_FULL = 0.995
 _PLACES = "item long, bin long, offset long, group long, residual long"
 
@@ -49,7 +49,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return np.array(bins), np.array(offsets), np.array(fills)
 
 
-def _pack_group(capacity: int, max_residuals: int, group: pa.Table) -> Columns:
+def _pack_group(capacity: int, group: pa.Table) -> Columns:
     """Place a group's items. A bin is named after its first item, whose row says if it moves up."""
     group = group.sort_by([("length", "descending"), ("item", "ascending")])
     items, lengths = numbers(group["item"]), numbers(group["length"])
@@ -57,8 +57,7 @@ def _pack_group(capacity: int, max_residuals: int, group: pa.Table) -> Columns:
         raise ValueError(f"a piece of length {lengths[0]} does not fit into {capacity}")
     bins, offsets, fills = best_fit(lengths, capacity)
     openers = np.unique(bins, return_index=True)[1]
-    emptiest = np.argsort(fills, kind="stable")[:max_residuals]
-    moving = emptiest[fills[emptiest] < _NEARLY_FULL * capacity]
+    moving = fills < _NEARLY_FULL * capacity
     residuals = np.zeros(len(items), np.int64)
     residuals[openers[moving]] = fills[moving]
     return {
@@ -70,17 +69,34 @@ def _pack_group(capacity: int, max_residuals: int, group: pa.Table) -> Columns:
     }
 
 
-def _places(items: DataFrame, groups: int, capacity: int, group_size: int) -> DataFrame:
+def _grouped_by_length(items: DataFrame, group_size: int, seed: int) -> DataFrame:
+    """Deal the items to groups from the shortest up, so that those meet which can share a bin.
+
+    Ranks come from the counts of the lengths, of which there are no more than a bin has tokens.
+    """
+    shorter = F.sum("count").over(Window.orderBy("length")) - F.col("count")
+    ranks = items.groupBy("length").count().withColumn("shorter", shorter)
+    rank = f"shorter + pmod(xxhash64(item, {seed}), count)"
+    return items.join(F.broadcast(ranks), "length").selectExpr(
+        "item", "length", f"({rank}) DIV {group_size} AS group"
+    )
+
+
+def _places(
+    items: DataFrame, groups: int, capacity: int, group_size: int, level: int = 0
+) -> DataFrame:
     """The final ``bin`` and ``offset`` of every ``item``, from this level of the tree upwards."""
-    pack = partial(_pack_group, capacity, math.ceil(group_size / _FAN_IN))
-    placed = map_groups(items, ["group"], pack, _PLACES)
+    placed = map_groups(items, ["group"], partial(_pack_group, capacity), _PLACES)
     if groups == 1:
         return placed.select("item", "bin", "offset")
     placed = store(placed)
-    residuals = placed.where("residual > 0").selectExpr(
-        "bin AS item", "residual AS length", f"group DIV {_FAN_IN} AS group"
-    )
-    above = _places(residuals, math.ceil(groups / _FAN_IN), capacity, group_size)
+    residuals = placed.where("residual > 0").selectExpr("bin AS item", "residual AS length")
+    emptiest = [row.length for row in residuals.orderBy("length").take(2)]
+    if len(emptiest) < 2 or sum(emptiest) > capacity:
+        return placed.select("item", "bin", "offset")
+    size = max(group_size, _MIN_FAN_IN)
+    regrouped = _grouped_by_length(residuals, size, seed=level)
+    above = _places(regrouped, math.ceil(residuals.count() / size), capacity, size, level + 1)
     return placed.join(above.toDF("bin", "outer_bin", "shift"), "bin", "left").selectExpr(
         "item", "coalesce(outer_bin, bin) AS bin", "offset + coalesce(shift, 0) AS offset"
     )
@@ -94,8 +110,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 100_000) ->
     pieces. Equal lengths are placed in the order of the rows, and sequence ids are arbitrary. Other
     columns pass through, unless these two replace them.
 
-    A task holds about ``group_size`` items: each group passes up its emptiest bins, as many as
-    its share of the group above, and its other bins are final.
+    A task holds about ``group_size`` items. Every underfull bin moves up, to as many groups as
+    their number needs, until no two of them fit into one sequence.
     """
     pieces = pieces.drop("sequence_id", "offset")
     numbered = store(

@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from ledgerflow.llm import queries, tokens
+from ledgerflow.llm import packing, queries, tokens
 from ledgerflow.llm.packing import assemble_sequences, pack_pieces
 from ledgerflow.operators.frames import literal_rows
 from tests.llm.corpora import awkward_documents, documents, in_order, read_rows
@@ -81,6 +81,20 @@ def test_the_tree_merges_the_underfull_bins_of_its_groups(spark):
     assert count_gapless_sequences(pieces, 1000) <= 1.1 * sum(lengths) / 1000
 
 
+def test_every_underfull_bin_moves_up_in_groups_of_bounded_size(spark, monkeypatch):
+    levels, map_groups = [], packing.map_groups
+
+    def counting(items, *arguments):
+        levels.append([size for _, size in items.groupBy("group").count().collect()])
+        return map_groups(items, *arguments)
+
+    monkeypatch.setattr(packing, "map_groups", counting)
+    frame = literal_rows(spark, [(900,)] * 200 + [(200,)] * 5, "length long")
+    pieces = pack_pieces(frame, capacity=1000, group_size=40).collect()
+    assert len(pieces) == 205 and count_gapless_sequences(pieces, 1000) == 201
+    assert sum(levels[1]) > 200 and max(map(max, levels)) < 2 * 40
+
+
 def test_a_piece_that_is_too_long_is_refused(spark):
     with pytest.raises(PythonException, match="does not fit"):
         pack_pieces(literal_rows(spark, [(11,)], "length long"), 10).collect()
