@@ -17,7 +17,7 @@ from ledgerflow.ledger import Ledger
 from ledgerflow.operators.actions import side_by_side
 from ledgerflow.operators.frames import literal_rows
 from ledgerflow.operators.lookup import lookup
-from ledgerflow.operators.sizing import is_small, sized
+from ledgerflow.operators.sizing import fits_in_memory, is_small, sized
 from ledgerflow.plans.deliveries import first_sightings, recognize, unchanged_files, versions_of
 from ledgerflow.plans.run_log import RunLog
 from ledgerflow.quality.transfers import describe_files
@@ -66,14 +66,16 @@ def standardize_files(
 def label_by_file(ledger: Ledger, standardized: DataFrame) -> DataFrame:
     """Label transfers, gathering each file's rows again if a shuffle by address scattered them."""
     labeled = label_transfers(standardized, ledger.address_types)
-    return labeled if is_small(ledger.address_types) else labeled.hint("rebalance", "source_file")
+    if fits_in_memory(ledger.address_types, ["address"]):
+        return labeled
+    return labeled.hint("rebalance", "source_file")
 
 
 def _write_later_stages(ledger: Ledger, load: Load, standardized: DataFrame) -> None:
     labeled = label_by_file(ledger, standardized)
     outputs = {tables.LABELED_STAGE: labeled}
     if not is_small(ledger.address_types):
-        # Labeling takes shuffles here, so the other outputs wait for it instead of repeating it.
+        # Labeling is costly here, so the other outputs wait for it instead of repeating it.
         load.write(*outputs.popitem())
         labeled = load.read(tables.LABELED_STAGE)
     classified = classify(labeled)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators.frames import union_all
 from ledgerflow.operators.lookup import lookup
-from ledgerflow.operators.sizing import sized
+from ledgerflow.operators.sizing import fits_in_memory, is_small, sized
 from ledgerflow.plans.flows import counted_files, is_incremental
 from ledgerflow.sources import tables
 from ledgerflow.sources.warehouse import Warehouse
+from ledgerflow.transfers.flows import sum_daily_flows
 from ledgerflow.transfers.standardize import extract_stable_transfers
 
 # Each published table, and the output of the flow jobs that it is loaded from.
@@ -29,6 +30,21 @@ def export_transfers(ledger: Ledger, warehouse: Warehouse) -> None:
     warehouse.replace(tables.TRANSFER_EXPORT, warehouse.store(tables.TRANSFER_EXTRACT, extract))
 
 
+def computed_outputs(ledger: Ledger) -> dict[str, DataFrame]:
+    """The outputs to publish, straight from a ledger's inputs.
+
+    If labeling takes shuffles, it is done once for all tables and loads.
+    """
+    classified = ledger.classified
+    if not fits_in_memory(ledger.address_types, ["address"]):
+        classified = sized(classified)
+    return {
+        tables.STANDARDIZED_TRANSFERS.name: ledger.standardized,
+        tables.CLASSIFIED_TRANSFERS.name: classified,
+        tables.DAILY_FLOWS.name: sum_daily_flows(classified),
+    }
+
+
 def stored_outputs(stages: Warehouse) -> dict[str, DataFrame]:
     """The complete outputs of the flow jobs in a warehouse, by the name of their published table.
 
@@ -55,7 +71,15 @@ def publish(
     """
     if missing := [name for name in chosen if name not in outputs or name not in PUBLISHED]:
         raise ValueError(f"there is no complete output to publish as {', '.join(missing)}")
-    warehouse.replace_all({PUBLISHED[name]: outputs[name] for name in chosen})
+    rows = {PUBLISHED[name]: outputs[name] for name in chosen}
+    narrow, wide = tables.STANDARDIZED_TRANSFERS, tables.CLASSIFIED_TRANSFERS
+    if narrow not in rows or wide not in rows or is_small(rows[narrow]):
+        warehouse.replace_all(rows)
+        return
+    standardized = rows.pop(narrow)
+    with warehouse.replacing() as load:
+        load.write_all(rows)
+        load.write_like(narrow, standardized, wide)
 
 
 def daily_totals(warehouse: Warehouse) -> DataFrame:

@@ -46,10 +46,10 @@ class Delivery:
     failures: dict[str, str]
 
 
-def content_hash() -> Column:
-    """An aggregate that digests raw transfers. It ignores their order, but not a repeat."""
+def content_hash(columns: Sequence[str] = RAW_COLUMNS) -> Column:
+    """An aggregate that digests transfers. It ignores their order, but not a repeat."""
     # A hash skips null inputs, so the flags tell a value from the same value in the next column.
-    content = ", ".join(f"{name}, {name} IS NULL" for name in RAW_COLUMNS)
+    content = ", ".join(f"{name}, {name} IS NULL" for name in columns)
     row_hashes = f"sum(CAST(xxhash64({content}) AS DECIMAL(28,0)))"
     return F.expr(f"sha2(concat(count(*), ':', {row_hashes}), 256)")
 

@@ -20,12 +20,14 @@ from pyspark.sql.types import StructType
 
 from ledgerflow.functions.times import Period
 from ledgerflow.operators.actions import side_by_side
+from ledgerflow.operators.compact import text_order, while_packed
 from ledgerflow.operators.frames import literal_rows, require_columns
 from ledgerflow.operators.lookup import lookup
 from ledgerflow.operators.sizing import is_small
 from ledgerflow.sources.filesystem import Location
 from ledgerflow.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 from ledgerflow.sources.scratch import materialize, scratch_path
+from ledgerflow.sources.transfer_files import content_hash
 
 Partitions = Literal["large", "small", "as_read"]
 
@@ -348,7 +350,8 @@ class Warehouse:
             spread = rows.repartition(tasks, *table.partition_by)
         else:
             # The last term lets Spark split even a huge group of rows that agree in all the others.
-            spread = rows.repartitionByRange(*order, F.spark_partition_id())
+            keys = [*text_order(rows, order), F.spark_partition_id()]
+            spread = while_packed(rows, lambda packed: packed.repartitionByRange(*keys))
         return spread.sortWithinPartitions(*order)
 
 
@@ -373,6 +376,21 @@ class Load:
         """Write several tables side by side."""
         side_by_side(self.warehouse.spark, (partial(self.write, *each) for each in outputs.items()))
 
+    def write_like(self, table: Table, rows: DataFrame, wider: Table) -> None:
+        """``write`` a table after a ``wider`` one of the same layout that has all of its columns.
+
+        If that one holds the same rows, they are taken as arranged there, which needs no shuffle.
+        """
+        arranged = self.read(wider)
+
+        def digest(source: DataFrame) -> str | None:
+            source = table.conform(source)
+            return source.agg(content_hash(source.columns)).first()[0]
+
+        if digest(rows) == digest(arranged):
+            table, rows = replace(table, spread=lambda as_read: as_read), arranged
+        self.write(table, rows)
+
     def read(self, table: Table) -> DataFrame:
         """The rows that this load has written for the table."""
         folder = self.warehouse._folder(table, self.warehouse._generation(table) + 1)

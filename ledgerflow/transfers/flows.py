@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.addresses import is_zero
 from ledgerflow.functions.decimals import scale_down
 from ledgerflow.functions.times import HOUR, Period, floor_time, utc_date
+from ledgerflow.operators.compact import pack
 from ledgerflow.transfers.classify import Direction
 from ledgerflow.transfers.identity import distinct_transfers, only_stable, stable_tokens
 
@@ -27,7 +28,7 @@ def sum_daily_flows(classified: DataFrame, extra_keys: Sequence[str] = ()) -> Da
         classified.withColumn("date", utc_date("ts"))
         .groupBy(*FLOW_KEY, *extra_keys)
         .agg(
-            F.expr("count(DISTINCT tx_hash) AS tx_count"),
+            F.count_distinct(pack("tx_hash")).alias("tx_count"),
             F.expr("coalesce(sum(amount_norm), 0) AS total_amount"),
         )
     )

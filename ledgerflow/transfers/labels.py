@@ -30,7 +30,7 @@ def address_types(labels: DataFrame) -> DataFrame:
 
 def label_transfers(transfers: DataFrame, types: DataFrame) -> DataFrame:
     """Add ``from_type`` and ``to_type`` from ``address_types``. No row is added or lost."""
-    labeled = lookup_roles(transfers, types, "address", PARTIES)
+    labeled = lookup_roles(transfers, types, "address", PARTIES, wide=True)
     return labeled.selectExpr(*transfers.columns, "from_type", "to_type")
 
 
