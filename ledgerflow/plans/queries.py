@@ -59,11 +59,8 @@ def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and amounts per day of the three published tables, after loading them twice."""
     ledger, warehouse = Ledger(spark, data_dir), Warehouse.temporary(spark)
-    outputs = {
-        tables.STANDARDIZED_TRANSFERS.name: ledger.standardized,
-        tables.CLASSIFIED_TRANSFERS.name: ledger.classified,
-        tables.DAILY_FLOWS.name: materialize(ledger.daily_flows),
-    }
+    outputs = publish.computed_outputs(ledger)
+    outputs[tables.DAILY_FLOWS.name] = materialize(outputs[tables.DAILY_FLOWS.name])
     publish.publish(warehouse, outputs)
     publish.publish(warehouse, outputs)
     return publish.daily_totals(warehouse)

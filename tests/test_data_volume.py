@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerflow import Ledger, Warehouse
+from ledgerflow.catalog import all_queries
 from ledgerflow.operators import lookup
 from ledgerflow.operators.compact import pack, while_packed
 from ledgerflow.operators.frames import literal_rows
@@ -120,3 +121,15 @@ def test_transfer_tables_that_differ_keep_their_own_rows(grown, few_dir):
     outputs = {STANDARDIZED.name: corrected, CLASSIFIED.name: ledger.classified}
     publish.publish(warehouse, outputs, outputs)
     assert Counter(tuples(warehouse.read(STANDARDIZED).drop("date"))) == Counter(tuples(corrected))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "tables_publish",
+    ],
+)
+def test_labels_beyond_memory_are_not_joined_for_each_table(grown, few_dir, arranged, name):
+    grown.conf.set(LOOKUP_MEMORY_SETTING, 1)
+    all_queries()[name](grown, few_dir)
+    assert not any("Join" in plan(arranged[each.name]) for each in (CLASSIFIED, tables.DAILY_FLOWS))
