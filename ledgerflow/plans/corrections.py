@@ -33,6 +33,16 @@ _PUBLISHED_TRANSFERS = (tables.STANDARDIZED_TRANSFERS, tables.CLASSIFIED_TRANSFE
 _FROM_LABELS = ("from_type", "to_type", "category", "direction")
 
 
+def _listed(units: DataFrame) -> DataFrame:
+    """Each unit once, as a struct, in which nulls equal each other."""
+    return sized(units.select(F.struct(*units.columns).alias("unit")).distinct())
+
+
+def _by_unit(stored: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    unit = F.struct(*listed.schema["unit"].dataType.names).alias("unit")
+    return lookup(stored.select("*", unit), listed, ["unit"], how).drop("unit")
+
+
 def _merge(
     warehouse: Warehouse, table: Table, rows: DataFrame, units: DataFrame, partitions: Sequence
 ) -> None:
@@ -43,20 +53,22 @@ def _merge(
     """
     warehouse.recover(table)
     rows = table.conform(rows)
-    unit = F.struct(*units.columns).alias("unit")
-    wanted = sized(units.select(unit).distinct())
-
-    def by_unit(stored: DataFrame, how: str) -> DataFrame:
-        return lookup(stored.select("*", unit), wanted, ["unit"], how).drop("unit")
-
-    def corrected(stored: DataFrame) -> DataFrame:
-        return by_unit(stored, "left_anti").unionByName(rows)
-
     stored = warehouse.read_partitions(table, partitions)
-    earlier = by_unit(stored, "left_semi")
-    if earlier.isEmpty():
+    # Files and tokens are few, so they rule most stored rows out before any is shuffled by its key.
+    wanted = _listed(units.drop(*TRANSFER_KEY))
+    earlier = _by_unit(stored, wanted, "left_semi")
+    all_new = earlier.isEmpty()
+    if not all_new and set(TRANSFER_KEY).intersection(units.columns):
+        wanted = _listed(units)
+        earlier = _by_unit(earlier, wanted, "left_semi")
+        all_new = earlier.isEmpty()
+    if all_new:
         warehouse.append(table, rows)
         return
+
+    def corrected(stored: DataFrame) -> DataFrame:
+        return _by_unit(stored, wanted, "left_anti").unionByName(rows)
+
     balance = earlier.selectExpr("*", "-1 AS sign").union(rows.selectExpr("*", "1"))
     surplus = balance.groupBy("source_file", *RAW_COLUMNS).agg(F.sum("sign").alias("rows"))
     if not surplus.where("rows != 0").isEmpty():

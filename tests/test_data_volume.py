@@ -14,10 +14,10 @@ from ledgerflow.operators import lookup
 from ledgerflow.operators.compact import pack, while_packed
 from ledgerflow.operators.frames import literal_rows
 from ledgerflow.operators.sizing import LOOKUP_MEMORY_SETTING, fits_in_memory, source_bytes
-from ledgerflow.plans import publish
+from ledgerflow.plans import corrections, flows, publish
 from ledgerflow.sources import tables
 from ledgerflow.sources.scratch import materialize
-from tests.support.rows import address, stored_files, topic, transfer, tuples, write_ledger
+from tests.support.rows import CEDAR, address, stored_files, topic, transfer, tuples, write_ledger
 
 STANDARDIZED, CLASSIFIED = tables.STANDARDIZED_TRANSFERS, tables.CLASSIFIED_TRANSFERS
 PARTY_COLUMNS = {"from_addr", "to_addr"}
@@ -133,3 +133,14 @@ def test_labels_beyond_memory_are_not_joined_for_each_table(grown, few_dir, arra
     grown.conf.set(LOOKUP_MEMORY_SETTING, 1)
     all_queries()[name](grown, few_dir)
     assert not any("Join" in plan(arranged[each.name]) for each in (CLASSIFIED, tables.DAILY_FLOWS))
+
+
+def test_a_retry_shuffles_no_accepted_transfer_by_its_key(grown, tmp_path, shuffle_joins):
+    raw = [transfer(1), transfer(2, token_address=CEDAR)]
+    ledger = Ledger(grown, write_ledger(tmp_path, raw_transfers=raw))
+    warehouse = Warehouse.temporary(grown)
+    lacking = ledger.with_inputs(token_configs=ledger.tokens.where("symbol != 'cedar'"))
+    flows.replace_outputs(lacking, warehouse, ledger.raw_transfers)
+    assert corrections.retry_quarantine(ledger, warehouse) == 1
+    assert warehouse.read(tables.CLASSIFIED_STAGE).count() == 2
+    assert not any("tx_hash" in kind for _, kind in shuffle_joins)
