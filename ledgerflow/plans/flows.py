@@ -23,7 +23,7 @@ from ledgerflow.plans.run_log import RunLog
 from ledgerflow.quality.transfers import describe_files
 from ledgerflow.sources import tables
 from ledgerflow.sources.files import list_files, require_files
-from ledgerflow.sources.scratch import materialize, scratch_scope
+from ledgerflow.sources.scratch import scratch_scope
 from ledgerflow.sources.transfer_files import read_all_transfers, read_transfer_files
 from ledgerflow.sources.warehouse import Load, Table, Warehouse
 from ledgerflow.transfers.classify import classify
@@ -179,10 +179,10 @@ def record_file_flows(warehouse: Warehouse, classified: DataFrame) -> None:
 def stage_files(ledger: Ledger, warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Replace the folders of the whole files in ``raw`` in all stages; return them classified."""
     stages = _first_stages(ledger, raw)
-    stages[tables.STANDARDIZED_STAGE] = standardized = sized(stages[tables.STANDARDIZED_STAGE])
-    labeled = label_by_file(ledger, standardized)
-    if not is_small(ledger.address_types):
-        labeled = materialize(labeled)
+    standardized = stages[tables.STANDARDIZED_STAGE]
+    # Labeling only adds columns, so one scratch table serves all three stages.
+    labeled = sized(label_by_file(ledger, standardized))
+    stages[tables.STANDARDIZED_STAGE] = labeled.select(standardized.columns)
     stages |= {tables.LABELED_STAGE: labeled, tables.CLASSIFIED_STAGE: classify(labeled)}
 
     def folders(rows: DataFrame) -> set[str]:

@@ -144,3 +144,10 @@ def test_a_retry_shuffles_no_accepted_transfer_by_its_key(grown, tmp_path, shuff
     assert corrections.retry_quarantine(ledger, warehouse) == 1
     assert warehouse.read(tables.CLASSIFIED_STAGE).count() == 2
     assert not any("tx_hash" in kind for _, kind in shuffle_joins)
+
+
+def test_staging_files_takes_one_scratch_copy(grown, few_dir, arranged):
+    ledger = Ledger(grown, few_dir)
+    flows.stage_files(ledger, Warehouse.temporary(grown), ledger.raw_transfers)
+    sources = {frozenset(arranged[stage.name].inputFiles()) for stage in flows.TRANSFER_STAGES}
+    assert len(sources) == 1
