@@ -127,10 +127,11 @@ def sql_guarded_run(
     """Typical statements on the published tables, and which of them the SQL guard lets run."""
     # A session of its own keeps the tables' names from replacing views of the caller.
     ledger, warehouse = Ledger(spark, data_dir), Warehouse.temporary(spark.newSession())
+    outputs = publish.computed_outputs(ledger)
     warehouse.replace_all(
         {
-            tables.CLASSIFIED_TRANSFERS: ledger.classified,
-            tables.DAILY_FLOWS: ledger.daily_flows,
+            tables.CLASSIFIED_TRANSFERS: outputs[tables.CLASSIFIED_TRANSFERS.name],
+            tables.DAILY_FLOWS: outputs[tables.DAILY_FLOWS.name],
             tables.BLOCKS: ledger.blocks,
         }
     )

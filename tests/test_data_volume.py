@@ -127,6 +127,7 @@ def test_transfer_tables_that_differ_keep_their_own_rows(grown, few_dir):
     "name",
     [
         "tables_publish",
+        "sql_guarded_run",
     ],
 )
 def test_labels_beyond_memory_are_not_joined_for_each_table(grown, few_dir, arranged, name):
