@@ -18,7 +18,6 @@ from ledgerflow.quality.transfers import extent
 from ledgerflow.sources import tables
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.warehouse import Warehouse
-from ledgerflow.transfers.flows import sum_daily_flows
 
 # The depeg itself first, then the time before it and the time after it.
 BACKFILL_SLICES = (
@@ -81,12 +80,8 @@ def daily_flows_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger, warehouse = Ledger(spark, data_dir), Warehouse.temporary(spark)
     raw = ledger.raw_transfers
     is_new = F.col("source_file") == raw.agg(F.max("source_file")).first()[0]
-    older = ledger.classify_raw(raw.where(~is_new))
-    first_load = {
-        tables.CLASSIFIED_TRANSFERS.name: older,
-        tables.DAILY_FLOWS.name: sum_daily_flows(older),
-    }
-    publish.publish(warehouse, first_load, first_load)
+    older = publish.computed_outputs(ledger.with_inputs(raw_transfers=raw.where(~is_new)))
+    publish.publish(warehouse, older, [tables.CLASSIFIED_TRANSFERS.name, tables.DAILY_FLOWS.name])
     days = corrections.merge_late_rows(ledger, warehouse, raw.where(is_new))
     return warehouse.read(tables.DAILY_FLOWS).withColumn("reloaded", F.col("date").isin(days))
 

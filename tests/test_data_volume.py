@@ -152,3 +152,14 @@ def test_staging_files_takes_one_scratch_copy(grown, few_dir, arranged):
     flows.stage_files(ledger, Warehouse.temporary(grown), ledger.raw_transfers)
     sources = {frozenset(arranged[stage.name].inputFiles()) for stage in flows.TRANSFER_STAGES}
     assert len(sources) == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_flows_reload",
+    ],
+)
+def test_lists_that_fit_in_memory_move_no_transfer(grown, few_dir, shuffle_joins, name):
+    all_queries()[name](grown, few_dir)
+    assert PARTY_COLUMNS.isdisjoint(dict(shuffle_joins))
