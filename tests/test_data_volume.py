@@ -163,3 +163,12 @@ def test_staging_files_takes_one_scratch_copy(grown, few_dir, arranged):
 def test_lists_that_fit_in_memory_move_no_transfer(grown, few_dir, shuffle_joins, name):
     all_queries()[name](grown, few_dir)
     assert PARTY_COLUMNS.isdisjoint(dict(shuffle_joins))
+
+
+def test_restating_shuffles_no_transfer_by_address(grown, few_dir, shuffle_joins):
+    ledger, warehouse = Ledger(grown, few_dir), Warehouse.temporary(grown)
+    earlier = ledger.with_inputs(address_labels=ledger.labels.replace("DEX_POOL", "CEX"))
+    warehouse.replace_all({CLASSIFIED: earlier.classified, tables.DAILY_FLOWS: earlier.daily_flows})
+    moves = corrections.restate_labels(ledger, warehouse).select("direction", "rows_in", "rows_out")
+    assert sorted(tuples(moves)) == [("CEX_OUT", 0, 2), ("DEX_OUT", 2, 0), ("P2P", 0, 0)]
+    assert PARTY_COLUMNS.isdisjoint(dict(shuffle_joins))
