@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.names import folder_name
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators.actions import side_by_side
+from ledgerflow.operators.compact import pack, while_packed
 from ledgerflow.operators.frames import literal_rows
 from ledgerflow.operators.lookup import lookup
 from ledgerflow.operators.sizing import fits_in_memory, is_small, sized
@@ -65,10 +66,12 @@ def standardize_files(
 
 def label_by_file(ledger: Ledger, standardized: DataFrame) -> DataFrame:
     """Label transfers, gathering each file's rows again if a shuffle by address scattered them."""
-    labeled = label_transfers(standardized, ledger.address_types)
     if fits_in_memory(ledger.address_types, ["address"]):
-        return labeled
-    return labeled.hint("rebalance", "source_file")
+        return label_transfers(standardized, ledger.address_types)
+    types = ledger.address_types.withColumn("address", pack("address"))
+    return while_packed(
+        standardized, lambda rows: label_transfers(rows, types).hint("rebalance", "source_file")
+    )
 
 
 def _write_later_stages(ledger: Ledger, load: Load, standardized: DataFrame) -> None:

@@ -158,6 +158,7 @@ def test_staging_files_takes_one_scratch_copy(grown, few_dir, arranged):
     "name",
     [
         "daily_flows_reload",
+        "transfers_label",
     ],
 )
 def test_lists_that_fit_in_memory_move_no_transfer(grown, few_dir, shuffle_joins, name):
@@ -172,3 +173,11 @@ def test_restating_shuffles_no_transfer_by_address(grown, few_dir, shuffle_joins
     moves = corrections.restate_labels(ledger, warehouse).select("direction", "rows_in", "rows_out")
     assert sorted(tuples(moves)) == [("CEX_OUT", 0, 2), ("DEX_OUT", 2, 0), ("P2P", 0, 0)]
     assert PARTY_COLUMNS.isdisjoint(dict(shuffle_joins))
+
+
+def test_labels_beyond_memory_are_joined_as_bytes(grown, ledger, awkward_dir, shuffle_joins):
+    grown.conf.set(LOOKUP_MEMORY_SETTING, 1)
+    cramped = Ledger(grown, awkward_dir)
+    labeled = flows.label_by_file(cramped, cramped.standardized)
+    assert shuffle_joins == [("from_addr", "binary"), ("to_addr", "binary")]
+    assert Counter(tuples(labeled)) == Counter(tuples(ledger.labeled))
