@@ -159,6 +159,7 @@ def test_staging_files_takes_one_scratch_copy(grown, few_dir, arranged):
     [
         "daily_flows_reload",
         "transfers_label",
+        "transfers_classify",
     ],
 )
 def test_lists_that_fit_in_memory_move_no_transfer(grown, few_dir, shuffle_joins, name):
