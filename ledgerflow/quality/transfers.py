@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.functions.addresses import is_well_formed
+from ledgerflow.operators.compact import pack
 from ledgerflow.operators.frames import union_all, with_optional_columns
 from ledgerflow.sources.tables import SCHEMA_VERSION, STANDARDIZED_STAGE
 from ledgerflow.sources.transfer_files import content_hash
@@ -29,7 +30,7 @@ def extent(ts: str = "ts") -> list[Column]:
 def compare_stages(stages: Mapping[str, DataFrame]) -> DataFrame:
     """Files, rows and duplicates of each stage, and the rows lost since the stage ``raw``."""
     counts = union_all(
-        rows.agg(
+        rows.withColumn("tx_hash", pack("tx_hash")).agg(
             F.lit(stage).alias("stage"),
             F.expr("count(DISTINCT source_file) AS file_count"),
             F.expr("count(*) AS row_count"),

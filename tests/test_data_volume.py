@@ -15,6 +15,7 @@ from ledgerflow.operators.compact import pack, while_packed
 from ledgerflow.operators.frames import literal_rows
 from ledgerflow.operators.sizing import LOOKUP_MEMORY_SETTING, fits_in_memory, source_bytes
 from ledgerflow.plans import corrections, flows, publish
+from ledgerflow.quality.transfers import compare_stages
 from ledgerflow.sources import tables
 from ledgerflow.sources.scratch import materialize
 from tests.support.rows import CEDAR, address, stored_files, topic, transfer, tuples, write_ledger
@@ -182,3 +183,11 @@ def test_labels_beyond_memory_are_joined_as_bytes(grown, ledger, awkward_dir, sh
     labeled = flows.label_by_file(cramped, cramped.standardized)
     assert shuffle_joins == [("from_addr", "binary"), ("to_addr", "binary")]
     assert Counter(tuples(labeled)) == Counter(tuples(ledger.labeled))
+
+
+def test_stages_are_counted_by_packed_keys(spark):
+    keys = [(text, 0, "export-0") for text in ODD_TEXTS] * 2
+    raw = literal_rows(spark, keys, "tx_hash string, log_index int, source_file string")
+    counts = compare_stages({"raw": materialize(raw)}).select("distinct_logs")
+    assert shuffles_bytes(counts)
+    assert tuples(counts) == [(len(ODD_TEXTS),)]
