@@ -191,3 +191,10 @@ def test_stages_are_counted_by_packed_keys(spark):
     counts = compare_stages({"raw": materialize(raw)}).select("distinct_logs")
     assert shuffles_bytes(counts)
     assert tuples(counts) == [(len(ODD_TEXTS),)]
+
+
+def test_daily_flows_shuffle_only_packed_hashes(grown, few_dir):
+    totals = Ledger(grown, few_dir).daily_flows.select("direction", "tx_count", "total_amount")
+    assert shuffles_bytes(totals)
+    assert "SortMergeJoin" not in plan(totals)
+    assert sorted(tuples(totals)) == [("DEX_OUT", 1, 2.0), ("P2P", 4, 4.0)]
