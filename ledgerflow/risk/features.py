@@ -85,7 +85,7 @@ def build_features(
     unique = transfers.select(*TRANSFER_KEY, *details, "symbol").distinct()
     priced = lookup(unique, deviations, instant, like=sample)
     facts = _address_facts(sanctions, freeze_events, types)
-    described = lookup_roles(priced, facts, "address", PARTIES, like=sample)
+    described = lookup_roles(priced, facts, "address", PARTIES, like=sample, wide=True)
     return (described if types is None else classify(described)).selectExpr(
         *TRANSFER_KEY,
         *_TRANSFER_DETAILS,
