@@ -56,15 +56,16 @@ class SigningAdvisor:
         """Each standardized transfer with its scores, its parties' ``risk_source`` and ``warn``."""
         timed = requests.selectExpr("*", "unix_micros(ts) - 1 AS just_before")
         scored = self._with_peg_score(timed)
-        scored = lookup_roles(scored, self.freeze_scores, "address", PARTIES, like=timed)
+        scored = lookup_roles(scored, self.freeze_scores, "address", PARTIES, like=timed, wide=True)
         sources = self._risk_sources(timed)
         most_trusted = " ".join(
             f"WHEN '{source}' IN (from_risk_source, to_risk_source) THEN '{source}'"
             for source in RiskSource
         )
         is_high = F.greatest("peg_score", "freeze_score") >= self.threshold
+        moment = ["just_before"]
         return (
-            lookup_roles(scored, sources, "address", PARTIES, ["just_before"], like=timed)
+            lookup_roles(scored, sources, "address", PARTIES, moment, like=timed, wide=True)
             .selectExpr(
                 *requests.columns,
                 "signal_hour",

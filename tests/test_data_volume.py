@@ -16,6 +16,7 @@ from ledgerflow.operators.frames import literal_rows
 from ledgerflow.operators.sizing import LOOKUP_MEMORY_SETTING, fits_in_memory, source_bytes
 from ledgerflow.plans import corrections, flows, publish
 from ledgerflow.quality.transfers import compare_stages
+from ledgerflow.risk.signing import SigningAdvisor
 from ledgerflow.sources import tables
 from ledgerflow.sources.scratch import materialize
 from tests.support.rows import CEDAR, address, stored_files, topic, transfer, tuples, write_ledger
@@ -199,3 +200,16 @@ def test_daily_flows_shuffle_only_packed_hashes(grown, few_dir):
     assert shuffles_bytes(totals)
     assert "SortMergeJoin" not in plan(totals)
     assert sorted(tuples(totals)) == [("DEX_OUT", 1, 2.0), ("P2P", 4, 4.0)]
+
+
+def test_signing_requests_are_not_shuffled_by_address(grown, few_dir, shuffle_joins):
+    ledger = Ledger(grown, few_dir)
+    interval = "effective_from timestamp, effective_to timestamp"
+    advisor = SigningAdvisor(
+        literal_rows(grown, [], "token string, signal_hour timestamp, peg_score double"),
+        literal_rows(grown, [(address(3), 0.9)], "address string, freeze_score double"),
+        literal_rows(grown, [], f"address string, risk_source string, {interval}"),
+    )
+    warned = advisor.decide(ledger.standardized).where("warn")
+    assert tuples(warned.select("from_addr")) == [(address(3),)]
+    assert PARTY_COLUMNS.isdisjoint(dict(shuffle_joins))
