@@ -18,6 +18,7 @@ from ledgerflow.compliance.screening import risk_alerts
 from ledgerflow.functions.times import floor_time, utc_date
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators.actions import side_by_side
+from ledgerflow.operators.compact import while_packed
 from ledgerflow.operators.frames import any_of
 from ledgerflow.operators.lookup import lookup
 from ledgerflow.sources import tables
@@ -46,10 +47,13 @@ def start_classifying(ledger: Ledger, warehouse: Warehouse, arrivals: Arrivals)
     """Append each transfer once to the classified table, or to the quarantine."""
     key = list(TRANSFER_KEY)
 
+    def each_once(transfers: DataFrame) -> DataFrame:
+        return while_packed(transfers, lambda packed: packed.dropDuplicates(key))
+
     def write_batch(raw: DataFrame, _batch_id: int) -> None:
         outputs = {
-            tables.CLASSIFIED_TRANSFERS: ledger.classify_raw(raw).dropDuplicates(key),
-            tables.QUARANTINED_TRANSFERS: quarantine(raw, ledger.tokens).dropDuplicates(key),
+            tables.CLASSIFIED_TRANSFERS: each_once(ledger.classify_raw(raw)),
+            tables.QUARANTINED_TRANSFERS: each_once(quarantine(raw, ledger.tokens)),
         }
         appends = (partial(warehouse.append_missing, *each, key) for each in outputs.items())
         side_by_side(ledger.spark, appends)

@@ -163,6 +163,7 @@ def test_staging_files_takes_one_scratch_copy(grown, few_dir, arranged):
         "transfers_label",
         "transfers_classify",
         "risk_tables_build",
+        "stream_classified_transfers",
     ],
 )
 def test_lists_that_fit_in_memory_move_no_transfer(grown, few_dir, shuffle_joins, name):
