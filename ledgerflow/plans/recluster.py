@@ -3,11 +3,13 @@
 import math
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import Period
+from ledgerflow.operators.compact import text_order, while_packed
 from ledgerflow.sources.warehouse import Table, Warehouse
 
 MAX_FILE_ROWS = 1_000_000
@@ -52,10 +54,11 @@ def recluster(
         if not large:
             return whole_days
         ranges = math.ceil(sum(large.values()) / (_FILL * max_rows))
-        order = ["date", *table.cluster_by, F.xxhash64(*rows.columns)]
+        order = ["date", *text_order(stored, table.cluster_by), F.xxhash64(*rows.columns)]
         return whole_days.union(rows.where(is_large).repartitionByRange(ranges, *order))
 
     if sizes:
-        layout = replace(table, spread=spread, max_file_rows=max_rows)
+        spread_packed = partial(while_packed, shuffle=spread)
+        layout = replace(table, spread=spread_packed, max_file_rows=max_rows)
         warehouse.rewrite(layout, lambda rows: rows, sizes)
     return sorted(sizes)

@@ -15,6 +15,7 @@ from ledgerflow.operators.compact import pack, while_packed
 from ledgerflow.operators.frames import literal_rows
 from ledgerflow.operators.sizing import LOOKUP_MEMORY_SETTING, fits_in_memory, source_bytes
 from ledgerflow.plans import corrections, flows, publish
+from ledgerflow.plans.recluster import recluster
 from ledgerflow.quality.transfers import compare_stages
 from ledgerflow.risk.signing import SigningAdvisor
 from ledgerflow.sources import tables
@@ -215,3 +216,13 @@ def test_signing_requests_are_not_shuffled_by_address(grown, few_dir, shuffle_jo
     warned = advisor.decide(ledger.standardized).where("warn")
     assert tuples(warned.select("from_addr")) == [(address(3),)]
     assert PARTY_COLUMNS.isdisjoint(dict(shuffle_joins))
+
+
+def test_reclustering_shuffles_packed_rows(spark, few_dir, warehouse, arranged):
+    classified = Ledger(spark, few_dir).classified
+    for _ in range(2):
+        warehouse.append(CLASSIFIED, classified)
+    before = Counter(tuples(warehouse.read(CLASSIFIED)))
+    assert recluster(warehouse, CLASSIFIED)
+    assert shuffles_bytes(arranged[CLASSIFIED.name])
+    assert Counter(tuples(warehouse.read(CLASSIFIED))) == before
