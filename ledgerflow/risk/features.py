@@ -82,8 +82,9 @@ def build_features(
     sample = key_sample(transfers, [*instant, *PARTIES.values()])
     # Copies agree in every column. Grouping by all lets a filter on any of them reach the scan.
     details = [name for name in _TRANSFER_DETAILS if name in transfers.columns]
-    unique = transfers.select(*TRANSFER_KEY, *details, "symbol").distinct()
-    priced = lookup(unique, deviations, instant, like=sample)
+    repeated = transfers.select(*TRANSFER_KEY, *details, "symbol")
+    # A shuffle for the prices brings the copies together, so dropping them takes no second one.
+    priced = lookup(repeated, deviations, instant, like=sample).distinct()
     facts = _address_facts(sanctions, freeze_events, types)
     described = lookup_roles(priced, facts, "address", PARTIES, like=sample, wide=True)
     return (described if types is None else classify(described)).selectExpr(

@@ -226,3 +226,9 @@ def test_reclustering_shuffles_packed_rows(spark, few_dir, warehouse, arranged):
     assert recluster(warehouse, CLASSIFIED)
     assert shuffles_bytes(arranged[CLASSIFIED.name])
     assert Counter(tuples(warehouse.read(CLASSIFIED))) == before
+
+
+def test_prices_and_copies_share_one_shuffle_of_the_transfers(grown, few_dir):
+    features = Ledger(grown, few_dir).features
+    assert not re.search("Exchange hashpartitioning.*(tx_hash|_addr)", plan(features))
+    assert features.count() == 5
