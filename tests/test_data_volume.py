@@ -167,6 +167,7 @@ def test_staging_files_takes_one_scratch_copy(grown, few_dir, arranged):
         "stream_classified_transfers",
         "risk_scores",
         "stream_outflow_windows",
+        "transfers_range_read",
     ],
 )
 def test_lists_that_fit_in_memory_move_no_transfer(grown, few_dir, shuffle_joins, name):
