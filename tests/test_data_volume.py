@@ -168,6 +168,7 @@ def test_staging_files_takes_one_scratch_copy(grown, few_dir, arranged):
         "risk_scores",
         "stream_outflow_windows",
         "transfers_range_read",
+        "outflow_velocity",
     ],
 )
 def test_lists_that_fit_in_memory_move_no_transfer(grown, few_dir, shuffle_joins, name):
