@@ -16,7 +16,7 @@ from ledgerflow.functions.times import Period, utc_date
 from ledgerflow.ledger import Ledger
 from ledgerflow.operators.actions import side_by_side
 from ledgerflow.operators.lookup import lookup
-from ledgerflow.operators.sizing import sized
+from ledgerflow.operators.sizing import fits_in_memory, sized
 from ledgerflow.plans import flows
 from ledgerflow.plans.deliveries import recognize, versions_of
 from ledgerflow.sources import tables
@@ -176,16 +176,16 @@ def retry_quarantine(ledger: Ledger, warehouse: Warehouse) -> int:
     return count
 
 
-def _restatement(before: DataFrame, after: DataFrame, relabeled: DataFrame) -> DataFrame:
-    moved = relabeled.where("(category, direction) != (old.category, old.direction)")
+def _restatement(before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:
+    moved = changes.where("(category, direction) != (old.category, old.direction)")
     parts = (
         before.selectExpr(
             *FLOW_KEY, "tx_count AS tx_count_before", "total_amount AS total_amount_before"
         ),
         after,
-        moved.selectExpr(*FLOW_KEY, "1 AS rows_in"),
+        moved.selectExpr(*FLOW_KEY, "transfers AS rows_in"),
         moved.selectExpr(
-            "date", "chain", "token", "old.category", "old.direction", "1 AS rows_out"
+            "date", "chain", "token", "old.category", "old.direction", "transfers AS rows_out"
         ),
     )
     figures = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
@@ -207,15 +207,26 @@ def restate_labels(ledger: Ledger, warehouse: Warehouse) -> DataFrame:
 
     warehouse.recover(table)
     is_changed = "NOT (from_type <=> old.from_type AND to_type <=> old.to_type)"
-    days = partitions_of(table, relabeled(warehouse.read(table)).where(is_changed))
-    restated = materialize(relabeled(warehouse.read_partitions(table, days)))
+    changes = materialize(
+        relabeled(warehouse.read(table))
+        .where(is_changed)
+        .groupBy(*FLOW_KEY, F.struct("old.category", "old.direction").alias("old"))
+        .agg(F.count("*").alias("transfers"))
+    )
+    days = partitions_of(table, changes)
+    restated = relabeled(warehouse.read_partitions(table, days))
+    if fits_in_memory(ledger.address_types, ["address"]):
+        # Broadcast labels move no row, and change no column by which the table is clustered.
+        layout = table.already_arranged()
+    else:
+        layout, restated = table, materialize(restated)
     before, totals = warehouse.read(tables.DAILY_FLOWS), materialize(sum_daily_flows(restated))
     after = before.where(~F.col("date").isin(days)).unionByName(totals)
-    report = materialize(_restatement(before, after, restated))
+    report = materialize(_restatement(before, after, changes))
 
     # The transfers come last, since it is they that tell a later run which days are left to do.
     if days and warehouse.is_complete(tables.CLASSIFIED_STAGE):
         flows.relabel(ledger, warehouse)
     warehouse.replace_partitions(tables.DAILY_FLOWS, totals)
-    warehouse.rewrite(table, lambda _: restated, days)
+    warehouse.rewrite(layout, lambda _: restated, days)
     return report

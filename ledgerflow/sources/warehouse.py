@@ -25,7 +25,7 @@ from ledgerflow.operators.frames import literal_rows, require_columns
 from ledgerflow.operators.lookup import lookup
 from ledgerflow.operators.sizing import is_small
 from ledgerflow.sources.filesystem import Location
-from ledgerflow.sources.formats import READ_OPTIONS, WRITE_OPTIONS
+from ledgerflow.sources.formats import READ_OPTIONS, WRITE_OPTIONS, parquet_options
 from ledgerflow.sources.scratch import materialize, scratch_path
 from ledgerflow.sources.transfer_files import content_hash
 
@@ -63,6 +63,10 @@ class Table:
         """Whether each UTC day is a partition."""
         return self.partition_by == ("date",)
 
+    def already_arranged(self) -> Self:
+        """This table for rows that are read in its layout, and so are written without a shuffle."""
+        return replace(self, spread=lambda as_read: as_read)
+
     def with_derived(self, rows: DataFrame) -> DataFrame:
         """The rows with this table's derived columns."""
         return rows.withColumns({name: derive() for name, derive in self.derived.items()})
@@ -267,8 +271,8 @@ class Warehouse:
             self.replace(table, change(self.read_or_empty(table)))
             return
         self._claim_root()
-        stored = self.read_partitions(table, partitions)
-        table.conform(change(stored)).write.parquet(self._staging(table), mode="overwrite")
+        changed = table.conform(change(self.read_partitions(table, partitions)))
+        changed.write.options(**parquet_options()).parquet(self._staging(table), mode="overwrite")
         self._state(self._staging(table)).write_text(f"ready for {self._generation(table)}")
         self.recover(table)
 
@@ -388,7 +392,7 @@ class Load:
             return source.agg(content_hash(source.columns)).first()[0]
 
         if digest(rows) == digest(arranged):
-            table, rows = replace(table, spread=lambda as_read: as_read), arranged
+            table, rows = table.already_arranged(), arranged
         self.write(table, rows)
 
     def read(self, table: Table) -> DataFrame:

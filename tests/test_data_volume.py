@@ -185,6 +185,39 @@ def test_restating_shuffles_no_transfer_by_address(grown, few_dir, shuffle_joins
     assert PARTY_COLUMNS.isdisjoint(dict(shuffle_joins))
 
 
+@pytest.mark.parametrize(("memory", "full_passes"), [(10**6, 0), (1, 1)])
+def test_restated_days_are_copied_and_shuffled_only_for_labels_beyond_memory(
+    grown, few_dir, arranged, monkeypatch, memory, full_passes
+):
+    ledger, warehouse = Ledger(grown, few_dir), Warehouse.temporary(grown)
+    earlier = ledger.with_inputs(address_labels=ledger.labels.replace("DEX_POOL", "CEX"))
+    warehouse.replace_all({CLASSIFIED: earlier.classified, tables.DAILY_FLOWS: earlier.daily_flows})
+    wanted, copied = Counter(tuples(CLASSIFIED.conform(ledger.classified))), []
+
+    def recorded(rows):
+        copied.extend(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(corrections, "materialize", recorded)
+    grown.conf.set(LOOKUP_MEMORY_SETTING, memory)
+    moves = corrections.restate_labels(ledger, warehouse).select("direction", "rows_in", "rows_out")
+    assert sorted(tuples(moves)) == [("CEX_OUT", 0, 2), ("DEX_OUT", 2, 0), ("P2P", 0, 0)]
+    assert Counter(tuples(warehouse.read(CLASSIFIED))) == wanted
+    assert copied.count("tx_hash") == full_passes
+    assert len(re.findall(r"\bExchange", plan(arranged[CLASSIFIED.name]))) == full_passes
+    for file in stored_files(warehouse.path(CLASSIFIED)):
+        senders = pq.read_table(Path(warehouse.path(CLASSIFIED), file))["from_addr"].to_pylist()
+        assert senders == sorted(senders)
+
+
+def test_staged_days_are_compressed_like_their_table(spark, few_dir, warehouse):
+    warehouse.replace(CLASSIFIED, Ledger(spark, few_dir).classified)
+    warehouse.rewrite(CLASSIFIED, lambda rows: rows, warehouse.partitions(CLASSIFIED))
+    files = [pq.read_metadata(file) for file in Path(warehouse.root).rglob("part-*.parquet")]
+    assert sum(file.num_rows for file in files) == 12
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
 def test_labels_beyond_memory_are_joined_as_bytes(grown, ledger, awkward_dir, shuffle_joins):
     grown.conf.set(LOOKUP_MEMORY_SETTING, 1)
     cramped = Ledger(grown, awkward_dir)
