@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import MINUTE, floor_time, shift_time
+from ledgerflow.operators.compact import pack, unpack
 from ledgerflow.operators.folds import SUM
 from ledgerflow.operators.lookup import lookup
 from ledgerflow.operators.sizing import sized
 from ledgerflow.operators.sliding import Span, sliding
 from ledgerflow.transfers.classify import Direction
-from ledgerflow.transfers.identity import distinct_transfers, only_stable
+from ledgerflow.transfers.identity import TRANSFER_KEY, distinct_transfers, only_stable
 
 WINDOW_WIDTH = 5 * MINUTE
 
@@ -29,9 +30,12 @@ def pool_velocity(
     """
     instant = ["token", "ts"]
     stable = sized(
-        distinct_transfers(only_stable(classified, tokens), *instant, "direction", "amount_norm")
+        only_stable(classified, tokens).select(
+            pack("tx_hash").alias("tx_hash"), "log_index", *instant, "direction", "amount_norm"
+        )
     )
-    moves = stable.where(F.col("direction").isin([way.value for way in _POOL_DIRECTIONS]))
+    at_pool = F.col("direction").isin([way.value for way in _POOL_DIRECTIONS])
+    moves = stable.where(at_pool).distinct()
     amounts = (
         F.expr(f"sum(IF(direction = '{way}', amount_norm, NULL)) AS {way.lower()}")
         for way in _POOL_DIRECTIONS
@@ -43,8 +47,12 @@ def pool_velocity(
         for way in _POOL_DIRECTIONS
         for n in minutes
     )
-    return lookup(stable, sums, instant).selectExpr(
-        "tx_hash", "log_index", "ts", "token", *speeds
+    # Copies agree in every column, so the shuffle for the sums also brings them together.
+    return (
+        lookup(stable.select(*TRANSFER_KEY, *instant), sums, instant)
+        .distinct()
+        .withColumn("tx_hash", unpack("tx_hash"))
+        .selectExpr(*TRANSFER_KEY, "ts", "token", *speeds)
     )
 
 

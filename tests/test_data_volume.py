@@ -20,6 +20,7 @@ from ledgerflow.quality.transfers import compare_stages
 from ledgerflow.risk.signing import SigningAdvisor
 from ledgerflow.sources import tables
 from ledgerflow.sources.scratch import materialize
+from ledgerflow.transfers import velocity
 from tests.support.rows import CEDAR, address, stored_files, topic, transfer, tuples, write_ledger
 
 STANDARDIZED, CLASSIFIED = tables.STANDARDIZED_TRANSFERS, tables.CLASSIFIED_TRANSFERS
@@ -268,3 +269,19 @@ def test_prices_and_copies_share_one_shuffle_of_the_transfers(grown, few_dir):
     features = Ledger(grown, few_dir).features
     assert not re.search("Exchange hashpartitioning.*(tx_hash|_addr)", plan(features))
     assert features.count() == 5
+
+
+def test_speeds_and_copies_share_one_shuffle_of_packed_transfers(grown, few_dir, monkeypatch):
+    stored, sized = [], velocity.sized
+
+    def recorded(rows):
+        stored.append(rows)
+        return sized(rows)
+
+    monkeypatch.setattr(velocity, "sized", recorded)
+    speeds = all_queries()["outflow_velocity"](grown, few_dir)
+    (stable,) = stored
+    assert not re.search("Exchange hashpartitioning.*tx_hash", plan(stable) + plan(speeds))
+    assert dict(stable.dtypes)["tx_hash"] == "binary"
+    found = tuples(speeds.select("tx_hash", "dex_out_5m", "dex_in_5m"))
+    assert sorted(found) == [(transfer(n)["tx_hash"], 0.2, 0.0) for n in range(5)]
