@@ -14,7 +14,7 @@ from threading import Lock
 from typing import Literal, Self
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -383,17 +383,15 @@ class Load:
     def write_like(self, table: Table, rows: DataFrame, wider: Table) -> None:
         """``write`` a table after a ``wider`` one of the same layout that has all of its columns.
 
-        If that one holds the same rows, they are taken as arranged there, which needs no shuffle.
+        That one's rows are copied as arranged there, which needs no shuffle, and digested on the
+        way. Should they differ from ``rows``, these replace the copy before the load takes effect.
         """
-        arranged = self.read(wider)
-
-        def digest(source: DataFrame) -> str | None:
-            source = table.conform(source)
-            return source.agg(content_hash(source.columns)).first()[0]
-
-        if digest(rows) == digest(arranged):
-            table, rows = table.already_arranged(), arranged
-        self.write(table, rows)
+        rows, arranged = table.conform(rows), table.conform(self.read(wider))
+        digest, copied = content_hash(rows.columns).alias("digest"), Observation()
+        (wanted,) = rows.agg(digest).first()
+        self.write(table.already_arranged(), arranged.observe(copied, digest))
+        if copied.get["digest"] != wanted:
+            self.write(table, rows)
 
     def read(self, table: Table) -> DataFrame:
         """The rows that this load has written for the table."""

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -70,6 +71,21 @@ def arranged(monkeypatch):
     return frames
 
 
+def rows_read(spark, job) -> int:
+    """How many rows the tasks of a job read from files."""
+    context = spark.sparkContext
+    context.addJobTag(tag := uuid4().hex)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context._jsc.sc().statusTracker(), context._jsc.sc().statusStore()
+    jobs = (tracker.getJobInfo(number).get() for number in tracker.getJobIdsForTag(tag))
+    stages = {stage for each in jobs for stage in each.stageIds()}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -127,6 +143,47 @@ def test_transfer_tables_that_differ_keep_their_own_rows(grown, few_dir):
     assert Counter(tuples(warehouse.read(STANDARDIZED).drop("date"))) == Counter(tuples(corrected))
 
 
+def test_a_load_reads_the_table_that_it_has_written_only_once(grown, tmp_path):
+    ledger = Ledger(grown, write_ledger(tmp_path, raw_transfers=map(transfer, range(100))))
+    warehouse = Warehouse.temporary(grown)
+    outputs = {STANDARDIZED.name: ledger.standardized, CLASSIFIED.name: ledger.classified}
+    stored = {name: materialize(rows) for name, rows in outputs.items()}
+    # The classified rows are sampled, shuffled and copied, and the standardized ones digested.
+    assert rows_read(grown, lambda: publish.publish(warehouse, stored, stored)) == 4 * 100
+
+
+@pytest.mark.parametrize(("narrow", "wide"), [(0, 0), (0, 1), (1, 0), (1, 2), (2, 2)])
+def test_stored_outputs_keep_their_nulls_and_repeats(grown, tmp_path, arranged, narrow, wide):
+    raw = [transfer(1), transfer(2, tx_hash=None, ts=None, to_addr=None, source_file=None)]
+    first = Ledger(grown, write_ledger(tmp_path / "first", raw_transfers=raw * narrow))
+    second = Ledger(grown, write_ledger(tmp_path / "second", raw_transfers=raw * wide))
+    warehouse = Warehouse.temporary(grown)
+    outputs = {STANDARDIZED.name: first.standardized, CLASSIFIED.name: second.classified}
+    publish.publish(warehouse, {name: materialize(rows) for name, rows in outputs.items()}, outputs)
+    assert shuffles_bytes(arranged[STANDARDIZED.name]) == (narrow != wide)
+    for table in (STANDARDIZED, CLASSIFIED):
+        given = table.conform(outputs[table.name])
+        assert Counter(tuples(warehouse.read(table))) == Counter(tuples(given))
+
+
+def test_a_copy_of_other_rows_is_never_published(grown, few_dir, monkeypatch):
+    ledger, warehouse = Ledger(grown, few_dir), Warehouse.temporary(grown)
+    warehouse.replace(STANDARDIZED, ledger.standardized.limit(1))
+    outputs = {STANDARDIZED.name: ledger.standardized.limit(2), CLASSIFIED.name: ledger.classified}
+    arrange = Warehouse._arrange
+
+    def stop_after_the_copy(warehouse, table, rows):
+        if table is STANDARDIZED:
+            raise InterruptedError
+        return arrange(warehouse, table, rows)
+
+    monkeypatch.setattr(Warehouse, "_arrange", stop_after_the_copy)
+    with pytest.raises(InterruptedError):
+        publish.publish(warehouse, outputs, outputs)
+    assert warehouse.read(STANDARDIZED).count() == 1
+    assert not warehouse.exists(CLASSIFIED)
+
+
 @pytest.mark.parametrize(
     "name",
     [
