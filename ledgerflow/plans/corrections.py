@@ -5,10 +5,11 @@ repeated or interrupted. Stages in the same warehouse follow, so that the next l
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.names import folder_name
@@ -43,8 +44,29 @@ def _by_unit(stored: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     return lookup(stored.select("*", unit), listed, ["unit"], how).drop("unit")
 
 
+def _among(column: str, values: Sequence[str] | None) -> Column:
+    """Whether the column has one of the values, or any if they are None. Scans skip files by it."""
+    return F.lit(True) if values is None else F.col(column).isin(*values)
+
+
+@dataclass(frozen=True)
+class _Units:
+    """The ``keys`` of the files or single transfers that a correction merges into each table.
+
+    ``groups`` lists their files and tokens, and all their stored rows meet the condition ``near``.
+    """
+
+    keys: DataFrame
+    groups: DataFrame
+    near: Column
+
+
+def _units(keys: DataFrame, token_addresses: Sequence[str] | None = None) -> _Units:
+    return _Units(keys, _listed(keys.drop(*TRANSFER_KEY)), _among("token_address", token_addresses))
+
+
 def _merge(
-    warehouse: Warehouse, table: Table, rows: DataFrame, units: DataFrame, partitions: Sequence
+    warehouse: Warehouse, table: Table, rows: DataFrame, units: _Units, partitions: Sequence
 ) -> None:
     """Make ``rows`` the only rows of some ``units``, such as files, within some partitions.
 
@@ -55,11 +77,11 @@ def _merge(
     rows = table.conform(rows)
     stored = warehouse.read_partitions(table, partitions)
     # Files and tokens are few, so they rule most stored rows out before any is shuffled by its key.
-    wanted = _listed(units.drop(*TRANSFER_KEY))
-    earlier = _by_unit(stored, wanted, "left_semi")
+    wanted = units.groups
+    earlier = _by_unit(stored.where(units.near), wanted, "left_semi")
     all_new = earlier.isEmpty()
-    if not all_new and set(TRANSFER_KEY).intersection(units.columns):
-        wanted = _listed(units)
+    if not all_new and set(TRANSFER_KEY).intersection(units.keys.columns):
+        wanted = _listed(units.keys)
         earlier = _by_unit(earlier, wanted, "left_semi")
         all_new = earlier.isEmpty()
     if all_new:
@@ -78,7 +100,7 @@ def _merge(
 
 
 def _merge_published(
-    warehouse: Warehouse, classified: DataFrame, units: DataFrame, days: Sequence[date]
+    warehouse: Warehouse, classified: DataFrame, units: _Units, days: Sequence[date]
 ) -> None:
     kept = {tables.CLASSIFIED_TRANSFERS, *filter(warehouse.exists, _PUBLISHED_TRANSFERS)}
     merges = (partial(_merge, warehouse, table, classified, units, days) for table in kept)
@@ -99,16 +121,21 @@ def _files_of(transfers: DataFrame) -> list[str]:
     return partitions_of(tables.CLASSIFIED_STAGE, folders)
 
 
-def _total_staged_days(warehouse: Warehouse, days: Sequence[date]) -> None:
-    """Recompute some days of a batch run's daily flows from its classified stage."""
+def _total_staged_days(
+    warehouse: Warehouse, days: Sequence[date], symbols: Sequence[str] | None = None
+) -> None:
+    """Recompute some days of a batch run's daily flows from its classified stage.
+
+    Given ``symbols``, the flows of other tokens stay as they are.
+    """
     if days:
+        of_tokens = _among("token", symbols)
         staged = warehouse.read(tables.CLASSIFIED_STAGE).where(
-            Period(days[0], days[-1]).contains("ts")
+            Period(days[0], days[-1]).contains("ts") & of_tokens
         )
         totals = sum_daily_flows(staged.where(utc_date("ts").isin(days)))
-        warehouse.rewrite(
-            tables.FLOWS_STAGE, lambda old: old.where(~F.col("date").isin(days)).unionByName(totals)
-        )
+        stays = F.col("date").isNotNull() & ~(F.col("date").isin(days) & of_tokens)
+        warehouse.rewrite(tables.FLOWS_STAGE, lambda old: old.where(stays).unionByName(totals))
 
 
 def merge_late_rows(ledger: Ledger, warehouse: Warehouse, raw: DataFrame) -> list[date]:
@@ -118,7 +145,7 @@ def merge_late_rows(ledger: Ledger, warehouse: Warehouse, raw: DataFrame) -> lis
         files = sized(raw.select("source_file").distinct())
         replaced = warehouse.read_partitions(tables.CLASSIFIED_STAGE, _files_of(files))
         days = _days_of(classified.select("ts").union(replaced.select("ts")))
-        _merge_published(warehouse, classified, files, days)
+        _merge_published(warehouse, classified, _units(files), days)
         if flows.is_incremental(warehouse):
             flows.add_files(ledger, warehouse, raw)
         elif warehouse.exists(tables.CLASSIFIED_STAGE):
@@ -153,15 +180,21 @@ def retry_quarantine(ledger: Ledger, warehouse: Warehouse) -> int:
     with scratch_scope(ledger.spark):
         held = warehouse.read_or_empty(tables.QUARANTINE_STAGE)
         recovered = materialize(ledger.classify_raw(held))
-        if not (count := recovered.count()):
+        count, addresses, symbols = recovered.agg(
+            F.count("*"), F.collect_set("token_address"), F.collect_set("token")
+        ).first()
+        if not count:
             return 0
-        days, files = _days_of(recovered), _files_of(recovered)
-        transfers = recovered.select("source_file", *TRANSFER_KEY, "token_address")
+        keys = recovered.select("source_file", *TRANSFER_KEY, "token_address")
+        transfers = _units(keys, addresses)
+        days, files = _days_of(recovered), _files_of(transfers.groups.select("unit.source_file"))
         if warehouse.exists(tables.CLASSIFIED_TRANSFERS):
             _merge_published(warehouse, recovered, transfers, days)
 
         still_held = quarantine(held, ledger.tokens)
         stages = list(filter(warehouse.exists, flows.TRANSFER_STAGES))
+        # After an interrupted job, the staged flows of any token may lag behind its transfers.
+        in_step = all(map(warehouse.is_complete, (tables.CLASSIFIED_STAGE, tables.FLOWS_STAGE)))
         with warehouse.changing(*stages):
             merges = (partial(_merge, warehouse, at, recovered, transfers, files) for at in stages)
             side_by_side(ledger.spark, merges)
@@ -171,7 +204,7 @@ def retry_quarantine(ledger: Ledger, warehouse: Warehouse) -> int:
                 flows.record_file_flows(warehouse, whole_files)
                 flows.refresh_totals(warehouse)
             elif warehouse.exists(tables.FLOWS_STAGE):
-                _total_staged_days(warehouse, days)
+                _total_staged_days(warehouse, days, symbols if in_step else None)
         warehouse.replace(tables.QUARANTINE_STAGE, still_held)
     return count
 

@@ -208,6 +208,52 @@ def test_a_retry_shuffles_no_accepted_transfer_by_its_key(grown, tmp_path, shuff
     assert not any("tx_hash" in kind for _, kind in shuffle_joins)
 
 
+def staged_without_cedar(ledger: Ledger) -> Warehouse:
+    warehouse = Warehouse.temporary(ledger.spark)
+    lacking = ledger.with_inputs(token_configs=ledger.tokens.where(f"token_address != '{CEDAR}'"))
+    flows.replace_outputs(lacking, warehouse, ledger.raw_transfers)
+    return warehouse
+
+
+def test_a_retry_reads_accepted_transfers_only_for_the_published_flows(grown, tmp_path):
+    raw = [*map(transfer, range(1000)), transfer(1000, token_address=CEDAR)]
+    ledger = Ledger(grown, write_ledger(tmp_path, raw_transfers=raw))
+    warehouse = staged_without_cedar(ledger)
+    publish.publish(warehouse, publish.stored_outputs(warehouse))
+    assert rows_read(grown, lambda: corrections.retry_quarantine(ledger, warehouse)) < 2 * 1000
+    for table in (tables.DAILY_FLOWS, tables.FLOWS_STAGE):
+        assert Counter(tuples(warehouse.read(table))) == Counter(tuples(ledger.daily_flows))
+
+
+@pytest.mark.parametrize("symbol", ["alder", None])
+def test_a_retry_totals_odd_rows_of_a_token_with_a_shared_or_no_symbol(spark, tmp_path, symbol):
+    blank = {"tx_hash": None, "log_index": None, "from_addr": None, "amount_raw": None}
+    held = [transfer(1, token_address=CEDAR.upper()), transfer(2, token_address=CEDAR, **blank)]
+    raw = [transfer(1), transfer(3, ts=None), transfer(4, token_address=None), *held] * 2
+    ledger = Ledger(spark, write_ledger(tmp_path, raw_transfers=raw))
+    ledger = ledger.with_inputs(token_configs=ledger.tokens.replace("cedar", symbol, "symbol"))
+    warehouse = staged_without_cedar(ledger)
+    assert [corrections.retry_quarantine(ledger, warehouse) for _ in range(2)] == [4, 0]
+    for stage, wanted in {
+        tables.CLASSIFIED_STAGE: ledger.classified,
+        tables.FLOWS_STAGE: ledger.daily_flows.dropna(subset="date"),
+    }.items():
+        assert Counter(tuples(warehouse.read(stage))) == Counter(tuples(stage.conform(wanted)))
+
+
+def test_a_retry_totals_all_tokens_after_an_interrupted_job(spark, tmp_path):
+    raw = [transfer(1), transfer(2, token_address=CEDAR), transfer(3, source_file="late")]
+    ledger = Ledger(spark, write_ledger(tmp_path, raw_transfers=raw))
+    early, late = (ledger.raw_transfers.where(f"source_file {test} 'late'") for test in ("!=", "="))
+    warehouse = staged_without_cedar(ledger.with_inputs(raw_transfers=early))
+    with pytest.raises(InterruptedError), warehouse.changing(*flows.OUTPUTS):
+        flows.stage_files(ledger, warehouse, late)
+        raise InterruptedError
+    assert corrections.retry_quarantine(ledger, warehouse) == 1
+    staged = warehouse.read(tables.FLOWS_STAGE)
+    assert Counter(tuples(staged)) == Counter(tuples(ledger.daily_flows))
+
+
 def test_staging_files_takes_one_scratch_copy(grown, few_dir, arranged):
     ledger = Ledger(grown, few_dir)
     flows.stage_files(ledger, Warehouse.temporary(grown), ledger.raw_transfers)
