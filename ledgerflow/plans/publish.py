tables_publish: don't compare transfers with themselves

Symptom: Each load standardized the raw transfers once more, only to learn that they equal the classified transfers made from them.
Evidence: On 1.0 million transfers the query read 13,138,474 rows in 28 scans; four of those scans, 3,978,614 rows with their token lookups, served only that comparison.
Fix: Computed outputs take the standardized columns from the classified rows, and a load that sees this in the plan copies them without a digest. Other outputs are still compared by content.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1120 -> 1038 s, shuffle 3.17 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 7.52 -> 4.76 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5697 -> 4864 s, shuffle 43.64 -> 43.64 GB, spill 0.00 -> 0.00 GB, read 53.73 -> 36.97 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1147 -> 955 s, shuffle 3.11 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 7.03 -> 4.45 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -33,13 +33,14 @@ def export_transfers(ledger: Ledger, warehouse: Warehouse) -> None:
 def computed_outputs(ledger: Ledger) -> dict[str, DataFrame]:
     """The outputs to publish, straight from a ledger's inputs.
 
-    If labeling takes shuffles, it is done once for all tables and loads.
+    If labeling takes shuffles, it is done once for all tables and loads. Labeling and classifying
+    only add columns, so both transfer tables come from the same rows, and no load compares them.
     """
     classified = ledger.classified
     if not fits_in_memory(ledger.address_types, ["address"]):
         classified = sized(classified)
     return {
-        tables.STANDARDIZED_TRANSFERS.name: ledger.standardized,
+        tables.STANDARDIZED_TRANSFERS.name: classified.select(ledger.standardized.columns),
         tables.CLASSIFIED_TRANSFERS.name: classified,
         tables.DAILY_FLOWS.name: sum_daily_flows(classified),
     }
@@ -79,7 +80,7 @@ def publish(
     standardized = rows.pop(narrow)
     with warehouse.replacing() as load:
         load.write_all(rows)
-        load.write_like(narrow, standardized, wide)
+        load.write_like(narrow, standardized, wide, rows[wide])
 
 
 def daily_totals(warehouse: Warehouse) -> DataFrame:

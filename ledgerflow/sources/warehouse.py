@@ -380,13 +380,19 @@ class Load:
         """Write several tables side by side."""
         side_by_side(self.warehouse.spark, (partial(self.write, *each) for each in outputs.items()))
 
-    def write_like(self, table: Table, rows: DataFrame, wider: Table) -> None:
-        """``write`` a table after a ``wider`` one of the same layout that has all of its columns.
+    def write_like(self, table: Table, rows: DataFrame, wider: Table, source: DataFrame) -> None:
+        """``write`` a table after a ``wider`` one of the same layout was written from ``source``.
 
-        That one's rows are copied as arranged there, which needs no shuffle, and digested on the
-        way. Should they differ from ``rows``, these replace the copy before the load takes effect.
+        That one's rows are copied as arranged there, which needs no shuffle. Unless ``rows`` are
+        just columns of ``source``, the copy is digested on the way. Should it differ from ``rows``,
+        these replace it before the load takes effect.
         """
+        shared = [name for name in rows.columns if name in source.columns]
+        is_projection = rows.sameSemantics(source.select(shared))
         rows, arranged = table.conform(rows), table.conform(self.read(wider))
+        if is_projection:
+            self.write(table.already_arranged(), arranged)
+            return
         digest, copied = content_hash(rows.columns).alias("digest"), Observation()
         (wanted,) = rows.agg(digest).first()
         self.write(table.already_arranged(), arranged.observe(copied, digest))

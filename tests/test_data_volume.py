@@ -166,6 +166,25 @@ def test_stored_outputs_keep_their_nulls_and_repeats(grown, tmp_path, arranged,
         assert Counter(tuples(warehouse.read(table))) == Counter(tuples(given))
 
 
+def test_computed_outputs_are_not_read_again_to_compare_them(grown, tmp_path):
+    ledger = Ledger(grown, write_ledger(tmp_path, raw_transfers=map(transfer, range(100))))
+    warehouse, outputs = Warehouse.temporary(grown), publish.computed_outputs(ledger)
+    chosen = [STANDARDIZED.name, CLASSIFIED.name]
+    assert rows_read(grown, lambda: publish.publish(warehouse, outputs, chosen)) < 4 * 100
+
+
+@pytest.mark.parametrize(("copies", "memory"), [(0, 10**6), (2, 10**6), (2, 1)])
+def test_computed_outputs_keep_their_nulls_and_repeats(grown, tmp_path, copies, memory):
+    raw = [transfer(1, from_addr=text) for text in ODD_TEXTS] + [transfer(2, tx_hash=None, ts=None)]
+    labels = [{"address": text, "label": kind} for text in ODD_TEXTS for kind in ("CEX", "BRIDGE")]
+    grown.conf.set(LOOKUP_MEMORY_SETTING, memory)
+    folder = write_ledger(tmp_path, raw_transfers=raw * copies, address_labels=labels)
+    ledger, warehouse = Ledger(grown, folder), Warehouse.temporary(grown)
+    publish.publish(warehouse, publish.computed_outputs(ledger))
+    wanted = STANDARDIZED.conform(ledger.standardized)
+    assert Counter(tuples(warehouse.read(STANDARDIZED))) == Counter(tuples(wanted))
+
+
 def test_a_copy_of_other_rows_is_never_published(grown, few_dir, monkeypatch):
     ledger, warehouse = Ledger(grown, few_dir), Warehouse.temporary(grown)
     warehouse.replace(STANDARDIZED, ledger.standardized.limit(1))
